@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from smogline.algorithms.patches import DIRECT_COMPARISONS, Patches
 from smogline.functions import geo
 from smogline.functions.expressions import listed, named, number
 from smogline.storage import materialize
@@ -16,7 +17,6 @@ from smogline.storage import materialize
 EDGES_PER_TASK = 200_000
 
 _INDEX_BITS = 21
-_ROUNDING_MARGIN = 1e-12
 
 
 def _least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -62,65 +62,34 @@ def connected_components(edges: DataFrame, on: Sequence[str] = (), edges_per_tas
     return materialize(least.join(merged, [*on, "b"], "left").selectExpr(*on, "node", "coalesce(root, b) AS root"))
 
 
-def _patch_number(indexes: Sequence[str]) -> str:
-    """Interleaves the digits of three grid indexes, so that patches close in space get close numbers."""
-    digits = [
-        f"(shiftright({index} + {1 << _INDEX_BITS - 1}, {shift}) & 127)" for shift in (14, 7, 0) for index in indexes
-    ]
-    return " | ".join(f"shiftleft({digit}, {7 * place})" for place, digit in enumerate(reversed(digits)))
-
-
-def _squared_gap(low_a: str, high_a: str, low_b: str, high_b: str) -> str:
-    """The squared distance between two boxes. Each argument is a template for a bound on one axis."""
-    gaps = (f"greatest(0D, {low_a} - {high_b}, {low_b} - {high_a})".format(axis=axis) for axis in geo.AXES)
-    return "(" + " + ".join(f"pow({gap}, 2)" for gap in gaps) + ")"
-
-
-def _patch_pairs(points: DataFrame, km: float, on: Sequence[str]) -> DataFrame:
-    """The pairs of patches whose bounding boxes lie within reach, and whether their outermost points link them."""
-    bounds = {f"{side}_{axis}": f"{side}({axis})" for axis in geo.AXES for side in ("min", "max")}
-    outermost = listed(f"{side}_by(struct(lat, lon), {axis})" for axis in geo.AXES for side in ("min", "max"))
-    summary = f"struct(patch, {listed(f'{sql} AS {name}' for name, sql in bounds.items())}, "
-    summary += f"array_distinct(array({outermost})) AS outermost)"
-    patches = points.groupBy(*on, "patch", *(f"index_{axis}" for axis in geo.AXES)).agg(*named(box=summary))
-
-    # Linked patches are at most two indexes apart on each axis, so two blocks of four cover a patch's reach.
-    blocks = {f"block_{axis}": f"shiftright(index_{axis}, 2)" for axis in geo.AXES}
-    visits = patches
-    for axis in geo.AXES:
-        reached = f"explode(array(shiftright(index_{axis} - 2, 2), shiftright(index_{axis} + 2, 2)))"
-        visits = visits.select("*", *named(**{f"block_{axis}": reached}))
-    gap = _squared_gap("a.min_{axis}", "a.max_{axis}", "b.min_{axis}", "b.max_{axis}")
-    close = f"{geo.distance_km('p.lat', 'p.lon', 'q.lat', 'q.lon')} <= {number(km)}"
-    return (
-        patches.select(*on, *named(a="box", **blocks))
-        .join(visits.selectExpr(*on, "box AS b", *blocks), [*on, *blocks])
-        .where(f"a.patch < b.patch AND {gap} <= {_squared_reach(km)}")
-        .select(*on, "a", "b", *named(linked=f"exists(a.outermost, p -> exists(b.outermost, q -> {close}))"))
-    )
-
-
-def _squared_reach(km: float) -> str:
-    return number((geo.chord(km) + _ROUNDING_MARGIN) ** 2)
-
-
-def _linked_by_points(pairs: DataFrame, points: DataFrame, km: float, on: Sequence[str]) -> DataFrame:
-    """The pairs of patches that any two points link. Only points within reach of the other box are compared."""
-
-    def facing(own: str, other: str) -> DataFrame:
-        gap = _squared_gap("{axis}", "{axis}", "box.min_{axis}", "box.max_{axis}")
-        sides = pairs.select(*on, *named(patch=f"{own}.patch", box=other, low="a.patch", high="b.patch"))
-        near = points.join(sides, [*on, "patch"]).where(f"{gap} <= {_squared_reach(km)}")
-        return near.selectExpr(*on, "low AS a", "high AS b", f"lat AS lat_{own}", f"lon AS lon_{own}")
-
-    close = f"{geo.distance_km('lat_a', 'lon_a', 'lat_b', 'lon_b')} <= {number(km)}"
-    same_pair = " AND ".join(f"here.{name} = there.{name}" for name in (*on, "a", "b"))
-    here, there = facing("a", "b").alias("here"), facing("b", "a").alias("there")
-    return here.join(there, F.expr(f"{same_pair} AND {close}"), "semi").select(*on, "a", "b").distinct()
+def _patch_number(patch: str) -> str:
+    """Interleaves the digits of a patch's three grid indexes, so that patches close in space get close numbers."""
+    centre = 1 << (_INDEX_BITS - 1)
+    digits = [f"shiftright({patch}.{axis} + {centre}, {shift}) & 127" for shift in (0, 7, 14) for axis in geo.AXES]
+    return "(" + " | ".join(f"shiftleft({digit}, {7 * place})" for place, digit in enumerate(digits)) + ")"
+
+
+def _linked_patches(patches: Patches) -> DataFrame:
+    """The numbers `a` and `b` of the patches at level 0 that any two points link. One such pair ends the search."""
+    edge = [*patches.on, "one", "other"]
+    samples_link = f"{geo.distance_km('a.lat', 'a.lon', 'b.lat', 'b.lon')} <= {number(patches.km)}"
+    numbers = named(one=_patch_number("a.patch"), other=_patch_number("b.patch"))
+    pairs = patches.top_pairs().where("a.patch < b.patch").select("*", *numbers)
+    found = []
+    for level in count():
+        pairs = materialize(pairs)
+        linked = pairs.where(samples_link).select(*edge).distinct()
+        open_pairs = pairs.join(linked, edge, "anti") if level else pairs.where(f"NOT {samples_link}")
+        found += [linked, patches.close_points(open_pairs.where(patches.is_small(level)), level).select(*edge)]
+        large = open_pairs.where(f"NOT {patches.is_small(level)}")
+        if large.isEmpty():
+            break
+        pairs = patches.split(large, level)
+    return reduce(DataFrame.union, found).distinct().toDF(*patches.on, "a", "b")
 
 
 def chain_groups(
-    points: DataFrame, km: float, on: Sequence[str] = (), edges_per_task: int = EDGES_PER_TASK
+    points: DataFrame, km: float, on: Sequence[str] = (), direct_comparisons: int = DIRECT_COMPARISONS
 ) -> DataFrame:
     """Add `chain` to the points: a number shared by those that steps of at most `km` connect.
 
@@ -128,20 +97,9 @@ def chain_groups(
     into patches so small that all points of one are linked, however many they are. The graph thus has one node
     per patch, each with a bounded number of neighbours, and the points of a crowd are never paired up.
     """
-    width = (geo.chord(km) - _ROUNDING_MARGIN) / math.sqrt(3)
-    if width * (1 << _INDEX_BITS - 1) <= 1:
+    patches = Patches(points, km, on, direct_comparisons=direct_comparisons)
+    if patches.width * (1 << (_INDEX_BITS - 1)) <= 1:
         raise ValueError("the linking distance is too short for the grid; use at least 0.011 km")
-    indexes = {f"index_{axis}": f"floor({axis} / {number(width)})" for axis in geo.AXES}
-    placed = materialize(
-        points.select("*", *named(**geo.unit_vector()))
-        .select("*", *named(**indexes))
-        .select("*", *named(patch=_patch_number(list(indexes))))
-    )
-    pairs = materialize(_patch_pairs(placed, km, on))
-    edges = pairs.where("linked").selectExpr(*on, "a.patch AS a", "b.patch AS b")
-    undecided = pairs.where("NOT linked")
-    if not undecided.isEmpty():
-        spots = placed.select(*on, "patch", "lat", "lon", *geo.AXES).distinct()
-        edges = edges.union(_linked_by_points(undecided, spots, km, on))
-    roots = connected_components(edges, on, edges_per_task).withColumnRenamed("node", "patch")
-    return placed.join(roots, [*on, "patch"], "left").selectExpr(*points.columns, "coalesce(root, patch) AS chain")
+    roots = connected_components(_linked_patches(patches), on)
+    placed = patches.points.select("*", *named(node=_patch_number(patches.patch(0))))
+    return placed.join(roots, [*on, "node"], "left").selectExpr(*points.columns, "coalesce(root, node) AS chain")

@@ -1,22 +1,66 @@
-"""A distance join on the sphere."""
+"""Distance joins on the sphere."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from smogline.algorithms.skew import large_groups
+from smogline.algorithms.skew import large_groups, spread_by
 from smogline.functions import geo
 from smogline.functions.expressions import listed, named, number
+from smogline.storage import materialize
 
 # The most centres of one cell that meet their neighbours in one task.
 CENTRES_PER_TASK = 512
 
 # Wider cells mean fewer copies of each point in the shuffle, and more distance tests.
 _CELL_WIDTH_IN_RADII = 4
-_ROUNDING_MARGIN = 1e-9
 _CELL = [f"_cell_{axis}" for axis in geo.AXES]
+_SMALLEST_SEARCH_KM = 0.01
+
+
+def _cell_index(position: str, km: float) -> str:
+    return f"int(floor(({position}) / {number(_CELL_WIDTH_IN_RADII * geo.chord(km))}))"
+
+
+def _in_own_cell(points: DataFrame, km: float) -> DataFrame:
+    cell = {f"_cell_{axis}": _cell_index(axis, km) for axis in geo.AXES}
+    return points.select("*", *named(**geo.unit_vector())).select("*", *named(**cell))
+
+
+def _in_reached_cells(points: DataFrame, km: float, on: Sequence[str]) -> DataFrame:
+    members = [name for name in points.columns if name not in on]
+    members += [f"{sql} AS {axis}" for axis, sql in geo.unit_vector().items()]
+    visits = points.selectExpr(*on, f"struct({listed(members)}) AS near")
+    reach = number(geo.chord(km) + geo.ROUNDING_MARGIN)
+    for axis in geo.AXES:
+        low, high = (_cell_index(f"near.{axis} {sign} {reach}", km) for sign in "-+")
+        visits = visits.selectExpr("*", f"explode(sequence({low}, {high})) AS _cell_{axis}")
+    return visits
+
+
+def _crowded_cells(centres: DataFrame, km: float, on: Sequence[str], centres_per_task: int) -> DataFrame | None:
+    large = large_groups(_in_own_cell(centres, km), [*on, *_CELL], centres_per_task)
+    if large is None:
+        return None
+    return large.selectExpr(*on, *_CELL, f"int(ceil(group_size / {centres_per_task:d})) AS _slices")
+
+
+def _pairs(centres: DataFrame, others: DataFrame, km: float, on: Sequence[str], crowded: DataFrame | None) -> DataFrame:
+    key = [*on, *_CELL]
+    homes, visits = _in_own_cell(centres, km), _in_reached_cells(others, km, on)
+    if crowded is not None:
+        identity = listed(name for name, kind in centres.dtypes if not kind.startswith(("array", "map")))
+        own_slice = f"pmod(hash({identity}), coalesce(_slices, 1)) AS _slice"
+        every_slice = "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _slice"
+        homes = homes.join(crowded, key, "left").selectExpr("* EXCEPT (_slices)", own_slice)
+        visits = visits.join(crowded, key, "left").selectExpr("* EXCEPT (_slices)", every_slice)
+        key.append("_slice")
+    return (
+        spread_by(visits, key)
+        .join(spread_by(homes, key).hint("merge"), key)
+        .where(geo.within("", "near.", km))
+        .select(*centres.columns, "near", *named(distance_km=geo.distance_km("lat", "lon", "near.lat", "near.lon")))
+    )
 
 
 def within_distance(
@@ -29,39 +73,32 @@ def within_distance(
     each cube that its reach touches. Crowded cubes are split further, by centre. All partners of a centre thus
     arise in one task, where a following aggregation folds them without shuffling the pairs.
     """
-    reach = geo.chord(km) + _ROUNDING_MARGIN
-    width = number(_CELL_WIDTH_IN_RADII * reach)
-    position = geo.unit_vector()
-    cell = [*on, *_CELL]
-
-    homes = centres.select("*", *named(**{f"_{axis}": sql for axis, sql in position.items()}))
-    homes = homes.select("*", *named(**{f"_cell_{axis}": f"int(floor(_{axis} / {width}))" for axis in geo.AXES}))
-    payload = f"struct({listed(name for name in others.columns if name not in on)})"
-    visits = others.select(*on, *named(near=payload, **{f"_near_{axis}": sql for axis, sql in position.items()}))
-    for axis in geo.AXES:
-        low, high = (f"int(floor((_near_{axis} + {number(side)}) / {width}))" for side in (-reach, reach))
-        visits = visits.select("*", *named(**{f"_cell_{axis}": f"explode(sequence({low}, {high}))"}))
+    return _pairs(centres, others, km, on, _crowded_cells(centres, km, on, centres_per_task))
 
-    crowded = large_groups(homes, cell, centres_per_task)
-    if crowded is not None:
-        slices = f"int(coalesce(ceil(group_size / {centres_per_task:d}), 1))"
-        own_slice = f"int(pmod(xxhash64({listed(_hashable(centres))}), {slices}))"
-        homes = homes.join(crowded, cell, "left").selectExpr("* EXCEPT (group_size)", f"{own_slice} AS _slice")
-        every_slice = f"explode(sequence(0, {slices} - 1)) AS _slice"
-        visits = visits.join(crowded, cell, "left").selectExpr("* EXCEPT (group_size)", every_slice)
-        cell.append("_slice")
-
-    # A fixed partition count, since the work follows the pairs while adaptive coalescing only sees input bytes.
-    spark = centres.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    squared = " + ".join(f"(_{axis} - _near_{axis}) * (_{axis} - _near_{axis})" for axis in geo.AXES)
-    distance = geo.distance_km("lat", "lon", "near.lat", "near.lon")
-    surely = max(0.0, reach - 2 * _ROUNDING_MARGIN)
-    close = f"""CASE WHEN {squared} > {number(math.pow(reach, 2))} THEN false
-        WHEN {squared} < {number(math.pow(surely, 2))} THEN true ELSE {distance} <= {number(km)} END"""
-    pairs = visits.repartition(partitions, *cell).join(homes.repartition(partitions, *cell).hint("merge"), cell)
-    return pairs.where(F.expr(close)).select(*centres.columns, "near", *named(distance_km=distance))
-
-
-def _hashable(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if not kind.startswith(("array", "map"))]
+
+def nearest_within(
+    centres: DataFrame,
+    others: DataFrame,
+    km: float,
+    tie: str,
+    on: Sequence[str] = (),
+    centres_per_task: int = CENTRES_PER_TASK,
+) -> DataFrame:
+    """The distinct `centres` that have another row within `km`, with the `distance_km` and `tie` of the nearest.
+
+    Of equally near rows, the one with the least `tie` wins. Where centres crowd, a far smaller radius is tried
+    first. That settles those in the middle of a crowd after a few comparisons each.
+    """
+    crowded = _crowded_cells(centres, km, on, centres_per_task)
+    settled = None
+    if crowded is not None and km > _SMALLEST_SEARCH_KM:
+        settled = materialize(nearest_within(centres, others, km / 8, tie, on, centres_per_task))
+        centres = centres.join(settled, centres.columns, "anti")
+        crowded = _crowded_cells(centres, km, on, centres_per_task)
+    nearest = (
+        _pairs(centres, others, km, on, crowded)
+        .groupBy(*centres.columns)
+        .agg(*named(best=f"min(struct(distance_km, near.{tie}))"))
+        .select(*centres.columns, "best.*")
+    )
+    return nearest if settled is None else nearest.unionByName(settled)

@@ -9,11 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from smogline.algorithms.running import with_preceding
-from smogline.algorithms.skew import split_by_group_size
+from smogline.algorithms.skew import SORT_LIMIT, split_by_group_size
 from smogline.functions.expressions import listed, named
-
-# The largest group whose values are gathered and sorted in one task.
-SORT_LIMIT = 100_000
+from smogline.storage import materialize
 
 # Rises with the value, in 64 steps per doubling. A step holds at most 2^18 different 32-bit floats.
 _VALUE_BLOCK = "if({0} = 0, 0, signum({0}) * floor((log2(abs({0})) + 1100) * 64))"
@@ -38,7 +36,8 @@ def percentiles_by_counting(
 ) -> DataFrame:
     """As `exact_percentiles`, by counting equal values and ranking them in blocks that run in parallel."""
     series = [*keys, "_column"]
-    counts = rows.unpivot(list(keys), list(columns), "_column", "_value").groupBy(*series, "_value").count()
+    values = rows.unpivot(list(keys), list(columns), "_column", "_value")
+    counts = materialize(values.groupBy(*series, "_value").count())
     sizes = counts.groupBy(*series).agg(*named(readings="sum(count)"))
     ranked = with_preceding(counts, "sum", "count", series, "_value", [_VALUE_BLOCK]).join(sizes, series)
 

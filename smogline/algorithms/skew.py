@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task."""
+"""Keeping work even across tasks."""
 
 from collections.abc import Sequence
 
@@ -8,9 +8,23 @@ from pyspark.sql import functions as F
 from smogline.functions.expressions import named
 from smogline.storage import materialize
 
+# The largest group whose rows are brought together and sorted in one task.
+SORT_LIMIT = 100_000
+
 MAX_BROADCAST_GROUPS = 20_000
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks a stage should have at least, by the session's cores and shuffle setting."""
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition for a join that multiplies rows. Adaptive execution sees only input bytes, and would merge tasks."""
+    return rows.repartition(task_count(rows), *keys)
+
+
 def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys and `group_size` of the groups with more than `limit` rows, or None if there are none.
 

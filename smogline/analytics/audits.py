@@ -6,18 +6,18 @@ from smogline.algorithms.percentiles import exact_percentiles
 from smogline.algorithms.running import INTEGER_BLOCKS, with_preceding
 from smogline.functions import clock
 from smogline.functions.expressions import computed_once, listed, named, text
-from smogline.functions.strict_json import kind_of
+from smogline.functions.strict_json import kind_of, parse
 from smogline.operators.alerts import readable_alerts
 from smogline.operators.readings import (
     DECODABLE,
-    READING_FORMAT,
+    MESSAGE_LAYOUT,
     TOPIC_KEYS,
     decode_readings,
     first_storable,
     storage_rows,
 )
 from smogline.operators.soundness import NUMBER_RULES, TEXT_RULES
-from smogline.schema import AQI_THRESHOLD, FLOAT_COLUMNS, IS_HIGH, READING_COLUMNS
+from smogline.schema import AQI_THRESHOLD, IS_HIGH, NUMBER_COLUMNS, READING_COLUMNS
 from smogline.storage import materialize
 
 _CONTENT = READING_COLUMNS[1:]
@@ -93,12 +93,11 @@ def message_schema_drift(records: DataFrame) -> DataFrame:
 
     expected = listed(map(text, TOPIC_KEYS.values()))
     usual = listed(
-        entry(text(key), "'number'" if name in (*FLOAT_COLUMNS, "aqi") else "'string'")
-        for name, key in TOPIC_KEYS.items()
+        entry(text(key), "'number'" if name in NUMBER_COLUMNS else "'string'") for name, key in TOPIC_KEYS.items()
     )
     present = f"transform(map_entries(members), member -> {entry('member.key', kind_of('member.value'))})"
     absent = f"""transform(array_except(array({expected}), map_keys(members)), key -> {entry("key", "'absent'")})"""
-    parsed = READING_FORMAT.parse(records, "value")
+    parsed = parse(records, "value", MESSAGE_LAYOUT)
     objects = computed_once(
         parsed, ["offset", "sent_at"], usual="usual", members="try_cast(document AS MAP<STRING, VARIANT>)"
     )

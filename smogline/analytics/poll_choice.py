@@ -1,46 +1,59 @@
 """Choosing the few locations that stand for the most others, by greedy maximum coverage."""
 
 from collections.abc import Sequence
+from itertools import accumulate, takewhile
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from smogline.algorithms.neighbours import within_distance
+from smogline.algorithms.patches import totals_within
 from smogline.functions import geo
-from smogline.functions.expressions import listed, named, number
+from smogline.functions.expressions import listed, named, number, numbers
 from smogline.storage import materialize
 
 _SHORTLIST_PER_PICK = 30
-
-
-def _near(spot: Row, km: float) -> str:
-    return f"({geo.distance_km('lat', 'lon', number(spot.lat), number(spot.lon))} <= {number(km)})"
+_BEST = "min(struct(-gain AS rank, location_id, lat, lon, gain))"
 
 
 def _shortlist(gains: DataFrame, km: float, count: int) -> list[Row]:
     """The best spots of the most rewarding districts, best first."""
     district = [f"floor({axis} / {number(geo.chord(km))})" for axis in geo.unit_vector().values()]
-    leader = "min(struct(-gain AS rank, location_id, lat, lon))"
-    leaders = gains.groupBy(*map(F.expr, district)).agg(*named(leader=leader)).select("leader.*")
+    leaders = gains.groupBy(*map(F.expr, district)).agg(*named(leader=_BEST)).select("leader.*")
     return leaders.orderBy("rank", "location_id").take(count * _SHORTLIST_PER_PICK)
 
 
-def _winners(gains: DataFrame, assumed: Sequence[Row], km: float) -> DataFrame:
-    """The spot that would be picked after each prefix of the `assumed` picks, where any spot still gains."""
+def _winners(gains: DataFrame, assumed: Sequence[Row], km: float) -> list[Row]:
+    """The spot that would be picked after each prefix of the `assumed` picks, as long as any spot still gains."""
     steps = range(len(assumed) + 1)
-    covered_by = "CASE " + " ".join(f"WHEN {_near(spot, km)} THEN {step}" for step, spot in enumerate(assumed)) + " END"
-    covered = gains.select("lat", "lon", "weight", *named(covered_by=covered_by)).where("covered_by IS NOT NULL")
-    affected = gains.where(" OR ".join(_near(spot, 2.001 * km) for spot in assumed)).select("location_id", "lat", "lon")
-    lost = listed(f"sum(if(near.covered_by < {step}, near.weight, 0))" for step in steps)
-    losses = within_distance(affected, covered, km).groupBy("location_id").agg(*named(lost=f"array({lost})"))
-    return (
+    picks = f"array({listed(numbers([spot.lat, spot.lon]) for spot in assumed)})"
+    distances = f"transform({picks}, pick -> {geo.distance_km('lat', 'lon', 'pick[0]', 'pick[1]')})"
+    uncovered = {
+        f"uncovered{step}": f"if(array_min(slice(distances, 1, {step})) <= {number(km)}, 0, weight)" for step in steps
+    }
+    affected = (
+        gains.select("*", *named(distances=distances))
+        .where(f"array_min(distances) <= {number(2.001 * km)}")
+        .select("location_id", "lat", "lon", *named(**uncovered))
+    )
+    losses = totals_within(affected, km, list(uncovered)).drop("lat", "lon")
+    remaining = listed(f"gain - coalesce(uncovered0_around - {name}_around, 0)" for name in uncovered)
+    best = (
         gains.join(losses, "location_id", "left")
-        .selectExpr("*", f"posexplode(coalesce(lost, array_repeat(0L, {len(steps)}))) AS (step, loss)")
-        .where("gain > loss")
+        .selectExpr("location_id", "lat", "lon", f"posexplode(array({remaining})) AS (step, gain)")
+        .where("gain > 0")
         .groupBy("step")
-        .agg(*named(best="min(struct(loss - gain AS rank, location_id, lat, lon))"))
-        .select("step", "best.*")
+        .agg(*named(best=_BEST))
     )
+    return [row.best for row in sorted(best.collect())]
+
+
+def _guess(picks: list[Row], shortlist: list[Row], count: int, km: float) -> list[Row]:
+    guess = list(picks)
+    for spot in shortlist:
+        if len(guess) < count and all(geo.km_between(spot, other) > 2 * km for other in guess):
+            guess.append(spot)
+    return guess
 
 
 def choose_poll_locations(locations: DataFrame, count: int = 10, km: float = 25) -> DataFrame:
@@ -50,26 +63,25 @@ def choose_poll_locations(locations: DataFrame, count: int = 10, km: float = 25)
     radius. So the remaining picks are guessed as the best spots that lie apart, and one pass finds the true
     winner after each prefix of the guess. Winners are final up to and including the first that was not guessed.
     """
-    spots = materialize(
+    spots = (
         locations.where(geo.in_range())
         .groupBy("lat", "lon")
         .agg(*named(location_id="min(location_id)", weight="count(DISTINCT location_id)"))
     )
-    gains = materialize(within_distance(spots, spots, km).groupBy(*spots.columns).agg(*named(gain="sum(near.weight)")))
+    gains = materialize(totals_within(spots, km, ["weight"]).withColumnRenamed("weight_around", "gain"))
     shortlist = _shortlist(gains, km, count)
     picks: list[Row] = []
-    winners = gains.limit(0).selectExpr("0 AS step", "gain AS rank", "location_id")
     while shortlist and len(picks) < count:
-        guess = list(picks)
-        for spot in shortlist:
-            if len(guess) < count and all(geo.km_between(spot, other) > 2 * km for other in guess):
-                guess.append(spot)
-        winners = materialize(_winners(gains, guess, km))
-        found = sorted(winners.collect())
-        right = next((step for step, (a, b) in enumerate(zip(found, guess)) if a.location_id != b.location_id), None)
-        picks = found if right is None else found[: right + 1]
-        if right is None and len(found) <= len(guess):
+        guess = _guess(picks, shortlist, count, km)
+        winners = _winners(gains, guess, km)
+        confirmed = len(list(takewhile(lambda pair: pair[0].location_id == pair[1].location_id, zip(winners, guess))))
+        picks = winners[: min(confirmed + 1, count)]
+        if confirmed == len(winners):
             break
-    figures = named(pick="step + 1", location_id="location_id", newly_covered="-rank")
-    total = named(total_covered="sum(-rank) OVER (ORDER BY step)")
-    return winners.where(f"step < {min(count, len(picks))}").select(*figures, *total)
+    columns = {
+        "pick": pa.array(range(1, len(picks) + 1), pa.int32()),
+        "location_id": pa.array([spot.location_id for spot in picks], pa.int64()),
+        "newly_covered": pa.array([spot.gain for spot in picks], pa.int64()),
+        "total_covered": pa.array(accumulate(spot.gain for spot in picks), pa.int64()),
+    }
+    return locations.sparkSession.createDataFrame(pa.table(columns))

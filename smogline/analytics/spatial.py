@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from smogline.algorithms.components import chain_groups
-from smogline.algorithms.neighbours import within_distance
+from smogline.algorithms.neighbours import nearest_within, within_distance
 from smogline.algorithms.paths import longest_paths
 from smogline.analytics.timelines import hours_around, site_hours
 from smogline.functions import clock, geo
@@ -24,12 +24,8 @@ def match_sites_to_locations(stored: DataFrame, locations: DataFrame, km: float
         .groupBy(*named(city="name"), *SPOT)
         .agg(*named(location_id="min(location_id)"))
     )
-    nearest = (
-        within_distance(sites.select(*SITE), candidates, km, on=["city"])
-        .groupBy(*SITE)
-        .agg(*named(best="min(struct(distance_km, near.location_id))"))
-    )
-    return sites.join(nearest, list(SITE), "left").select(*SITE, "readings", "best.location_id", "best.distance_km")
+    nearest = nearest_within(sites.select(*SITE), candidates, km, tie="location_id", on=["city"])
+    return sites.join(nearest, list(SITE), "left").select(*SITE, "readings", "location_id", "distance_km")
 
 
 def location_estimates(sound: DataFrame, locations: DataFrame, km: float = 30, least_km: float = 0.1) -> DataFrame:

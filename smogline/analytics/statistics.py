@@ -5,8 +5,8 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from smogline.algorithms.percentiles import SORT_LIMIT, exact_percentiles, percentile_of, percentiles_by_counting
-from smogline.algorithms.skew import split_by_group_size
+from smogline.algorithms.percentiles import exact_percentiles, percentile_of, percentiles_by_counting
+from smogline.algorithms.skew import SORT_LIMIT, split_by_group_size
 from smogline.functions.expressions import computed_once, listed, named, number
 from smogline.schema import POLLUTANTS, SITE
 from smogline.storage import materialize

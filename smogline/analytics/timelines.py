@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from smogline.algorithms.running import with_preceding
+from smogline.algorithms.skew import SORT_LIMIT, split_by_group_size, task_count
 from smogline.functions import clock
 from smogline.functions.expressions import listed, named
 from smogline.schema import IS_HIGH, POLLUTANTS, SITE
@@ -134,51 +135,66 @@ def pollution_episodes(sound: DataFrame, min_hours: int = 3) -> DataFrame:
     )
 
 
-def collapse_unchanged_readings(sound: DataFrame, frozen_hours: int = 6, blocks: int | None = None) -> DataFrame:
-    """Each site's runs of successive readings with equal values. A run that lasts `frozen_hours` is frozen.
+def _join_equal_neighbours(runs: DataFrame, window: str) -> DataFrame:
+    """Merge the successive runs of a window that have equal `measures` and whose facing ends are both open.
 
-    Every reading matters here, so a busy site cannot be aggregated first. Instead the ordered readings are cut
-    into even `blocks`, and runs are found within each. Only the first and the last run that a site has in a
-    block can continue in another, so only those are brought together to be joined.
+    In the result, only a window's first run is open at its start, and only its last at its end.
     """
-    measures = ("aqi", *POLLUTANTS)
-    readings = sound.select(*SITE, "minute", "message_id", *measures)
-    ranges = readings.repartitionByRange(*([blocks] if blocks else []), *SITE, "minute", "message_id")
-
-    def differs(neighbour: str, window: str) -> str:
-        return "(" + " OR ".join(f"NOT ({neighbour}({name}) {window} <=> {name})" for name in measures) + ")"
-
-    def as_runs(parts: DataFrame, window: str, starts: str, ends: str) -> DataFrame:
-        """Keep the last part of each run, with the run's beginning and its total length."""
-
-        def at_start(column: str) -> str:
-            return f"last(if(starts, {column}, NULL), true) {window}"
-
-        marked = parts.select("*", *named(starts=starts, ends=ends, through=f"sum(readings) {window}"))
-        whole = named(
-            first_message_id=at_start("first_message_id"),
-            first=at_start("first"),
-            opens=at_start("through = readings"),
-            readings=f"through - {at_start('through - readings')}",
-            closes=f"lead(ends) {window} IS NULL",
-        )
-        return marked.select(*SITE, "block", *measures, "last", "through", "ends", *whole).where("ends").drop("ends")
-
-    in_block = f"OVER ({BY_SITE}, block ORDER BY first, first_message_id)"
-    singles = named(first_message_id="message_id", first="minute", last="minute", readings="1L")
-    pieces = as_runs(
-        ranges.select(*SITE, *measures, *singles, *named(block="spark_partition_id()")),
-        in_block,
-        starts=differs("lag", in_block),
-        ends=differs("lead", in_block),
+
+    def at_start(column: str) -> str:
+        return f"last(if(continues, NULL, {column}), true) {window}"
+
+    links = named(
+        continues=f"open_start AND measures <=> lag(measures) {window}",
+        goes_on=f"open_end AND measures <=> lead(measures) {window}",
+        is_last=f"lead(readings) {window} IS NULL",
+        position=f"sum(readings) {window}",
+    )
+    merged = named(
+        first_message_id=at_start("first_message_id"),
+        first=at_start("first"),
+        readings=f"position - {at_start('position - readings')}",
     )
-    across = f"OVER ({BY_SITE}, lane ORDER BY block, position)"
-    runs = as_runs(
-        pieces.selectExpr("* EXCEPT (through)", "through AS position", "if(opens OR closes, -1, block) AS lane"),
-        across,
-        starts=f"NOT opens OR {differs('lag', across)}",
-        ends=f"NOT closes OR {differs('lead', across)}",
+    return (
+        runs.select("*", *links)
+        .select(*SITE, "block", "measures", "last", "position", "is_last", "goes_on", *merged)
+        .where("NOT goes_on")
+        .selectExpr("* EXCEPT (position, is_last, goes_on)", "position = readings AS open_start", "is_last AS open_end")
+    )
+
+
+def _runs_across_blocks(singles: DataFrame, window: str) -> DataFrame:
+    """Cuts the ordered readings into even blocks, and finds the runs within each.
+
+    Only the first and the last run that a site has in a block can continue in another, so only those are then
+    brought together to be joined.
+    """
+    ranges = singles.repartitionByRange(4 * task_count(singles), *SITE, "first", "first_message_id")
+    pieces = _join_equal_neighbours(ranges.selectExpr("*", "spark_partition_id() AS block"), window)
+    regrouped = pieces.selectExpr("* EXCEPT (block)", "if(open_start OR open_end, -1, block) AS block")
+    return _join_equal_neighbours(regrouped, window)
+
+
+def collapse_unchanged_readings(sound: DataFrame, frozen_hours: int = 6, sort_limit: int = SORT_LIMIT) -> DataFrame:
+    """Each site's runs of successive readings with equal values. A run that lasts `frozen_hours` is frozen.
+
+    Every reading matters here, so nothing can be aggregated first. A site with more than `sort_limit` readings
+    is split into blocks instead.
+    """
+    single = named(
+        first_message_id="message_id",
+        first="minute",
+        last="minute",
+        measures=f"struct(aqi, {listed(POLLUTANTS)})",
+        readings="1L",
+        open_start="true",
+        open_end="true",
     )
+    small, large = split_by_group_size(sound.select(*SITE, *single), SITE, sort_limit)
+    window = f"OVER ({BY_SITE}, block ORDER BY first, first_message_id)"
+    runs = _join_equal_neighbours(small.selectExpr("*", "0 AS block"), window)
+    if large is not None:
+        runs = runs.unionByName(_runs_across_blocks(large, window))
     span = named(first_at=clock.minute_start("first"), last_at=clock.minute_start("last"))
     frozen = named(frozen=f"last - first >= {frozen_hours * 60:d}")
-    return runs.select("first_message_id", *SITE, *span, "readings", *frozen, *measures)
+    return runs.select("first_message_id", *SITE, *span, "readings", *frozen, "measures.*")

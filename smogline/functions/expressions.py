@@ -28,6 +28,11 @@ def listed(items: Iterable[object]) -> str:
     return ", ".join(map(str, items))
 
 
+def numbers(values: Iterable[float]) -> str:
+    """Finite values as a SQL array literal."""
+    return f"array({listed(map(number, values))})"
+
+
 def weighted_sum(weights: Iterable[float], terms: Iterable[str]) -> str:
     """The dot product of constant weights and SQL terms."""
     return "(" + " + ".join(f"{number(weight)} * {term}" for weight, term in zip(weights, terms, strict=True)) + ")"
@@ -60,3 +65,12 @@ def first_per_key(rows: DataFrame, keys: Iterable[str], order: str) -> DataFrame
     """
     rank = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {order})"
     return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+
+
+def keys_present(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The keys of `rows` that a much larger `table` holds.
+
+    With the table on the left, Spark broadcasts the keys of `rows` whenever it knows them to be few enough, and
+    then only scans the table's key column. A plain anti join against the table would always shuffle it.
+    """
+    return table.select(key).join(rows.select(key), key, "semi")

@@ -4,9 +4,14 @@ import math
 
 from pyspark.sql import Row
 
+from smogline.functions.expressions import number
+
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
+# More than the rounding error of a distance between unit vectors.
+ROUNDING_MARGIN = 1e-12
+
 
 def in_range(lat: str = "lat", lon: str = "lon") -> str:
     """Whether the coordinates lie on the globe. Null if either is null, and false for NaN."""
@@ -34,6 +39,17 @@ def chord(km: float) -> float:
     return 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)
 
 
+def within(a: str, b: str, km: float) -> str:
+    """Whether two points are at most `km` apart. `a` and `b` prefix their lat, lon, x, y and z columns.
+
+    The unit vectors decide without trigonometry, except where rounding could matter.
+    """
+    squared = " + ".join(f"({a}{axis} - {b}{axis}) * ({a}{axis} - {b}{axis})" for axis in AXES)
+    return f"""CASE WHEN {squared} > {number((chord(km) + ROUNDING_MARGIN) ** 2)} THEN false
+        WHEN {squared} < {number((chord(km) - ROUNDING_MARGIN) ** 2)} THEN true
+        ELSE {distance_km(f"{a}lat", f"{a}lon", f"{b}lat", f"{b}lon")} <= {number(km)} END"""
+
+
 def km_between(a: Row, b: Row) -> float:
     """As `distance_km`, for two collected rows with `lat` and `lon`."""
     north = math.sin(math.radians(b.lat - a.lat) / 2) ** 2

@@ -67,13 +67,13 @@ def leaves(data_type: T.DataType, path: Path = ()) -> Iterator[tuple[Path, T.Dat
         yield path, data_type
 
 
-def member(*path: str | int) -> str:
+def _member(*path: str | int) -> str:
     """The variant at `path` in the `document` column. SQL null if absent; a JSON null is a value."""
     steps = "".join(f"[{step}]" if isinstance(step, int) else f'["{step}"]' for step in path)
     return f"try_variant_get(document, {text('$' + steps)})"
 
 
-def misfits(variant: str, data_type: T.DataType) -> str:
+def _misfits(variant: str, data_type: T.DataType) -> str:
     """Whether a variant is a non-null value that a column of `data_type` cannot hold."""
     kinds = next(kinds for types, kinds in _FITTING_KINDS if isinstance(data_type, types))
     wrong_kind = f"left(schema_of_variant({variant}), 3) NOT IN ('VOI', {listed(map(text, kinds))})"
@@ -81,14 +81,14 @@ def misfits(variant: str, data_type: T.DataType) -> str:
         return wrong_kind
     if isinstance(data_type, T.StructType):
         inside = " OR ".join(
-            misfits(f"try_cast({variant} AS MAP<STRING, VARIANT>)[{text(field.name)}]", field.dataType)
+            _misfits(f"try_cast({variant} AS MAP<STRING, VARIANT>)[{text(field.name)}]", field.dataType)
             for field in data_type
         )
     elif isinstance(data_type, T.ArrayType):
-        inside = f"exists(try_cast({variant} AS ARRAY<VARIANT>), item -> {misfits('item', data_type.elementType)})"
+        inside = f"exists(try_cast({variant} AS ARRAY<VARIANT>), item -> {_misfits('item', data_type.elementType)})"
     elif isinstance(data_type, T.MapType):
         items = f"map_values(try_cast({variant} AS MAP<STRING, VARIANT>))"
-        inside = f"exists({items}, item -> {misfits('item', data_type.valueType)})"
+        inside = f"exists({items}, item -> {_misfits('item', data_type.valueType)})"
     else:
         inside = f"NOT is_variant_null({variant}) AND isnotnull({variant})"
         inside += f" AND try_cast({variant} AS {data_type.simpleString()}) IS NULL"
@@ -103,56 +103,52 @@ def _ddl(data_type: T.DataType) -> str:
     return data_type.simpleString()
 
 
-class JsonFormat:
-    """A JSON record format, with SQL predicates for each way in which a text can depart from it.
+def has_key(key: str) -> str:
+    """Whether a parsed text has the top-level `key`, be its value null or not."""
+    return f"(usual OR {_member(key)} IS NOT NULL)"
 
-    `layout` is the record as its sender usually writes it. `checked` holds the paths that the predicates look
-    at, by default the layout's top-level keys. The predicates apply to the result of `parse`.
-    """
 
-    def __init__(self, layout: T.StructType, checked: Mapping[Path, T.DataType] | None = None):
-        self.layout = layout
-        checked = checked or {(field.name,): field.dataType for field in layout}
-        self.not_an_object = "(NOT usual AND document IS NULL)"
-        self.has_misfit = self._any(misfits(member(*path), data_type) for path, data_type in checked.items())
-        self.lacks_key = self._any(f"{member(*path)} IS NULL" for path in checked)
-        keys = "map_keys(try_cast(document AS MAP<STRING, VARIANT>))"
-        self.has_unknown_key = self._any([f"size(array_except({keys}, array({listed(map(text, layout.names))}))) > 0"])
-
-    @staticmethod
-    def _any(faults: Iterable[str]) -> str:
-        return f"(NOT usual AND ({' OR '.join(faults)}))"
-
-    @staticmethod
-    def has_key(key: str) -> str:
-        return f"(usual OR {member(key)} IS NOT NULL)"
-
-    def parse(self, frame: DataFrame, column: str) -> DataFrame:
-        """Add three columns for the JSON text in `column`.
-
-        `usual` says that the text has exactly the usual layout. For any other text that is one standard JSON
-        object, `document` is that object as a variant. `record` holds the typed values in both cases.
-
-        Of a repeated key the last value counts. Spark offers that only as a session setting, so this sets it.
-        """
-        frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-        pattern = text(rf"\A{_pattern(self.layout)}\z")
-        # The parser stops after the first value. Putting the text in an array before its own hash shows whether
-        # it is exactly one value: only then does the hash come out as the second element.
-        seal = f"xxhash64({column})"
-        sealed = f"try_parse_json(concat('[', {column}, ',', string({seal}), ']'))"
-        opens_object = rf"{column} RLIKE r'\A[ \t\r\n]*+\{{'"
-        intact = f"try_variant_get(sealed, '$[1]', 'BIGINT') = {seal}"
-        ddl = _ddl(self.layout)
-        return (
-            frame.select("*", *named(usual=f"coalesce({column} RLIKE {pattern}, false)"))
-            .select("*", *named(sealed=f"CASE WHEN NOT usual AND {opens_object} THEN {sealed} END"))
-            .select("*", *named(document=f"CASE WHEN {intact} THEN try_variant_get(sealed, '$[0]') END"))
-            .selectExpr(
-                "* EXCEPT (sealed)",
-                f"if(usual, from_json({column}, {text(ddl)}), try_cast(document AS {ddl})) AS record",
-            )
+def parse(
+    frame: DataFrame, column: str, layout: T.StructType, checked: Mapping[Path, T.DataType] | None = None
+) -> DataFrame:
+    """Decode the JSON text in `column`, whose sender usually writes it as `layout`. Adds these columns:
+
+    - `record`: the typed values.
+    - `usual`: the text has exactly the usual layout.
+    - `document`: any other text that is one standard JSON object, as a variant.
+    - `is_object`: one of those two is the case.
+    - `lacks_key`, `has_misfit`: a `checked` path is absent, or holds a value of the wrong kind. The paths are
+      by default the layout's top-level keys.
+    - `has_unknown_key`: the object has a top-level key that the layout does not.
+
+    Of a repeated key the last value counts. Spark offers that only as a session setting, so this sets it.
+    """
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    checked = checked or {(field.name,): field.dataType for field in layout}
+    pattern = text(rf"\A{_pattern(layout)}\z")
+    # The parser stops after the first value. Putting the text in an array before its own hash shows whether it
+    # is exactly one value: only then does the hash come out as the second element.
+    seal = f"xxhash64({column})"
+    sealed = f"try_parse_json(concat('[', {column}, ',', string({seal}), ']'))"
+    opens_object = rf"{column} RLIKE r'\A[ \t\r\n]*+\{{'"
+    intact = f"try_variant_get(sealed, '$[1]', 'BIGINT') = {seal}"
+    keys = "map_keys(try_cast(document AS MAP<STRING, VARIANT>))"
+    faults = {
+        "lacks_key": " OR ".join(f"{_member(*path)} IS NULL" for path in checked),
+        "has_misfit": " OR ".join(_misfits(_member(*path), data_type) for path, data_type in checked.items()),
+        "has_unknown_key": f"size(array_except({keys}, array({listed(map(text, layout.names))}))) > 0",
+    }
+    return (
+        frame.selectExpr("*", f"({column} RLIKE {pattern}) IS TRUE AS usual")
+        .selectExpr("*", f"CASE WHEN NOT usual AND {opens_object} THEN {sealed} END AS sealed")
+        .selectExpr("* EXCEPT (sealed)", f"CASE WHEN {intact} THEN try_variant_get(sealed, '$[0]') END AS document")
+        .selectExpr(
+            "*",
+            f"if(usual, from_json({column}, {text(_ddl(layout))}), try_cast(document AS {_ddl(layout)})) AS record",
+            "usual OR document IS NOT NULL AS is_object",
+            *(f"CASE WHEN usual THEN false ELSE ({fault}) IS TRUE END AS {name}" for name, fault in faults.items()),
         )
+    )
 
 
 def encode(rows: DataFrame, schema: T.StructType, keys: Mapping[str, str] | None = None) -> DataFrame:

@@ -1,51 +1,53 @@
 """Kinds of cities, by their typical mix of pollutants."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from smogline.functions.expressions import listed, named, number
+from smogline.functions.expressions import listed, named, number, numbers
 from smogline.schema import POLLUTANTS
 from smogline.storage import materialize
 
-# Profiles that spread less than this differ only by the rounding of their sums.
-_CONSTANT = 1e-12
+# Beyond these decimals, means differ only by the rounding of their sums.
+_DECIMALS = 12
+_MAX_STARTS = 5
 
 
 def _profiles(sound: DataFrame, min_readings: int) -> DataFrame:
-    """Each city's mean of ln(1 + value) per pollutant, standardised over the cities."""
-    means = named(readings="count(*)", **{name: f"avg(log1p({name}))" for name in POLLUTANTS})
+    """Each city's `profile`: its mean of ln(1 + value) per pollutant, standardised over the cities."""
+    means = named(readings="count(*)", **{name: f"round(avg(log1p({name})), {_DECIMALS})" for name in POLLUTANTS})
     cities = materialize(sound.groupBy("city").agg(*means).where(f"readings >= {min_readings:d}"))
     scales = cities.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in POLLUTANTS)).first()
-    standard = {
-        name: f"({name} - {number(mean)}) / {number(spread)}" if spread and spread > _CONSTANT else "0D"
+    standard = listed(
+        f"({name} - {number(mean)}) / {number(spread)}" if round(spread or 0, _DECIMALS) else "0D"
         for name, (mean, spread) in zip(POLLUTANTS, scales)
-    }
-    return cities.select("city", "readings", *named(**standard))
+    )
+    return cities.select("city", "readings", *named(profile=f"array({standard})"))
 
 
-def cluster_city_profiles(sound: DataFrame, kinds: int = 5, min_readings: int = 24, starts: int = 3) -> DataFrame:
-    """Each city with its k-means cluster and its distance from that cluster's mean.
+def _assign(profiles: DataFrame, kinds: int) -> DataFrame:
+    """Add a cluster number as `prediction`. With too few different profiles for k-means, each is a cluster."""
+    different = [numbers(row.profile) for row in profiles.select("profile").distinct().take(kinds + 1)]
+    if len(different) <= kinds:
+        return profiles.select("*", *named(prediction=f"array_position(array({listed(different)}), profile)"))
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    for seed in range(_MAX_STARTS):
+        model = KMeans(k=kinds, seed=seed, initSteps=kinds, maxIter=50, tol=0.01).fit(points)
+        if all(model.summary.clusterSizes):
+            break
+    return model.transform(points)
 
-    The tightest of several random `starts` is kept. Clusters are numbered in the order of their least city.
-    """
+
+def cluster_city_profiles(sound: DataFrame, kinds: int = 5, min_readings: int = 24) -> DataFrame:
+    """Each city with its cluster and its distance from that cluster's mean. Clusters are numbered by least city."""
     profiles = _profiles(sound, min_readings)
     if profiles.isEmpty():
         return profiles.selectExpr("city", "readings", "0 AS cluster", "0D AS centre_distance")
-    points = VectorAssembler(inputCols=list(POLLUTANTS), outputCol="features").transform(profiles)
-    models = [KMeans(k=kinds, seed=seed, maxIter=50, tol=0.02).fit(points) for seed in range(starts)]
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-
-    centre = named(least_city="min(city)", centre=f"array({listed(f'avg({name})' for name in POLLUTANTS)})")
-    clusters = sorted(assigned.groupBy("prediction").agg(*centre).collect(), key=lambda row: row.least_city)
-
-    def by_cluster(values: list[str]) -> str:
-        cases = (f"WHEN {cluster.prediction} THEN {value}" for cluster, value in zip(clusters, values))
-        return f"CASE prediction {' '.join(cases)} END"
-
-    squares = [
-        " + ".join(f"pow({name} - {number(mean)}, 2)" for name, mean in zip(POLLUTANTS, cluster.centre))
-        for cluster in clusters
-    ]
-    placement = named(cluster=by_cluster(list(map(str, range(kinds)))), centre_distance=f"sqrt({by_cluster(squares)})")
-    return assigned.select("city", "readings", *placement)
+    assigned = _assign(profiles, kinds)
+    mean = f"array({listed(f'avg(profile[{index}])' for index in range(len(POLLUTANTS)))})"
+    found = assigned.groupBy("prediction").agg(*named(least_city="min(city)", mean=mean)).collect()
+    clusters = sorted(found, key=lambda cluster: cluster.least_city)
+    position = f"int(array_position(array({listed(cluster.prediction for cluster in clusters)}), prediction)) - 1"
+    centre = f"array({listed(numbers(cluster.mean) for cluster in clusters)})[cluster]"
+    squared = f"aggregate(zip_with(profile, {centre}, (a, b) -> pow(a - b, 2)), 0D, (a, b) -> a + b)"
+    return assigned.select("city", "readings", *named(cluster=position, centre_distance=f"sqrt({squared})"))

@@ -1,12 +1,12 @@
 """The service's index, learned from the pollutants."""
 
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import Self
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from smogline.functions.expressions import listed, named, number
+from smogline.functions.expressions import listed, named, numbers
 from smogline.models.saved import SavedModel
 from smogline.operators.readings import DECODABLE
 from smogline.operators.soundness import NUMBER_RULES, is_concentration
@@ -14,39 +14,42 @@ from smogline.schema import AQI_LEVELS, POLLUTANTS
 
 # The shares of a level's readings that its band may be made to hold. Lower ones forgive more wrong labels.
 _COVERAGES = (1.0, 0.999, 0.995, 0.99, 0.98, 0.95, 0.9)
+_SKETCH_SIZE = 4000
 
 
 @dataclass(frozen=True)
 class IndexBands(SavedModel):
     """Air-quality indexes put each pollutant in a band and report the worst band. This learns the band edges.
 
-    `edges` gives, for each pollutant, the greatest concentration of each of the `levels` except the last.
+    `edges` has a row for each of the `levels` except the last, with each pollutant's greatest concentration.
     """
 
     levels: list[int]
-    edges: dict[str, list[float]]
+    edges: list[list[float]]
 
     @classmethod
     def fit(cls, sound: DataFrame) -> Self:
         """One pass proposes edges at several upper percentiles of each level, and a second keeps the most accurate."""
-        coverages = f"array({listed(map(number, _COVERAGES))})"
-        upper = named(**{name: f"approx_percentile({name}, {coverages}, 2000)" for name in POLLUTANTS})
-        by_level = sorted(sound.groupBy("aqi").agg(*upper).collect())
+        upper = listed(
+            f"kll_sketch_get_quantile_double(kll_sketch_agg_double({name}, {_SKETCH_SIZE}), {numbers(_COVERAGES)})"
+            for name in POLLUTANTS
+        )
+        by_level = sorted(sound.groupBy("aqi").agg(*named(upper=f"array({upper})")).collect())
         levels = [row.aqi for row in by_level] or [AQI_LEVELS[0]]
-        candidates = [
-            cls(levels, {name: list(accumulate((row[name][at] for row in by_level[:-1]), max)) for name in POLLUTANTS})
-            for at in range(len(_COVERAGES))
-        ]
-        hits = sound.selectExpr(*(f"count_if(aqi = {model.index()})" for model in candidates)).first()
+        if len(levels) == 1:
+            return cls(levels, [])
+        rising = np.maximum.accumulate([row.upper for row in by_level[:-1]])
+        candidates = [cls(levels, edges) for edges in np.moveaxis(rising, 2, 0).tolist()]
+        # Edges shrink with the coverage, so where the outermost candidates agree, all do and none can gain.
+        disputed = sound.where(f"{candidates[0].index()} != {candidates[-1].index()}")
+        hits = disputed.selectExpr(*(f"count_if(aqi = {model.index()})" for model in candidates)).first()
         return candidates[hits.index(max(hits))]
 
     def index(self) -> str:
         """The estimated index, as a SQL expression over the pollutant columns."""
-        estimate = str(self.levels[-1])
-        for band, level in reversed(list(enumerate(self.levels[:-1]))):
-            inside = " AND ".join(f"{name} <= {number(edges[band])}" for name, edges in self.edges.items())
-            estimate = f"if({inside}, {level}, {estimate})"
-        return estimate
+        exceeded = f"array_max(zip_with(array({listed(POLLUTANTS)}), edges, (value, edge) -> value > edge))"
+        bands = f"size(filter(array({listed(map(numbers, self.edges))}), edges -> {exceeded}))" if self.edges else 0
+        return f"array({listed(self.levels)})[{bands}]"
 
 
 def estimate_missing_aqi(decoded: DataFrame, stored: DataFrame, model: IndexBands) -> DataFrame:

@@ -13,8 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from smogline.functions.expressions import computed_once, listed, named, number, weighted_sum
-from smogline.operators.readings import DECODABLE
+from smogline.functions.expressions import computed_once, listed, named, number, numbers, text, weighted_sum
 from smogline.operators.soundness import is_concentration
 from smogline.schema import POLLUTANTS
 
@@ -97,27 +96,29 @@ def unusual_pollutant_mixes(sound: DataFrame, above: float = 40) -> DataFrame:
     return computed_once(_logs(sound, moments.mean, *keep), keep, score=score).where(f"score > {number(above)}")
 
 
-def _least_squares_estimate(moments: LogMoments, target: int) -> str:
+def _least_squares_weights(moments: LogMoments, target: int) -> str:
+    """The intercept and a slope for each pollutant, with 0 for the target's own. Null without a unique solution."""
     others = [index for index in range(len(POLLUTANTS)) if index != target]
     if not moments.independent(others):
-        return "double(NULL)"
+        return "CAST(NULL AS ARRAY<DOUBLE>)"
     slopes = np.linalg.solve(moments.covariance[np.ix_(others, others)], moments.covariance[others, target])
-    intercept = moments.mean[target] - slopes @ moments.mean[others]
-    fitted = weighted_sum(slopes, [f"log1p({POLLUTANTS[index]})" for index in others])
-    return f"greatest(0D, expm1({number(intercept)} + {fitted}))"
+    return numbers([moments.mean[target] - slopes @ moments.mean[others], *np.insert(slopes, target, 0)])
 
 
 def impute_missing_pollutants(decoded: DataFrame, moments: LogMoments) -> DataFrame:
     """For each decodable reading that lacks exactly one pollutant, its least-squares estimate from the other seven."""
-    lacks_one = " + ".join(f"int({name} IS NULL)" for name in POLLUTANTS) + " = 1"
-    others_usable = " AND ".join(f"{is_concentration(name)} IS NOT FALSE" for name in POLLUTANTS)
-
-    def for_the_missing(values: list[str]) -> str:
-        return "CASE " + " ".join(f"WHEN {name} IS NULL THEN {sql}" for name, sql in zip(POLLUTANTS, values)) + " END"
-
+    weights = f"array({listed(_least_squares_weights(moments, target) for target in range(len(POLLUTANTS)))})"
+    terms = f"array(1D, {listed(f'log1p(coalesce({name}, 0))' for name in POLLUTANTS)})"
+    fitted = f"aggregate(zip_with(element_at({weights}, missing), {terms}, (w, x) -> w * x), 0D, (a, b) -> a + b)"
+    missing = f"int(array_position(array({listed(f'{name} IS NULL' for name in POLLUTANTS)}), true))"
+    usable = f"size(filter(array({listed(POLLUTANTS)}), level -> {is_concentration('level')}))"
     results = named(
-        pollutant=for_the_missing([f"'{name}'" for name in POLLUTANTS]),
-        estimate=for_the_missing([_least_squares_estimate(moments, index) for index in range(len(POLLUTANTS))]),
+        pollutant=f"element_at(array({listed(map(text, POLLUTANTS))}), missing)",
+        estimate=f"if({fitted} < 0, 0D, expm1({fitted}))",
+    )
+    return (
+        decoded.where("reason = 'null_value'")
+        .select("*", *named(missing=missing))
+        .where(f"missing > 0 AND {usable} = {len(POLLUTANTS) - 1}")
+        .select("message_offset", "message_id", *results)
     )
-    incomplete = decoded.where(f"{DECODABLE} AND {lacks_one} AND {others_usable}")
-    return incomplete.select("message_offset", "message_id", *results)

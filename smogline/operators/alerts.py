@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 
 from smogline.functions.expressions import computed_once, text
-from smogline.functions.strict_json import JsonFormat, encode
+from smogline.functions.strict_json import encode, parse
 from smogline.schema import ALERT, ALERT_COLUMNS, ALERT_TEXT, AQI_THRESHOLD, READING_COLUMNS
 
-ALERT_FORMAT = JsonFormat(ALERT)
-
 
 def raise_alerts(readings: DataFrame, threshold: int = AQI_THRESHOLD, keep: tuple[str, ...] = ()) -> DataFrame:
     """The `keep` columns and an alert for every reading whose index is above `threshold`. None is suppressed."""
@@ -25,11 +23,10 @@ def decode_alerts(records: DataFrame) -> DataFrame:
 
     An alert is readable if it is an object with every key, all values fit their columns and the id is not null.
     """
-    faults = f"{ALERT_FORMAT.not_an_object} OR {ALERT_FORMAT.lacks_key} OR {ALERT_FORMAT.has_misfit}"
     return computed_once(
-        ALERT_FORMAT.parse(records.withColumnRenamed("offset", "alert_offset"), "value"),
+        parse(records.withColumnRenamed("offset", "alert_offset"), "value", ALERT),
         ["alert_offset", "sent_at", "value"],
-        readable=f"if({faults}, false, record.message_id IS NOT NULL)",
+        readable="NOT (lacks_key OR has_misfit) AND record.message_id IS NOT NULL",
         **{name: f"record.{name}" for name in ALERT_COLUMNS},
     )
 

@@ -5,11 +5,11 @@ from pyspark.sql.types import StructField, StructType
 
 from smogline.functions import clock
 from smogline.functions.expressions import INFINITY, computed_once, first_per_key, listed, named
-from smogline.functions.strict_json import JsonFormat, encode
+from smogline.functions.strict_json import encode, parse
 from smogline.schema import FLOAT_COLUMNS, MAX_TEXT_LENGTH, READING, READING_COLUMNS, READING_TOPIC_KEYS
 
 TOPIC_KEYS = {name: READING_TOPIC_KEYS.get(name, name) for name in READING_COLUMNS}
-READING_FORMAT = JsonFormat(StructType([StructField(TOPIC_KEYS[field.name], field.dataType) for field in READING]))
+MESSAGE_LAYOUT = StructType([StructField(TOPIC_KEYS[field.name], field.dataType) for field in READING])
 
 # The reasons for rejecting a message, in the order in which they are tested.
 REJECT_REASONS = ("malformed", "missing_key", "bad_date", "null_aqi", "null_value", "too_long")
@@ -30,13 +30,13 @@ def decode_readings(records: DataFrame, strict: bool = False) -> DataFrame:
     """
     values = {name: f"record.`{key}`" for name, key in TOPIC_KEYS.items()} | {"date": clock.padded_date("record.date")}
     reason = f"""CASE
-        WHEN {READING_FORMAT.not_an_object} OR {READING_FORMAT.has_misfit} THEN 'malformed'
-        WHEN {READING_FORMAT.lacks_key} THEN 'missing_key'
+        WHEN NOT is_object OR has_misfit THEN 'malformed'
+        WHEN lacks_key THEN 'missing_key'
         WHEN date IS NULL THEN 'bad_date'
         WHEN aqi IS NULL THEN 'null_aqi'
         WHEN {HAS_NULL} THEN 'null_value'
         WHEN {TOO_LONG} THEN 'too_long' END"""
-    parsed = READING_FORMAT.parse(records, "value").select("*", *named(message_offset="offset", **values))
+    parsed = parse(records, "value", MESSAGE_LAYOUT).select("*", *named(message_offset="offset", **values))
     decoded = computed_once(
         parsed, ["message_offset", "sent_at", "value"], reason=reason, **{name: name for name in READING_COLUMNS}
     )
@@ -89,4 +89,4 @@ def encode_readings(readings: DataFrame) -> DataFrame:
 def unchecked_readings(records: DataFrame) -> DataFrame:
     """Each message's fields exactly as written, and its text. For reading back what this library published."""
     columns = (f"record.`{key}` AS {name}" for name, key in TOPIC_KEYS.items())
-    return READING_FORMAT.parse(records, "value").selectExpr(*columns, "value")
+    return parse(records, "value", MESSAGE_LAYOUT).selectExpr(*columns, "value")

@@ -3,42 +3,33 @@
 from pyspark.sql import DataFrame
 
 from smogline.functions import clock
-from smogline.functions.expressions import computed_once, named
-from smogline.functions.strict_json import kind_of, member
-from smogline.operators.readings import HAS_NULL, READING_FORMAT, TOO_LONG, TOPIC_KEYS
-from smogline.schema import FLOAT_COLUMNS, READING_COLUMNS
+from smogline.functions.expressions import listed, text
+from smogline.functions.strict_json import kind_of, parse
+from smogline.operators.readings import HAS_NULL, MESSAGE_LAYOUT, TOO_LONG, TOPIC_KEYS
+from smogline.schema import NUMBER_COLUMNS
 
 _NUMERAL = r"r'\A-?[0-9]+(?:\.[0-9]+)?\z'"
 
 
-def _as_text(variant: str) -> str:
-    return f"CASE WHEN {kind_of(variant)} = 'string' THEN string({variant}) END"
-
-
-def _as_number(variant: str) -> str:
-    return f"""CASE WHEN {kind_of(variant)} = 'number' OR {_as_text(variant)} RLIKE {_NUMERAL}
-        THEN try_cast({variant} AS DOUBLE) END"""
-
-
 def attempt_repairs(rejects: DataFrame) -> DataFrame:
     """Add the reading's columns and `repaired` to each reject, which says that it has become storable.
 
     A column's name may stand for its topic key, a numeral in quotes for the number, and a whole number such as
     4.0 for an index. Nothing else is guessed: any other fault leaves a null, and so leaves the record rejected.
     """
-    members = {
-        name: member(key) if key == name else f"coalesce({member(key)}, {member(name)})"
+    as_text = f"CASE WHEN {kind_of('member')} = 'string' THEN string(member) END"
+    is_number = f"{kind_of('member')} = 'number' OR {as_text} RLIKE {_NUMERAL}"
+    meanings = f"named_struct('text', {as_text}, 'number', if({is_number}, try_cast(member AS DOUBLE), NULL))"
+    members = f"transform_values(try_cast(document AS MAP<STRING, VARIANT>), (key, member) -> {meanings})"
+
+    values = {
+        name: f"coalesce(members['{key}'], members['{name}']).{'number' if name in NUMBER_COLUMNS else 'text'}"
         for name, key in TOPIC_KEYS.items()
     }
-    typed = {name: _as_number(name) if name in (*FLOAT_COLUMNS, "aqi") else _as_text(name) for name in members}
-    final = {name: name for name in READING_COLUMNS} | {
-        "date": clock.padded_date("date"),
-        "aqi": "CASE WHEN aqi = rint(aqi) THEN try_cast(aqi AS INT) END",
-    }
-    candidates = (
-        READING_FORMAT.parse(rejects, "value")
-        .select(*rejects.columns, *named(**members))
-        .select(*rejects.columns, *named(**typed))
+    values["date"] = clock.padded_date(values["date"])
+    values["aqi"] = "CASE WHEN {0} = rint({0}) THEN try_cast({0} AS INT) END".format(values["aqi"])
+    reading = f"named_struct({listed(f'{text(name)}, {sql}' for name, sql in values.items())})"
+    readings = parse(rejects, "value", MESSAGE_LAYOUT).selectExpr(
+        *rejects.columns, f"inline(transform(array({members}), members -> {reading}))"
     )
-    readings = computed_once(candidates, rejects.columns, **final)
-    return readings.select("*", *named(repaired=f"NOT ({HAS_NULL} OR {TOO_LONG})"))
+    return readings.selectExpr("*", f"NOT ({HAS_NULL} OR {TOO_LONG}) AS repaired")

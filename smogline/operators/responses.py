@@ -5,7 +5,7 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, Long
 
 from smogline.functions import clock
 from smogline.functions.expressions import computed_once, first_per_key, named, text
-from smogline.functions.strict_json import JsonFormat, leaves
+from smogline.functions.strict_json import leaves, parse
 from smogline.schema import SERVICE_KEYS
 
 
@@ -23,7 +23,7 @@ _BODY = _object(
         )
     ),
 )
-_BODY_FORMAT = JsonFormat(_BODY, {path: data_type for path, data_type in leaves(_BODY) if path[-1] != "dt"})
+_NEEDED = {path: data_type for path, data_type in leaves(_BODY) if path[-1] != "dt"}
 
 # Coordinates come from the answer, not from the request, and only the first list element counts.
 _MEASUREMENTS = {
@@ -39,11 +39,11 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
 
     `reason` is 'fetch_failed', 'bad_response', or null for a good answer.
     """
-    reason = f"""CASE
+    reason = """CASE
         WHEN error IS NOT NULL OR status IS NULL OR status NOT BETWEEN 200 AND 299 THEN 'fetch_failed'
-        WHEN {_BODY_FORMAT.lacks_key} OR {_BODY_FORMAT.has_misfit} THEN 'bad_response' END"""
+        WHEN lacks_key OR has_misfit THEN 'bad_response' END"""
     keep = [name for name in responses.columns if name not in _MEASUREMENTS]
-    return computed_once(_BODY_FORMAT.parse(responses, "body"), keep, reason=reason, **_MEASUREMENTS)
+    return computed_once(parse(responses, "body", _BODY, _NEEDED), keep, reason=reason, **_MEASUREMENTS)
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:

@@ -5,13 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from smogline.operators.locations import describe_changes, poll_list
-from smogline.operators.readings import (
-    DECODABLE,
-    REJECT_SCHEMA,
-    encode_readings,
-    rejects,
-    unchecked_readings,
-)
+from smogline.operators.readings import DECODABLE, REJECT_SCHEMA, encode_readings, rejects, unchecked_readings
 from smogline.operators.readings import decode_readings as decode
 from smogline.operators.responses import rebuild_readings
 from smogline.schema import AQI_THRESHOLD, LOCATION, READING_COLUMNS
@@ -96,7 +90,7 @@ def relational_load(spark: SparkSession, folder: str, database: Database | None
 def republish_stored_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the stored readings in the topic's format, and return the messages as read back."""
     topic = _new_topic(spark)
-    loading.republish(Dataset(spark, folder).stored_readings(), topic)
+    loading.republish(Dataset(spark, folder).stored_readings(for_json=True), topic)
     return unchecked_readings(topic.read())
 
 

@@ -41,6 +41,7 @@ READING = StructType(
 )
 READING_COLUMNS = tuple(READING.names)
 FLOAT_COLUMNS = ("lat", "lon", *POLLUTANTS)
+NUMBER_COLUMNS = (*FLOAT_COLUMNS, "aqi")
 
 ALERT = StructType([*READING, StructField("message", StringType())])
 ALERT_COLUMNS = tuple(ALERT.names)

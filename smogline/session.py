@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs that share a session cycle through more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles longer methods, so a stage that generates one is faster without whole-stage codegen.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

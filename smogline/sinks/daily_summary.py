@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from smogline.functions import clock
-from smogline.functions.expressions import named
+from smogline.functions.expressions import keys_present, named
 from smogline.operators.readings import decode_readings, first_storable
 from smogline.schema import IS_HIGH
 from smogline.sinks.batch_log import BatchLog
 from smogline.sinks.versioned import VersionedTable
+from smogline.storage import materialized
 
 _SUMMARY = "date STRING, city STRING, readings BIGINT, high_readings BIGINT, max_aqi INT, added BIGINT"
 
@@ -38,8 +39,9 @@ class DailySummary:
         """Count the readings among the topic `records` whose ids are new, rewriting only their days."""
         self.create()
         counted = self._history.select("message_id").union(self._ledger.read().select("message_id"))
-        unseen = first_storable(decode_readings(records)).join(counted, "message_id", "anti")
-        self._ledger.append(unseen, f"{len(self._ledger.labels()):012d}")
+        with materialized(first_storable(decode_readings(records)).to(self._ledger.schema)) as arrivals:
+            unseen = arrivals.join(keys_present(arrivals, counted, "message_id"), "message_id", "anti")
+            self._ledger.append(unseen, f"{len(self._ledger.labels()):012d}")
 
         entries = self._ledger.labels()
         pending = self._ledger.read(entries[self.table.notes()["ledger_entries"] :])

@@ -23,15 +23,15 @@ class Dataset:
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 
-    def _read_for_parsing(self, table: str, schema: str, key: str) -> DataFrame:
-        """JSON compresses well and parses slowly, so a table too small to occupy every core is spread first."""
+    def _read_for_json(self, table: str, schema: StructType | str, key: str) -> DataFrame:
+        """JSON costs more time than its bytes suggest, so a table too small to occupy every core is spread first."""
         cores = self.spark.sparkContext.defaultParallelism
         rows = self._read(table, schema)
         size = SharedPath(self.spark, f"{self.folder}/{table}.parquet").size()
         return rows.repartition(cores, key) if size < cores * _SMALLEST_SPLIT_BYTES else rows
 
     def _topic(self, table: str, offset: str) -> DataFrame:
-        records = self._read_for_parsing(table, f"{offset} BIGINT, sent_at TIMESTAMP_NTZ, value STRING", offset)
+        records = self._read_for_json(table, f"{offset} BIGINT, sent_at TIMESTAMP_NTZ, value STRING", offset)
         return records.withColumnRenamed(offset, "offset")
 
     def locations(self) -> DataFrame:
@@ -50,7 +50,7 @@ class Dataset:
         """The service's saved answers. Whole rows may repeat."""
         schema = """response_id BIGINT, cycle_id BIGINT, location_id BIGINT, fetched_at TIMESTAMP_NTZ,
             status INT, body STRING, error STRING"""
-        return self._read_for_parsing("api_responses", schema, "response_id")
+        return self._read_for_json("api_responses", schema, "response_id")
 
     def reading_messages(self) -> DataFrame:
         """The archived readings topic, as topic records."""
@@ -60,8 +60,10 @@ class Dataset:
         """The archived alerts topic, as topic records."""
         return self._topic("alert_messages", "alert_offset")
 
-    def stored_readings(self) -> DataFrame:
-        """The readings table."""
+    def stored_readings(self, for_json: bool = False) -> DataFrame:
+        """The readings table. `for_json` says that its rows are about to be encoded."""
+        if for_json:
+            return self._read_for_json("stored_readings", READING, "message_id")
         return self._read("stored_readings", READING)
 
     def sound_readings(self) -> DataFrame:

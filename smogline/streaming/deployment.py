@@ -7,9 +7,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from smogline.functions.expressions import named
-from smogline.operators.alerts import ALERT_FORMAT
+from smogline.functions.strict_json import parse
 from smogline.operators.readings import REJECT_SCHEMA, unchecked_readings
-from smogline.schema import AQI_THRESHOLD
+from smogline.schema import ALERT, AQI_THRESHOLD
 from smogline.sinks.batch_log import BatchLog
 from smogline.sinks.console import Console
 from smogline.sinks.readings_table import ParquetReadings, ReadingsTable
@@ -84,7 +84,7 @@ class Deployment:
             "published": unchecked_readings(self.readings.read()),
             "stored": self.table.read(),
             "rejected": unchecked_readings(self.rejects.read()),
-            "shown": ALERT_FORMAT.parse(self.shown.read(), "value").select("record.*"),
+            "shown": parse(self.shown.read(), "value", ALERT).select("record.*"),
         }
         key = ["date", "time", "city"]
         tagged = (rows.selectExpr(*key, f"'{output}' AS output") for output, rows in outputs.items())

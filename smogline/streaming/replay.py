@@ -12,6 +12,7 @@ from smogline.streaming.job import StreamJob
 
 RECORDS_PER_CORE = 2_000_000
 MIN_CHUNKS = 2
+_SMALLEST_FILE_RECORDS = 10_000
 
 
 def chunk_ends(records: DataFrame, min_chunks: int = MIN_CHUNKS) -> list[int]:
@@ -39,7 +40,10 @@ class Replay:
             cases = " ".join(f"WHEN offset <= {end} THEN {chunk}" for chunk, end in enumerate(ends))
             beyond = "raise_error('a record lies beyond the last chunk')"
             chunked = records.select("offset", "sent_at", "value", *named(chunk=f"CASE {cases} ELSE {beyond} END"))
-            chunked.write.parquet(str(self._staged), partitionBy="chunk")
+            # An archive is usually in offset order, so left alone each chunk would land in a few large files.
+            files = 2 * len(ends) * records.sparkSession.sparkContext.defaultParallelism
+            writer = chunked.write.option("maxRecordsPerFile", max(records.count() // files, _SMALLEST_FILE_RECORDS))
+            writer.parquet(str(self._staged), partitionBy="chunk")
 
     def release(self) -> bool:
         """Put the next chunk on the topic. False if none was left."""
