@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from smogline.sources.topics import Topic
+
 COMPONENTS = {"co": 201.94, "no": 0, "no2": 7.25, "o3": 61.5, "so2": 3.1, "pm2_5": 55.2, "pm10": 80.75, "nh3": 1.4}
 POLLUTANTS = (
     "carbon_monoxide",
@@ -64,3 +66,8 @@ def topic_records(spark: SparkSession, values: list[str | None], first_offset: i
     """The values as a topic's records, sent one second apart."""
     rows = [(offset, SENT_AT + timedelta(seconds=offset), value) for offset, value in enumerate(values, first_offset)]
     return frame(spark, rows, "offset BIGINT, sent_at TIMESTAMP_NTZ, value STRING")
+
+
+def publish(topic: Topic, *values: str | None) -> None:
+    """Publish the values in their order."""
+    topic.publish(frame(topic.spark, [(value,) for value in values], "value STRING").coalesce(1))
