@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from smogline.algorithms.patches import DIRECT_COMPARISONS, Patches
 from smogline.functions import geo
-from smogline.functions.expressions import listed, named, number
+from smogline.functions.expressions import named, number
 from smogline.storage import materialize
 
 EDGES_PER_TASK = 200_000
@@ -31,7 +31,7 @@ def _least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _contract_partition(batches: Iterator[pd.DataFrame], on: list[str]) -> Iterator[pd.DataFrame]:
+def _merge_partition(batches: Iterator[pd.DataFrame], on: list[str]) -> Iterator[pd.DataFrame]:
     """Each node of the partition's edges, with the least node that those edges connect it with."""
     frames = list(batches)
     if frames:
@@ -45,14 +45,14 @@ def connected_components(edges: DataFrame, on: Sequence[str] = (), edges_per_tas
     """Every `node` of the edges from `a` to `b`, with the least node of its component as `root`.
 
     Each value of the `on` columns is a graph of its own. A pass cuts the edges into ranges of about
-    `edges_per_task` and contracts each range separately. Where two ranges gave one node different roots, those
+    `edges_per_task` and merges each range separately. Where two ranges gave one node different roots, those
     roots form the edges of the next pass. That graph is far smaller if linked nodes have nearby numbers.
     """
     edges = materialize(edges.selectExpr(*on, "greatest(a, b) AS a", "least(a, b) AS b"))
     tasks = max(1, math.ceil(edges.count() / edges_per_task))
     schema = edges.selectExpr(*on, "a AS node", "b AS root").schema
     ranges = edges.repartitionByRange(tasks, *on, "a", "b")
-    stars = ranges.mapInPandas(partial(_contract_partition, on=list(on)), schema)
+    stars = ranges.mapInPandas(partial(_merge_partition, on=list(on)), schema)
     if tasks == 1:
         return stars
     stars = materialize(stars)

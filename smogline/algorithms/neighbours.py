@@ -49,8 +49,7 @@ def _pairs(centres: DataFrame, others: DataFrame, km: float, on: Sequence[str],
     key = [*on, *_CELL]
     homes, visits = _in_own_cell(centres, km), _in_reached_cells(others, km, on)
     if crowded is not None:
-        identity = listed(name for name, kind in centres.dtypes if not kind.startswith(("array", "map")))
-        own_slice = f"pmod(hash({identity}), coalesce(_slices, 1)) AS _slice"
+        own_slice = f"pmod(hash({listed(centres.columns)}), coalesce(_slices, 1)) AS _slice"
         every_slice = "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _slice"
         homes = homes.join(crowded, key, "left").selectExpr("* EXCEPT (_slices)", own_slice)
         visits = visits.join(crowded, key, "left").selectExpr("* EXCEPT (_slices)", every_slice)

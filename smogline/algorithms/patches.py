@@ -12,7 +12,6 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from smogline.algorithms.skew import spread_by
 from smogline.functions import geo
 from smogline.functions.expressions import listed, named, number
 from smogline.storage import materialize
@@ -94,10 +93,9 @@ class Patches:
 
     def _expand(self, pairs: DataFrame, parts: DataFrame) -> DataFrame:
         """Replace `a` and `b` by each `part` whose `parent` they are."""
-        key = [*self.on, "parent"]
         for side in "ab":
             wholes = pairs.selectExpr(f"* EXCEPT ({side})", f"{side}.patch AS parent")
-            pairs = spread_by(wholes, key).join(spread_by(parts, key), key).withColumnRenamed("part", side).drop("parent")
+            pairs = wholes.join(parts, [*self.on, "parent"]).withColumnRenamed("part", side).drop("parent")
         return pairs
 
     def split(self, pairs: DataFrame, level: int) -> DataFrame:

@@ -1,16 +1,17 @@
 """Longest paths in a graph whose edges all point forwards in time."""
 
 from collections.abc import Iterator
-from itertools import batched, groupby
+from functools import partial
+from itertools import groupby
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from smogline.algorithms.sweep import sweep_partitions
 from smogline.functions.expressions import named
 from smogline.storage import materialize
 
-_LABELS = ("node", "depth", "origin")
+_LABEL = "node BIGINT, depth BIGINT, origin BIGINT"
 
 
 def _relax(edges: Iterator[tuple], longest_step: int) -> Iterator[tuple[int, int, int]]:
@@ -36,24 +37,16 @@ def longest_paths(edges: DataFrame, longest_step: int, partitions: int | None =
     length within each range, starting from the labels of the pass before. The number of passes thus depends on
     how often a path changes range, and not on its length.
     """
-    sweep = ["target_time", "target", "source_time", "source", "depth", "origin"]
-
-    def relax_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_numpy().tolist() for column in batch.columns)))
-        for chunk in batched(_relax(rows, longest_step), 10_000):
-            yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*chunk)], names=_LABELS)
-
     edges = materialize(edges)
     labelled = edges.selectExpr("*", "0L AS depth", "source_time AS origin")
     while True:
-        labels = materialize(
+        ranges = (
             labelled.repartitionByRange(*([partitions] if partitions else []), "region", "target_time", "target")
-            .select(*sweep)
+            .select("target_time", "target", "source_time", "source", "depth", "origin")
             .sortWithinPartitions("target_time")
-            .mapInArrow(relax_partition, "node BIGINT, depth BIGINT, origin BIGINT")
-            .groupBy("node")
-            .agg(*named(depth="max(depth)", origin="min(origin)"))
         )
+        relaxed = sweep_partitions(ranges, partial(_relax, longest_step=longest_step), _LABEL)
+        labels = materialize(relaxed.groupBy("node").agg(*named(depth="max(depth)", origin="min(origin)")))
         labelled = edges.join(labels.withColumnRenamed("node", "source"), "source", "left").selectExpr(
             *edges.columns, "coalesce(depth, 0) AS depth", "coalesce(origin, source_time) AS origin"
         )

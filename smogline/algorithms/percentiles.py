@@ -49,9 +49,14 @@ def percentiles_by_counting(
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], percents: Sequence[int], sort_limit: int = SORT_LIMIT
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    percents: Sequence[int],
+    sort_limit: int = SORT_LIMIT,
+    superset: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group: its keys, its size as `readings`, and for each column the array of its percentiles."""
-    small, large = split_by_group_size(rows.select(*keys, *columns), keys, sort_limit)
+    small, large = split_by_group_size(rows.select(*keys, *columns), keys, sort_limit, superset)
     result = percentiles_by_sorting(small, keys, columns, percents)
     return result if large is None else result.union(percentiles_by_counting(large, keys, columns, percents))

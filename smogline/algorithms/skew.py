@@ -37,9 +37,14 @@ def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
     return F.broadcast(rows.sparkSession.createDataFrame(head)) if head.num_rows else None
 
 
-def split_by_group_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows in groups of at most `limit` rows, and the other rows if there are any. Keys must not be null."""
-    large = large_groups(rows, keys, limit)
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], limit: int, superset: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows in groups of at most `limit` rows, and the other rows if there are any. Keys must not be null.
+
+    Sizes are taken from `superset` if it is given: the rows before a filter, of which only the keys need reading.
+    """
+    large = large_groups(rows if superset is None else superset, keys, limit)
     if large is None:
         return rows, None
     return rows.join(large, list(keys), "anti"), rows.join(large, list(keys), "semi")

@@ -1,0 +1,23 @@
+"""Recurrences that no window function can express, because each result depends on the results before it."""
+
+from collections.abc import Callable, Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_ROWS_PER_BATCH = 10_000
+
+
+def sweep_partitions(rows: DataFrame, sweep: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Stream each partition's rows, in their order, through the generator `sweep`. No partition is held in memory."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        incoming = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for results in batched(sweep(incoming), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*results)), schema=layout)
+
+    return rows.mapInArrow(run, schema)

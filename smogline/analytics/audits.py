@@ -38,6 +38,23 @@ def reading_range_audit(stored: DataFrame) -> DataFrame:
     )
 
 
+def city_name_variants(stored: DataFrame, locations: DataFrame) -> DataFrame:
+    """The names that differ from another only in case, outer spaces or Unicode form, and so split a city's figures.
+
+    `preferred` is the spelling with the most readings, then the most locations, then the least by code point.
+    """
+    uses = (
+        stored.selectExpr("city AS name", "1 AS readings", "0 AS locations")
+        .union(locations.where("name IS NOT NULL").distinct().selectExpr("name", "0", "1"))
+        .groupBy("name")
+        .agg(*named(readings="sum(readings)", locations="sum(locations)"))
+        .select("*", *named(folded="collate(trim(name), 'UNICODE_CI')"))
+    )
+    best = named(spellings="count(*)", preferred="min(struct(-readings, -locations, name)).name")
+    families = uses.groupBy("folded").agg(*best).where("spellings > 1")
+    return uses.join(families, "folded").select("name", "preferred", "readings", "locations")
+
+
 def duplicate_message_audit(records: DataFrame) -> DataFrame:
     """The ids that the readings topic delivered more than once. More than one version means a conflict."""
     per_version = named(copies="count(*)", first_offset="min(message_offset)", last_offset="max(message_offset)")

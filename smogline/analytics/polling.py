@@ -1,12 +1,15 @@
-"""How well the poller's calls are spent, from its saved responses."""
+"""How well the poller's calls are spent."""
 
 from http import HTTPStatus
 
 from pyspark.sql import DataFrame
 
+from smogline.algorithms.percentiles import exact_percentiles
 from smogline.functions import clock, geo
-from smogline.functions.expressions import named
+from smogline.functions.expressions import listed, named
 from smogline.operators.responses import distinct_responses, flatten_responses
+from smogline.schema import SITE
+from smogline.storage import materialize
 
 
 def poll_cycle_health(cycles: DataFrame, responses: DataFrame, locations: DataFrame) -> DataFrame:
@@ -39,7 +42,8 @@ def poll_cycle_health(cycles: DataFrame, responses: DataFrame, locations: DataFr
 def location_health(locations: DataFrame, cycles: DataFrame, responses: DataFrame) -> DataFrame:
     """For each location, how often a cycle brought a good answer, its longest run without, and how far off they lay.
 
-    Runs are the gaps between the ranks of a location's served cycles, so unserved cycles need no rows.
+    Runs are the gaps between the ranks of a location's served cycles, so unserved cycles need no rows. Only the
+    cycle list, which has one row per cycle whatever the number of locations, is ranked in one task.
     """
     places = locations.distinct().select("*", *named(in_range=f"{geo.in_range()} IS TRUE"))
     ranked = cycles.select("*", *named(rank="row_number() OVER (ORDER BY started_at, cycle_id)"))
@@ -55,6 +59,8 @@ def location_health(locations: DataFrame, cycles: DataFrame, responses: DataFram
     served = (
         flatten_responses(responses)
         .where("reason IS NULL")
+        .select("location_id", "cycle_id", "lat", "lon")
+        .distinct()
         .join(listed_at, "location_id", "left")
         .groupBy("location_id", "cycle_id")
         .agg(*named(shift_km=f"max(if(listed_lat IS NOT NULL AND {geo.in_range()}, {distance}, NULL))"))
@@ -70,3 +76,22 @@ def location_health(locations: DataFrame, cycles: DataFrame, responses: DataFram
     return places.join(served, "location_id", "left").select(
         "location_id", "name", "in_range", *figures, "last_served_at", "max_shift_km"
     )
+
+
+def poll_interval_advice(runs: DataFrame, percent: int = 10) -> DataFrame:
+    """For each site, the share of polls that brought nothing new, and how often it would have to be polled.
+
+    `runs` come from `collapse_unchanged_readings`. The advised `interval_minutes` is a low percentile of the
+    pauses between the minutes in which new values appeared. Polling that often would thus skip fewer than
+    `percent` percent of those updates. It is null for a site whose values never changed after its first minute.
+    """
+    updates = materialize(runs.groupBy(*SITE, "first_at").agg(*named(readings="sum(readings)", versions="count(*)")))
+    previous = named(previous=f"lag(first_at) OVER (PARTITION BY {listed(SITE)} ORDER BY first_at)")
+    pause = named(minutes=clock.elapsed("previous", "first_at", clock.MICROS_PER_MINUTE))
+    pauses = updates.select("*", *previous).where("previous IS NOT NULL").select(*SITE, *pause)
+    advice = exact_percentiles(pauses, SITE, ["minutes"], [percent], superset=updates)
+    return (
+        updates.groupBy(*SITE)
+        .agg(*named(readings="sum(readings)", unchanged_share="1 - sum(versions) / sum(readings)"))
+        .join(advice.selectExpr(*SITE, "minutes[0] AS interval_minutes"), list(SITE), "left")
+    )

@@ -12,7 +12,6 @@ from smogline.schema import IS_HIGH, SITE
 from smogline.storage import materialize
 
 SPOT = ["lat", "lon"]
-_HOURS = range(24)
 _REGION_DEGREES = 20
 
 
@@ -52,30 +51,20 @@ def location_estimates(sound: DataFrame, locations: DataFrame, km: float = 30, l
     return places.distinct().join(estimates, SPOT).select("location_id", "date", "sites", "nearest_km", "pm25")
 
 
-def neighbour_comparison(sound: DataFrame, km: float = 25) -> DataFrame:
-    """Each site's fine particles against those of the other sites within `km`, over the hours that they share.
-
-    A day's 24 hourly values travel in one row, and sites that share coordinates are summed before the distance
-    join. Only the count of neighbours looks at pairs of sites, and then at one bit per hour.
-    """
-    hourly = listed(f"avg(if(of_day = {hour}, fine_particles2_5, NULL))" for hour in _HOURS)
-    site_days = materialize(
-        sound.select("*", *named(day="floor(hour / 24)", of_day="int(pmod(hour, 24))"))
-        .groupBy(*SITE, "day")
-        .agg(*named(own=f"array({hourly})", covered="bit_or(shiftleft(1, of_day))"))
-    )
+def _per_hour(template: str) -> str:
+    return f"array({listed(template.format(hour) for hour in range(24))})"
 
-    def per_hour(template: str) -> str:
-        return f"array({listed(template.format(hour) for hour in _HOURS)})"
 
+def _shared_hours(site_days: DataFrame, km: float) -> DataFrame:
+    """Each site's mean and its neighbours' over their shared hours. Sites on one spot are summed before the join."""
     spots = site_days.groupBy(*SPOT, "day").agg(
-        *named(totals=per_hour("coalesce(sum(own[{}]), 0)"), counts=per_hour("count(own[{}])"))
+        *named(totals=_per_hour("coalesce(sum(own[{}]), 0)"), counts=_per_hour("count(own[{}])"))
     )
-    # The site's own spot is summed apart, so that taking its own value back out loses no other value's digits.
+    # The site's own spot is summed apart, so that taking its own value back out loses no other spot's digits.
     around = named(
-        elsewhere=per_hour("sum(if(same_spot, 0, near.totals[{}]))"),
-        here=per_hour("sum(if(same_spot, near.totals[{}], 0))"),
-        counts=per_hour("sum(near.counts[{}])"),
+        elsewhere=_per_hour("sum(if(same_spot, 0, near.totals[{}]))"),
+        here=_per_hour("sum(if(same_spot, near.totals[{}], 0))"),
+        counts=_per_hour("sum(near.counts[{}])"),
     )
     surroundings = (
         within_distance(site_days.select(*SPOT, "day").distinct(), spots, km, on=["day"])
@@ -83,7 +72,7 @@ def neighbour_comparison(sound: DataFrame, km: float = 25) -> DataFrame:
         .groupBy(*SPOT, "day")
         .agg(*around)
     )
-    compared = (
+    return (
         site_days.join(surroundings, [*SPOT, "day"])
         .selectExpr(*SITE, "inline(arrays_zip(own, elsewhere, here, counts))")
         .where("own IS NOT NULL AND counts > 1")
@@ -91,13 +80,35 @@ def neighbour_comparison(sound: DataFrame, km: float = 25) -> DataFrame:
         .agg(*named(hours="count(*)", own_pm25="avg(own)", nearby_pm25="avg((here - own + elsewhere) / (counts - 1))"))
     )
 
-    sites = site_days.groupBy(*SITE).agg(*named(covered="map_from_entries(collect_list(struct(day, covered)))"))
-    shares_an_hour = "exists(map_keys(covered), day -> (covered[day] & near.covered[day]) != 0)"
-    partners = (
-        within_distance(sites, sites, km).groupBy(*SITE).agg(*named(neighbours=f"count_if({shares_an_hour}) - 1"))
+
+def _neighbour_counts(site_days: DataFrame, km: float) -> DataFrame:
+    """How many other sites share an hour with each. Sites on one spot with the same hours are counted as one row."""
+    sites = materialize(site_days.groupBy(*SITE).agg(*named(schedule="sort_array(collect_list(struct(day, covered)))")))
+    alike = [*SPOT, "schedule"]
+    kinds = materialize(sites.groupBy(*alike).count().select("*", *named(kind="monotonically_increasing_id()")))
+    others = kinds.select(*SPOT, "count", *named(covered="map_from_entries(schedule)"))
+    counts = (
+        within_distance(kinds.drop("count"), others, km)
+        .select("kind", "near", *named(met="exists(schedule, own -> (own.covered & near.covered[own.day]) != 0)"))
+        .groupBy("kind")
+        .agg(*named(neighbours="sum(if(met, near.count, 0)) - 1"))
     )
-    return compared.join(partners, list(SITE)).select(
-        *SITE, "hours", "neighbours", "own_pm25", "nearby_pm25", *named(ratio="try_divide(own_pm25, nearby_pm25)")
+    return sites.join(kinds.join(counts, "kind"), alike).select(*SITE, "neighbours")
+
+
+def neighbour_comparison(sound: DataFrame, km: float = 25) -> DataFrame:
+    """Each site's fine particles against those of the other sites within `km`, over the hours that they share.
+
+    A day's 24 hourly values travel in one row, with one bit for each hour that is `covered`.
+    """
+    day = named(own=_per_hour("avg(if(of_day = {}, fine_particles2_5, NULL))"), covered="bit_or(shiftleft(1, of_day))")
+    timed = sound.select("*", *named(day="floor(hour / 24)", of_day="int(pmod(hour, 24))"))
+    site_days = materialize(timed.groupBy(*SITE, "day").agg(*day))
+    return (
+        _shared_hours(site_days, km)
+        .join(_neighbour_counts(site_days, km), list(SITE))
+        .select(*SITE, "hours", "neighbours", "own_pm25", "nearby_pm25")
+        .select("*", *named(ratio="try_divide(own_pm25, nearby_pm25)"))
     )
 
 

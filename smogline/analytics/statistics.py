@@ -1,4 +1,8 @@
-"""Exact statistics per city and site. `sound` stands for the result of `sound_readings`."""
+"""Exact statistics per city and site, over the sound readings only.
+
+`sound` stands for the result of `sound_readings`. Reports that must first look for large groups take the `stored`
+readings instead, in which counting needs only the key columns.
+"""
 
 from collections.abc import Sequence
 from itertools import combinations
@@ -8,6 +12,7 @@ from pyspark.sql import DataFrame
 from smogline.algorithms.percentiles import exact_percentiles, percentile_of, percentiles_by_counting
 from smogline.algorithms.skew import SORT_LIMIT, split_by_group_size
 from smogline.functions.expressions import computed_once, listed, named, number
+from smogline.operators.soundness import sound_readings
 from smogline.schema import POLLUTANTS, SITE
 from smogline.storage import materialize
 
@@ -16,10 +21,10 @@ FLAT_SLOPE = 1e-6
 
 
 def city_percentiles(
-    sound: DataFrame, percents: Sequence[int] = (50, 90, 98), sort_limit: int = SORT_LIMIT
+    stored: DataFrame, percents: Sequence[int] = (50, 90, 98), sort_limit: int = SORT_LIMIT
 ) -> DataFrame:
     """The exact percentiles and the maximum of every pollutant in every city."""
-    cities = exact_percentiles(sound, ["city"], POLLUTANTS, [*percents, 100], sort_limit)
+    cities = exact_percentiles(sound_readings(stored), ["city"], POLLUTANTS, [*percents, 100], sort_limit, stored)
     names = [*(f"p{percent}" for percent in percents), "max_value"]
     return cities.unpivot(["city", "readings"], list(POLLUTANTS), "pollutant", "picks").select(
         "city", "pollutant", "readings", *named(**{name: f"picks[{index}]" for index, name in enumerate(names)})
@@ -27,31 +32,21 @@ def city_percentiles(
 
 
 def pollutant_correlations(sound: DataFrame, min_readings: int = 24) -> DataFrame:
-    """Pearson's coefficient of every two pollutants in each city. Null where either never changes.
-
-    Values are measured from their city's least, so that sums of products stay accurate for a nearly frozen feed
-    and are exactly zero for a constant one.
-    """
-    least = named(**{f"least_{name}": f"min({name})" for name in POLLUTANTS})
-    cities = sound.groupBy("city").agg(*named(readings="count(*)"), *least).where(f"readings >= {min_readings:d}")
-    shifted = sound.join(materialize(cities), "city").select(
-        "city", *named(**{name: f"{name} - least_{name}" for name in POLLUTANTS})
-    )
-
-    def scatter(a: str, b: str) -> str:
-        return f"(sum({a} * {b}) - sum({a}) * sum({b}) / count(*))"
-
+    """Pearson's coefficient of every two pollutants in each city. Null where either never changes."""
     pairs = list(combinations(POLLUTANTS, 2))
-    moments = shifted.groupBy("city").agg(
-        *named(readings="count(*)"),
-        *named(**{name: f"sqrt({scatter(name, name)})" for name in POLLUTANTS}),
-        *named(**{f"{a}_with_{b}": scatter(a, b) for a, b in pairs}),
+    moments = named(
+        readings="count(*)",
+        **{f"spread_{name}": f"stddev_pop({name})" for name in POLLUTANTS},
+        **{f"{a}_with_{b}": f"covar_pop({a}, {b})" for a, b in pairs},
     )
-    rows = listed(f"'{a}', '{b}', {a}_with_{b}, {a} * {b}" for a, b in pairs)
-    return moments.selectExpr(
-        "city", f"stack({len(pairs)}, {rows}) AS (pollutant_a, pollutant_b, together, apart)", "readings"
-    ).selectExpr(
-        "* EXCEPT (together, apart)", "if(apart > 0, greatest(-1D, least(1D, together / apart)), NULL) AS correlation"
+    rows = listed(f"'{a}', '{b}', {a}_with_{b}, spread_{a} * spread_{b}" for a, b in pairs)
+    correlation = named(correlation="if(spreads > 0, greatest(-1D, least(1D, covariance / spreads)), NULL)")
+    return (
+        sound.groupBy("city")
+        .agg(*moments)
+        .where(f"readings >= {min_readings:d}")
+        .selectExpr("*", f"stack({len(pairs)}, {rows}) AS (pollutant_a, pollutant_b, covariance, spreads)")
+        .select("city", "pollutant_a", "pollutant_b", "readings", *correlation)
     )
 
 
@@ -69,12 +64,12 @@ def _deviations_by_sorting(readings: DataFrame, min_readings: int) -> DataFrame:
     return spread.selectExpr("* EXCEPT (kept)", "inline(kept)")
 
 
-def _deviations_by_counting(readings: DataFrame) -> DataFrame:
+def _deviations_by_counting(readings: DataFrame, min_readings: int) -> DataFrame:
     """The same for sites of any size."""
 
     def with_median(rows: DataFrame, prefix: str, value: str) -> DataFrame:
         values = rows.select(*SITE, *named(**{name: value.format(name=name) for name in POLLUTANTS}))
-        medians = percentiles_by_counting(values, SITE, POLLUTANTS, [50])
+        medians = percentiles_by_counting(values, SITE, POLLUTANTS, [50]).where(f"readings >= {min_readings:d}")
         columns = named(**{f"{prefix}_{name}": f"{name}[0]" for name in POLLUTANTS})
         return rows.join(materialize(medians.select(*SITE, *columns)), list(SITE))
 
@@ -82,14 +77,14 @@ def _deviations_by_counting(readings: DataFrame) -> DataFrame:
 
 
 def pollutant_spikes(
-    sound: DataFrame, factor: float = 10, min_readings: int = 24, sort_limit: int = SORT_LIMIT
+    stored: DataFrame, factor: float = 10, min_readings: int = 24, sort_limit: int = SORT_LIMIT
 ) -> DataFrame:
     """The values that exceed their site's median by more than `factor` times the median absolute deviation."""
-    readings = sound.select("message_id", *SITE, *POLLUTANTS)
-    small, large = split_by_group_size(readings, SITE, max(sort_limit, min_readings))
+    readings = sound_readings(stored).select("message_id", *SITE, *POLLUTANTS)
+    small, large = split_by_group_size(readings, SITE, sort_limit, superset=stored)
     judged = _deviations_by_sorting(small, min_readings)
     if large is not None:
-        judged = judged.unionByName(_deviations_by_counting(large))
+        judged = judged.unionByName(_deviations_by_counting(materialize(large), min_readings))
 
     def is_spike(measured: str, usual: str, spread: str) -> str:
         return f"({spread} > 0 AND {measured} - {usual} > {number(factor)} * {spread})"

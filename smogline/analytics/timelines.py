@@ -12,7 +12,9 @@ from smogline.algorithms.running import with_preceding
 from smogline.algorithms.skew import SORT_LIMIT, split_by_group_size, task_count
 from smogline.functions import clock
 from smogline.functions.expressions import listed, named
+from smogline.operators.soundness import sound_readings
 from smogline.schema import IS_HIGH, POLLUTANTS, SITE
+from smogline.storage import materialize
 
 BY_SITE = f"PARTITION BY {listed(SITE)}"
 
@@ -64,7 +66,8 @@ def coverage_gaps(sound: DataFrame, longer_than_minutes: int = 240) -> DataFrame
     gaps = minutes.select(*SITE, *named(first="minute", last=f"lead(minute) OVER ({BY_SITE} ORDER BY minute)"))
     gaps = gaps.where(f"last - first > {longer_than_minutes:d}")
 
-    # An hour less its rank among the hours with readings rises by one with each hour that has none.
+    # An hour less its rank among the hours with readings rises by one with each hour that has none. Ranking them
+    # takes one task, with at most 8,784 rows for each year of history.
     active = minutes.select(*named(hour=clock.hour_of("minute"))).distinct()
     ranked = with_preceding(active, "sum", "1", [], "hour", [])
     for end in ("first", "last"):
@@ -175,8 +178,8 @@ def _runs_across_blocks(singles: DataFrame, window: str) -> DataFrame:
     return _join_equal_neighbours(regrouped, window)
 
 
-def collapse_unchanged_readings(sound: DataFrame, frozen_hours: int = 6, sort_limit: int = SORT_LIMIT) -> DataFrame:
-    """Each site's runs of successive readings with equal values. A run that lasts `frozen_hours` is frozen.
+def collapse_unchanged_readings(stored: DataFrame, frozen_hours: int = 6, sort_limit: int = SORT_LIMIT) -> DataFrame:
+    """Each site's runs of successive sound readings with equal values. A run that lasts `frozen_hours` is frozen.
 
     Every reading matters here, so nothing can be aggregated first. A site with more than `sort_limit` readings
     is split into blocks instead.
@@ -190,11 +193,11 @@ def collapse_unchanged_readings(sound: DataFrame, frozen_hours: int = 6, sort_li
         open_start="true",
         open_end="true",
     )
-    small, large = split_by_group_size(sound.select(*SITE, *single), SITE, sort_limit)
+    small, large = split_by_group_size(sound_readings(stored).select(*SITE, *single), SITE, sort_limit, stored)
     window = f"OVER ({BY_SITE}, block ORDER BY first, first_message_id)"
     runs = _join_equal_neighbours(small.selectExpr("*", "0 AS block"), window)
     if large is not None:
-        runs = runs.unionByName(_runs_across_blocks(large, window))
+        runs = runs.unionByName(_runs_across_blocks(materialize(large), window))
     span = named(first_at=clock.minute_start("first"), last_at=clock.minute_start("last"))
     frozen = named(frozen=f"last - first >= {frozen_hours * 60:d}")
     return runs.select("first_message_id", *SITE, *span, "readings", *frozen, "measures.*")

@@ -20,7 +20,7 @@ from smogline.sinks.relational import DEFAULT_TABLE, Database, RelationalReading
 from smogline.sources.service import HttpService
 from smogline.sources.topics import FolderTopic, KafkaTopic, Start, Topic
 from smogline.sources.warehouse import WarehouseTable, extract
-from smogline.streaming import alert_views, health, levels, notifications, sites
+from smogline.streaming import alert_views, cooldown, health, levels, notifications, sites
 from smogline.streaming.deployment import Deployment
 from smogline.streaming.ingest import POLL_PAUSE_SECONDS
 from smogline.streaming.job import StreamJob
@@ -34,7 +34,7 @@ VIEWS: dict[str, Callable[[Deployment, str], LiveView]] = {
     "silent-sites": lambda system, folder: sites.SilentSites(source=system.readings, folder=folder),
     "hourly-levels": lambda system, folder: levels.HourlyCityLevels(source=system.readings, folder=folder),
     "sliding-ozone": lambda system, folder: levels.SlidingOzone(source=system.readings, folder=folder),
-    "cooldown": lambda system, folder: notifications.AlertCooldown(source=system.readings, folder=folder),
+    "cooldown": lambda system, folder: cooldown.AlertCooldown(source=system.readings, folder=folder),
     "raise-and-clear": lambda system, folder: notifications.RaiseAndClear(source=system.readings, folder=folder),
     "above-baseline": lambda system, folder: notifications.AboveBaseline(
         source=system.readings, history=system.table.read(), folder=folder

@@ -6,7 +6,7 @@ from typing import Self
 import numpy as np
 from pyspark.sql import DataFrame
 
-from smogline.functions.expressions import listed, named, numbers
+from smogline.functions.expressions import listed, named, number, numbers
 from smogline.models.saved import SavedModel
 from smogline.operators.readings import DECODABLE
 from smogline.operators.soundness import NUMBER_RULES, is_concentration
@@ -40,16 +40,14 @@ class IndexBands(SavedModel):
             return cls(levels, [])
         rising = np.maximum.accumulate([row.upper for row in by_level[:-1]])
         candidates = [cls(levels, edges) for edges in np.moveaxis(rising, 2, 0).tolist()]
-        # Edges shrink with the coverage, so where the outermost candidates agree, all do and none can gain.
-        disputed = sound.where(f"{candidates[0].index()} != {candidates[-1].index()}")
-        hits = disputed.selectExpr(*(f"count_if(aqi = {model.index()})" for model in candidates)).first()
+        hits = sound.selectExpr(*(f"sum(int(aqi = {model.index()}))" for model in candidates)).first()
         return candidates[hits.index(max(hits))]
 
     def index(self) -> str:
         """The estimated index, as a SQL expression over the pollutant columns."""
-        exceeded = f"array_max(zip_with(array({listed(POLLUTANTS)}), edges, (value, edge) -> value > edge))"
-        bands = f"size(filter(array({listed(map(numbers, self.edges))}), edges -> {exceeded}))" if self.edges else 0
-        return f"array({listed(self.levels)})[{bands}]"
+        bands = (" AND ".join(f"{name} <= {number(edge)}" for name, edge in zip(POLLUTANTS, row)) for row in self.edges)
+        cases = (f"WHEN {inside} THEN {level}" for inside, level in zip([*bands, "true"], self.levels))
+        return f"CASE {' '.join(cases)} END"
 
 
 def estimate_missing_aqi(decoded: DataFrame, stored: DataFrame, model: IndexBands) -> DataFrame:

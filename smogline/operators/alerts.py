@@ -38,4 +38,5 @@ def readable_alerts(records: DataFrame) -> DataFrame:
 
 def missed_alerts(stored: DataFrame, records: DataFrame, threshold: int = AQI_THRESHOLD) -> DataFrame:
     """An alert for each stored high reading whose id is on no readable alert among `records`."""
-    return raise_alerts(stored, threshold).join(readable_alerts(records).select("message_id"), "message_id", "anti")
+    alerted = readable_alerts(records).select("message_id").distinct()
+    return raise_alerts(stored, threshold).join(alerted, "message_id", "anti")

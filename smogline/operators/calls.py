@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from smogline.algorithms.skew import task_count
 from smogline.functions.expressions import named, text
 
 CYCLE_TAG_DIGITS = 12
@@ -37,7 +38,7 @@ def plan_calls(cycles: Sequence[Cycle], read_locations: Callable[[], DataFrame],
     A call's `message_id` depends only on the poller, the cycle, the location and which of its repeated rows
     this is. A cycle that is run again after a crash therefore publishes under the same ids.
     """
-    rounds = [
+    passes = [
         _with_location_id(read_locations()).selectExpr(
             f"bigint({cycle.cycle_id}) AS cycle_id",
             f"{text(cycle.date)} AS date",
@@ -49,15 +50,15 @@ def plan_calls(cycles: Sequence[Cycle], read_locations: Callable[[], DataFrame],
         )
         for cycle in cycles
     ]
-    call = rounds[0].columns
+    call = passes[0].columns
     suffix = f"md5(concat({text(poller_id)}, to_json(struct(cycle_id, location_id, lat, lon, city, copy))))"
     # Repeated rows are counted and then numbered in blocks, so that no task has to number all copies of a row.
     return (
-        reduce(DataFrame.union, rounds)
+        reduce(DataFrame.union, passes)
         .groupBy(*call)
         .agg(*named(copies="count(*)"))
         .select("*", *named(block=f"explode(sequence(0L, copies - 1, {_COPIES_PER_ROW}L))"))
-        .repartition(rounds[0].sparkSession.sparkContext.defaultParallelism, "cycle_id", "location_id", "block")
+        .repartition(task_count(passes[0]), "cycle_id", "location_id", "block")
         .select(*call, *named(copy=f"explode(sequence(block, least(block + {_COPIES_PER_ROW}, copies) - 1))"))
         .select(*call, *named(message_id=f"concat({cycle_tag(poller_id)}, substr({suffix}, {CYCLE_TAG_DIGITS + 1}))"))
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+from smogline.algorithms.keys import first_per_key
 from smogline.functions import clock
-from smogline.functions.expressions import INFINITY, computed_once, first_per_key, listed, named
+from smogline.functions.expressions import INFINITY, computed_once, listed, named
 from smogline.functions.strict_json import encode, parse
 from smogline.schema import FLOAT_COLUMNS, MAX_TEXT_LENGTH, READING, READING_COLUMNS, READING_TOPIC_KEYS
 

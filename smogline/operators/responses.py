@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, LongType, StructField, StructType
 
+from smogline.algorithms.keys import first_per_key
 from smogline.functions import clock
-from smogline.functions.expressions import computed_once, first_per_key, named, text
+from smogline.functions.expressions import computed_once, named, text
 from smogline.functions.strict_json import leaves, parse
 from smogline.schema import SERVICE_KEYS
 

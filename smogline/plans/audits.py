@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogline.analytics import audits, polling
+from smogline.analytics import audits, polling, timelines
 from smogline.sources.dataset import Dataset
 
 
@@ -11,6 +11,12 @@ def reading_range_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.reading_range_audit(Dataset(spark, folder).stored_readings())
 
 
+def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The city names that are spellings of one another, each with the spelling to keep."""
+    data = Dataset(spark, folder)
+    return audits.city_name_variants(data.stored_readings(), data.locations())
+
+
 def duplicate_message_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that the readings topic delivered more than once, and whether their copies conflict."""
     return audits.duplicate_message_audit(Dataset(spark, folder).reading_messages())
@@ -48,3 +54,8 @@ def location_health(spark: SparkSession, folder: str) -> DataFrame:
     """How reliably each location is answered, and for the right spot."""
     data = Dataset(spark, folder)
     return polling.location_health(data.locations(), data.poll_cycles(), data.api_responses())
+
+
+def poll_interval_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each site's polls brought nothing new, and how often it needs polling."""
+    return polling.poll_interval_advice(timelines.collapse_unchanged_readings(Dataset(spark, folder).stored_readings()))

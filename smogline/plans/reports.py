@@ -39,7 +39,7 @@ def grid_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """The exact typical and extreme levels of every pollutant in every city."""
-    return statistics.city_percentiles(Dataset(spark, folder).sound_readings())
+    return statistics.city_percentiles(Dataset(spark, folder).stored_readings())
 
 
 def pollutant_correlations(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,7 @@ def pollutant_correlations(spark: SparkSession, folder: str) -> DataFrame:
 
 def pollutant_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """The values far above what is usual at their own site."""
-    return statistics.pollutant_spikes(Dataset(spark, folder).sound_readings())
+    return statistics.pollutant_spikes(Dataset(spark, folder).stored_readings())
 
 
 def city_trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +90,7 @@ def pollution_episodes(spark: SparkSession, folder: str) -> DataFrame:
 def collapse_unchanged_readings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the history as runs of unchanged values to the new Parquet table `output`, and return that."""
     output = output or f"{scratch_folder(spark, 'runs')}/table"
-    runs = timelines.collapse_unchanged_readings(Dataset(spark, folder).sound_readings())
+    runs = timelines.collapse_unchanged_readings(Dataset(spark, folder).stored_readings())
     runs.write.parquet(output)
     return spark.read.schema(runs.schema).parquet(output)
 

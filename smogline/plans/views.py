@@ -5,20 +5,31 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from smogline.sources.dataset import Dataset
+from smogline.sources.topics import Topic
 from smogline.storage import scratch_folder
 from smogline.streaming.alert_views import AlertArchive, AlertSessions, FrequentAlertCities
+from smogline.streaming.cooldown import AlertCooldown
 from smogline.streaming.health import AlertLatency, RejectRate
 from smogline.streaming.levels import HourlyCityLevels, SlidingOzone
-from smogline.streaming.notifications import AboveBaseline, AlertCooldown, RaiseAndClear
+from smogline.streaming.notifications import AboveBaseline, RaiseAndClear
 from smogline.streaming.replay import Replay
 from smogline.streaming.sites import LatestBoard, SilentSites
 from smogline.streaming.view import LiveView
 
 
+def _replay(records: DataFrame) -> Replay:
+    return Replay(records, scratch_folder(records.sparkSession, "topic"))
+
+
+def _new_view(kind: type[LiveView], source: Topic, **settings: Any) -> LiveView:
+    """A view whose checkpoint ends with this application, so its state need only suit the present cores."""
+    cores = source.spark.sparkContext.defaultParallelism
+    return kind(source=source, folder=scratch_folder(source.spark, "view"), state_partitions=cores, **settings)
+
+
 def _final_result(kind: type[LiveView], records: DataFrame, **settings: Any) -> DataFrame:
-    scratch = scratch_folder(records.sparkSession, "view")
-    replay = Replay(records, f"{scratch}/topic")
-    view = kind(source=replay.topic, folder=f"{scratch}/view", **settings)
+    replay = _replay(records)
+    view = _new_view(kind, replay.topic, **settings)
     replay.feed(view)
     return view.read()
 
@@ -82,10 +93,8 @@ def approx_frequent_alert_cities(spark: SparkSession, folder: str) -> DataFrame:
 def stream_alert_latency(spark: SparkSession, folder: str) -> DataFrame:
     """How fast each high reading was followed by its alert, if it was."""
     data = Dataset(spark, folder)
-    scratch = scratch_folder(spark, "view")
-    readings = Replay(data.reading_messages(), f"{scratch}/readings")
-    alerts = Replay(data.alert_messages(), f"{scratch}/alerts")
-    view = AlertLatency(source=readings.topic, alerts=alerts.topic, folder=f"{scratch}/view")
+    readings, alerts = _replay(data.reading_messages()), _replay(data.alert_messages())
+    view = _new_view(AlertLatency, readings.topic, alerts=alerts.topic)
     while any([readings.release(), alerts.release()]):
         view.catch_up()
     return view.read()

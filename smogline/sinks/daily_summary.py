@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smogline.algorithms.keys import keys_present
 from smogline.functions import clock
-from smogline.functions.expressions import keys_present, named
+from smogline.functions.expressions import named
 from smogline.operators.readings import decode_readings, first_storable
 from smogline.schema import IS_HIGH
 from smogline.sinks.batch_log import BatchLog

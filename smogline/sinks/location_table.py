@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogline.functions.expressions import first_per_key
+from smogline.algorithms.keys import first_per_key
 from smogline.operators.locations import apply_uploads
 from smogline.operators.uploads import decode_uploads
 from smogline.schema import LOCATION

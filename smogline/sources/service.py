@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from smogline.functions.expressions import first_per_key, listed
+from smogline.algorithms.keys import first_per_key
+from smogline.functions.expressions import listed
 
 # The service's resource for current air pollution, and the query parameter that carries the caller's key.
 RESOURCE = "/data/2.5/air_pollution"

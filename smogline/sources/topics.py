@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smogline.functions.expressions import named
 from smogline.schema import TOPIC_RECORD
-from smogline.storage import SharedPath
+from smogline.storage import OwnedFolder, SharedPath
 
 # Offsets interleave this many parallel writers or partitions, which keeps them unique across a whole topic.
-_LANES = 4096
-_OFFSETS_PER_SEGMENT = 1 << 40
+_LANES = 1 << 20
 
 
 class Start(StrEnum):
@@ -122,7 +121,11 @@ class FolderTopic:
         first = (self.end_offset() or 0) + 1
         row_in_task = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
         offset = f"{first}L + {row_in_task} * {_LANES} + spark_partition_id()"
-        segment = self.folder.draft()
+        segment = OwnedFolder(self.folder, "_draft")
         records = messages.coalesce(_LANES).select(*named(offset=offset, sent_at="localtimestamp()"), "value")
-        records.write.parquet(str(segment))
-        self.attach(segment, first + _OFFSETS_PER_SEGMENT - 1)
+        records.write.parquet(str(segment), mode="append")
+        last = self.spark.read.schema(TOPIC_RECORD).parquet(f"{segment}/*.parquet").selectExpr("max(offset)").first()[0]
+        if last is None:
+            segment.remove()
+        else:
+            self.attach(segment, last)

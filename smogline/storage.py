@@ -7,18 +7,24 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class in Spark's JVM, for the file and JDBC calls that PySpark does not wrap."""
+    return getattr(spark._jvm, name)
+
+
 class SharedPath:
     """A file or folder on any Hadoop file system. For small control files; Spark reads and writes the data."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._text = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        self._path = java_class(spark, "org.apache.hadoop.fs.Path")(self._text)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -116,22 +122,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(folder)
 
 
-def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
+def _write_and_read(frame: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     frame.write.parquet(f"{folder}/rows")
-    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+    return reader.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a scratch table, which outlives any executor and tells the planner its size."""
-    return _write_and_read(frame, scratch_folder(frame.sparkSession, "stage"))
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, "stage"), frame.sparkSession)
 
 
 @contextmanager
-def materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the table is removed after the block. For jobs that never end."""
+def materialized(frame: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like `materialize`, but the table is removed after the block, and may be read in another session."""
     folder = OwnedFolder(_scratch_root(frame.sparkSession), "stage")
     try:
-        yield _write_and_read(frame, str(folder))
+        yield _write_and_read(frame, str(folder), reader or frame.sparkSession)
     finally:
         folder.remove()
 

@@ -6,14 +6,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from smogline.algorithms.asof import earliest_within
+from smogline.algorithms.keys import first_per_key
 from smogline.functions import clock
-from smogline.functions.expressions import first_per_key, listed, named, number
+from smogline.functions.expressions import listed, named, number
 from smogline.operators.alerts import readable_alerts
 from smogline.operators.readings import DECODABLE, REJECT_REASONS, decode_readings
 from smogline.schema import IS_HIGH
 from smogline.sinks.batch_log import BatchLog
 from smogline.sinks.versioned import VersionedTable
 from smogline.sources.topics import Topic
+from smogline.storage import materialized
 from smogline.streaming.view import LiveView, merge_into
 
 
@@ -76,16 +78,22 @@ class AlertLatency(LiveView):
         )
 
     def update(self, batch: DataFrame, label: str) -> None:
-        self.seen.append(batch, label)
         limit = self.limit_minutes * clock.MICROS_PER_MINUTE
         first, last = batch.selectExpr("min(sent)", "max(sent)").first()
-        in_reach = self.seen.read().where(f"sent BETWEEN {first - limit} AND {last + limit}")
-        concerned = in_reach.join(batch.select("message_id").distinct(), "message_id", "semi")
-        readings = concerned.where("message_offset IS NOT NULL").drop("alert_offset")
-        alerts = concerned.where("alert_offset IS NOT NULL")
-        matched = earliest_within(readings, alerts, "message_id", "sent", "alert_offset", limit)
-        outcome = named(alert_offset="match.alert_offset", latency_micros="match.sent - sent")
-        self.matches.append(matched.select("*", *outcome), label)
+        self.seen.append(batch, f"{label}_{first}_{last}")
+        in_reach = self._seen_between(first - limit, last + limit)
+        with materialized(in_reach.join(batch.select("message_id").distinct(), "message_id", "semi")) as concerned:
+            readings = concerned.where("message_offset IS NOT NULL").drop("alert_offset")
+            alerts = concerned.where("alert_offset IS NOT NULL")
+            matched = earliest_within(readings, alerts, "message_id", "sent", "alert_offset", limit)
+            outcome = named(alert_offset="match.alert_offset", latency_micros="match.sent - sent")
+            self.matches.append(matched.select("*", *outcome), label)
+
+    def _seen_between(self, start: int, end: int) -> DataFrame:
+        """The records sent in a span of microseconds. A batch's label ends in its own span, so few are opened."""
+        spans = {label: tuple(map(int, label.split("_")[1:])) for label in self.seen.labels()}
+        overlapping = [label for label, (first, last) in spans.items() if first <= end and last >= start]
+        return self.seen.read(overlapping).where(f"sent BETWEEN {start} AND {end}")
 
     def read(self) -> DataFrame:
         best = first_per_key(self.matches.read(), ["message_offset"], "latency_micros NULLS LAST, alert_offset")

@@ -2,6 +2,8 @@
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -16,6 +18,22 @@ def job_id(spark: SparkSession, checkpoint: str) -> str:
     return SharedPath(spark, checkpoint).remember("job-id", lambda: uuid.uuid4().hex)
 
 
+@contextmanager
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings for the block. A query that starts within it keeps them, as it copies its session."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @dataclass(kw_only=True)
 class StreamJob(ABC):
     """A streaming query that hands each micro-batch to `handle`.
@@ -37,6 +55,10 @@ class StreamJob(ABC):
     def handle(self, batch: DataFrame, label: str) -> None:
         """Write one micro-batch."""
 
+    def query_settings(self) -> dict[str, str]:
+        """Spark settings that apply to this job's query only."""
+        return {}
+
     def start(self) -> StreamingQuery:
         """Run in the background until stopped, looking for input every `interval_seconds`."""
         return self._start(processingTime=f"{round(self.interval_seconds * 1000)} milliseconds")
@@ -48,11 +70,12 @@ class StreamJob(ABC):
     def _start(self, **trigger: object) -> StreamingQuery:
         stream = self.stream()
         name = job_id(stream.sparkSession, self.checkpoint)
-        return (
+        writer = (
             stream.writeStream.queryName(f"{type(self).__name__}-{name}")
             .option("checkpointLocation", self.checkpoint)
             .outputMode(self.output_mode)
             .foreachBatch(lambda batch, number: self.handle(batch, f"{number:012d}-{name}"))
             .trigger(**trigger)
-            .start()
         )
+        with _configured(stream.sparkSession, self.query_settings()):
+            return writer.start()

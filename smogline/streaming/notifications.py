@@ -3,13 +3,9 @@
 Each job writes its events to a log, and also publishes them as JSON if it is given a `notify` topic.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import batched, groupby
-from operator import itemgetter
+from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,74 +18,9 @@ from smogline.schema import IS_HIGH, SITE
 from smogline.sinks.batch_log import BatchLog
 from smogline.sinks.versioned import VersionedTable
 from smogline.sources.topics import Topic
-from smogline.storage import cached
+from smogline.storage import materialized
 from smogline.streaming.view import ReadingView, announce, reflects
 
-_WALK_COLUMNS = ("city", "message_offset", "sent", "aqi", "suppressed")
-_WALK_SCHEMA = "city STRING, message_offset BIGINT, sent BIGINT, aqi INT, suppressed BIGINT"
-_WALK_TYPES = (pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
-
-
-def _walk_city(rows: Iterator[tuple], wait_micros: int) -> Iterator[tuple]:
-    """One city's notifications and then its new wait. Waits, in and out, are the rows without an offset."""
-    notified_at = level = None
-    suppressed = 0
-    for city, offset, sent, aqi, carried in rows:
-        if offset is None:
-            notified_at, level, suppressed = sent, aqi, carried
-        elif notified_at is None or sent - notified_at >= wait_micros or aqi > level:
-            yield city, offset, sent, aqi, suppressed
-            notified_at, level, suppressed = sent, aqi, 0
-        else:
-            suppressed += 1
-    yield city, None, notified_at, level, suppressed
-
-
-def _walk_cities(batches: Iterator[pa.RecordBatch], wait_micros: int) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    results = (result for _, city in groupby(rows, itemgetter(0)) for result in _walk_city(city, wait_micros))
-    for chunk in batched(results, 10_000):
-        yield pa.record_batch(list(map(pa.array, zip(*chunk), _WALK_TYPES)), names=_WALK_COLUMNS)
-
-
-@dataclass(kw_only=True)
-class AlertCooldown(ReadingView):
-    """Notifies a city at most once in `wait_minutes`, unless its index rises above the last notification's.
-
-    Each decision depends on the one before, so a city's high readings in a batch are walked in order. They are
-    streamed through Spark's spilling sort as a few numbers each, and only the current wait is held in memory.
-    """
-
-    wait_minutes: int = 180
-    notify: Topic | None = None
-
-    columns = ("message_offset", "sent_at", "city", "aqi")
-
-    @cached_property
-    def waits(self) -> VersionedTable:
-        return self.open_table("waits", _WALK_SCHEMA)
-
-    @cached_property
-    def notifications(self) -> BatchLog:
-        schema = """message_offset BIGINT, message_id STRING, city STRING, sent_at TIMESTAMP_NTZ, aqi INT,
-            suppressed_before BIGINT"""
-        return self.open_log("notifications", schema)
-
-    def update(self, batch: DataFrame, label: str) -> None:
-        if reflects(self.waits, label):
-            return
-        high = batch.where(f"counts AND {IS_HIGH}")
-        steps = high.select("*", *named(sent=clock.micros("sent_at"), suppressed="0L")).select(*_WALK_COLUMNS)
-        ordered = self.waits.read().union(steps).repartition("city").sortWithinPartitions("city", "message_offset")
-        walk = partial(_walk_cities, wait_micros=self.wait_minutes * clock.MICROS_PER_MINUTE)
-        with cached(ordered.mapInArrow(walk, _WALK_SCHEMA)) as walked:
-            chosen = walked.selectExpr("message_offset", "suppressed AS suppressed_before")
-            announce(chosen.join(high, "message_offset"), self.notifications, label, self.notify)
-            self.waits.replace(walked.where("message_offset IS NULL"), batch=label)
-
-    def read(self) -> DataFrame:
-        return self.notifications.read()
-
 
 @dataclass(kw_only=True)
 class RaiseAndClear(ReadingView):
@@ -119,16 +50,17 @@ class RaiseAndClear(ReadingView):
             return
         first_of_minute = named(message_offset="min(message_offset)", aqi="min_by(aqi, message_offset)")
         arrivals = batch.where("counts").groupBy(*SITE, "minute").agg(*first_of_minute)
-        with cached(self._judge(self.last_readings.read().unionByName(arrivals, allowMissingColumns=True))) as judged:
+        readings = self.last_readings.read().unionByName(arrivals, allowMissingColumns=True)
+        with materialized(self._mark_events(readings)) as marked:
             details = named(
                 observed_at=clock.minute_start("minute"),
                 raised_minutes="if(event = 'cleared', minute - raised_minute, NULL)",
             )
-            announce(judged.where("event IS NOT NULL").select("*", *details), self.events, label, self.notify)
-            self.last_readings.replace(judged.where("among_last_two"), batch=label)
+            announce(marked.where("event IS NOT NULL").select("*", *details), self.events, label, self.notify)
+            self.last_readings.replace(marked.where("among_last_two"), batch=label)
 
     @staticmethod
-    def _judge(readings: DataFrame) -> DataFrame:
+    def _mark_events(readings: DataFrame) -> DataFrame:
         """Drop stale readings and mark the events. Remembered readings have no offset, so they come first."""
         order = f"PARTITION BY {listed(SITE)} ORDER BY message_offset, minute"
         newest_before = f"max(minute) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -173,7 +105,8 @@ class AboveBaseline(ReadingView):
 
     def stream(self) -> DataFrame:
         if not self.baselines.exists():
-            cities = exact_percentiles(sound_readings(self.history), ["city"], ["fine_particles2_5"], [self.percent])
+            sound = sound_readings(self.history)
+            cities = exact_percentiles(sound, ["city"], ["fine_particles2_5"], [self.percent], superset=self.history)
             known = cities.where(f"readings >= {self.min_readings:d}")
             self.baselines.replace(known.selectExpr("city", "fine_particles2_5[0] AS baseline"))
         return super().stream()

@@ -5,8 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from smogline.algorithms.keys import first_per_key
 from smogline.functions import clock
-from smogline.functions.expressions import first_per_key, listed, named
+from smogline.functions.expressions import listed, named
 from smogline.schema import IS_HIGH, POLLUTANTS, SITE
 from smogline.sinks.versioned import VersionedTable
 from smogline.streaming.view import ReadingView

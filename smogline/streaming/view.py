@@ -20,7 +20,7 @@ from smogline.operators.soundness import NUMBERS_SOUND
 from smogline.sinks.batch_log import BatchLog
 from smogline.sinks.versioned import VersionedTable
 from smogline.sources.topics import Start, Topic
-from smogline.storage import cached
+from smogline.storage import materialized
 from smogline.streaming.job import StreamJob
 
 # A repeat may come at any time, so ids never expire, and that state has to live on disk instead of the heap.
@@ -38,10 +38,6 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str, columns:
     `is_new` says that no earlier batch had the key. `deliveries` and `last_sent_at` cover all its rows so far.
     `dropDuplicates` would not do here, because within one batch it keeps whichever copy it happens to meet.
     """
-    settings = stream.sparkSession.conf
-    for name, value in _STATE_STORE_DEFAULTS.items():
-        if settings.get(name, None) is None:
-            settings.set(name, value)
     # In a stream, current_timestamp() is the batch's own time, which a replay of that batch repeats.
     state = named(
         first=f"min_by(struct({listed(columns)}), {order})",
@@ -55,11 +51,15 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str, columns:
 
 @dataclass(kw_only=True)
 class LiveView(StreamJob):
-    """A job that follows the `source` topic and keeps its checkpoint and its results under `folder`."""
+    """A job that follows the `source` topic and keeps its checkpoint and its results under `folder`.
+
+    Spark fixes the number of `state_partitions` on the first start. By default it is the session's shuffle setting.
+    """
 
     source: Topic
     folder: str
     start_at: Start = Start.EARLIEST
+    state_partitions: int | None = None
     checkpoint: str = field(init=False)
 
     output_mode: ClassVar[str] = "update"
@@ -74,11 +74,18 @@ class LiveView(StreamJob):
     def records(self) -> DataFrame:
         return self.source.stream(self.start_at, self.checkpoint)
 
+    def query_settings(self) -> dict[str, str]:
+        settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_STORE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
+
     def handle(self, batch: DataFrame, label: str) -> None:
-        # Counting runs every partition, which commits its state even if a replay then has nothing left to write.
-        with cached(batch):
-            if batch.count():
-                self.update(batch, label)
+        # Saving the batch commits the state exactly once, even if a replay then has nothing left to write. It is
+        # read back in the caller's session, since that of a stateful query has adaptive execution switched off.
+        with materialized(batch, self.spark) as saved:
+            if not saved.isEmpty():
+                self.update(saved, label)
 
     @abstractmethod
     def update(self, batch: DataFrame, label: str) -> None:

@@ -2,11 +2,12 @@
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 from functools import cache
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from statistics import fmean
 
@@ -361,6 +362,26 @@ def location_health(tables: Tables) -> Rows:
         }
 
 
+@exact
+def city_name_variants(tables: Tables) -> Rows:
+    readings = Counter(row["city"] for row in tables["stored_readings"])
+    places = Counter(row["name"] for row in locations(tables).values() if row["name"] is not None)
+    uses = ({"name": name, "readings": readings[name], "locations": places[name]} for name in readings | places)
+    for rows in grouped(uses, lambda row: unicodedata.normalize("NFC", row["name"].strip(" ").lower())).values():
+        best = min(rows, key=lambda row: (-row["readings"], -row["locations"], row["name"]))
+        yield from (row | {"preferred": best["name"]} for row in rows if len(rows) > 1)
+
+
+@up_to_rounding
+def poll_interval_advice(tables: Tables) -> Rows:
+    for rows in grouped(sound_stored(tables), itemgetter("site")).values():
+        runs = groupby(sorted(rows, key=itemgetter("stamp", "message_id")), itemgetter("aqi", *POLLUTANTS))
+        starts = [next(run)["stamp"] for _, run in runs]
+        pauses = [(later - earlier) // MINUTE for earlier, later in pairwise(starts) if later > earlier]
+        figures = {"readings": len(rows), "unchanged_share": 1 - len(starts) / len(rows)}
+        yield pick(rows[0], *SITE) | figures | {"interval_minutes": percentile(pauses, 10) if pauses else None}
+
+
 @exact
 def choose_poll_locations(tables: Tables) -> Rows:
     places = {key: place for key, place in locations(tables).items() if rules.in_range(place)}

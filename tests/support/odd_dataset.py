@@ -15,13 +15,13 @@ NAMES = [
     "Hub ",
     "",
     " ",
-    "Café",
-    "Café",
+    "Caf\u00e9",
+    "Cafe\u0301",
     'a "b", c\\',
     "two\nlines\r\nand\ra\ttab",
     "#null",
     "Infinity",
-    "￮",
+    "\uffee",
     "\U0001f32b" * 255,
 ]
 # A chain of steps of 22 km, both sides of the date line, around the pole, and several names on one spot.
@@ -41,7 +41,7 @@ SITES = [
 # The nights around this one include a jump to daylight saving in the tests' time zone.
 FIRST_HOUR = datetime(2024, 3, 8, 20)
 ODD_VALUES = [
-    *({"time": time} for time in ("25:99", "9:05", "", "24:00", "09:30\n", "٠٩:30")),
+    *({"time": time} for time in ("25:99", "9:05", "", "24:00", "09:30\n", "\u0660\u0669:30")),
     *({"date": date} for date in ("1969-12-31", "2024-02-29", "2031-01-01")),
     *({"aqi": aqi} for aqi in (0, 99, -1, 2**31 - 1)),
     {"lat": 999.0},
@@ -75,7 +75,7 @@ DAMAGES = [
     lambda text: f"{text},{text}",
     lambda text: f"[{text}]",
     lambda text: json.dumps(text),
-    lambda text: "﻿" + text,
+    lambda text: "\ufeff" + text,
     lambda text: text.replace('"', "'"),
     lambda text: text[:-1] + ",}",
     lambda text: f" \n{text}\r\n\t",
@@ -186,13 +186,15 @@ def _polling(random: Random) -> dict[str, list[dict]]:
             status, body, error = outcomes[len(responses) // 3 % len(outcomes)] if len(responses) % 3 == 0 else good
             call = {"cycle_id": cycle["cycle_id"], "location_id": location["location_id"]}
             answer = {"status": status, "body": body, "error": error}
-            fetched_at = cycle["started_at"] + timedelta(microseconds=random.randint(-900, cycle["cycle_id"] % 2 * 10**6))
+            took = timedelta(microseconds=random.randint(-900, cycle["cycle_id"] % 2 * 10**6))
+            fetched_at = cycle["started_at"] + took
             responses.append({"response_id": random.getrandbits(50), **call, "fetched_at": fetched_at, **answer})
 
     values = []
     for _ in range(120):
         fields = {"lat": random.choice((10.0, 1, None, ABSENT)), "lon": random.choice((20.0, 500.5, None, ABSENT))}
-        fields = {"location_id": 2**33 - random.randint(-6, 12), **fields, "name": random.choice((*NAMES, None, ABSENT))}
+        fields = {"location_id": 2**33 - random.randint(-6, 12), **fields}
+        fields["name"] = random.choice((*NAMES, None, ABSENT))
         values.append(json.dumps({key: value for key, value in fields.items() if value is not ABSENT}))
     unchanged = json.dumps(locations[30])
     values += [damage(unchanged) for damage in DAMAGES[:-3]] + [json.dumps({"location_id": 2**33 - len(places) + 4})]

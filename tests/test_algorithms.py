@@ -48,7 +48,7 @@ def components(nodes, edges):
     "report", [statistics.city_percentiles, statistics.pollutant_spikes, timelines.collapse_unchanged_readings]
 )
 def test_reports_are_the_same_when_groups_count_as_large(spark, odd, report):
-    result = report(Dataset(spark, odd.folder).sound_readings(), sort_limit=63)
+    result = report(Dataset(spark, odd.folder).stored_readings(), sort_limit=63)
     assert_same_rows(result, odd.query(sql.statement(report.__name__)), tolerance=1e-9)
 
 
@@ -56,7 +56,7 @@ def test_runs_within_one_minute_are_joined_across_many_blocks(spark, tmp_path):
     levels = [1] * 700 + [2] + [1] * 3 + [2, 1] * 200 + [3] * 400 + Random(3).choices((1, 1, 1, 2), k=600)
     rows = [READING | {"message_id": f"{number:05d}", "aqi": aqi} for number, aqi in enumerate(levels)]
     data = write_tables(tmp_path, stored_readings=rows)
-    runs = timelines.collapse_unchanged_readings(Dataset(spark, data.folder).sound_readings(), sort_limit=10)
+    runs = timelines.collapse_unchanged_readings(Dataset(spark, data.folder).stored_readings(), sort_limit=10)
     assert_same_rows(runs, data.query(sql.statement("collapse_unchanged_readings")))
 
 

@@ -49,7 +49,7 @@ def test_filters_and_columns_reach_the_scan(spark, odd, explain):
 
 
 def test_ordinary_sites_need_one_shuffle_for_both_medians(spark, odd, explain):
-    plan = explain(statistics.pollutant_spikes(Dataset(spark, odd.folder).sound_readings()))
+    plan = explain(statistics.pollutant_spikes(Dataset(spark, odd.folder).stored_readings()))
     assert plan.count("hashpartitioning") == 1
 
 

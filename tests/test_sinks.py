@@ -33,14 +33,21 @@ def readings(spark, *changes):
 
 @pytest.fixture
 def database_table(spark, tmp_path):
-    table = RelationalReadings(Database.embedded(spark, str(tmp_path)), backoff_seconds=0)
+    table = RelationalReadings(Database.embedded(spark, str(tmp_path)), backoff_seconds=0, scan_ratio=0)
     table.create()
     return table
 
 
-@pytest.mark.parametrize("kind", ["parquet", "database"])
-def test_a_stored_row_stays_and_ids_compare_exactly(spark, tmp_path, request, kind):
-    table = request.getfixturevalue("database_table") if kind == "database" else ParquetReadings(spark, str(tmp_path))
+TABLES = {
+    "parquet": ParquetReadings,
+    "database by scan": lambda spark, folder: RelationalReadings(Database.embedded(spark, folder)),
+    "database by index": lambda spark, folder: RelationalReadings(Database.embedded(spark, folder), scan_ratio=0),
+}
+
+
+@pytest.mark.parametrize("kind", TABLES)
+def test_a_stored_row_stays_and_ids_compare_exactly(spark, tmp_path, kind):
+    table = TABLES[kind](spark, str(tmp_path))
     table.create()
     assert table.read().isEmpty()
     first = {"message_id": "a", "city": "\U0001f32b" * 255, "ozone": -math.inf}
@@ -141,7 +148,7 @@ def test_overlapping_and_interrupted_increments_count_nothing_twice(spark, odd,
 
 
 def test_csv_files_give_back_every_character_and_digit(spark, odd, tmp_path):
-    texts = ['"', '""', "\\", '\\"', "\r", "\n", "\r\n", "\x00", "a\x00b", "﻿a", "\x85 ", " , ", "null", "#"]
+    texts = ['"', '""', "\\", '\\"', "\r", "\n", "\r\n", "\x00", "a\x00b", "\ufeffa", "\x85 ", " , ", "null", "#"]
     rows = odd["stored_readings"] + [rules.as_stored(READING) | {"message_id": text, "city": text} for text in texts]
     export = CsvExport(spark, str(tmp_path))
     export.export(frame(spark, rows, READING_SCHEMA))

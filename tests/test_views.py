@@ -13,9 +13,10 @@ from smogline.schema import TOPIC_RECORD
 from smogline.sources.dataset import Dataset
 from smogline.sources.topics import FolderTopic
 from smogline.streaming.alert_views import AlertArchive, AlertSessions, FrequentAlertCities
+from smogline.streaming.cooldown import AlertCooldown
 from smogline.streaming.health import AlertLatency, RejectRate
 from smogline.streaming.levels import HourlyCityLevels, SlidingOzone
-from smogline.streaming.notifications import AboveBaseline, AlertCooldown, RaiseAndClear
+from smogline.streaming.notifications import AboveBaseline, RaiseAndClear
 from smogline.streaming.replay import Replay, chunk_ends
 from smogline.streaming.sites import LatestBoard, SilentSites
 from tests.support import brute_force, rules
@@ -63,6 +64,27 @@ def test_a_crash_and_other_batches_give_the_same_result(spark, odd, tmp_path, mo
         assert_same_rows(restarted.late.read().select("message_id"), (rules.pick(row, "message_id") for row in late))
 
 
+def test_busy_cities_walked_in_blocks_get_the_same_notifications(spark, odd, tmp_path):
+    replay = Replay(Dataset(spark, odd.folder).reading_messages(), f"{tmp_path}/topic")
+    view = AlertCooldown(source=replay.topic, folder=f"{tmp_path}/view", sort_limit=100, block_size=8)
+    replay.feed(view)
+    assert_same_rows(view.read(), brute_force.stream_alert_cooldown(odd))
+
+
+def test_a_view_keeps_its_state_on_disk_without_changing_the_session(spark, tmp_path):
+    view = RejectRate(source=FolderTopic(spark, f"{tmp_path}/topic"), folder=f"{tmp_path}/view", state_partitions=2)
+    publish(view.source, "junk")
+    view.stream()
+    before = spark.conf.getAll
+    query = view.start()
+    query.processAllAvailable()
+    query.stop()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numShufflePartitions == 2
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert spark.conf.getAll == before
+
+
 @pytest.mark.parametrize("order", ["rraa", "aarr"])
 def test_latency_does_not_depend_on_which_topic_runs_ahead(spark, odd, tmp_path, order):
     data = Dataset(spark, odd.folder)
