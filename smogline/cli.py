@@ -199,7 +199,11 @@ def _add_output(command: argparse.ArgumentParser) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="smogline", description="Air-quality ingestion, alerting and analytics.")
+    parser = argparse.ArgumentParser(
+        prog="smogline",
+        description="Air-quality ingestion, alerting and analytics. @FILE reads options from a file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True)
 
     def add(run: Callable, *option_groups: Callable[[argparse.ArgumentParser], None]) -> argparse.ArgumentParser:

@@ -6,7 +6,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from smogline.algorithms.skew import task_count
 from smogline.functions.expressions import named, text
 
 CYCLE_TAG_DIGITS = 12
@@ -58,7 +57,7 @@ def plan_calls(cycles: Sequence[Cycle], read_locations: Callable[[], DataFrame],
         .groupBy(*call)
         .agg(*named(copies="count(*)"))
         .select("*", *named(block=f"explode(sequence(0L, copies - 1, {_COPIES_PER_ROW}L))"))
-        .repartition(task_count(passes[0]), "cycle_id", "location_id", "block")
+        .repartition(passes[0].sparkSession.sparkContext.defaultParallelism, "cycle_id", "location_id", "block")
         .select(*call, *named(copy=f"explode(sequence(block, least(block + {_COPIES_PER_ROW}, copies) - 1))"))
         .select(*call, *named(message_id=f"concat({cycle_tag(poller_id)}, substr({suffix}, {CYCLE_TAG_DIGITS + 1}))"))
     )

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from smogline.storage import SharedPath
+from smogline.storage import SharedPath, read_parquet
 
 
 class BatchLog:
@@ -22,8 +22,8 @@ class BatchLog:
 
     def read(self, labels: list[str] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
-        paths = [str(self.folder)] if labels is None else [f"{self.folder}/{label}" for label in labels]
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        paths = [self.folder] if labels is None else [f"{self.folder}/{label}" for label in labels]
+        return read_parquet(self.spark, self.schema, paths)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows, unless a batch with this label was added before."""

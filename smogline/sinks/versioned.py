@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from smogline.functions.expressions import named
-from smogline.storage import OwnedFolder, SharedPath
+from smogline.storage import OwnedFolder, SharedPath, read_parquet
 
 
 class VersionedTable:
@@ -62,7 +62,7 @@ class VersionedTable:
         folders = self._current()["folders"]
         wanted = folders if partitions is None else folders.keys() & set(partitions)
         paths = [f"{self._data}/{folders[part]}/part={part}" for part in sorted(wanted)]
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return read_parquet(self.spark, self.schema, paths)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, **notes: object) -> None:
         """Drop the given partitions, by default all, and put `rows` in their place."""

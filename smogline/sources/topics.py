@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smogline.functions.expressions import named
 from smogline.schema import TOPIC_RECORD
-from smogline.storage import OwnedFolder, SharedPath
+from smogline.storage import OwnedFolder, SharedPath, read_parquet
 
 # Offsets interleave this many parallel writers or partitions, which keeps them unique across a whole topic.
 _LANES = 1 << 20
@@ -115,7 +115,7 @@ class FolderTopic:
         return records.where(f"offset > {int(skipped)}") if skipped else records
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(TOPIC_RECORD).parquet(str(self.folder), recursiveFileLookup=True)
+        return read_parquet(self.spark, TOPIC_RECORD, [self.folder])
 
     def publish(self, messages: DataFrame) -> None:
         first = (self.end_offset() or 0) + 1
@@ -123,8 +123,8 @@ class FolderTopic:
         offset = f"{first}L + {row_in_task} * {_LANES} + spark_partition_id()"
         segment = OwnedFolder(self.folder, "_draft")
         records = messages.coalesce(_LANES).select(*named(offset=offset, sent_at="localtimestamp()"), "value")
-        records.write.parquet(str(segment), mode="append")
-        last = self.spark.read.schema(TOPIC_RECORD).parquet(f"{segment}/*.parquet").selectExpr("max(offset)").first()[0]
+        records.write.parquet(f"{segment}/records")
+        last = read_parquet(self.spark, TOPIC_RECORD, [f"{segment}/records"]).selectExpr("max(offset)").first()[0]
         if last is None:
             segment.remove()
         else:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
@@ -122,9 +123,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(folder)
 
 
+def read_parquet(spark: SparkSession, schema: StructType | str, folders: Iterable[object]) -> DataFrame:
+    """The rows of all Parquet files at any depth under `folders`, of which there may be none."""
+    paths = list(map(str, folders))
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
 def _write_and_read(frame: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     frame.write.parquet(f"{folder}/rows")
-    return reader.read.schema(frame.schema).parquet(f"{folder}/rows")
+    return read_parquet(reader, frame.schema, [folder])
 
 
 def materialize(frame: DataFrame) -> DataFrame:

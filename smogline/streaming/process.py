@@ -46,15 +46,15 @@ class ProcessJob(StreamJob):
             firsts = first_storable(decoded)
             if self.journal:
                 # Written before the insert, after which every id would look like a duplicate.
-                self.journal.append(self._outcomes(decoded, firsts), label)
+                with self.table.unseen(firsts) as unseen:
+                    self.journal.append(self._outcomes(decoded, unseen), label)
             self.table.insert(storage_rows(firsts))
             messages = encode_alerts(raise_alerts(decoded.where(DECODABLE), self.threshold))
             self.alerts.publish(messages)
             self.quarantine.append(rejects(decoded), label)
             self.console.show(messages)
 
-    def _outcomes(self, decoded: DataFrame, firsts: DataFrame) -> DataFrame:
-        unseen = firsts.join(self.table.stored_ids(firsts), "message_id", "anti")
+    def _outcomes(self, decoded: DataFrame, unseen: DataFrame) -> DataFrame:
         return decoded.join(unseen.selectExpr("message_offset", "'stored' AS fate"), "message_offset", "left").select(
             "message_offset",
             *named(

@@ -13,7 +13,8 @@ def rows_of(frame: DataFrame) -> list[dict]:
 def _order(row: dict) -> tuple:
     values = [row[name] for name in sorted(row)]
     exact = [repr(value) for value in values if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6e}" for value in values if isinstance(value, float)]
+    numbers = [value + 0.0 for value in values if isinstance(value, float)]
+    return exact, [f"{value:.6e}" for value in numbers], list(map(repr, numbers))
 
 
 def _agree(actual: object, expected: object, tolerance: float) -> bool:

@@ -56,6 +56,7 @@ def test_ordinary_sites_need_one_shuffle_for_both_medians(spark, odd, explain):
 def test_a_small_insert_does_not_shuffle_the_table(spark, odd, tmp_path, explain):
     stored, table = Dataset(spark, odd.folder).stored_readings(), ParquetReadings(spark, str(tmp_path))
     table.insert(stored)
-    plan = explain(table.stored_ids(stored))
+    with table.unseen(stored) as unseen:
+        plan = explain(unseen.select("message_id"))
     assert "hashpartitioning" not in plan
     assert set(re.findall("ReadSchema: (.*)", plan)) == {"struct<message_id:string>"}

@@ -2,7 +2,8 @@
 
 import csv
 import math
-from contextlib import suppress
+from contextlib import nullcontext
+from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -63,7 +64,22 @@ def test_ids_that_keep_their_date_are_only_looked_for_on_that_day(spark, tmp_pat
     table.insert(readings(spark, {}, {"message_id": "b", "date": "2024-01-06"}))
     table.insert(readings(spark, {}, {"message_id": "c"}))
     assert table.read().count() == 3
-    assert {path.split("/")[-2] for path in table.stored_ids(readings(spark, {})).inputFiles()} == {"day=2024-01-05"}
+    with table.unseen(readings(spark, {})) as unseen:
+        assert {path.split("/")[-2] for path in unseen.inputFiles()} == {"day=2024-01-05"}
+
+
+def test_postgresql_gets_its_jdbc_class_and_no_nul_characters(spark):
+    database = Database(spark, "jdbc:postgresql://database.invalid/air")
+    assert "org.postgresql.Driver" in database.options.values()
+    row = database.dialect.to_database(readings(spark, {"city": "a\x00b", "ozone": math.inf})).first()
+    assert (row.city, row.ozone) == ("a\ufffdb", math.inf)
+
+
+def test_a_named_jdbc_class_is_used_for_statements_and_queries(spark, tmp_path):
+    named = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    table = RelationalReadings(replace(Database.embedded(spark, str(tmp_path)), properties=named))
+    table.create()
+    assert table.read().isEmpty()
 
 
 def test_the_database_itself_refuses_repeats_and_nulls(spark, database_table):
@@ -85,7 +101,7 @@ def test_a_partly_committed_write_is_retried_five_times(spark, database_table, m
         raise PySparkException("connection loss made up for the test")
 
     monkeypatch.setattr(RelationalReadings, "_append", flaky)
-    with pytest.raises(PySparkException) if failures > 5 else suppress():
+    with pytest.raises(PySparkException) if failures > 5 else nullcontext():
         database_table.insert(readings(spark, *({"message_id": f"{number:x}"} for number in range(450))))
     assert database_table.read().count() == stored
     leftovers = "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"
