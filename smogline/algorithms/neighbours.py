@@ -12,42 +12,44 @@ from smogline.storage import materialize
 # The most centres of one cell that meet their neighbours in one task.
 CENTRES_PER_TASK = 512
 
+CELL = [f"_cell_{axis}" for axis in geo.AXES]
+
 # Wider cells mean fewer copies of each point in the shuffle, and more distance tests.
 _CELL_WIDTH_IN_RADII = 4
-_CELL = [f"_cell_{axis}" for axis in geo.AXES]
 _SMALLEST_SEARCH_KM = 0.01
 
 
-def _cell_index(position: str, km: float) -> str:
-    return f"int(floor(({position}) / {number(_CELL_WIDTH_IN_RADII * geo.chord(km))}))"
+def _cell_index(position: str, cell_km: float) -> str:
+    return f"int(floor(({position}) / {number(cell_km / geo.EARTH_RADIUS_KM)}))"
 
 
 def _in_own_cell(points: DataFrame, km: float) -> DataFrame:
-    cell = {f"_cell_{axis}": _cell_index(axis, km) for axis in geo.AXES}
+    cell = {name: _cell_index(axis, _CELL_WIDTH_IN_RADII * km) for name, axis in zip(CELL, geo.AXES)}
     return points.select("*", *named(**geo.unit_vector())).select("*", *named(**cell))
 
 
-def _in_reached_cells(points: DataFrame, km: float, on: Sequence[str]) -> DataFrame:
+def in_reached_cells(points: DataFrame, km: float, cell_km: float, on: Sequence[str] = ()) -> DataFrame:
+    """A copy of each point, as the struct `near`, for every cube of side `cell_km` that may lie within `km`."""
     members = [name for name in points.columns if name not in on]
     members += [f"{sql} AS {axis}" for axis, sql in geo.unit_vector().items()]
     visits = points.selectExpr(*on, f"struct({listed(members)}) AS near")
     reach = number(geo.chord(km) + geo.ROUNDING_MARGIN)
-    for axis in geo.AXES:
-        low, high = (_cell_index(f"near.{axis} {sign} {reach}", km) for sign in "-+")
-        visits = visits.selectExpr("*", f"explode(sequence({low}, {high})) AS _cell_{axis}")
+    for name, axis in zip(CELL, geo.AXES):
+        low, high = (_cell_index(f"near.{axis} {sign} {reach}", cell_km) for sign in "-+")
+        visits = visits.selectExpr("*", f"explode(sequence({low}, {high})) AS {name}")
     return visits
 
 
 def _crowded_cells(centres: DataFrame, km: float, on: Sequence[str], centres_per_task: int) -> DataFrame | None:
-    large = large_groups(_in_own_cell(centres, km), [*on, *_CELL], centres_per_task)
+    large = large_groups(_in_own_cell(centres, km), [*on, *CELL], centres_per_task)
     if large is None:
         return None
-    return large.selectExpr(*on, *_CELL, f"int(ceil(group_size / {centres_per_task:d})) AS _slices")
+    return large.selectExpr(*on, *CELL, f"int(ceil(group_size / {centres_per_task:d})) AS _slices")
 
 
 def _pairs(centres: DataFrame, others: DataFrame, km: float, on: Sequence[str], crowded: DataFrame | None) -> DataFrame:
-    key = [*on, *_CELL]
-    homes, visits = _in_own_cell(centres, km), _in_reached_cells(others, km, on)
+    key = [*on, *CELL]
+    homes, visits = _in_own_cell(centres, km), in_reached_cells(others, km, _CELL_WIDTH_IN_RADII * km, on)
     if crowded is not None:
         own_slice = f"pmod(hash({listed(centres.columns)}), coalesce(_slices, 1)) AS _slice"
         every_slice = "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _slice"

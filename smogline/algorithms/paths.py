@@ -1,55 +1,89 @@
-"""Longest paths in a graph whose edges all point forwards in time."""
+"""Longest chains of events that follow one another closely in space and time."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 from pyspark.sql import DataFrame
 
+from smogline.algorithms.neighbours import CELL, in_reached_cells
+from smogline.algorithms.skew import spread_by
 from smogline.algorithms.sweep import sweep_partitions
-from smogline.functions.expressions import named
+from smogline.functions import geo
+from smogline.functions.expressions import listed, named
 from smogline.storage import materialize
 
-_LABEL = "node BIGINT, depth BIGINT, origin BIGINT"
+_SCHEMA = """tile BIGINT, time BIGINT, event BIGINT, site BIGINT, x DOUBLE, y DOUBLE, z DOUBLE,
+    depth BIGINT, origin BIGINT"""
+_FIELDS = ("tile", "time", "event", "site", *geo.AXES, "depth", "origin")
 
+# Tiles overlap by more than one step, so that a chain which wanders along a border stays within one of them.
+_OVERLAP_IN_STEPS = 2
+_CAUSES_AT_ONCE = 128
 
-def _relax(edges: Iterator[tuple], longest_step: int) -> Iterator[tuple[int, int, int]]:
-    """Relax edges in the order of their arrival. Only the labels of the last `longest_step` times are kept."""
-    recent: dict[int, dict[int, tuple[int, int]]] = {}
-    for time, arriving in groupby(edges, itemgetter(0)):
-        recent = {then: labels for then, labels in recent.items() if then >= time - longest_step}
-        reached = recent[time] = {}
-        for _, target, source_time, source, depth, origin in arriving:
-            found_depth, found_origin = recent.get(source_time, {}).get(source, (depth, origin))
-            best_depth, best_origin = reached.get(target, (0, time))
-            reached[target] = max(best_depth, depth + 1, found_depth + 1), min(best_origin, origin, found_origin)
-        yield from ((node, *label) for node, label in reached.items())
 
+def _first_causes(
+    sites: np.ndarray, positions: np.ndarray, events: np.ndarray, causes: np.ndarray, km: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs each of the `events` with the first of the `causes` that leads to it. Both are indexes into the rest.
 
-def longest_paths(edges: DataFrame, longest_step: int, partitions: int | None = None) -> DataFrame:
-    """For each `node` with an incoming edge, its longest path as `depth` and its earliest ancestor time as `origin`.
+    An event stops looking once it has found one, so a crowd is settled by its first few causes.
+    """
+    for start in range(0, len(causes), _CAUSES_AT_ONCE):
+        tried = causes[start : start + _CAUSES_AT_ONCE]
+        close = positions[events] @ positions[tried].T >= math.cos(km / geo.EARTH_RADIUS_KM)
+        linked = close & (sites[events, None] != sites[tried])
+        if (found := linked.any(axis=1)).any():
+            yield events[found], tried[linked[found].argmax(axis=1)]
+            events = events[~found]
+        if not len(events):
+            return
+
+
+def _sweep(rows: Iterator[tuple], km: float, longest_step: int) -> Iterator[tuple]:
+    """Extend chains through each tile in time order. Only the last `longest_step` times are kept."""
+    recent: list[tuple] = []
+    for (tile, time), simultaneous in groupby(rows, itemgetter(0, 1)):
+        recent = [row for row in recent if row[:2] >= (tile, time - longest_step)]
+        now = list(simultaneous)
+        if recent:
+            _, _, _, sites, *axes, depths, origins = zip(*recent, *now)
+            sites, positions, depths, origins = np.array(sites), np.array(axes).T, np.array(depths), np.array(origins)
+            events = np.arange(len(recent), len(sites))
+            for reached, cause in _first_causes(sites, positions, events, np.argsort(-depths[: len(recent)]), km):
+                depths[reached] = np.maximum(depths[reached], depths[cause] + 1)
+            led_to = events[depths[events] > 0]
+            for reached, cause in _first_causes(sites, positions, led_to, np.argsort(origins[: len(recent)]), km):
+                origins[reached] = np.minimum(origins[reached], origins[cause])
+            now = [(*row[:-2], *label) for row, *label in zip(now, depths[events].tolist(), origins[events].tolist())]
+        recent += now
+        yield from now
+
+
+def longest_chains(events: DataFrame, km: float, longest_step: int, tile_km: float = 400) -> DataFrame:
+    """For each `event`, the steps in the longest chain to it as `depth`, and the earliest start of any as `origin`.
 
-    `edges` has the integer columns `source`, `source_time`, `target`, `target_time` and `region`. An edge takes
-    from 1 to `longest_step` units of time, and paths should mostly stay within a region.
+    `events` has the integer columns `event`, `site` and `time`, and `lat` and `lon` in range. One leads to
+    another if their sites differ, they lie within `km`, and the other comes 1 to `longest_step` times later.
 
-    Edges are cut into even ranges of region and time, so a busy region is split. A pass follows paths of any
-    length within each range, starting from the labels of the pass before. The number of passes thus depends on
-    how often a path changes range, and not on its length.
+    The links are never written out. Space is cut into overlapping tiles, and a pass streams each tile through in
+    time order. The copies of an event in different tiles then share their best values, and the tiles that learned
+    something run again. So the number of passes depends on how many tiles a chain crosses, not on its length.
     """
-    edges = materialize(edges)
-    labelled = edges.selectExpr("*", "0L AS depth", "source_time AS origin")
+    copies = in_reached_cells(events, _OVERLAP_IN_STEPS * km, tile_km).selectExpr(
+        f"xxhash64({listed(CELL)}) AS tile", "near.*", "0L AS depth", "near.time AS origin"
+    )
+    running, resting = copies.select(*_FIELDS), copies.select(*_FIELDS).limit(0)
+    depth, origin = "max(depth) OVER (PARTITION BY event)", "min(origin) OVER (PARTITION BY event)"
+    shared = named(depth=depth, origin=origin, learned=f"depth < {depth} OR origin > {origin}")
     while True:
-        ranges = (
-            labelled.repartitionByRange(*([partitions] if partitions else []), "region", "target_time", "target")
-            .select("target_time", "target", "source_time", "source", "depth", "origin")
-            .sortWithinPartitions("target_time")
-        )
-        relaxed = sweep_partitions(ranges, partial(_relax, longest_step=longest_step), _LABEL)
-        labels = materialize(relaxed.groupBy("node").agg(*named(depth="max(depth)", origin="min(origin)")))
-        labelled = edges.join(labels.withColumnRenamed("node", "source"), "source", "left").selectExpr(
-            *edges.columns, "coalesce(depth, 0) AS depth", "coalesce(origin, source_time) AS origin"
-        )
-        targets = labels.selectExpr("node AS target", "depth AS target_depth", "origin AS target_origin")
-        if labelled.join(targets, "target").where("target_depth <= depth OR target_origin > origin").isEmpty():
-            return labels
+        in_order = spread_by(running, ["tile"]).sortWithinPartitions("tile", "time")
+        swept = sweep_partitions(in_order, partial(_sweep, km=km, longest_step=longest_step), _SCHEMA)
+        copies = materialize(swept.union(resting).select(*_FIELDS[:-2], *shared))
+        changed = copies.where("learned").select("tile")
+        if changed.isEmpty():
+            return copies.select("event", "depth", "origin").distinct()
+        running, resting = (copies.join(changed.distinct(), "tile", how).select(*_FIELDS) for how in ("semi", "anti"))

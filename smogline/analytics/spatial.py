@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame
 
 from smogline.algorithms.components import chain_groups
 from smogline.algorithms.neighbours import nearest_within, within_distance
-from smogline.algorithms.paths import longest_paths
-from smogline.analytics.timelines import hours_around, site_hours
+from smogline.algorithms.paths import longest_chains
+from smogline.analytics.timelines import BY_SITE, site_hours
 from smogline.functions import clock, geo
 from smogline.functions.expressions import listed, named, number
 from smogline.schema import IS_HIGH, SITE
 from smogline.storage import materialize
 
 SPOT = ["lat", "lon"]
-_REGION_DEGREES = 20
 
 
 def match_sites_to_locations(stored: DataFrame, locations: DataFrame, km: float = 10) -> DataFrame:
@@ -139,25 +138,11 @@ def alert_spread(sound: DataFrame, km: float = 25, within_hours: int = 3) -> Dat
     """
     onsets = materialize(
         site_hours(sound, high=f"bool_or({IS_HIGH})")
-        .select("*", *named(high_before=f"bool_or(high) {hours_around(-1, -1)}"))
-        .where("high AND NOT high_before")
-        .select(*SITE, "hour", *named(node="monotonically_increasing_id()"))
+        .select("*", *named(acceptable_at=f"lag(if(high, NULL, hour)) OVER ({BY_SITE} ORDER BY hour)"))
+        .where("high AND acceptable_at = hour - 1")
+        .select(*SITE, *named(time="hour", event="monotonically_increasing_id()"))
+        .select("*", *named(site=f"min(event) OVER ({BY_SITE})"))
     )
-    causes = onsets.select(
-        *SITE, "node", *named(onset="hour", hour=f"explode(sequence(hour + 1, hour + {within_hours:d}))")
-    )
-    link = named(
-        source="near.node",
-        source_time="near.onset",
-        target="node",
-        target_time="hour",
-        region=f"floor(lat / {_REGION_DEGREES}) * 360 + floor(lon / {_REGION_DEGREES})",
-    )
-    other_site = " OR ".join(f"{name} != near.{name}" for name in SITE)
-    links = within_distance(onsets, causes, km, on=["hour"]).where(other_site).select(*link)
-    figures = named(
-        onset_at=clock.hour_start("hour"),
-        depth="int(coalesce(depth, 0))",
-        origin_at=clock.hour_start("coalesce(origin, hour)"),
-    )
-    return onsets.join(longest_paths(links, within_hours), "node", "left").select(*SITE, *figures)
+    chains = longest_chains(onsets.drop("city"), km, within_hours)
+    figures = named(onset_at=clock.hour_start("time"), depth="int(depth)", origin_at=clock.hour_start("origin"))
+    return onsets.join(chains, "event").select(*SITE, *figures)

@@ -5,6 +5,7 @@ applied as column expressions. As they know nothing of particular sites, they se
 """
 
 import math
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import Self
 
@@ -61,10 +62,21 @@ def split_at(features: DataFrame, first_test_day: str) -> tuple[DataFrame, DataF
 
 
 @dataclass(frozen=True)
-class _LinearModel(SavedModel):
+class OutlookModel(SavedModel, ABC):
+    """A weight for each feature and an intercept."""
+
     weights: dict[str, float]
     intercept: float
 
+    @classmethod
+    @abstractmethod
+    def fit(cls, features: DataFrame) -> Self:
+        """Learn from the rows of `hourly_features` whose outcome is known."""
+
+    @abstractmethod
+    def predict(self, features: DataFrame) -> DataFrame:
+        """The prediction for each site and hour, beside the outcome where that is known."""
+
     @classmethod
     def _fit(cls, learner: LinearRegression | LogisticRegression, rows: DataFrame, label: str) -> Self:
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
@@ -75,7 +87,7 @@ class _LinearModel(SavedModel):
         return f"({number(self.intercept)} + {weighted_sum(self.weights.values(), self.weights)})"
 
 
-class FineParticleForecast(_LinearModel):
+class FineParticleForecast(OutlookModel):
     """A regression on the log scale. That aims at the median outcome, which is what minimises absolute error."""
 
     @classmethod
@@ -93,7 +105,7 @@ class FineParticleForecast(_LinearModel):
         return features.select(*SITE, *hour_start, "current_pm25", "actual_pm25", *forecast)
 
 
-class OnsetWarning(_LinearModel):
+class OnsetWarning(OutlookModel):
     """A logistic regression over the hours in which a site's air is still acceptable."""
 
     @classmethod

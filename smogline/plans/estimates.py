@@ -7,7 +7,7 @@ from smogline.models import apportionment, city_kinds, index_bands, mixtures, ou
 from smogline.models.saved import SavedModel
 from smogline.operators.readings import STORABLE, decode_readings
 from smogline.sources.dataset import Dataset
-from smogline.storage import materialize, scratch_folder
+from smogline.storage import materialize, materialized, scratch_folder
 
 FIRST_TEST_DAY = "2024-03-01"
 
@@ -41,21 +41,20 @@ def approx_already_stored(spark: SparkSession, folder: str) -> DataFrame:
     return summary.screen(storable.select("message_offset", "message_id"))
 
 
-def _outlook_split(spark: SparkSession, folder: str, first_test_day: str) -> tuple[DataFrame, DataFrame]:
-    features = materialize(outlook.hourly_features(Dataset(spark, folder).sound_readings()))
-    return outlook.split_at(features, first_test_day)
+def _backtest(kind: type[outlook.OutlookModel], data: Dataset, first_test_day: str) -> DataFrame:
+    with materialized(outlook.hourly_features(data.sound_readings())) as features:
+        training, test = outlook.split_at(features, first_test_day)
+        return materialize(_saved(data.spark, kind.fit(training)).predict(test))
 
 
 def forecast_fine_particles(spark: SparkSession, folder: str, first_test_day: str = FIRST_TEST_DAY) -> DataFrame:
     """Six-hour fine-particle forecasts from `first_test_day` on, by a model of the days before."""
-    training, test = _outlook_split(spark, folder, first_test_day)
-    return _saved(spark, outlook.FineParticleForecast.fit(training)).predict(test)
+    return _backtest(outlook.FineParticleForecast, Dataset(spark, folder), first_test_day)
 
 
 def predict_alert_onset(spark: SparkSession, folder: str, first_test_day: str = FIRST_TEST_DAY) -> DataFrame:
     """The chance of turning high within six hours from `first_test_day` on, by a model of the days before."""
-    training, test = _outlook_split(spark, folder, first_test_day)
-    return _saved(spark, outlook.OnsetWarning.fit(training)).predict(test)
+    return _backtest(outlook.OnsetWarning, Dataset(spark, folder), first_test_day)
 
 
 def estimate_missing_aqi(spark: SparkSession, folder: str) -> DataFrame:

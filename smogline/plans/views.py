@@ -1,12 +1,14 @@
 """The live views, fed from the archived topics. Each restarts between chunks and returns its final result."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smogline.sources.dataset import Dataset
 from smogline.sources.topics import Topic
-from smogline.storage import scratch_folder
+from smogline.storage import scratch_folder, temporary_folder
 from smogline.streaming.alert_views import AlertArchive, AlertSessions, FrequentAlertCities
 from smogline.streaming.cooldown import AlertCooldown
 from smogline.streaming.health import AlertLatency, RejectRate
@@ -17,8 +19,10 @@ from smogline.streaming.sites import LatestBoard, SilentSites
 from smogline.streaming.view import LiveView
 
 
-def _replay(records: DataFrame) -> Replay:
-    return Replay(records, scratch_folder(records.sparkSession, "topic"))
+@contextmanager
+def _replay(records: DataFrame) -> Iterator[Replay]:
+    with temporary_folder(records.sparkSession, "topic") as folder:
+        yield Replay(records, folder)
 
 
 def _new_view(kind: type[LiveView], source: Topic, **settings: Any) -> LiveView:
@@ -28,9 +32,9 @@ def _new_view(kind: type[LiveView], source: Topic, **settings: Any) -> LiveView:
 
 
 def _final_result(kind: type[LiveView], records: DataFrame, **settings: Any) -> DataFrame:
-    replay = _replay(records)
-    view = _new_view(kind, replay.topic, **settings)
-    replay.feed(view)
+    with _replay(records) as replay:
+        view = _new_view(kind, replay.topic, **settings)
+        replay.feed(view)
     return view.read()
 
 
@@ -93,8 +97,8 @@ def approx_frequent_alert_cities(spark: SparkSession, folder: str) -> DataFrame:
 def stream_alert_latency(spark: SparkSession, folder: str) -> DataFrame:
     """How fast each high reading was followed by its alert, if it was."""
     data = Dataset(spark, folder)
-    readings, alerts = _replay(data.reading_messages()), _replay(data.alert_messages())
-    view = _new_view(AlertLatency, readings.topic, alerts=alerts.topic)
-    while any([readings.release(), alerts.release()]):
-        view.catch_up()
+    with _replay(data.reading_messages()) as readings, _replay(data.alert_messages()) as alerts:
+        view = _new_view(AlertLatency, readings.topic, alerts=alerts.topic)
+        while any([readings.release(), alerts.release()]):
+            view.catch_up()
     return view.read()

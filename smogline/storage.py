@@ -123,6 +123,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(folder)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder under `spark.checkpoint.dir` that is removed after the block."""
+    folder = OwnedFolder(_scratch_root(spark), purpose)
+    try:
+        yield str(folder)
+    finally:
+        folder.remove()
+
+
 def read_parquet(spark: SparkSession, schema: StructType | str, folders: Iterable[object]) -> DataFrame:
     """The rows of all Parquet files at any depth under `folders`, of which there may be none."""
     paths = list(map(str, folders))
@@ -144,11 +154,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(frame: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like `materialize`, but the table is removed after the block, and may be read in another session."""
-    folder = OwnedFolder(_scratch_root(frame.sparkSession), "stage")
-    try:
-        yield _write_and_read(frame, str(folder), reader or frame.sparkSession)
-    finally:
-        folder.remove()
+    with temporary_folder(frame.sparkSession, "stage") as folder:
+        yield _write_and_read(frame, folder, reader or frame.sparkSession)
 
 
 @contextmanager

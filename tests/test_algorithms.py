@@ -10,7 +10,7 @@ from smogline.algorithms.asof import earliest_within
 from smogline.algorithms.components import chain_groups, connected_components
 from smogline.algorithms.neighbours import nearest_within, within_distance
 from smogline.algorithms.patches import totals_within
-from smogline.algorithms.paths import longest_paths
+from smogline.algorithms.paths import longest_chains
 from smogline.algorithms.percentiles import exact_percentiles
 from smogline.analytics import poll_choice, statistics, timelines
 from smogline.plans import sql
@@ -120,20 +120,28 @@ def test_components_that_span_many_tasks(spark):
     assert_same_rows(connected_components(edges, ["graph"], edges_per_task=90), expected)
 
 
-def test_long_paths_that_cross_ranges(spark):
+def test_long_chains_that_cross_tiles_and_crowds(spark):
     random = Random(7)
-    nodes = [(time, lane) for time in range(300) for lane in range(3)]
-    steps = [((time - step, lane), (time, lane)) for time, lane in nodes for step in (1, 2, 3) if time >= step]
-    links = [link for link in steps if random.random() < 0.8] + [((99, 2), (100, 0)), ((200, 0), (203, 1))]
-    labels = {}
-    for source, target in sorted(links, key=itemgetter(1)):
-        (depth, origin), (best, earliest) = (labels.get(node, (0, node[0])) for node in (source, target))
-        labels[target] = max(best, depth + 1), min(earliest, origin)
-    rows = [(nodes.index(a), a[0], nodes.index(b), b[0], b[1]) for a, b in links]
-    edges = frame(spark, rows, "source BIGINT, source_time BIGINT, target BIGINT, target_time BIGINT, region BIGINT")
-    expected = [{"node": nodes.index(node), "depth": label[0], "origin": label[1]} for node, label in labels.items()]
+    front = [(time, random.gauss(0, 0.02), 179 + time * 0.015) for time in range(300) for _ in range(time % 3)]
+    crowd = [(random.randint(40, 45), random.gauss(0.3, 0.4), random.gauss(179.6, 0.4)) for _ in range(500)]
+    events = [
+        {"event": number, "site": random.randrange(9), "time": time, "lat": lat, "lon": (lon + 180) % 360 - 180}
+        for number, (time, lat, lon) in enumerate(sorted(front + crowd))
+    ]
+    expected = []
+    for event in events:
+        causes = [
+            label
+            for label, other in zip(expected, events)
+            if 1 <= event["time"] - other["time"] <= 3 and event["site"] != other["site"]
+            if km_apart(event, other) <= 25
+        ]
+        depth = max((cause["depth"] + 1 for cause in causes), default=0)
+        origin = min((cause["origin"] for cause in causes), default=event["time"])
+        expected.append({"event": event["event"], "depth": depth, "origin": origin})
     assert max(row["depth"] for row in expected) > 100
-    assert_same_rows(longest_paths(edges, 3, partitions=7), expected)
+    rows = frame(spark, events, "event BIGINT, site BIGINT, time BIGINT, lat DOUBLE, lon DOUBLE")
+    assert_same_rows(longest_chains(rows, 25, 3, tile_km=110), expected)
 
 
 def test_the_as_of_join_under_one_hot_key(spark):

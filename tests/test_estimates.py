@@ -136,6 +136,26 @@ def test_later_readings_change_no_prediction(spark, sample, tmp_path, plan):
     assert_same_rows(before, rows_of(after), tolerance=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("plan", "prediction"),
+    [
+        (estimates.forecast_fine_particles, "forecast_pm25 BETWEEN 0 AND 1e39"),
+        (estimates.predict_alert_onset, "probability BETWEEN 0 AND 1"),
+    ],
+)
+@pytest.mark.parametrize("training_hours", [0, 9, 60])
+def test_predictions_for_wild_new_sites_after_little_history(spark, tmp_path, plan, prediction, training_hours):
+    def reading(step, **values):
+        stamp = CUT + step * HOUR
+        return READING | {"message_id": str(step), "date": f"{stamp:%Y-%m-%d}", "time": f"{stamp:%H:%M}"} | values
+
+    rows = [reading(-step, aqi=1 if step % 8 else 5, fine_particles2_5=step % 5) for step in range(training_hours)]
+    for step, level in ((1, 0), (2, 3e38)):
+        rows.append(reading(step, city="New", aqi=1, **dict.fromkeys(POLLUTANTS, level)))
+    result = plan(spark, write_tables(tmp_path, stored_readings=rows).folder)
+    assert result.where(f"city = 'New' AND {prediction}").count() == 2
+
+
 def test_the_learned_index_matches_held_out_messages(spark, sample):
     result = estimates.estimate_missing_aqi(spark, sample.folder)
     expected = [
