@@ -57,21 +57,24 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     return FolderTopic(spark, address)
 
 
-def open_table(spark: SparkSession, address: str, name: str = DEFAULT_TABLE) -> ReadingsTable:
+def open_table(
+    spark: SparkSession, address: str, name: str = DEFAULT_TABLE, ids_keep_their_date: bool = False
+) -> ReadingsTable:
     """A JDBC URL, or else the path of a Parquet table."""
     if not address.startswith("jdbc:"):
-        return ParquetReadings(spark, address)
+        return ParquetReadings(spark, address, ids_keep_their_date)
     credentials = {key: os.environ[variable] for key, variable in DATABASE_VARIABLES.items() if variable in os.environ}
     return RelationalReadings(Database(spark, address, credentials), name)
 
 
 def _deployment(spark: SparkSession, options: argparse.Namespace) -> Deployment:
+    table = options.table or f"{options.state}/table"
     return Deployment(
         spark,
         options.state,
         readings=options.readings and open_topic(spark, options.readings),
         alerts=options.alerts and open_topic(spark, options.alerts),
-        table=options.table and open_table(spark, options.table, options.table_name),
+        table=open_table(spark, table, options.table_name, options.ids_keep_their_date),
         console=Console(options.show),
     )
 
@@ -165,6 +168,9 @@ def _add_system(command: argparse.ArgumentParser) -> None:
     command.add_argument("--alerts", help="alerts topic: kafka://servers/name or a folder")
     command.add_argument("--table", help="readings table: a JDBC URL or a folder")
     command.add_argument("--table-name", default=DEFAULT_TABLE, help="name of the table in the database")
+    command.add_argument(
+        "--ids-keep-their-date", action="store_true", help="in a folder table, look for a repeated id on its day only"
+    )
     command.add_argument(
         "--show",
         type=lambda rows: None if rows == "all" else int(rows),

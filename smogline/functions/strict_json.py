@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from smogline.functions.expressions import identifier, listed, named, text
 
+JsonPath = tuple[str | int, ...]
+
+# Literals that are sure to fit their type. Longer numbers may fit too, and are left to the variant parser.
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _LITERALS = {
     T.StringType: _STRING,
@@ -53,10 +56,7 @@ def _pattern(data_type: T.DataType) -> str:
     return _LITERALS.get(type(data_type), _NO_TEXT)
 
 
-Path = tuple[str | int, ...]
-
-
-def leaves(data_type: T.DataType, path: Path = ()) -> Iterator[tuple[Path, T.DataType]]:
+def leaves(data_type: T.DataType, path: JsonPath = ()) -> Iterator[tuple[JsonPath, T.DataType]]:
     """The path and type of every scalar in a layout, following the first element of arrays."""
     if isinstance(data_type, T.StructType):
         for field in data_type:
@@ -109,7 +109,7 @@ def has_key(key: str) -> str:
 
 
 def parse(
-    frame: DataFrame, column: str, layout: T.StructType, checked: Mapping[Path, T.DataType] | None = None
+    frame: DataFrame, column: str, layout: T.StructType, checked: Mapping[JsonPath, T.DataType] | None = None
 ) -> DataFrame:
     """Decode the JSON text in `column`, whose sender usually writes it as `layout`. Adds these columns:
 
@@ -166,6 +166,7 @@ def encode(rows: DataFrame, schema: T.StructType, keys: Mapping[str, str] | None
     encoded = rows.select(*named(value=f"to_json(named_struct({members}), map('ignoreNullFields', 'false'))"))
     if not floats:
         return encoded
+    # Spark writes an infinity as a string. Only those under the keys of numbers become 1e999 or -1e999.
     float_keys = "|".join(re.escape(names[name]) for name in floats)
     infinite = text(f'("(?:{float_keys})":)"(-?)Infinity"')
     respelt = rf"regexp_replace(value, {infinite}, r'$1$2\1e999')"

@@ -2,5 +2,5 @@
 
 Each plan takes a session and the folder, runs with the default settings and returns its result. Whatever it
 writes on the way goes to a scratch folder under `spark.checkpoint.dir`. The folder `sql` holds plain DuckDB
-statements of the same results, which the tests compare the plans with.
+statements of many of the results, which the tests compare the plans with.
 """
