@@ -51,11 +51,22 @@ class Collisions:
         if self.growth <= 1 or min(self.lines, self.half_width, self.shard_rows, self.block_queries) <= 0:
             raise ValueError("growth must exceed 1, and all sizes must be positive")
 
-    @property
-    def threshold(self) -> int:
-        chance = 2 * NormalDist().cdf(self.half_width) - 1
-        spread = math.sqrt(self.lines * chance * (1 - chance))
-        return max(1, math.floor(self.lines * chance - NormalDist().inv_cdf(self.recall) * spread))
+    def random_lines(self, dimensions: int) -> np.ndarray:
+        """Lines on which a unit vector has standard normal projections, and that are as orthogonal as can be."""
+        draws = np.random.default_rng(self.seed).standard_normal((self.lines, dimensions))
+        left, _, right = np.linalg.svd(draws, full_matrices=False)
+        return left @ right * math.sqrt(max(self.lines, dimensions))
+
+    def threshold(self, dimensions: int) -> int:
+        """The collisions that make a candidate.
+
+        The squares of orthogonal projections add up to a known length, so their count varies less than a binomial one.
+        """
+        normal = NormalDist()
+        chance = 2 * normal.cdf(self.half_width) - 1
+        explained = 2 * (self.half_width * normal.pdf(self.half_width)) ** 2 * min(1, self.lines / dimensions)
+        spread = math.sqrt(self.lines * (chance * (1 - chance) - explained))
+        return max(1, math.floor(self.lines * chance - normal.inv_cdf(self.recall) * spread))
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
@@ -72,7 +83,7 @@ class SortedProjections:
         lengths = _lengths(vectors)
         self._scale = lengths.max()
         on_sphere = np.column_stack([vectors / self._scale, np.sqrt(1 - (lengths / self._scale) ** 2)])
-        self._lines = np.random.default_rng(settings.seed).standard_normal((settings.lines, on_sphere.shape[1]))
+        self._lines, self._threshold = settings.random_lines(on_sphere.shape[1]), settings.threshold(on_sphere.shape[1])
         projections = self._lines @ on_sphere.T
         order = np.argsort(projections, axis=1)
         self._sorted = np.take_along_axis(projections, order, axis=1)
@@ -102,7 +113,7 @@ class SortedProjections:
         while len(active):
             counts = self.collisions(directions[active], radii)
             # The k most frequent colliders are verified in any case, since their scores bound the final radius.
-            enough = np.clip(np.sort(counts, axis=1, kind="stable")[:, -k], 1, self._settings.threshold)
+            enough = np.clip(np.sort(counts, axis=1, kind="stable")[:, -k], 1, self._threshold)
             for query, frequent in zip(active, counts >= enough[:, None]):
                 rows = np.flatnonzero(frequent & ~seen[query])
                 scores[query, rows] = (self._vectors[rows] * queries[query]).sum(axis=1)
