@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogline.functions.expressions import named
+from smogline.functions.expressions import computed_once, identifier, named
 from smogline.storage import materialize
 
 # The largest group whose rows are brought together and sorted in one task.
@@ -25,6 +25,15 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """The same rows, for joining back to those that they were aggregated from, of which one key may have very many.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Left alone, Spark would
+    reuse the aggregation's partitioning instead, so this hides it.
+    """
+    return computed_once(aggregate, [], **{name: identifier(name) for name in aggregate.columns})
+
+
 def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys and `group_size` of the groups with more than `limit` rows, or None if there are none.
 

@@ -12,6 +12,12 @@ from tests.support.tables import Tables, write_tables
 pytest.register_assert_rewrite("tests.support.compare")
 
 
+def data_folder() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the datasets sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
         "--dataset",
@@ -33,7 +39,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
@@ -51,11 +57,11 @@ def odd(tmp_path_factory: pytest.TempPathFactory) -> Tables:
 
 @pytest.fixture(scope="session")
 def sample() -> Tables:
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Tables(data_folder() / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tables(request: pytest.FixtureRequest) -> Tables:
     if request.param == "built":
         return request.getfixturevalue("odd")
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return Tables(data_folder() / request.param)
