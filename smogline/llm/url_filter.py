@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.algorithms.components import connected_components
+from smogline.algorithms.skew import splittable
 from smogline.functions.expressions import named
 from smogline.llm.html_blocks import attributes
 from smogline.storage import materialize
@@ -117,7 +118,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     ruled = materialize(_longest_rules(known.select("address").union(aliases.select("address")), rules))
 
     inherited = named(group_block="if(bool_or(allows), NULL, min(rule))")
-    groups = aliases.join(ruled, "address").groupBy("alias_group").agg(*inherited)
+    groups = splittable(aliases.join(ruled, "address").groupBy("alias_group").agg(*inherited))
     judged = known.join(ruled.join(aliases.join(groups, "alias_group", "left"), "address", "full"), "address", "left")
     verdicts = named(
         verdict=f"if(coalesce(allows, group_block IS NULL), '{ALLOW}', '{BLOCK}')",
