@@ -51,11 +51,10 @@ def connected_components(edges: DataFrame, on: Sequence[str] = (), edges_per_tas
     edges = materialize(edges.selectExpr(*on, "greatest(a, b) AS a", "least(a, b) AS b"))
     tasks = max(1, math.ceil(edges.count() / edges_per_task))
     schema = edges.selectExpr(*on, "a AS node", "b AS root").schema
-    ranges = edges.repartitionByRange(tasks, *on, "a", "b")
-    stars = ranges.mapInPandas(partial(_merge_partition, on=list(on)), schema)
+    merge = partial(_merge_partition, on=list(on))
     if tasks == 1:
-        return stars
-    stars = materialize(stars)
+        return edges.coalesce(1).mapInPandas(merge, schema)
+    stars = materialize(edges.repartitionByRange(tasks, *on, "a", "b").mapInPandas(merge, schema))
     least = stars.groupBy(*on, "node").agg(*named(b="min(root)"))
     conflicts = stars.join(least, [*on, "node"]).where("root != b").selectExpr(*on, "root AS a", "b").distinct()
     merged = connected_components(conflicts, on, edges_per_task).withColumnRenamed("node", "b")
