@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from smogline.algorithms.components import connected_components
 from smogline.algorithms.keys import first_per_key
-from smogline.algorithms.skew import spread_by
+from smogline.algorithms.skew import splittable, spread_by
 from smogline.functions.expressions import named
 from smogline.llm.batches import list_array, matrix, sliced
 from smogline.llm.columns import shielded_documents
@@ -61,7 +61,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of each bucket that has several, with the least of them as `hub`."""
     members = nodes.selectExpr("node", "explode(bands) AS bucket")
     buckets = members.groupBy("bucket").agg(*named(hub="min(node)", members="count(*)"))
-    return members.join(buckets.where("members > 1"), "bucket")
+    return members.join(splittable(buckets.where("members > 1")), "bucket")
 
 
 def _confirm_pairs(batches: Iterator[pa.RecordBatch], scheme: MinHash) -> Iterator[pa.RecordBatch]:
@@ -96,7 +96,7 @@ def _seats(members: DataFrame, tile_shingles: int) -> DataFrame:
     as_probe = """transform(sequence(0, target_blocks - 1), block ->
         struct(pmod(xxhash64(node), probe_blocks) AS probe_block, block AS target_block, true AS is_probe))"""
     tiles = f"inline(if(root = largest, {as_target}, concat({as_target}, {as_probe})))"
-    unsettled = members.join(buckets.where("probe_blocks > 0"), "bucket")
+    unsettled = members.join(splittable(buckets.where("probe_blocks > 0")), "bucket")
     return unsettled.selectExpr("*", "root = largest AS in_largest", tiles).select(*_SEAT)
 
 
