@@ -1,6 +1,10 @@
 """Checks on the readings table and the two topics, and between them. `records` are a topic's records."""
 
-from pyspark.sql import DataFrame
+from unicodedata import normalize
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from smogline.algorithms.percentiles import exact_percentiles
 from smogline.algorithms.running import INTEGER_BLOCKS, with_preceding
@@ -38,17 +42,28 @@ def reading_range_audit(stored: DataFrame) -> DataFrame:
     )
 
 
+def _folded(name: str) -> Column:
+    """The form in which Unicode compares texts without regard to case, and without outer white space."""
+
+    @F.arrow_udf("STRING")
+    def caseless(names: pa.Array) -> pa.Array:
+        decomposed = (normalize("NFD", each) for each in names.to_pylist())
+        return pa.array([normalize("NFD", each.casefold()) for each in decomposed], pa.string())
+
+    return caseless(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", ""))
+
+
 def city_name_variants(stored: DataFrame, locations: DataFrame) -> DataFrame:
-    """The names that differ from another only in case, outer spaces or Unicode form, and so split a city's figures.
+    """The names that differ from another only in case, outer white space or Unicode form, and so split a city.
 
     `preferred` is the spelling with the most readings, then the most locations, then the least by code point.
     """
-    uses = (
+    uses = materialize(
         stored.selectExpr("city AS name", "1 AS readings", "0 AS locations")
         .union(locations.where("name IS NOT NULL").distinct().selectExpr("name", "0", "1"))
         .groupBy("name")
         .agg(*named(readings="sum(readings)", locations="sum(locations)"))
-        .select("*", *named(folded="collate(trim(name), 'UNICODE_CI')"))
+        .withColumn("folded", _folded("name"))
     )
     best = named(spellings="count(*)", preferred="min(struct(-readings, -locations, name)).name")
     families = uses.groupBy("folded").agg(*best).where("spellings > 1")

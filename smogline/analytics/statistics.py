@@ -36,7 +36,8 @@ def pollutant_correlations(sound: DataFrame, min_readings: int = 24) -> DataFram
     pairs = list(combinations(POLLUTANTS, 2))
     moments = named(
         readings="count(*)",
-        **{f"spread_{name}": f"stddev_pop({name})" for name in POLLUTANTS},
+        # Merging the tasks' partial results leaves rounding noise in the deviation of a constant.
+        **{f"spread_{name}": f"if(min({name}) < max({name}), stddev_pop({name}), 0)" for name in POLLUTANTS},
         **{f"{a}_with_{b}": f"covar_pop({a}, {b})" for a, b in pairs},
     )
     rows = listed(f"'{a}', '{b}', {a}_with_{b}, spread_{a} * spread_{b}" for a, b in pairs)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from smogline.functions.expressions import identifier, listed, named, text
+from smogline.session import DUPLICATE_KEYS
 
 JsonPath = tuple[str | int, ...]
 
@@ -121,9 +122,10 @@ def parse(
       by default the layout's top-level keys.
     - `has_unknown_key`: the object has a top-level key that the layout does not.
 
-    Of a repeated key the last value counts. Spark offers that only as a session setting, so this sets it.
+    Of a repeated key the last value counts. That needs a setting of the session, which this only checks.
     """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if frame.sparkSession.conf.get(DUPLICATE_KEYS) != "true":
+        raise RuntimeError(f"decoding needs {DUPLICATE_KEYS}=true; call smogline.session.prepare(spark) once")
     checked = checked or {(field.name,): field.dataType for field in layout}
     pattern = text(rf"\A{_pattern(layout)}\z")
     # The parser stops after the first value. Putting the text in an array before its own hash shows whether it

@@ -92,10 +92,9 @@ class FineParticleForecast(OutlookModel):
 
     @classmethod
     def fit(cls, features: DataFrame) -> Self:
-        """With no more examples than features, the forecast is that nothing changes."""
+        """Without any example, the forecast is that nothing changes."""
         examples = features.where("actual_pm25 IS NOT NULL")
-        count, low, high = examples.selectExpr("count(*)", "min(actual_pm25)", "max(actual_pm25)").first()
-        if count <= len(FEATURES) or low == high:
+        if examples.isEmpty():
             return cls({_LOG_PM25: 1.0}, 0.0)
         return cls._fit(LinearRegression(solver="normal", regParam=1e-3), examples, "log1p(actual_pm25)")
 

@@ -1,13 +1,22 @@
-"""The Spark session that the command line uses. The library itself runs on any session."""
+"""The Spark session that the command line uses, and the one setting that the library needs in any other."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Of a repeated JSON key the last value counts. Spark offers that only as a setting of the session.
+DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
+    DUPLICATE_KEYS: "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Decoding JSON takes far longer than reading it, so a scan task is worth starting for a small split.
+    "spark.sql.files.openCostInBytes": "256k",
     # Streams build their plans once per micro-batch, and recording Python call sites dominates that time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs that share a session cycle through more generated classes than the default cache holds.
@@ -21,3 +30,24 @@ def build_session(master: str | None = None, overrides: dict[str, str] | None =
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("smogline").config(map=SETTINGS | (overrides or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make a session that `build_session` did not start fit for decoding messages."""
+    spark.conf.set(DUPLICATE_KEYS, "true")
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings for the block. A stream that starts within it keeps them, as it copies its session."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -40,14 +40,17 @@ class Tables:
     def query(self, statement: str) -> list[dict]:
         with duckdb.connect() as connection:
             for name in SCHEMAS:
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{self.folder}/{name}.parquet'")
+                path = Path(self.folder, f"{name}.parquet")
+                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
             result = connection.sql(statement)
             return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> Tables:
-    """Write a dataset. Tables that are not given are empty."""
+    """Write a dataset. Tables that are not given are empty. Each has two files, so aggregates get merged."""
     for name, schema in SCHEMAS.items():
         table = pa.Table.from_pylist(rows.get(name, []), pa.schema(schema))
-        pq.write_table(table, folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for part, half in enumerate((table[: len(table) // 2], table[len(table) // 2 :])):
+            pq.write_table(half, folder / f"{name}.parquet" / f"{part}.parquet")
     return Tables(folder)
