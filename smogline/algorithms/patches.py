@@ -6,7 +6,7 @@ compare point by point. This is the dual-tree method of Gray and Moore (2001), o
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import count
 
@@ -36,7 +36,7 @@ class Patches:
 
     A pair of patches is a row with the structs `a` and `b`. Each has the patch's grid position as `patch`, its
     `size`, its bounds, the coordinates of one of its points, and the totals of the `sums` columns. Patches pair
-    up only if they agree in the `on` columns.
+    up only if they agree in the `on` columns. `total` gives the aggregate that adds up one of the `sums`.
     """
 
     def __init__(
@@ -46,7 +46,9 @@ class Patches:
         on: Sequence[str] = (),
         sums: Sequence[str] = (),
         direct_comparisons: int = DIRECT_COMPARISONS,
+        total: Callable[[str], str] = "sum({})".format,
     ):
+        self.total = total
         self.km = km
         self.on = list(on)
         self.sums = list(sums)
@@ -71,7 +73,7 @@ class Patches:
             "count(*) AS size",
             *(f"{side}({axis}) AS {side}_{axis}" for axis in geo.AXES for side in ("min", "max")),
             *(f"min_by({name}, xxhash64(lat, lon)) AS {name}" for name in ("lat", "lon")),
-            *(f"sum({name}) AS {name}" for name in self.sums),
+            *(f"{self.total(name)} AS {name}" for name in self.sums),
         ]
         placed = self.points.select("*", *named(patch=self.patch(level), parent=self.patch(max(level - 1, 0))))
         return placed.groupBy(*self.on, "parent", "patch").agg(*named(box=f"struct({listed(members)})"))
@@ -111,30 +113,39 @@ class Patches:
 
 
 def totals_within(
-    points: DataFrame, km: float, sums: Sequence[str], direct_comparisons: int = DIRECT_COMPARISONS
+    points: DataFrame,
+    km: float,
+    sums: Sequence[str],
+    direct_comparisons: int = DIRECT_COMPARISONS,
+    on: Sequence[str] = (),
+    total: Callable[[str], str] = "sum({})".format,
+    itself: bool = True,
 ) -> DataFrame:
-    """Add `<name>_around` for each of the `sums` columns: its total over the points within `km`, itself included.
+    """Add `<name>_around` for each of the `sums` columns: its `total` over the points within `km` with the same `on`.
 
-    The rows of `points` must be distinct, and should have distinct coordinates.
+    The rows of `points` must be distinct, and should have distinct coordinates. Without `itself` they must, and then
+    a point's own value is left out, so that one without neighbours gets null.
     """
-    patches = Patches(points, km, sums=sums, direct_comparisons=direct_comparisons)
-    gathered = named(**{f"{name}_around": f"sum(b.{name})" for name in sums})
-    shares = []
+    patches = Patches(points, km, on, sums, direct_comparisons, total)
+    gathered = named(**{f"{name}_around": total(f"b.{name}") for name in sums})
+    is_settled = patches.all_in_reach if itself else f"({patches.all_in_reach} AND a.patch != b.patch)"
+    spot, shares = [*on, "lat", "lon"], []
     pairs = patches.top_pairs()
     for level in count():
         pairs = materialize(pairs)
-        settled = pairs.where(patches.all_in_reach).groupBy(*named(patch="a.patch")).agg(*gathered)
-        members = patches.points.select("lat", "lon", *named(patch=patches.patch(level)))
-        shares.append(members.join(settled, "patch").drop("patch"))
+        settled = pairs.where(is_settled).groupBy(*on, *named(patch="a.patch")).agg(*gathered)
+        members = patches.points.select(*spot, *named(patch=patches.patch(level)))
+        shares.append(members.join(settled, [*on, "patch"]).drop("patch"))
 
-        boundary = pairs.where(f"NOT {patches.all_in_reach}")
+        boundary = pairs.where(f"NOT {is_settled}")
         close = patches.close_points(boundary.where(patches.is_small(level)), level)
-        shares.append(close.groupBy(*named(lat="a.lat", lon="a.lon")).agg(*gathered))
+        others = close if itself else close.where("a.lat != b.lat OR a.lon != b.lon")
+        shares.append(others.groupBy(*on, *named(lat="a.lat", lon="a.lon")).agg(*gathered))
 
         large = boundary.where(f"NOT {patches.is_small(level)}")
         if large.isEmpty():
             break
         pairs = patches.split(large, level)
-    totals = named(**{f"{name}_around": f"sum({name}_around)" for name in sums})
-    around = reduce(DataFrame.unionByName, shares).groupBy("lat", "lon").agg(*totals)
-    return patches.points.select(*points.columns).join(around, ["lat", "lon"])
+    totals = named(**{f"{name}_around": total(f"{name}_around") for name in sums})
+    around = reduce(DataFrame.unionByName, shares).groupBy(*spot).agg(*totals)
+    return patches.points.select(*points.columns).join(around, spot, "left")

@@ -1,69 +1,117 @@
 """Longest chains of events that follow one another closely in space and time."""
 
-import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from smogline.algorithms.neighbours import CELL, in_reached_cells
-from smogline.algorithms.skew import spread_by
-from smogline.algorithms.sweep import sweep_partitions
+from smogline.algorithms.skew import large_groups, spread_by
 from smogline.functions import geo
-from smogline.functions.expressions import listed, named
+from smogline.functions.expressions import listed, named, number
 from smogline.storage import materialize
 
+# A tile with more events than this is cut into smaller ones.
+EVENTS_PER_TILE = 200_000
+
 _SCHEMA = """tile BIGINT, time BIGINT, event BIGINT, site BIGINT, x DOUBLE, y DOUBLE, z DOUBLE,
     depth BIGINT, origin BIGINT"""
 _FIELDS = ("tile", "time", "event", "site", *geo.AXES, "depth", "origin")
 
 # Tiles overlap by more than one step, so that a chain which wanders along a border stays within one of them.
 _OVERLAP_IN_STEPS = 2
-_CAUSES_AT_ONCE = 128
+_EVENTS_AT_ONCE = 8192
+
+
+def _halved(positions: np.ndarray) -> np.ndarray:
+    """Indexes of the points, some twice, such that each aligned range of a power of two is a box of a k-d tree."""
+    order = np.resize(np.arange(len(positions)), 1 << (len(positions) - 1).bit_length())[None]
+    while order.shape[1] > 2:
+        boxes = positions[order]
+        along_longest = np.take_along_axis(boxes, np.ptp(boxes, axis=1).argmax(axis=1)[:, None, None], axis=2)[..., 0]
+        order = np.take_along_axis(order, along_longest.argsort(axis=1), axis=1).reshape(2 * len(order), -1)
+    return order.ravel()
+
 
+def _positions(events: np.ndarray) -> np.ndarray:
+    return np.column_stack([events[axis] for axis in geo.AXES])
 
-def _first_causes(
-    sites: np.ndarray, positions: np.ndarray, events: np.ndarray, causes: np.ndarray, km: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs each of the `events` with the first of the `causes` that leads to it. Both are indexes into the rest.
 
-    An event stops looking once it has found one, so a crowd is settled by its first few causes.
+def extend_chains(events: np.ndarray, causes: np.ndarray, km: float) -> int:
+    """Improve the `depth` and `origin` of `events` by the `causes` that lead to them. Returns the comparisons made.
+
+    Each event descends a tree of boxes around the causes, and tries the best cause of each. It leaves a box that is
+    out of reach or holds nothing better than it has, so even in a crowd it meets only a few.
     """
-    for start in range(0, len(causes), _CAUSES_AT_ONCE):
-        tried = causes[start : start + _CAUSES_AT_ONCE]
-        close = positions[events] @ positions[tried].T >= math.cos(km / geo.EARTH_RADIUS_KM)
-        linked = close & (sites[events, None] != sites[tried])
-        if (found := linked.any(axis=1)).any():
-            yield events[found], tried[linked[found].argmax(axis=1)]
-            events = events[~found]
-        if not len(events):
-            return
-
-
-def _sweep(rows: Iterator[tuple], km: float, longest_step: int) -> Iterator[tuple]:
-    """Extend chains through each tile in time order. Only the last `longest_step` times are kept."""
-    recent: list[tuple] = []
-    for (tile, time), simultaneous in groupby(rows, itemgetter(0, 1)):
-        recent = [row for row in recent if row[:2] >= (tile, time - longest_step)]
-        now = list(simultaneous)
+    causes = causes[_halved(_positions(causes))]
+    here, there, reach, comparisons = _positions(events), _positions(causes), geo.chord(km) ** 2, 0
+    sizes = [len(causes) >> level for level in range(len(causes).bit_length())]
+    bounds = [(boxes.min(axis=1), boxes.max(axis=1)) for boxes in (there.reshape(-1, size, 3) for size in sizes)]
+    for field, sign, step in (("depth", 1, 1), ("origin", -1, 0)):
+        offers, best = sign * causes[field] + step, sign * events[field]
+        leaders = [offers.reshape(-1, size).argmax(axis=1) + np.arange(0, len(causes), size) for size in sizes]
+        for first in range(0, len(events), _EVENTS_AT_ONCE):
+            event = np.arange(first, min(first + _EVENTS_AT_ONCE, len(events)))
+            box = np.zeros_like(event)
+            for (low, high), leader in zip(bounds, leaders):
+                cause, spot = leader[box], here[event]
+                close = ((spot - there[cause]) ** 2).sum(axis=1) <= reach
+                leads = close & (events["site"][event] != causes["site"][cause])
+                np.maximum.at(best, event[leads], offers[cause[leads]])
+                gap = spot - spot.clip(low[box], high[box])
+                promising = (offers[cause] > best[event]) & ((gap**2).sum(axis=1) <= reach)
+                comparisons += len(event)
+                event, box = event[promising].repeat(2), (2 * box[promising, None] + [0, 1]).ravel()
+        events[field] = sign * best
+    return comparisons
+
+
+def _by_time(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The events of each time in turn, as one record array."""
+    pending = []
+    for batch in batches:
+        events = np.asarray(np.rec.fromarrays([column.to_numpy() for column in batch.columns], names=_FIELDS))
+        for low, high in pairwise([0, *np.flatnonzero(np.diff(events["time"])) + 1, len(events)]):
+            if pending and pending[0]["time"][0] != events["time"][low]:
+                yield np.concatenate(pending)
+                pending = []
+            pending.append(events[low:high])
+    if pending:
+        yield np.concatenate(pending)
+
+
+def _sweep(batches: Iterator[pa.RecordBatch], km: float, longest_step: int) -> Iterator[pa.RecordBatch]:
+    """Extend chains through a task's tiles in time order. Only the last `longest_step` times are kept."""
+    recent: list[np.ndarray] = []
+    for events in _by_time(batches):
+        recent = [causes for causes in recent if causes["time"][0] >= events["time"][0] - longest_step]
         if recent:
-            _, _, _, sites, *axes, depths, origins = zip(*recent, *now)
-            sites, positions, depths, origins = np.array(sites), np.array(axes).T, np.array(depths), np.array(origins)
-            events = np.arange(len(recent), len(sites))
-            for reached, cause in _first_causes(sites, positions, events, np.argsort(-depths[: len(recent)]), km):
-                depths[reached] = np.maximum(depths[reached], depths[cause] + 1)
-            led_to = events[depths[events] > 0]
-            for reached, cause in _first_causes(sites, positions, led_to, np.argsort(origins[: len(recent)]), km):
-                origins[reached] = np.minimum(origins[reached], origins[cause])
-            now = [(*row[:-2], *label) for row, *label in zip(now, depths[events].tolist(), origins[events].tolist())]
-        recent += now
-        yield from now
-
-
-def longest_chains(events: DataFrame, km: float, longest_step: int, tile_km: float = 400) -> DataFrame:
+            extend_chains(events, np.concatenate(recent), km)
+        recent.append(events)
+        yield pa.record_batch({name: np.ascontiguousarray(events[name]) for name in _FIELDS})
+
+
+def _in_tiles(events: DataFrame, overlap_km: float, tile_km: float, events_per_tile: int) -> DataFrame:
+    """A copy of each event for each `tile` within `overlap_km`. No tile is cut narrower than that."""
+    copies, key = in_reached_cells(events, overlap_km, tile_km).select(*CELL, "near.*"), list(CELL)
+    if (crowded := large_groups(copies, CELL, events_per_tile)) is not None:
+        cuts = f"least(ceil(sqrt(coalesce(group_size, 1) / {events_per_tile:d})), {max(1, int(tile_km / overlap_km))})"
+        copies = copies.join(crowded, CELL, "left").select("*", *named(cuts=cuts))
+        reach, width = number(geo.chord(overlap_km)), number(tile_km / geo.EARTH_RADIUS_KM)
+        for cell, axis in zip(CELL, geo.AXES):
+            places = (f"floor((({axis} {sign} {reach}) / {width} - {cell}) * cuts)" for sign in "-+")
+            low, high = (f"greatest(0, least(cuts - 1, {place}))" for place in places)
+            copies = copies.selectExpr("*", f"explode(sequence({low}, {high})) AS part_{axis}")
+            key.append(f"part_{axis}")
+    return copies.selectExpr("*", f"xxhash64({listed(key)}) AS tile")
+
+
+def longest_chains(
+    events: DataFrame, km: float, longest_step: int, tile_km: float = 400, events_per_tile: int = EVENTS_PER_TILE
+) -> DataFrame:
     """For each `event`, the steps in the longest chain to it as `depth`, and the earliest start of any as `origin`.
 
     `events` has the integer columns `event`, `site` and `time`, and `lat` and `lon` in range. One leads to
@@ -73,15 +121,14 @@ def longest_chains(events: DataFrame, km: float, longest_step: int, tile_km: flo
     time order. The copies of an event in different tiles then share their best values, and the tiles that learned
     something run again. So the number of passes depends on how many tiles a chain crosses, not on its length.
     """
-    copies = in_reached_cells(events, _OVERLAP_IN_STEPS * km, tile_km).selectExpr(
-        f"xxhash64({listed(CELL)}) AS tile", "near.*", "0L AS depth", "near.time AS origin"
-    )
+    tiled = _in_tiles(events, _OVERLAP_IN_STEPS * km, tile_km, events_per_tile)
+    copies = tiled.selectExpr("*", "0L AS depth", "time AS origin")
     running, resting = copies.select(*_FIELDS), copies.select(*_FIELDS).limit(0)
     depth, origin = "max(depth) OVER (PARTITION BY event)", "min(origin) OVER (PARTITION BY event)"
     shared = named(depth=depth, origin=origin, learned=f"depth < {depth} OR origin > {origin}")
     while True:
-        in_order = spread_by(running, ["tile"]).sortWithinPartitions("tile", "time")
-        swept = sweep_partitions(in_order, partial(_sweep, km=km, longest_step=longest_step), _SCHEMA)
+        in_order = spread_by(running, ["tile"]).sortWithinPartitions("time")
+        swept = in_order.mapInArrow(partial(_sweep, km=km, longest_step=longest_step), _SCHEMA)
         copies = materialize(swept.union(resting).select(*_FIELDS[:-2], *shared))
         changed = copies.where("learned").select("tile")
         if changed.isEmpty():

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 
 from smogline.algorithms.components import chain_groups
 from smogline.algorithms.neighbours import nearest_within, within_distance
+from smogline.algorithms.patches import totals_within
 from smogline.algorithms.paths import longest_chains
+from smogline.algorithms.skew import splittable
 from smogline.analytics.timelines import BY_SITE, site_hours
 from smogline.functions import clock, geo
 from smogline.functions.expressions import listed, named, number
@@ -55,28 +57,23 @@ def _per_hour(template: str) -> str:
 
 
 def _shared_hours(site_days: DataFrame, km: float) -> DataFrame:
-    """Each site's mean and its neighbours' over their shared hours. Sites on one spot are summed before the join."""
+    """Each site's mean and its neighbours' over their shared hours. Spots and whole patches are summed, not paired."""
     spots = site_days.groupBy(*SPOT, "day").agg(
         *named(totals=_per_hour("coalesce(sum(own[{}]), 0)"), counts=_per_hour("count(own[{}])"))
     )
     # The site's own spot is summed apart, so that taking its own value back out loses no other spot's digits.
-    around = named(
-        elsewhere=_per_hour("sum(if(same_spot, 0, near.totals[{}]))"),
-        here=_per_hour("sum(if(same_spot, near.totals[{}], 0))"),
-        counts=_per_hour("sum(near.counts[{}])"),
-    )
-    surroundings = (
-        within_distance(site_days.select(*SPOT, "day").distinct(), spots, km, on=["day"])
-        .select("*", *named(same_spot="lat = near.lat AND lon = near.lon"))
-        .groupBy(*SPOT, "day")
-        .agg(*around)
+    surroundings = totals_within(
+        spots, km, ["totals", "counts"], on=["day"], total=lambda hours: _per_hour(f"sum({hours}[{{}}])"), itself=False
     )
+    others = named(others="counts - 1 + coalesce(counts_around, 0)", total="totals - own + coalesce(totals_around, 0)")
     return (
-        site_days.join(surroundings, [*SPOT, "day"])
-        .selectExpr(*SITE, "inline(arrays_zip(own, elsewhere, here, counts))")
-        .where("own IS NOT NULL AND counts > 1")
+        site_days.join(splittable(surroundings), [*SPOT, "day"])
+        .selectExpr(*SITE, "posexplode(own) AS (hour, own)", "totals", "counts", "totals_around", "counts_around")
+        .selectExpr(*SITE, "own", *(f"{name}[hour] AS {name}" for name in surroundings.drop(*SPOT, "day").columns))
+        .select(*SITE, "own", *others)
+        .where("own IS NOT NULL AND others > 0")
         .groupBy(*SITE)
-        .agg(*named(hours="count(*)", own_pm25="avg(own)", nearby_pm25="avg((here - own + elsewhere) / (counts - 1))"))
+        .agg(*named(hours="count(*)", own_pm25="avg(own)", nearby_pm25="avg(total / others)"))
     )
 
 

@@ -3,6 +3,7 @@
 from operator import itemgetter
 from random import Random
 
+import numpy as np
 import pytest
 
 from smogline.algorithms import skew
@@ -10,7 +11,7 @@ from smogline.algorithms.asof import earliest_within
 from smogline.algorithms.components import chain_groups, connected_components
 from smogline.algorithms.neighbours import nearest_within, within_distance
 from smogline.algorithms.patches import totals_within
-from smogline.algorithms.paths import longest_chains
+from smogline.algorithms.paths import extend_chains, longest_chains
 from smogline.algorithms.percentiles import exact_percentiles
 from smogline.analytics import poll_choice, statistics, timelines
 from smogline.plans import sql
@@ -141,7 +142,18 @@ def test_long_chains_that_cross_tiles_and_crowds(spark):
         expected.append({"event": event["event"], "depth": depth, "origin": origin})
     assert max(row["depth"] for row in expected) > 100
     rows = frame(spark, events, "event BIGINT, site BIGINT, time BIGINT, lat DOUBLE, lon DOUBLE")
-    assert_same_rows(longest_chains(rows, 25, 3, tile_km=110), expected)
+    assert_same_rows(longest_chains(rows, 25, 3, tile_km=110, events_per_tile=150), expected)
+
+
+def test_twice_the_onsets_in_a_front_take_about_twice_the_comparisons():
+    def comparisons(size):
+        draw, fields = np.random.default_rng(size), ["site", "x", "y", "z", "depth", "origin"]
+        x, y = draw.uniform(0, 100 / 6371, (2, 2 * size))
+        along = (x * 6371).astype(int)
+        onsets = np.rec.fromarrays([np.arange(2 * size), x, y, np.ones(2 * size), along, -along], names=fields)
+        return extend_chains(onsets[:size], onsets[size:], 25)
+
+    assert comparisons(8000) < 2.4 * comparisons(4000) < 4000 * 4000 / 10
 
 
 def test_the_as_of_join_under_one_hot_key(spark):
