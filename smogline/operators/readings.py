@@ -16,18 +16,20 @@ MESSAGE_LAYOUT = StructType([StructField(TOPIC_KEYS[field.name], field.dataType)
 REJECT_REASONS = ("malformed", "missing_key", "bad_date", "null_aqi", "null_value", "too_long")
 REJECT_SCHEMA = "message_offset BIGINT, reason STRING, value STRING"
 
-# The last two reasons are constraints of the table. They keep a reading out of it, but not from alerting.
-DECODABLE = "(reason IS NULL OR reason IN ('null_value', 'too_long'))"
+# The last two reasons are constraints of the table, and some databases add a third. They keep a reading out of the
+# table, but not from alerting.
+DECODABLE = "(reason IS NULL OR reason IN ('null_value', 'too_long', 'nul_character'))"
 STORABLE = "reason IS NULL"
 
 HAS_NULL = "(" + " OR ".join(f"{name} IS NULL" for name in READING_COLUMNS) + ")"
 TOO_LONG = f"greatest({listed(f'length({name})' for name in ('message_id', 'time', 'city'))}) > {MAX_TEXT_LENGTH}"
 
 
-def decode_readings(records: DataFrame, strict: bool = False) -> DataFrame:
+def decode_readings(records: DataFrame, strict: bool = False, allow_nul: bool = True) -> DataFrame:
     """One row per topic record: `message_offset`, `sent_at`, the reading's columns and a reject `reason`.
 
     `value` keeps the raw text of rejected records only. With `strict`, the first rejected record fails the job.
+    Without `allow_nul`, a reading with the character U+0000 is rejected too, for a table that cannot hold it.
     """
     values = {name: f"record.`{key}`" for name, key in TOPIC_KEYS.items()} | {"date": clock.padded_date("record.date")}
     reason = f"""CASE
@@ -36,7 +38,8 @@ def decode_readings(records: DataFrame, strict: bool = False) -> DataFrame:
         WHEN date IS NULL THEN 'bad_date'
         WHEN aqi IS NULL THEN 'null_aqi'
         WHEN {HAS_NULL} THEN 'null_value'
-        WHEN {TOO_LONG} THEN 'too_long' END"""
+        WHEN {TOO_LONG} THEN 'too_long'
+        WHEN {not allow_nul} AND contains(concat(message_id, time, city), chr(0)) THEN 'nul_character' END"""
     parsed = parse(records, "value", MESSAGE_LAYOUT).select("*", *named(message_offset="offset", **values))
     decoded = computed_once(
         parsed, ["message_offset", "sent_at", "value"], reason=reason, **{name: name for name in READING_COLUMNS}

@@ -25,6 +25,10 @@ class BatchLog:
         paths = [self.folder] if labels is None else [f"{self.folder}/{label}" for label in labels]
         return read_parquet(self.spark, self.schema, paths)
 
+    def stream(self) -> DataFrame:
+        """The rows of all batches as a stream, of which each reader keeps its own progress."""
+        return self.spark.readStream.schema(self.schema).parquet(str(self.folder), recursiveFileLookup=True)
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows, unless a batch with this label was added before."""
         target = self.folder / label

@@ -1,20 +1,25 @@
-"""Showing messages on the console."""
+"""Showing messages and results on the console."""
 
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
+_LINES_PER_WRITE = 4096
+
 
 @dataclass(frozen=True)
 class Console:
-    """Prints messages exactly as they are: up to `rows` of each batch, or every one if `rows` is None.
-
-    A console is one process, so the default is a preview. The complete output always goes to another sink.
-    """
+    """Prints everything that it is given, unless it is `quiet`. Rows are fetched one partition at a time."""
 
-    rows: int | None = 5
+    quiet: bool = False
 
     def show(self, messages: DataFrame) -> None:
-        values = messages.select("value")
-        for row in values.toLocalIterator() if self.rows is None else values.take(self.rows):
-            print(row.value, flush=True)
+        """Print the `value` of every message exactly as it is."""
+        if not self.quiet:
+            for block in batched(messages.select("value").toLocalIterator(prefetchPartitions=True), _LINES_PER_WRITE):
+                print("\n".join(value for (value,) in block), flush=True)
+
+    def show_rows(self, rows: DataFrame) -> None:
+        """Print every row as one line of JSON."""
+        self.show(rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false')) AS value"))

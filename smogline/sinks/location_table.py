@@ -8,6 +8,7 @@ from smogline.operators.uploads import decode_uploads
 from smogline.schema import LOCATION
 from smogline.sinks.batch_log import BatchLog
 from smogline.sinks.versioned import VersionedTable
+from smogline.sources.warehouse import extract
 from smogline.storage import cached
 
 
@@ -30,6 +31,10 @@ class LocationTable:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def select(self, statement: str) -> DataFrame:
+        """The rows of a SQL statement in which `locations` is this table as it is now."""
+        return extract(self._table.spark, statement, {"locations": self.read()})
+
     def merge(self, uploads: DataFrame) -> None:
         """Apply the valid uploads and quarantine the rest.
 

@@ -1,8 +1,12 @@
-"""A Parquet table whose partitions are replaced together, for results that a job keeps revising."""
+"""A Parquet table whose changes appear whole or not at all."""
 
 import json
 from collections import deque
 from collections.abc import Iterable
+from contextlib import suppress
+from functools import reduce
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,84 +14,140 @@ from pyspark.sql.types import StructType
 from smogline.functions.expressions import named
 from smogline.storage import OwnedFolder, SharedPath, read_parquet
 
+# This many appends to a partition are merged into one folder, this many of those into one, and so on.
+MERGE_FACTOR = 16
+
+
+class Piece(NamedTuple):
+    """A folder with rows of one partition, and the number of appends in it. That is 0 for a rewritten partition."""
+
+    partition: str
+    folder: str
+    appends: int
+
 
 class VersionedTable:
-    """Plain Parquet cannot be updated in place without a moment in which a crash loses rows.
+    """Plain Parquet cannot be changed in place without a moment in which a crash loses or doubles rows.
 
-    So a change writes the affected partitions to a new folder, and takes effect when a small manifest that
-    lists the current folder of each partition appears. Readers see a change whole or not at all.
+    So a change writes its rows to a new folder, and takes effect when a small manifest that lists the current
+    folders appears in one rename. What a dead writer left behind is in no manifest, and is never read.
 
-    `partition_by` is a SQL expression whose text is safe in a folder name, such as a day. Without it, every
-    change replaces the whole table. There must be one writer at a time. It removes the folders that it wrote
-    itself once they have been out of use for `grace` further changes.
+    `partition_by` is a SQL expression whose text is safe in a folder name, such as a day. Without it, the table is
+    one partition. Appends may run beside one other writer. A writer removes the folders that it wrote itself once
+    they have been out of use for `grace` further changes. It never removes another's; see `unused_folders`.
     """
 
-    _WHOLE = "all"
-
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None, grace: int = 20):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
-        self._partition_by = partition_by
+        self._part = f"string({partition_by})" if partition_by else "'all'"
         self._data = SharedPath(spark, f"{path}/data")
         self._manifests = SharedPath(spark, f"{path}/manifests")
-        self._known_versions = len(self._manifests.names())
+        self._versions = 0
+        self._pieces: list[Piece] = []
+        self._notes: dict = {}
         self._written: dict[str, OwnedFolder] = {}
         self._recently_used: deque[set[str]] = deque(maxlen=grace + 1)
 
-    def _current(self) -> dict:
-        while (self._manifests / f"{self._known_versions:012d}.json").exists():
-            self._known_versions += 1
-        if not self._known_versions:
-            return {"folders": {}, "notes": {}}
-        return json.loads((self._manifests / f"{self._known_versions - 1:012d}.json").read_text())
+    def _refresh(self) -> None:
+        versions = self._manifests.count_numbered(self._versions)
+        if versions > self._versions:
+            manifest = json.loads(self._manifests.numbered(versions - 1).read_text())
+            self._pieces, self._notes = [Piece(*piece) for piece in manifest["pieces"]], manifest["notes"]
+            self._versions = versions
 
     def exists(self) -> bool:
         """Whether any change has been made, even one that left no rows."""
-        self._current()
-        return self._known_versions > 0
+        self._refresh()
+        return self._versions > 0
 
     def notes(self) -> dict:
-        """What the writer recorded with the latest change, such as how much input it reflects."""
-        return self._current()["notes"]
+        """What writers recorded with their changes, such as how much input the table reflects."""
+        self._refresh()
+        return self._notes
+
+    def pieces(self, partitions: Iterable[str] | None = None) -> list[Piece]:
+        """The current pieces of the given partitions, by default of all, the oldest first."""
+        self._refresh()
+        wanted = None if partitions is None else set(partitions)
+        return [piece for piece in self._pieces if wanted is None or piece.partition in wanted]
 
     def partitions(self) -> list[str]:
-        return sorted(self._current()["folders"])
+        return sorted({piece.partition for piece in self.pieces()})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which `rows` belong."""
-        return [row.part for row in rows.select(*named(part=f"string({self._partition_by})")).distinct().collect()]
+        return [row.part for row in rows.select(*named(part=self._part)).distinct().collect()]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, by default of all."""
-        folders = self._current()["folders"]
-        wanted = folders if partitions is None else folders.keys() & set(partitions)
-        paths = [f"{self._data}/{folders[part]}/part={part}" for part in sorted(wanted)]
+        return self.read_pieces(self.pieces(partitions))
+
+    def read_pieces(self, pieces: Iterable[Piece]) -> DataFrame:
+        paths = (f"{self._data}/{piece.folder}/part={piece.partition}" for piece in pieces)
         return read_parquet(self.spark, self.schema, paths)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the table no longer reads. They can be deleted while no job is using the table."""
+        return [f"{self._data}/{name}" for name in sorted(set(self._data.names()) - self._folders_in_use())]
+
+    def _folders_in_use(self) -> set[str]:
+        return {folder for _, folder, _ in (*self.pieces(), *self._notes.get("leaving", ()))}
+
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, **notes: object) -> None:
         """Drop the given partitions, by default all, and put `rows` in their place."""
-        before = self._current()["folders"]
-        dropped = before.keys() if partitions is None else set(partitions)
-        folders = {part: folder for part, folder in before.items() if part not in dropped}
-        folder = self._write(rows.to(self.schema))
-        written = {name.removeprefix("part=") for name in folder.names()}
-        if overlap := written & folders.keys():
+        dropped = self.pieces(partitions)
+        added = self._write(rows, appends=0)
+        staying = {piece.partition for piece in set(self.pieces()).difference(dropped)}
+        if overlap := staying.intersection(piece.partition for piece in added):
             raise ValueError(f"rows fall in partitions that are not being replaced: {sorted(overlap)}")
-        folders |= dict.fromkeys(written, folder.name)
-        self._manifests.add_text(f"{self._known_versions:012d}.json", json.dumps({"folders": folders, "notes": notes}))
-        self._retire(in_use=set(folders.values()))
+        self._commit(dropped, added, notes)
+
+    def swap(self, pieces: list[Piece], rows: DataFrame, file_by: str | None = None, **notes: object) -> None:
+        """Put `rows` in place of exactly these pieces, keeping whatever was appended meanwhile.
+
+        With `file_by`, each value of that integer column is one file. Pieces in the note `leaving` stay on disk.
+        """
+        self._commit(pieces, self._write(rows, 0, file_by), notes)
+
+    def append(self, rows: DataFrame, dropping: Iterable[Piece] = (), **notes: object) -> None:
+        """Add `rows`, and in the same change drop the pieces `dropping`. Only the new rows are written.
+
+        Small appends are merged from time to time, so that a partition's pieces grow with their logarithm.
+        """
+        self._commit(list(dropping), self._write(rows, appends=1), notes)
+        appends = 1
+        while crowded := self._crowded(appends):
+            appends *= MERGE_FACTOR
+            self._commit(crowded, self._write(self.read_pieces(crowded), appends), {})
+
+    def _crowded(self, appends: int) -> list[Piece]:
+        alike = sorted(piece for piece in self.pieces() if piece.appends == appends)
+        per_partition = (list(pieces) for _, pieces in groupby(alike, lambda piece: piece.partition))
+        return [piece for pieces in per_partition if len(pieces) >= MERGE_FACTOR for piece in pieces]
 
-    def _write(self, rows: DataFrame) -> OwnedFolder:
-        folder = OwnedFolder(self._data, f"{self._known_versions:012d}")
+    def _write(self, rows: DataFrame, appends: int, file_by: str | None = None) -> list[Piece]:
+        folder = OwnedFolder(self._data, f"{self._versions:012d}")
         self._written[folder.name] = folder
-        if self._partition_by:
-            parts = rows.select("*", *named(part=f"string({self._partition_by})")).hint("rebalance", "part")
-            parts.write.parquet(str(folder), mode="append", partitionBy="part")
-        else:
-            rows.write.parquet(f"{folder}/part={self._WHOLE}")
-        return folder
-
-    def _retire(self, in_use: set[str]) -> None:
-        self._recently_used.append(in_use)
+        places = {"part": "string"} | ({file_by: "long"} if file_by else {})
+        layout = reduce(lambda schema, place: schema.add(*place), places.items(), StructType(list(self.schema)))
+        placed = rows.select("*", *named(part=self._part)).to(layout)
+        # Rebalancing gives a small partition one file, and splits a large one over many tasks.
+        dealt = placed.repartition(*places) if file_by else placed.hint("rebalance", "part")
+        dealt.write.parquet(str(folder), mode="append", partitionBy=list(places))
+        return [Piece(name.removeprefix("part="), folder.name, appends) for name in folder.names()]
+
+    def _commit(self, dropped: list[Piece], added: list[Piece], notes: dict) -> None:
+        gone = set(dropped)
+        while True:
+            current = self.pieces()
+            if not gone.issubset(current):
+                raise RuntimeError(f"another writer has changed the same rows of {self._data}")
+            pieces = [piece for piece in current if piece not in gone] + added
+            with suppress(FileExistsError):
+                manifest = json.dumps({"pieces": pieces, "notes": self._notes | notes})
+                self._manifests.add_text(self._manifests.numbered(self._versions).name, manifest)
+                break
+        self._recently_used.append(self._folders_in_use())
         for name in self._written.keys() - set().union(*self._recently_used):
             self._written.pop(name).remove()

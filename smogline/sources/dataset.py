@@ -7,31 +7,27 @@ from pyspark.sql.types import StructType
 
 from smogline.operators.soundness import sound_readings
 from smogline.schema import LOCATION, READING
-from smogline.storage import SharedPath
-
-# Spark starts no scan task for less than this, by default.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+from smogline.session import prepare
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables under `folder`, each a file or a folder named `<table>.parquet`."""
+    """The tables under `folder`, each a file or a folder named `<table>.parquet`.
+
+    Plans start here, on whatever session they are given, so opening a dataset prepares the session for its messages.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        prepare(self.spark)
+
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 
-    def _read_for_json(self, table: str, schema: StructType | str, key: str) -> DataFrame:
-        """JSON costs more time than its bytes suggest, so a table too small to occupy every core is spread first."""
-        cores = self.spark.sparkContext.defaultParallelism
-        rows = self._read(table, schema)
-        size = SharedPath(self.spark, f"{self.folder}/{table}.parquet").size()
-        return rows.repartition(cores, key) if size < cores * _SMALLEST_SPLIT_BYTES else rows
-
     def _topic(self, table: str, offset: str) -> DataFrame:
-        records = self._read_for_json(table, f"{offset} BIGINT, sent_at TIMESTAMP_NTZ, value STRING", offset)
+        records = self._read(table, f"{offset} BIGINT, sent_at TIMESTAMP_NTZ, value STRING")
         return records.withColumnRenamed(offset, "offset")
 
     def locations(self) -> DataFrame:
@@ -50,7 +46,7 @@ class Dataset:
         """The service's saved answers. Whole rows may repeat."""
         schema = """response_id BIGINT, cycle_id BIGINT, location_id BIGINT, fetched_at TIMESTAMP_NTZ,
             status INT, body STRING, error STRING"""
-        return self._read_for_json("api_responses", schema, "response_id")
+        return self._read("api_responses", schema)
 
     def reading_messages(self) -> DataFrame:
         """The archived readings topic, as topic records."""
@@ -60,10 +56,8 @@ class Dataset:
         """The archived alerts topic, as topic records."""
         return self._topic("alert_messages", "alert_offset")
 
-    def stored_readings(self, for_json: bool = False) -> DataFrame:
-        """The readings table. `for_json` says that its rows are about to be encoded."""
-        if for_json:
-            return self._read_for_json("stored_readings", READING, "message_id")
+    def stored_readings(self) -> DataFrame:
+        """The readings table."""
         return self._read("stored_readings", READING)
 
     def sound_readings(self) -> DataFrame:

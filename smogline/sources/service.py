@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from email.utils import mktime_tz, parsedate_tz
 from typing import Protocol
 from urllib.parse import quote_plus, urlencode, urlsplit
 
@@ -53,12 +54,20 @@ def open_connection(endpoint: str, timeout_seconds: float) -> http.client.HTTPCo
     return kind(address.netloc, timeout=timeout_seconds)
 
 
+def _seconds_to_wait(retry_after: str) -> float:
+    """The wait that a Retry-After header asks for, be it a number of seconds or a date."""
+    if retry_after.strip().isdecimal():
+        return int(retry_after)
+    return mktime_tz(moment) - time.time() if (moment := parsedate_tz(retry_after)) else 0
+
+
 @dataclass(frozen=True)
 class HttpService:
     """Calls the service from the executors, over `connections` connections at once.
 
     Each connection keeps to its share of `calls_per_second`, retries included. Transport errors, throttling and
-    server errors are tried up to `attempts` times. The key is blanked out of every body and error text.
+    server errors are tried up to `attempts` times, and no sooner than a Retry-After header allows. A call that is told
+    to wait over `longest_wait_seconds` fails instead. The key is blanked out of every body and error text.
     """
 
     endpoint: str
@@ -68,6 +77,7 @@ class HttpService:
     timeout_seconds: float = 10.0
     attempts: int = 3
     backoff_seconds: float = 1.0
+    longest_wait_seconds: float = 120.0
     connect: Callable[[str, float], http.client.HTTPConnection] = open_connection
 
     def __post_init__(self) -> None:
@@ -108,23 +118,24 @@ class HttpService:
         return f"{urlsplit(self.endpoint).path.rstrip('/')}{RESOURCE}?{query}"
 
     def _call(self, connection: http.client.HTTPConnection, target: str, turns: Iterator[None]) -> Answer:
-        for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
+        for attempt in range(1, self.attempts + 1):
             next(turns)
-            status, body, error = self._request(connection, target)
-            if error is None and status != http.client.TOO_MANY_REQUESTS and status < 500:
+            (status, body, error), asked_wait = self._request(connection, target)
+            settled = error is None and status != http.client.TOO_MANY_REQUESTS and status < 500
+            if settled or attempt == self.attempts or asked_wait > self.longest_wait_seconds:
                 break
+            time.sleep(max(asked_wait, self.backoff_seconds * 2 ** (attempt - 1)))
         return status, body, error
 
-    def _request(self, connection: http.client.HTTPConnection, target: str) -> Answer:
+    def _request(self, connection: http.client.HTTPConnection, target: str) -> tuple[Answer, float]:
         try:
             connection.request("GET", target)
             response = connection.getresponse()
-            return response.status, self._without_key(response.read().decode(errors="replace")), None
+            body = self._without_key(response.read().decode(errors="replace"))
+            return (response.status, body, None), _seconds_to_wait(response.getheader("Retry-After", ""))
         except (OSError, http.client.HTTPException) as failure:
             connection.close()
-            return None, None, self._without_key(f"{type(failure).__name__}: {failure}")
+            return (None, None, self._without_key(f"{type(failure).__name__}: {failure}")), 0
 
     def _without_key(self, message: str) -> str:
         return message.replace(quote_plus(self.key), "***").replace(self.key, "***")

@@ -1,19 +1,23 @@
 """Topics: ordered logs of keyless text messages, on Kafka or in a shared folder."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from smogline.functions.expressions import named
+from smogline.functions.expressions import listed, named
 from smogline.schema import TOPIC_RECORD
 from smogline.storage import OwnedFolder, SharedPath, read_parquet
 
 # Offsets interleave this many parallel writers or partitions, which keeps them unique across a whole topic.
 _LANES = 1 << 20
 
+# The client property that names a consumer group.
+GROUP_ID = "group.id"
+
 
 class Start(StrEnum):
     """Where a consumer begins on its first start. Later starts resume from its checkpoint."""
@@ -27,8 +31,11 @@ class Topic(Protocol):
 
     spark: SparkSession
 
-    def stream(self, start: Start, checkpoint: str) -> DataFrame:
-        """Follow the topic on behalf of the consumer that keeps its progress in `checkpoint`."""
+    def stream(self, start: Start, checkpoint: str, client: Mapping[str, str] | None = None) -> DataFrame:
+        """Follow the topic for the consumer that keeps its progress in `checkpoint`, with its `client` properties."""
+
+    def passed(self, checkpoint: str) -> str:
+        """A SQL condition for the records that this consumer has finished with, by its saved progress."""
 
     def read(self) -> DataFrame:
         """Everything that the topic holds now."""
@@ -37,6 +44,12 @@ class Topic(Protocol):
         """Append the messages, at least once."""
 
 
+def _committed_position(checkpoint: SharedPath) -> dict | None:
+    """Where the only source of a streaming query stood after its last finished batch, as Spark saved it."""
+    finished = [int(name) for name in (checkpoint / "commits").names()]
+    return json.loads((checkpoint / f"offsets/{max(finished)}").read_text().splitlines()[-1]) if finished else None
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector, to which `options` are passed."""
@@ -64,11 +77,18 @@ class KafkaTopic:
             )
         )
 
-    def stream(self, start: Start, checkpoint: str) -> DataFrame:
+    def stream(self, start: Start, checkpoint: str, client: Mapping[str, str] | None = None) -> DataFrame:
+        properties = {f"kafka.{name}": value for name, value in (client or {}).items()}
         options = self._read_options(
             startingOffsets=Start(start).value, maxOffsetsPerTrigger=self.max_records_per_batch
         )
-        return self._as_records(self.spark.readStream.load(format="kafka", **options))
+        return self._as_records(self.spark.readStream.load(format="kafka", **options | properties))
+
+    def passed(self, checkpoint: str) -> str:
+        if not (position := _committed_position(SharedPath(self.spark, checkpoint))):
+            return "false"
+        next_offsets = listed(f"{int(partition)}L, {offset:d}L" for partition, offset in position[self.name].items())
+        return f"(offset div {_LANES} < try_element_at(map({next_offsets}), offset % {_LANES})) IS TRUE"
 
     def read(self) -> DataFrame:
         return self._as_records(self.spark.read.load(format="kafka", **self._read_options()))
@@ -81,28 +101,44 @@ class KafkaTopic:
 class FolderTopic:
     """A topic without a broker, for one publisher at a time.
 
-    Each publication is a segment: a folder of Parquet files that appears in one rename. Its name holds its
-    sequence number and an upper bound on its offsets.
+    Each publication is a segment: a numbered folder of Parquet files that appears in one rename, with a note of an
+    upper bound on its offsets. The last segment is remembered, so publishing never lists the topic.
     """
 
+    _END = "_end-offset"
+
     def __init__(self, spark: SparkSession, path: str, max_bytes_per_batch: int | None = None):
         self.spark = spark
         self.folder = SharedPath(spark, path)
         self.max_bytes_per_batch = max_bytes_per_batch
         self.folder.make_folder()
+        self._segments = 0
+
+    def _end_of(self, segment: int) -> int:
+        return int((self.folder.numbered(segment) / self._END).read_text())
 
     def end_offset(self) -> int | None:
         """An offset that no present record exceeds and every future record will. None before any segment."""
-        segments = self.folder.names()
-        return int(segments[-1].split("_")[1]) if segments else None
+        self._segments = self.folder.count_numbered(self._segments)
+        return self._end_of(self._segments - 1) if self._segments else None
 
     def attach(self, segment: SharedPath, end_offset: int) -> None:
         """Make a folder of finished records, none above `end_offset`, the topic's next segment."""
-        segments = self.folder.names()
-        sequence = int(segments[-1].split("_")[0]) + 1 if segments else 0
-        segment.move_to(self.folder / f"{sequence:012d}_{end_offset}")
-
-    def stream(self, start: Start, checkpoint: str) -> DataFrame:
+        segment.add_text(self._END, str(end_offset))
+        self._segments = self.folder.count_numbered(self._segments)
+        segment.move_to(self.folder.numbered(self._segments))
+        self._segments += 1
+
+    def passed(self, checkpoint: str) -> str:
+        saved = SharedPath(self.spark, checkpoint)
+        if not (position := _committed_position(saved)):
+            return "false"
+        log = saved / f"sources/0/{position['logOffset']:d}"
+        _, *files = (log if log.exists() else SharedPath(self.spark, f"{log}.compact")).read_text().splitlines()
+        last_segment = max(int(json.loads(file)["path"].split("/")[-2]) for file in files)
+        return f"offset <= {self._end_of(last_segment)}"
+
+    def stream(self, start: Start, checkpoint: str, client: Mapping[str, str] | None = None) -> DataFrame:
         def skipped_on_first_start() -> str:
             end = self.end_offset() if Start(start) is Start.LATEST else None
             return "" if end is None else str(end)
@@ -123,9 +159,9 @@ class FolderTopic:
         offset = f"{first}L + {row_in_task} * {_LANES} + spark_partition_id()"
         segment = OwnedFolder(self.folder, "_draft")
         records = messages.coalesce(_LANES).select(*named(offset=offset, sent_at="localtimestamp()"), "value")
-        records.write.parquet(f"{segment}/records")
-        last = read_parquet(self.spark, TOPIC_RECORD, [f"{segment}/records"]).selectExpr("max(offset)").first()[0]
-        if last is None:
+        written = Observation()
+        records.observe(written, *named(last="max(offset)")).write.parquet(str(segment), mode="append")
+        if (last := written.get["last"]) is None:
             segment.remove()
         else:
             self.attach(segment, last)

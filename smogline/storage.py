@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
@@ -34,20 +35,37 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self._text}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in everything under this folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
         """The sorted entries of this folder, without those that Spark's readers ignore."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
+        if not self.exists():
+            return []
+        # Joined in the JVM, since a call for each entry would take far longer than the listing itself.
+        paths = java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listing = java_class(self.spark, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def numbered(self, number: int) -> SharedPath:
+        """An entry of a folder whose entries are numbered from 0 without gaps."""
+        return self / f"{number:012d}"
+
+    def count_numbered(self, at_least: int = 0) -> int:
+        """How many numbered entries there are. The lookups grow with the logarithm of those beyond `at_least`."""
+        step = 1
+        while self.numbered(at_least + step - 1).exists():
+            at_least, step = at_least + step, 2 * step
+        unsure = range(at_least, at_least + step - 1)
+        return at_least + bisect_left(unsure, True, key=lambda number: not self.numbered(number).exists())
 
     def local_path(self) -> str | None:
         """The operating system's name for this path, if it lies on a mounted disk."""
@@ -94,8 +112,7 @@ class OwnedFolder(SharedPath):
     """A folder that this process creates under a random name. No other kind of path can be removed."""
 
     def __init__(self, parent: SharedPath, prefix: str):
-        self.name = f"{prefix}-{uuid.uuid4().hex}"
-        super().__init__(parent.spark, f"{parent}/{self.name}")
+        super().__init__(parent.spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self.make_folder()
 
     def remove(self) -> None:

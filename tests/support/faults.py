@@ -1,6 +1,12 @@
 """Failures caused on purpose."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import DataFrameWriter
+
+# Where Hadoop's committer keeps the output of a finished task until its job commits.
+DEAD_TASK = "_temporary/0/task_202401050000000000000000000000000_0001_m_000000"
 
 
 def fail_once_after(monkeypatch: pytest.MonkeyPatch, owner: object, method: str, calls: int = 1) -> None:
@@ -13,3 +19,17 @@ def fail_once_after(monkeypatch: pytest.MonkeyPatch, owner: object, method: str,
             raise OSError("failure made up for the test")
 
     monkeypatch.setattr(owner, method, failing)
+
+
+def die_inside_next_write(monkeypatch: pytest.MonkeyPatch, folder: Path) -> None:
+    """Make the next Parquet write under `folder` end like a killed job: its tasks committed, and the job not."""
+    write = DataFrameWriter.parquet
+
+    def dying(writer: DataFrameWriter, path: str, **options: object) -> None:
+        if not Path(path).is_relative_to(folder):
+            return write(writer, path, **options)
+        monkeypatch.setattr(DataFrameWriter, "parquet", write)
+        write(writer, f"{path}/{DEAD_TASK}", **options)
+        raise OSError("failure made up for the test")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", dying)

@@ -2,16 +2,21 @@
 
 import csv
 import math
+import uuid
 from contextlib import nullcontext
 from dataclasses import replace
+from datetime import date
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from smogline.operators.readings import REJECT_SCHEMA, decode_readings, rejects
 from smogline.schema import READING as READING_SCHEMA
-from smogline.sinks import loading
+from smogline.sinks import loading, versioned
+from smogline.sinks.archive import HourlyArchive
 from smogline.sinks.batch_log import BatchLog
 from smogline.sinks.csv_export import CsvExport
 from smogline.sinks.daily_summary import DailySummary
@@ -19,13 +24,14 @@ from smogline.sinks.location_table import LocationTable
 from smogline.sinks.readings_table import ParquetReadings
 from smogline.sinks.relational import Database, RelationalReadings
 from smogline.sinks.versioned import VersionedTable
+from smogline.sinks.warehouse_copy import WarehouseCopy
 from smogline.sources.dataset import Dataset
 from smogline.sources.topics import FolderTopic
 from smogline.streaming.replay import Replay, chunk_ends
 from tests.support import brute_force, rules
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.faults import fail_once_after
-from tests.support.records import READING, frame
+from tests.support.faults import DEAD_TASK, die_inside_next_write, fail_once_after
+from tests.support.records import READING, frame, reading_text, topic_records
 
 
 def readings(spark, *changes):
@@ -34,15 +40,15 @@ def readings(spark, *changes):
 
 @pytest.fixture
 def database_table(spark, tmp_path):
-    table = RelationalReadings(Database.embedded(spark, str(tmp_path)), backoff_seconds=0, scan_ratio=0)
+    table = RelationalReadings(Database.embedded(spark, str(tmp_path)), backoff_seconds=0)
     table.create()
     return table
 
 
 TABLES = {
     "parquet": ParquetReadings,
-    "database by scan": lambda spark, folder: RelationalReadings(Database.embedded(spark, folder)),
-    "database by index": lambda spark, folder: RelationalReadings(Database.embedded(spark, folder), scan_ratio=0),
+    "parquet with ids in buckets": lambda spark, folder: ParquetReadings(spark, folder, id_buckets=3, ids_per_file=1),
+    "database": lambda spark, folder: RelationalReadings(Database.embedded(spark, folder)),
 }
 
 
@@ -59,20 +65,83 @@ def test_a_stored_row_stays_and_ids_compare_exactly(spark, tmp_path, kind):
     assert_same_rows(table.read(), [rules.typed(READING | change) for change in (first, *others)])
 
 
-def test_ids_that_keep_their_date_are_only_looked_for_on_that_day(spark, tmp_path):
-    table = ParquetReadings(spark, str(tmp_path), ids_keep_their_date=True)
-    table.insert(readings(spark, {}, {"message_id": "b", "date": "2024-01-06"}))
-    table.insert(readings(spark, {}, {"message_id": "c"}))
-    assert table.read().count() == 3
-    with table.unseen(readings(spark, {})) as unseen:
-        assert {path.split("/")[-2] for path in unseen.inputFiles()} == {"day=2024-01-05"}
+def test_a_small_insert_reads_a_small_part_of_the_ids(spark, tmp_path):
+    history = readings(spark, *({"message_id": str(number)} for number in range(1600)))
+    ParquetReadings(spark, str(tmp_path), id_buckets=16, ids_per_file=50).insert(history)
+    table = ParquetReadings(spark, str(tmp_path))
+    arrivals = readings(spark, {"message_id": "7", "date": "2030-01-01"}, {"message_id": "new"})
+    with table.unseen(arrivals) as unseen:
+        assert 0 < spark.read.parquet(*unseen.inputFiles()).count() < 300
+    table.insert(arrivals)
+    assert (table.read().count(), table.read(["2030-01-01"]).count()) == (1601, 0)
+
+
+def test_compaction_keeps_every_row_and_leaves_tidy_days_alone(spark, tmp_path, monkeypatch):
+    table, other_writer = (ParquetReadings(spark, str(tmp_path)) for _ in range(2))
+    dates = [*["2024-01-05"] * 5, "2024-01-06", "", " odd"]
+    rows = [{"message_id": f"{batch}{number}", "date": day} for batch in "ab" for number, day in enumerate(dates)]
+    table.insert(readings(spark, *rows[:8]))
+    table.insert(readings(spark, *rows[8:]))
+    untouched = table.pieces(["2024-01-06"])
+    die_inside_next_write(monkeypatch, tmp_path)
+    pytest.raises(OSError, table.compact)
+
+    rows.append({"message_id": "meanwhile"})
+    swap, newcomer = table.files.swap, readings(spark, rows[-1])
+    with monkeypatch.context() as during:
+        during.setattr(table.files, "swap", lambda *given: (other_writer.insert(newcomer), swap(*given)))
+        table.compact(["2024-01-05"], file_rows=4)
+    assert table.pieces(["2024-01-06"]) == untouched
+    table.compact(file_rows=4)
+    assert_same_rows(table.read(), (rules.typed(READING | row) for row in rows))
+    files = table.read().selectExpr("date", "input_file_name() AS file").groupBy("date", "file").count().collect()
+    expected = [("", 2), (" odd", 2), ("2024-01-05", 3), ("2024-01-05", 4), ("2024-01-05", 4), ("2024-01-06", 2)]
+    assert sorted((day, count) for day, _, count in files) == expected
+    tidy = table.pieces()
+    table.compact(file_rows=4)
+    assert table.pieces() == tidy
+
+
+def test_expiry_counts_each_reading_once_across_stops_and_late_arrivals(spark, tmp_path, monkeypatch):
+    table, archive = ParquetReadings(spark, f"{tmp_path}/table"), HourlyArchive(spark, f"{tmp_path}/archive")
+    first = [{"ozone": 10}, {"message_id": "unsound", "time": "25:99"}, {"message_id": "new", "date": "2024-01-06"}]
+    table.insert(readings(spark, *first))
+    untouched = table.pieces(["2024-01-06"])
+    fail_once_after(monkeypatch, table.files, "swap")
+    fail_once_after(monkeypatch, archive.hours, "replace")
+    for _ in range(2):
+        pytest.raises(OSError, archive.expire, table, date(2024, 1, 6))
+    table.insert(readings(spark, *first, {"message_id": "late", "ozone": 30}))
+    for _ in range(2):
+        archive.expire(table, date(2024, 1, 6))
+    assert [(row.readings, row.mean_ozone) for row in archive.read().collect()] == [(2, 20)]
+    assert sorted(row.message_id for row in table.read().collect()) == ["new", "unsound"]
+    assert table.pieces(["2024-01-06"]) == untouched
 
 
-def test_postgresql_gets_its_jdbc_class_and_no_nul_characters(spark):
-    database = Database(spark, "jdbc:postgresql://database.invalid/air")
-    assert "org.postgresql.Driver" in database.options.values()
-    row = database.dialect.to_database(readings(spark, {"city": "a\x00b", "ozone": math.inf})).first()
-    assert (row.city, row.ozone) == ("a\ufffdb", math.inf)
+def test_a_warehouse_sync_publishes_nothing_that_a_dead_writer_left(spark, database_table, tmp_path):
+    copy = WarehouseCopy(spark, f"n{uuid.uuid4().hex}", "readings", f"{tmp_path}/warehouse")
+    copy.table.provision()
+    database_table.insert(readings(spark, {}))
+    database_table.read().write.parquet(f"{tmp_path}/warehouse/readings/{DEAD_TASK}/day=2024-01-05")
+    copy.sync(database_table, 1)
+    files = copy.read().inputFiles()
+    copy.sync(database_table, 2)
+    assert ([row.sync_run for row in copy.read().collect()], copy.read().inputFiles()) == ([1], files)
+
+
+def test_postgresql_skips_conflicts_and_gets_no_nul_characters(spark, tmp_path, monkeypatch):
+    statements, staged = [], []
+    table = RelationalReadings(Database(spark, "jdbc:postgresql://database.invalid/air"), connections=3)
+    assert "org.postgresql.Driver" in table.database.options.values()
+    monkeypatch.setattr(Database, "execute", lambda database, statement: statements.append(statement))
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *address: staged.extend(rows_of(writer._df)))
+    texts = [reading_text(message_id="a\x00"), reading_text(message_id="a\ufffd"), reading_text(city="\x00")]
+    quarantine = BatchLog(spark, str(tmp_path), REJECT_SCHEMA)
+    loading.backfill(topic_records(spark, texts), table, quarantine)
+    assert [row["message_id"] for row in staged] == ["a\ufffd"]
+    assert sorted(quarantine.read().collect()) == [(0, "nul_character", texts[0]), (2, "nul_character", texts[2])]
+    assert sum(statement.endswith("DO NOTHING") for statement in statements) == 3
 
 
 def test_a_named_jdbc_class_is_used_for_statements_and_queries(spark, tmp_path):
@@ -92,26 +161,31 @@ def test_the_database_itself_refuses_repeats_and_nulls(spark, database_table):
 
 @pytest.mark.parametrize(("failures", "stored"), [(5, 450), (6, 6 * 20)])
 def test_a_partly_committed_write_is_retried_five_times(spark, database_table, monkeypatch, failures, stored):
-    append, failed = RelationalReadings._append, []
+    execute, failed = Database.execute, []
 
-    def flaky(table, rows, name):
-        if name != table.name or len(failed) == failures:
-            return append(table, rows, name)
-        failed.append(append(table, rows.limit(20), name))
+    def flaky(database, statement):
+        assert statement.startswith(("INSERT", "DELETE"))
+        if statement.startswith("DELETE") or len(failed) == failures:
+            return execute(database, statement)
+        failed.append(execute(database, f"{statement} FETCH FIRST 20 ROWS ONLY"))
         raise PySparkException("connection loss made up for the test")
 
-    monkeypatch.setattr(RelationalReadings, "_append", flaky)
+    monkeypatch.setattr(Database, "execute", flaky)
+    database_table = replace(database_table, connections=1)
     with pytest.raises(PySparkException) if failures > 5 else nullcontext():
         database_table.insert(readings(spark, *({"message_id": f"{number:x}"} for number in range(450))))
     assert database_table.read().count() == stored
-    leftovers = "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"
-    assert database_table.database.query(leftovers).count() == 1
+    assert database_table.database.query(f"SELECT * FROM {database_table.staging}").isEmpty()
 
 
-def test_a_backfill_can_be_rerun_after_a_stop_midway(spark, odd, tmp_path, monkeypatch):
+@pytest.mark.parametrize("stop", ["inside the insert", "after it"])
+def test_a_backfill_can_be_rerun_after_a_stop_midway(spark, odd, tmp_path, monkeypatch, stop):
     records = Dataset(spark, odd.folder).reading_messages()
     table, quarantine = ParquetReadings(spark, f"{tmp_path}/table"), BatchLog(spark, f"{tmp_path}/bad", REJECT_SCHEMA)
-    fail_once_after(monkeypatch, table, "insert")
+    if stop == "after it":
+        fail_once_after(monkeypatch, table, "insert")
+    else:
+        die_inside_next_write(monkeypatch, tmp_path / "table")
     with pytest.raises(OSError, match="made up"):
         loading.backfill(records.where(f"offset <= {chunk_ends(records)[0]}"), table, quarantine)
     for _ in range(2):
@@ -204,3 +278,13 @@ def test_a_writer_removes_only_its_own_outdated_versions(spark, tmp_path):
         table.replace(spark.range(size))
     assert sorted(int(path.name.split("-")[0]) for path in (tmp_path / "data").iterdir()) == [0, 3, 4]
     assert table.read().count() == 5
+    assert [int(Path(folder).name.split("-")[0]) for folder in table.unused_folders()] == [0, 3]
+
+
+def test_small_appends_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGE_FACTOR", 2)
+    table = VersionedTable(spark, str(tmp_path), "id BIGINT")
+    for number in range(5):
+        table.append(spark.range(number, number + 1))
+    assert [piece.appends for piece in table.pieces()] == [4, 1]
+    assert sorted(row.id for row in table.read().collect()) == list(range(5))
