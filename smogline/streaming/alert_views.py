@@ -4,19 +4,33 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smogline.functions import clock
 from smogline.functions.expressions import named, number
 from smogline.operators.alerts import decode_alerts, readable_alerts
-from smogline.schema import ALERT, ALERT_COLUMNS
+from smogline.schema import ALERT
 from smogline.sinks.batch_log import BatchLog
 from smogline.sinks.versioned import VersionedTable
 from smogline.storage import cached
-from smogline.streaming.view import LiveView, first_arrivals, reflects
+from smogline.streaming.view import FirstArrivals, LiveView, reflects
 
 
 @dataclass(kw_only=True)
-class AlertArchive(LiveView):
+class AlertView(LiveView, FirstArrivals):
+    """A view of the alerts topic. In its batches, an unreadable record has its `value` instead of an id."""
+
+    def messages(self, records: DataFrame) -> DataFrame:
+        return decode_alerts(records).selectExpr(
+            "* EXCEPT (message_id, value)",
+            "alert_offset AS offset",
+            "if(readable, message_id, NULL) AS message_id",
+            "if(readable, NULL, value) AS value",
+        )
+
+
+@dataclass(kw_only=True)
+class AlertArchive(AlertView):
     """A typed table with each alert once, from a topic that delivers at least once.
 
     The table is append-only. Delivery counts of repeated alerts go to a log beside it, so that a late repeat
@@ -29,35 +43,24 @@ class AlertArchive(LiveView):
 
     @cached_property
     def repeats(self) -> BatchLog:
-        return self.open_log("repeats", "message_id STRING, deliveries BIGINT")
+        return self.open_log("repeats", "message_id STRING, count BIGINT")
 
     @cached_property
     def quarantine(self) -> BatchLog:
         return self.open_log("quarantine", "alert_offset BIGINT, value STRING")
 
-    def stream(self) -> DataFrame:
-        # An unreadable record is a key of its own, which carries it through the aggregation to the quarantine.
-        keyed = decode_alerts(self.records()).selectExpr(
-            "* EXCEPT (message_id, value)",
-            "if(readable, message_id, NULL) AS message_id",
-            "if(readable, NULL, alert_offset) AS unreadable",
-            "if(readable, NULL, value) AS value",
-        )
-        columns = [*ALERT_COLUMNS[1:], "alert_offset", "value"]
-        return first_arrivals(keyed, ["message_id", "unreadable"], "alert_offset", columns)
-
     def update(self, batch: DataFrame, label: str) -> None:
-        self.archive.append(batch.where("unreadable IS NULL AND is_new"), label)
-        self.repeats.append(batch.where("deliveries > 1"), label)
-        self.quarantine.append(batch.where("unreadable IS NOT NULL"), label)
+        self.archive.append(batch.where("is_first"), label)
+        self.repeats.append(batch.where("message_id IS NOT NULL AND NOT is_first").groupBy("message_id").count(), label)
+        self.quarantine.append(batch.where("message_id IS NULL"), label)
 
     def read(self) -> DataFrame:
-        repeats = self.repeats.read().groupBy("message_id").agg(*named(deliveries="max(deliveries)"))
+        repeats = self.repeats.read().groupBy("message_id").agg(*named(deliveries="1 + sum(count)"))
         return self.archive.read().join(repeats, "message_id", "left").fillna({"deliveries": 1})
 
 
 @dataclass(kw_only=True)
-class AlertSessions(LiveView):
+class AlertSessions(AlertView):
     """Groups each city's alerts into incidents, which end after more than `gap_minutes` without one.
 
     An alert counts at its own stamp however late it is, and may join two incidents. Spark's session windows
@@ -71,18 +74,15 @@ class AlertSessions(LiveView):
         schema = "city STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, alerts BIGINT, peak_aqi INT"
         return self.open_table("incidents", schema, "date(last_at)")
 
-    def stream(self) -> DataFrame:
-        alerts = readable_alerts(self.records()).select("*", *named(stamp=clock.minute_start(clock.stamp_minute())))
-        firsts = first_arrivals(alerts, ["message_id"], "alert_offset", ["city", "stamp", "aqi"])
-        return firsts.where("is_new AND city IS NOT NULL AND stamp IS NOT NULL").select("city", "stamp", "aqi")
-
     def update(self, batch: DataFrame, label: str) -> None:
         if reflects(self.incidents, label):
             return
         gap = f"INTERVAL {self.gap_minutes:d} MINUTES"
-        earliest_day = batch.selectExpr(clock.date_text(f"min(stamp) - {gap}")).first()[0]
-        days = [day for day in self.incidents.partitions() if day >= earliest_day]
-        minutes = batch.groupBy("city", "stamp").agg(*named(alerts="count(*)", peak_aqi="max(aqi)"))
+        stamped = batch.where("is_first").select("city", "aqi", *named(stamp=clock.minute_start(clock.stamp_minute())))
+        alerts = stamped.where("city IS NOT NULL AND stamp IS NOT NULL")
+        if not (days := self._days_in_reach(alerts, gap)):
+            return
+        minutes = alerts.groupBy("city", "stamp").agg(*named(alerts="count(*)", peak_aqi="max(aqi)"))
         spans = self.incidents.read(days).union(minutes.select("city", "stamp", "stamp", "alerts", "peak_aqi"))
 
         order = "PARTITION BY city ORDER BY first_at, last_at"
@@ -96,6 +96,17 @@ class AlertSessions(LiveView):
         )
         self.incidents.replace(merged, days, batch=label)
 
+    def _days_in_reach(self, alerts: DataFrame, gap: str) -> set[str]:
+        """The days of these alerts, and those on which an incident ends that one of them may join."""
+        reach = alerts.groupBy(*named(alerted="city", day=clock.date_text("stamp"))).agg(
+            *named(low=f"min(stamp) - {gap}", high=f"max(stamp) + {gap}")
+        )
+        own, earliest = reach.selectExpr("collect_set(day)", clock.date_text("min(low)")).first()
+        if not (later := [day for day in self.incidents.partitions() if own and day >= earliest and day not in own]):
+            return set(own)
+        touching = F.expr("city = alerted AND first_at <= high AND last_at >= low")
+        return {*own, *self.incidents.partitions_of(self.incidents.read(later).join(reach, touching, "semi"))}
+
     def read(self) -> DataFrame:
         return self.incidents.read()
 

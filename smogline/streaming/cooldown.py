@@ -1,16 +1,12 @@
 """At most one notification per city in a while, unless the air gets worse."""
 
-from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import groupby
-from operator import itemgetter
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from smogline.algorithms.skew import SORT_LIMIT, split_by_group_size
-from smogline.algorithms.sweep import sweep_partitions
 from smogline.functions import clock
 from smogline.functions.expressions import named
 from smogline.schema import IS_HIGH
@@ -25,23 +21,27 @@ from smogline.streaming.view import ReadingView, announce, reflects
 _STEP = "city STRING, message_offset BIGINT, sent BIGINT, aqi INT, readings BIGINT"
 
 
-def _walk(steps: Iterator[tuple], wait_micros: int) -> Iterator[tuple]:
-    """For each city, the steps that notify with the readings suppressed before them, and then its new wait."""
-    for city, own_steps in groupby(steps, itemgetter(0)):
-        notified_at = level = None
-        suppressed = 0
-        for _, offset, sent, aqi, readings in own_steps:
-            if offset is None:
-                notified_at, level, suppressed = sent, aqi, readings
-            elif notified_at is None or sent - notified_at >= wait_micros or aqi > level:
-                yield city, offset, sent, aqi, suppressed
-                if readings > 1 and notified_at is not None:
-                    # This block will be opened. Guessing when it notifies finds the later ones in the same walk.
-                    sent = min(sent, notified_at + wait_micros)
-                notified_at, level, suppressed = sent, aqi, 0
-            else:
-                suppressed += readings
-        yield city, None, notified_at, level, suppressed
+def _walk(wait_micros: int) -> str:
+    """Folds a city's `steps` into those that notify, with the readings suppressed before them, and its new wait."""
+
+    def step(offset: str, sent: str, aqi: str, readings: str) -> str:
+        return f"struct(bigint({offset}) AS message_offset, {sent} AS sent, {aqi} AS aqi, {readings} AS readings)"
+
+    # A block that notifies will be opened. Guessing when it does finds the later ones in the same walk.
+    notified_at = f"if(next.readings > 1, least(next.sent, city.wait.sent + {wait_micros}), next.sent)"
+    notification = step("next.message_offset", "next.sent", "next.aqi", "city.wait.readings")
+    suppressing = step("NULL", "city.wait.sent", "city.wait.aqi", "city.wait.readings + next.readings")
+    return f"""aggregate(
+        steps,
+        struct(slice(steps, 1, 0) AS notified, {step("NULL", "bigint(NULL)", "int(NULL)", "0L")} AS wait),
+        (city, next) -> CASE
+            WHEN next.message_offset IS NULL THEN struct(city.notified AS notified, next AS wait)
+            WHEN next.sent - city.wait.sent < {wait_micros} AND next.aqi <= city.wait.aqi
+                THEN struct(city.notified AS notified, {suppressing} AS wait)
+            ELSE struct(
+                array_append(city.notified, {notification}) AS notified,
+                {step("NULL", notified_at, "next.aqi", "0L")} AS wait) END,
+        city -> array_append(city.notified, city.wait))"""
 
 
 @dataclass(kw_only=True)
@@ -58,11 +58,9 @@ class AlertCooldown(ReadingView):
     sort_limit: int = SORT_LIMIT
     block_size: int = 2048
 
-    columns = ("message_offset", "sent_at", "city", "aqi")
-
     @cached_property
     def waits(self) -> VersionedTable:
-        return self.open_table("waits", _STEP)
+        return self.open_buckets("waits", _STEP, ["city"])
 
     @cached_property
     def notifications(self) -> BatchLog:
@@ -73,22 +71,24 @@ class AlertCooldown(ReadingView):
     def update(self, batch: DataFrame, label: str) -> None:
         if reflects(self.waits, label):
             return
-        high = batch.where(f"counts AND {IS_HIGH}")
+        high = batch.where(f"{self.COUNTS} AND {IS_HIGH}")
         steps = high.select("*", *named(sent=clock.micros("sent_at"), readings="1L")).to(self.waits.schema)
         quiet, busy = split_by_group_size(steps, ["city"], self.sort_limit)
+        buckets = self.waits.partitions_of(steps)
+        waits = self.waits.read(buckets)
         with ExitStack() as scratch:
-            steps = quiet if busy is None else quiet.unionByName(self._condense(busy, scratch))
-            walked = scratch.enter_context(materialized(self._walked(steps)))
+            steps = quiet if busy is None else quiet.unionByName(self._condense(busy, waits, scratch))
+            walked = scratch.enter_context(materialized(self._walked(steps, waits)))
             chosen = walked.selectExpr("message_offset", "readings AS suppressed_before")
             announce(chosen.join(high, "message_offset"), self.notifications, label, self.notify)
-            self.waits.replace(walked.where("message_offset IS NULL"), batch=label)
+            self.waits.replace(walked.where("message_offset IS NULL"), buckets, batch=label)
 
-    def _walked(self, steps: DataFrame) -> DataFrame:
-        by_city = self.waits.read().unionByName(steps).repartition("city")
-        walk = partial(_walk, wait_micros=self.wait_minutes * clock.MICROS_PER_MINUTE)
-        return sweep_partitions(by_city.sortWithinPartitions("city", "message_offset"), walk, _STEP)
+    def _walked(self, steps: DataFrame, waits: DataFrame) -> DataFrame:
+        in_order = named(steps="sort_array(collect_list(struct(message_offset, sent, aqi, readings)))")
+        cities = waits.unionByName(steps).groupBy("city").agg(*in_order)
+        return cities.selectExpr("city", f"inline({_walk(self.wait_minutes * clock.MICROS_PER_MINUTE)})")
 
-    def _condense(self, steps: DataFrame, scratch: ExitStack) -> DataFrame:
+    def _condense(self, steps: DataFrame, waits: DataFrame, scratch: ExitStack) -> DataFrame:
         """Far fewer steps with the same outcome. Blocks are opened until a walk finds no closed one that notifies."""
         order = ["city", "message_offset"]
         ordered = steps.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -98,7 +98,7 @@ class AlertCooldown(ReadingView):
         closed = scratch.enter_context(materialized(members.groupBy("city", "block").agg(*summary)))
         while True:
             condensed = members.join(closed, ["city", "block"], "anti").unionByName(closed).drop("block")
-            silent = scratch.enter_context(materialized(closed.join(self._walked(condensed), order, "anti")))
+            silent = scratch.enter_context(materialized(closed.join(self._walked(condensed, waits), order, "anti")))
             if silent.count() == closed.count():
                 return condensed
             closed = silent

@@ -1,12 +1,14 @@
 """The three jobs wired together, with a standard place for each job's progress and side outputs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cached_property, reduce
-from typing import Any
+from typing import Any, Literal
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogline.functions.expressions import named
+from smogline.functions import clock
+from smogline.functions.expressions import named, text
 from smogline.functions.strict_json import parse
 from smogline.operators.readings import REJECT_SCHEMA, unchecked_readings
 from smogline.schema import ALERT, AQI_THRESHOLD
@@ -14,7 +16,7 @@ from smogline.sinks.batch_log import BatchLog
 from smogline.sinks.console import Console
 from smogline.sinks.readings_table import ParquetReadings, ReadingsTable
 from smogline.sources.service import Service
-from smogline.sources.topics import FolderTopic, Start, Topic
+from smogline.sources.topics import GROUP_ID, FolderTopic, Start, Topic
 from smogline.streaming.ingest import FAILED_CALL_SCHEMA, IngestJob
 from smogline.streaming.monitor import SHOWN_SCHEMA, MonitorJob
 from smogline.streaming.process import ProcessJob
@@ -23,7 +25,8 @@ from smogline.streaming.process import ProcessJob
 class Deployment:
     """Keeps checkpoints and quarantines under the shared `folder`, and also any topic or table that is not given.
 
-    The jobs exchange nothing but JSON messages on the two topics, and each can be restarted without the others.
+    The jobs exchange nothing but JSON messages on the two topics, and each can be restarted without the others. A
+    consumer whose `client` properties name a group keeps its progress under that name, apart from all other groups.
     """
 
     def __init__(
@@ -54,8 +57,11 @@ class Deployment:
     def shown(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/shown", SHOWN_SCHEMA)
 
-    def _basics(self, job: str) -> dict[str, Any]:
-        return {"checkpoint": f"{self.folder}/checkpoints/{job}", "console": self.console}
+    def _checkpoint(self, job: str, group: str | None) -> str:
+        return f"{self.folder}/checkpoints/{job}" + (f"-{quote(group, safe='')}" if group else "")
+
+    def _basics(self, job: str, client: Mapping[str, str] | None = None) -> dict[str, Any]:
+        return {"checkpoint": self._checkpoint(job, (client or {}).get(GROUP_ID)), "console": self.console}
 
     def ingest(self, locations: Callable[[], DataFrame], service: Service, **settings: Any) -> IngestJob:
         sinks = {"readings": self.readings, "quarantine": self.failed_calls}
@@ -63,10 +69,29 @@ class Deployment:
 
     def process(self, **settings: Any) -> ProcessJob:
         sinks = {"table": self.table, "alerts": self.alerts, "quarantine": self.rejects}
-        return ProcessJob(readings=self.readings, **sinks, **self._basics("process"), **settings)
+        basics = self._basics("process", settings.get("client"))
+        return ProcessJob(readings=self.readings, **sinks, **basics, **settings)
 
     def monitor(self, **settings: Any) -> MonitorJob:
-        return MonitorJob(alerts=self.alerts, shown=self.shown, **self._basics("monitor"), **settings)
+        basics = self._basics("monitor", settings.get("client"))
+        return MonitorJob(alerts=self.alerts, shown=self.shown, **basics, **settings)
+
+    def lag(self, job: Literal["process", "monitor"], group: str | None = None) -> DataFrame:
+        """One row on how far a group is behind its topic, from its saved progress, which this does not move.
+
+        `lag_seconds` runs from the earliest send time among the waiting records to the topic's latest.
+        """
+        topic = {"process": self.readings, "monitor": self.alerts}[job]
+        waiting_since = "min(if(passed, NULL, sent_at))"
+        figures = named(
+            group_id=text(group or job),
+            consumed="count_if(passed)",
+            waiting="count_if(NOT passed)",
+            last_offset="max(if(passed, offset, NULL))",
+            end_offset="max(offset)",
+            lag_seconds=f"coalesce({clock.elapsed(waiting_since, 'max(sent_at)', 1_000_000)}, 0)",
+        )
+        return topic.read().select("*", *named(passed=topic.passed(self._checkpoint(job, group)))).agg(*figures)
 
     def chain(
         self, locations: Callable[[], DataFrame], service: Service, threshold: int = AQI_THRESHOLD, **polling: Any

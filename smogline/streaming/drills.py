@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from smogline.sinks.readings_table import ReadingsTable
 from smogline.sources.topics import Topic
 from smogline.streaming.job import StreamJob
 
@@ -14,24 +15,31 @@ class DrillCrash(RuntimeError):
 
 
 @dataclass
-class _CrashingPublisher:
-    topic: Topic
+class _CrashingSink:
+    sink: Topic | ReadingsTable
     crashed: bool = False
 
     def __getattr__(self, name: str) -> object:
-        return getattr(self.topic, name)
+        return getattr(self.sink, name)
 
     def publish(self, messages: DataFrame) -> None:
-        self.topic.publish(messages)
+        self.sink.publish(messages)
+        self._crash()
+
+    def insert(self, rows: DataFrame) -> None:
+        self.sink.insert(rows)
+        self._crash()
+
+    def _crash(self) -> None:
         self.crashed = True
-        raise DrillCrash("recovery drill: stopping after publishing and before saving progress")
+        raise DrillCrash("recovery drill: stopping after writing and before saving progress")
 
 
-def crash_after_publishing(job: StreamJob, output: str) -> None:
-    """Run `job` until it has published a batch to the topic in its field `output`, and make it fail there."""
-    publisher = _CrashingPublisher(getattr(job, output))
+def crash_after_writing(job: StreamJob, output: str) -> None:
+    """Run `job` until it has written a batch to the topic or table in its field `output`, and make it fail there."""
+    sink = _CrashingSink(getattr(job, output))
     try:
-        replace(job, **{output: publisher}).catch_up()
+        replace(job, **{output: sink}).catch_up()
     except StreamingQueryException:
-        if not publisher.crashed:
+        if not sink.crashed:
             raise

@@ -6,17 +6,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from smogline.algorithms.asof import earliest_within
-from smogline.algorithms.keys import first_per_key
 from smogline.functions import clock
-from smogline.functions.expressions import listed, named, number
+from smogline.functions.expressions import floor_div, listed, named, number
 from smogline.operators.alerts import readable_alerts
 from smogline.operators.readings import DECODABLE, REJECT_REASONS, decode_readings
 from smogline.schema import IS_HIGH
-from smogline.sinks.batch_log import BatchLog
 from smogline.sinks.versioned import VersionedTable
 from smogline.sources.topics import Topic
 from smogline.storage import materialized
-from smogline.streaming.view import LiveView, merge_into
+from smogline.streaming.view import LiveView, keep_best, merge_into, reflects
+
+_MICROS_PER_DAY = clock.MINUTES_PER_DAY * clock.MICROS_PER_MINUTE
+_BEST_MATCH = "latency_micros NULLS LAST, alert_offset"
 
 
 @dataclass(kw_only=True)
@@ -52,7 +53,8 @@ class AlertLatency(LiveView):
     """Matches each high reading on `source` with the first alert of its id sent within `limit_minutes` after it.
 
     Either topic may run ahead by any amount, so no watermark could safely end a reading's wait. A reading is
-    written at once, matched or not, and written again if a later batch brings its alert or an earlier one.
+    written at once, matched or not, and written again if a later batch brings its alert or an earlier one. Both
+    tables are partitioned by the day of sending, and a batch opens only the days within its reach.
     """
 
     alerts: Topic
@@ -61,13 +63,14 @@ class AlertLatency(LiveView):
     output_mode = "append"
 
     @cached_property
-    def seen(self) -> BatchLog:
-        return self.open_log("seen", "message_id STRING, sent BIGINT, message_offset BIGINT, alert_offset BIGINT")
+    def seen(self) -> VersionedTable:
+        schema = "message_id STRING, sent BIGINT, message_offset BIGINT, alert_offset BIGINT"
+        return self.open_table("seen", schema, floor_div("sent", _MICROS_PER_DAY))
 
     @cached_property
-    def matches(self) -> BatchLog:
-        schema = "message_offset BIGINT, message_id STRING, alert_offset BIGINT, latency_micros BIGINT"
-        return self.open_log("matches", schema)
+    def matches(self) -> VersionedTable:
+        schema = "message_offset BIGINT, message_id STRING, sent BIGINT, alert_offset BIGINT, latency_micros BIGINT"
+        return self.open_table("matches", schema, floor_div("sent", _MICROS_PER_DAY))
 
     def stream(self) -> DataFrame:
         sent = named(sent=clock.micros("sent_at"))
@@ -79,22 +82,18 @@ class AlertLatency(LiveView):
 
     def update(self, batch: DataFrame, label: str) -> None:
         limit = self.limit_minutes * clock.MICROS_PER_MINUTE
-        first, last = batch.selectExpr("min(sent)", "max(sent)").first()
-        self.seen.append(batch, f"{label}_{first}_{last}")
-        in_reach = self._seen_between(first - limit, last + limit)
+        if not reflects(self.seen, label):
+            self.seen.append(batch, batch=label)
+        first_day, last_day = (floor_div(f"sent {sign} {limit}", _MICROS_PER_DAY) for sign in "-+")
+        days = batch.selectExpr(f"explode(sequence({first_day}, {last_day}))").distinct().collect()
+        in_reach = self.seen.read(str(day) for (day,) in days)
         with materialized(in_reach.join(batch.select("message_id").distinct(), "message_id", "semi")) as concerned:
             readings = concerned.where("message_offset IS NOT NULL").drop("alert_offset")
             alerts = concerned.where("alert_offset IS NOT NULL")
             matched = earliest_within(readings, alerts, "message_id", "sent", "alert_offset", limit)
             outcome = named(alert_offset="match.alert_offset", latency_micros="match.sent - sent")
-            self.matches.append(matched.select("*", *outcome), label)
-
-    def _seen_between(self, start: int, end: int) -> DataFrame:
-        """The records sent in a span of microseconds. A batch's label ends in its own span, so few are opened."""
-        spans = {label: tuple(map(int, label.split("_")[1:])) for label in self.seen.labels()}
-        overlapping = [label for label, (first, last) in spans.items() if first <= end and last >= start]
-        return self.seen.read(overlapping).where(f"sent BETWEEN {start} AND {end}")
+            keep_best(self.matches, matched.select("*", *outcome), ["message_offset"], _BEST_MATCH)
 
     def read(self) -> DataFrame:
-        best = first_per_key(self.matches.read(), ["message_offset"], "latency_micros NULLS LAST, alert_offset")
-        return best.selectExpr("message_offset", "message_id", "alert_offset", "latency_micros div 1000 AS latency_ms")
+        latency = "latency_micros div 1000 AS latency_ms"
+        return self.matches.read().selectExpr("message_offset", "message_id", "alert_offset", latency)

@@ -1,5 +1,7 @@
 """The ingest job: poll the service for every location on every cycle, and publish the readings."""
 
+import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import batched
@@ -16,27 +18,43 @@ from smogline.sinks.batch_log import BatchLog
 from smogline.sinks.console import Console
 from smogline.sources.service import Service
 from smogline.sources.topics import Start, Topic
-from smogline.storage import materialized
+from smogline.storage import materialize, materialized
 from smogline.streaming.job import StreamJob, job_id
 
 POLL_PAUSE_SECONDS = 10.0
 FAILED_CALL_SCHEMA = """cycle_id BIGINT, location_id BIGINT, message_id STRING, reason STRING,
     status INT, error STRING, body STRING"""
+CALL_SCHEMA = "cycle_id BIGINT, location_id BIGINT, lat DOUBLE, lon DOUBLE, city STRING, message_id STRING"
 _CYCLES_AT_ONCE = 32
 
 
 def as_schedule(cycles: DataFrame) -> DataFrame:
-    """Rows of `cycle_id` and `started_at` as the records of a schedule topic."""
-    return cycles.select(*named(offset="cycle_id", sent_at="started_at", value="string(NULL)"))
+    """Rows of `cycle_id` and `started_at` as the records of a schedule topic, in order of start and then of id."""
+    second = clock.elapsed(clock.EPOCH, "started_at", 1_000_000)
+    offset = f"shiftleft({second}, 24) + row_number() OVER (PARTITION BY {second} ORDER BY started_at, cycle_id)"
+    return cycles.select(*named(offset=offset, sent_at="started_at", value="string(cycle_id)"))
+
+
+def poll_once(locations: DataFrame, service: Service) -> DataFrame:
+    """Call the service once for every location, now. Each row is a reading, or else has the `reason` for its failure.
+
+    For the real service, pass `HttpService(endpoint, key, calls_per_second)`. The answers are saved, so reading the
+    result again makes no further calls.
+    """
+    now = "localtimestamp()"
+    cycle = Cycle(0, *locations.sparkSession.range(1).selectExpr(clock.date_text(now), clock.time_text(now)).first())
+    calls = plan_calls([cycle], lambda: locations, uuid.uuid4().hex)
+    return materialize(flatten_responses(service.answer(calls, [cycle.cycle_id])))
 
 
 @dataclass(kw_only=True)
 class IngestJob(StreamJob):
     """Publishes one reading per good answer. Other calls go to the quarantine and stop nothing.
 
-    A cycle starts every `interval_seconds`, stamped in the session's time zone. With a `schedule`, each of that
-    topic's records starts a cycle instead, stamped with its send time. Either way the stamp is part of the
-    checkpointed input, so a cycle that is repeated after a crash keeps its stamp and its message ids.
+    The job waits `pause_seconds` after each cycle has ended, however long that took, and stamps the next in the
+    session's time zone. With a `schedule`, each of that topic's records starts a cycle instead, stamped with its
+    send time. Either way the stamp is part of the checkpointed input, so a cycle that is repeated after a crash
+    keeps its stamp and its message ids. The optional `journal` records every call as it was made.
     """
 
     locations: Callable[[], DataFrame]
@@ -46,7 +64,9 @@ class IngestJob(StreamJob):
     location_limit: int | None = None
     schedule: Topic | None = None
     console: Console = Console()
-    interval_seconds: float = POLL_PAUSE_SECONDS
+    journal: BatchLog | None = None
+    pause_seconds: float = POLL_PAUSE_SECONDS
+    interval_seconds: float = 0.1
 
     @property
     def poller_id(self) -> str:
@@ -57,20 +77,30 @@ class IngestJob(StreamJob):
             ticks = self.schedule.stream(Start.EARLIEST, self.checkpoint)
         else:
             rate = self.readings.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-            ticks = rate.select(*named(offset="value", sent_at="localtimestamp()"))
-        return ticks.select(*named(cycle_id="offset", date=clock.date_text("sent_at"), time=clock.time_text("sent_at")))
+            ticks = rate.select("value", *named(offset="value", sent_at="localtimestamp()"))
+        stamp = named(cycle_id="bigint(value)", date=clock.date_text("sent_at"), time=clock.time_text("sent_at"))
+        return ticks.select("offset", *stamp)
+
+    def rest(self) -> None:
+        time.sleep(self.pause_seconds)
 
     def handle(self, batch: DataFrame, label: str) -> None:
-        due = sorted(Cycle(*row) for row in batch.collect())
-        for cycles in batched(due, _CYCLES_AT_ONCE):
+        due = (Cycle(*row[1:]) for row in batch.coalesce(1).sortWithinPartitions("offset").toLocalIterator())
+        # Cycles with no pause between them share their Spark jobs.
+        for turn, cycles in enumerate(batched(due, 1 if self.pause_seconds else _CYCLES_AT_ONCE)):
+            if turn:
+                self.rest()
             self._poll(cycles, f"{label}-{cycles[0].cycle_id}")
 
     def _poll(self, cycles: tuple[Cycle, ...], label: str) -> None:
         calls = plan_calls(cycles, lambda: poll_list(self.locations(), self.location_limit), self.poller_id)
+        calls = calls.select("*", *named(requested="struct(lat, lon)"))
         answers = flatten_responses(self.service.answer(calls, [cycle.cycle_id for cycle in cycles]))
         # Saved rather than cached: a lost cache would call the service again, and could get another answer.
         with materialized(answers.selectExpr("* EXCEPT (body)", "if(reason IS NULL, NULL, body) AS body")) as outcomes:
             messages = encode_readings(outcomes.where("reason IS NULL"))
             self.readings.publish(messages)
             self.quarantine.append(outcomes.where("reason IS NOT NULL"), label)
+            if self.journal:
+                self.journal.append(outcomes.drop("lat", "lon").select("*", "requested.*"), label)
             self.console.show(messages)

@@ -2,14 +2,14 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from smogline.session import configured
 from smogline.storage import SharedPath
 
 
@@ -18,22 +18,6 @@ def job_id(spark: SparkSession, checkpoint: str) -> str:
     return SharedPath(spark, checkpoint).remember("job-id", lambda: uuid.uuid4().hex)
 
 
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings for the block. A query that starts within it keeps them, as it copies its session."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @dataclass(kw_only=True)
 class StreamJob(ABC):
     """A streaming query that hands each micro-batch to `handle`.
@@ -59,23 +43,31 @@ class StreamJob(ABC):
         """Spark settings that apply to this job's query only."""
         return {}
 
+    def rest(self) -> None:
+        """Wait as long as the job must after a batch, when it runs in the background."""
+
     def start(self) -> StreamingQuery:
         """Run in the background until stopped, looking for input every `interval_seconds`."""
-        return self._start(processingTime=f"{round(self.interval_seconds * 1000)} milliseconds")
+
+        def handle_and_rest(batch: DataFrame, label: str) -> None:
+            self.handle(batch, label)
+            self.rest()
+
+        return self._start(handle_and_rest, processingTime=f"{round(self.interval_seconds * 1000)} milliseconds")
 
     def catch_up(self) -> None:
         """Process the input that is there now, save the progress and stop."""
-        self._start(availableNow=True).awaitTermination()
+        self._start(self.handle, availableNow=True).awaitTermination()
 
-    def _start(self, **trigger: object) -> StreamingQuery:
+    def _start(self, handle: Callable[[DataFrame, str], None], **trigger: object) -> StreamingQuery:
         stream = self.stream()
         name = job_id(stream.sparkSession, self.checkpoint)
         writer = (
             stream.writeStream.queryName(f"{type(self).__name__}-{name}")
             .option("checkpointLocation", self.checkpoint)
             .outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self.handle(batch, f"{number:012d}-{name}"))
+            .foreachBatch(lambda batch, number: handle(batch, f"{number:012d}-{name}"))
             .trigger(**trigger)
         )
-        with _configured(stream.sparkSession, self.query_settings()):
+        with configured(stream.sparkSession, self.query_settings()):
             return writer.start()

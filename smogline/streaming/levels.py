@@ -20,8 +20,6 @@ class HourlyCityLevels(ReadingView):
     Distinct sites cannot be added up across batches, so the running totals are kept per site and hour.
     """
 
-    columns = (*SITE, "minute", "aqi", "fine_particles2_5", "coarse_particles10")
-
     @cached_property
     def site_hours(self) -> VersionedTable:
         schema = """city STRING, lat DOUBLE, lon DOUBLE, hour_start TIMESTAMP_NTZ, readings BIGINT,
@@ -47,7 +45,7 @@ class HourlyCityLevels(ReadingView):
         )
         totals = {"readings": "sum(readings)", "high_readings": "sum(high_readings)", "max_aqi": "max(max_aqi)"}
         sums = {"sum_pm25": "sum(sum_pm25)", "sum_pm10": "sum(sum_pm10)"}
-        readings = batch.where("counts").select(*SITE, *additions)
+        readings = batch.where(self.COUNTS).select(*SITE, *additions)
         days = merge_into(self.site_hours, readings, label, [*SITE, "hour_start"], **totals, **sums)
         means = {"mean_pm25": "sum(sum_pm25) / sum(readings)", "mean_pm10": "sum(sum_pm10) / sum(readings)"}
         cities = self.site_hours.read(days).groupBy("city", "hour_start")
@@ -69,8 +67,6 @@ class SlidingOzone(ReadingView):
     lateness_hours: int = 6
     limit: float = 100.0
 
-    columns = ("message_offset", "sent_at", "city", "minute", "ozone")
-
     @cached_property
     def windows(self) -> VersionedTable:
         schema = "city STRING, window_start TIMESTAMP_NTZ, readings BIGINT, sum_ozone DOUBLE, max_ozone DOUBLE"
@@ -83,7 +79,7 @@ class SlidingOzone(ReadingView):
         return self.open_log("late", schema)
 
     def update(self, batch: DataFrame, label: str) -> None:
-        readings = batch.where("counts").select("*", *named(observed_at=clock.minute_start("minute")))
+        readings = batch.where(self.COUNTS).select("*", *named(observed_at=clock.minute_start("minute")))
         too_late = f"sent_at > observed_at + INTERVAL {self.lateness_hours:d} HOURS"
         self.late.append(readings.where(too_late), label)
         additions = (

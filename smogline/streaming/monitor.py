@@ -1,6 +1,7 @@
 """The monitor job: follow the alerts topic and show what it carries."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -14,15 +15,19 @@ SHOWN_SCHEMA = "alert_offset BIGINT, value STRING"
 
 @dataclass(kw_only=True)
 class MonitorJob(StreamJob):
-    """Passes every value that is not null, unparsed, to the console and to the `shown` log."""
+    """Passes every value that is not null, unparsed, to the console and to the `shown` log.
+
+    `client` holds the properties of the broker's client.
+    """
 
     alerts: Topic
     shown: BatchLog
     start_at: Start = Start.LATEST
     console: Console = Console()
+    client: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self) -> DataFrame:
-        records = self.alerts.stream(self.start_at, self.checkpoint)
+        records = self.alerts.stream(self.start_at, self.checkpoint, self.client)
         return records.where("value IS NOT NULL").selectExpr("offset AS alert_offset", "value")
 
     def handle(self, batch: DataFrame, label: str) -> None:

@@ -32,12 +32,10 @@ class RaiseAndClear(ReadingView):
 
     notify: Topic | None = None
 
-    columns = (*SITE, "message_offset", "minute", "aqi")
-
     @cached_property
     def last_readings(self) -> VersionedTable:
         schema = "city STRING, lat DOUBLE, lon DOUBLE, minute BIGINT, aqi INT, raised_minute BIGINT"
-        return self.open_table("last_readings", schema)
+        return self.open_buckets("last_readings", schema, SITE)
 
     @cached_property
     def events(self) -> BatchLog:
@@ -49,15 +47,16 @@ class RaiseAndClear(ReadingView):
         if reflects(self.last_readings, label):
             return
         first_of_minute = named(message_offset="min(message_offset)", aqi="min_by(aqi, message_offset)")
-        arrivals = batch.where("counts").groupBy(*SITE, "minute").agg(*first_of_minute)
-        readings = self.last_readings.read().unionByName(arrivals, allowMissingColumns=True)
+        arrivals = batch.where(self.COUNTS).groupBy(*SITE, "minute").agg(*first_of_minute)
+        buckets = self.last_readings.partitions_of(batch.where(self.COUNTS))
+        readings = self.last_readings.read(buckets).unionByName(arrivals, allowMissingColumns=True)
         with materialized(self._mark_events(readings)) as marked:
             details = named(
                 observed_at=clock.minute_start("minute"),
                 raised_minutes="if(event = 'cleared', minute - raised_minute, NULL)",
             )
             announce(marked.where("event IS NOT NULL").select("*", *details), self.events, label, self.notify)
-            self.last_readings.replace(marked.where("among_last_two"), batch=label)
+            self.last_readings.replace(marked.where("among_last_two"), buckets, batch=label)
 
     @staticmethod
     def _mark_events(readings: DataFrame) -> DataFrame:
@@ -92,8 +91,6 @@ class AboveBaseline(ReadingView):
     min_readings: int = 24
     notify: Topic | None = None
 
-    columns = ("message_offset", "city", "aqi", "fine_particles2_5")
-
     @cached_property
     def baselines(self) -> VersionedTable:
         return self.open_table("baselines", "city STRING, baseline DOUBLE")
@@ -103,16 +100,15 @@ class AboveBaseline(ReadingView):
         schema = "message_id STRING, message_offset BIGINT, city STRING, aqi INT, pm25 DOUBLE, baseline DOUBLE"
         return self.open_log("alerts", schema)
 
-    def stream(self) -> DataFrame:
+    def prepare(self) -> None:
         if not self.baselines.exists():
             sound = sound_readings(self.history)
             cities = exact_percentiles(sound, ["city"], ["fine_particles2_5"], [self.percent], superset=self.history)
             known = cities.where(f"readings >= {self.min_readings:d}")
             self.baselines.replace(known.selectExpr("city", "fine_particles2_5[0] AS baseline"))
-        return super().stream()
 
     def update(self, batch: DataFrame, label: str) -> None:
-        readings = batch.where("counts").select("*", *named(pm25=narrowed("fine_particles2_5")))
+        readings = batch.where(self.COUNTS).select("*", *named(pm25=narrowed("fine_particles2_5")))
         unusual = self.baselines.read().join(readings, "city").where("pm25 > baseline")
         announce(unusual, self.alerts, label, self.notify)
 

@@ -1,6 +1,7 @@
 """The process job: store every reading once, alert on the high ones and set bad records aside."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -24,7 +25,8 @@ class ProcessJob(StreamJob):
 
     The sinks share no transaction. After a crash the table and the quarantine still hold each row once, while
     an alert may be published again under the same id. The optional `journal` records what became of every
-    record. With `strict`, a bad record stops the job before any of its batch is written.
+    record. With `strict`, a bad record stops the job before any of its batch is written. Alerts go out first, so
+    that they never wait for the table. `client` holds the properties of the broker's client.
     """
 
     readings: Topic
@@ -36,23 +38,25 @@ class ProcessJob(StreamJob):
     strict: bool = False
     journal: BatchLog | None = None
     console: Console = Console()
+    client: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self) -> DataFrame:
         self.table.create()
-        return decode_readings(self.readings.stream(self.start_at, self.checkpoint), self.strict)
+        records = self.readings.stream(self.start_at, self.checkpoint, self.client)
+        return decode_readings(records, self.strict, self.table.holds_nul)
 
     def handle(self, batch: DataFrame, label: str) -> None:
         with cached(batch) as decoded:
+            messages = encode_alerts(raise_alerts(decoded.where(DECODABLE), self.threshold))
+            self.alerts.publish(messages)
+            self.console.show(messages)
             firsts = first_storable(decoded)
             if self.journal:
                 # Written before the insert, after which every id would look like a duplicate.
                 with self.table.unseen(firsts) as unseen:
                     self.journal.append(self._outcomes(decoded, unseen), label)
             self.table.insert(storage_rows(firsts))
-            messages = encode_alerts(raise_alerts(decoded.where(DECODABLE), self.threshold))
-            self.alerts.publish(messages)
             self.quarantine.append(rejects(decoded), label)
-            self.console.show(messages)
 
     def _outcomes(self, decoded: DataFrame, unseen: DataFrame) -> DataFrame:
         return decoded.join(unseen.selectExpr("message_offset", "'stored' AS fate"), "message_offset", "left").select(

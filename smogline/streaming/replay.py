@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from smogline.functions.expressions import named
+from smogline.functions.expressions import named, text
 from smogline.sources.topics import FolderTopic
 from smogline.streaming.job import StreamJob
 
@@ -25,10 +25,23 @@ def chunk_ends(records: DataFrame, min_chunks: int = MIN_CHUNKS) -> list[int]:
     return sorted({low + (high - low) * chunk // chunks for chunk in range(1, chunks + 1)})
 
 
+def last_offset_before(records: DataFrame, moment: str) -> int | None:
+    """The highest offset among the records sent before a yyyy-MM-dd HH:mm time, if there are any."""
+    return records.where(f"sent_at < TIMESTAMP_NTZ{text(moment)}").selectExpr("max(offset)").first()[0]
+
+
+def split_at_first(records: DataFrame, moment: str) -> tuple[DataFrame, DataFrame]:
+    """The records ahead of the first that was sent at or after a yyyy-MM-dd HH:mm time, and the others."""
+    first = records.where(f"sent_at >= TIMESTAMP_NTZ{text(moment)}").selectExpr("min(offset)").first()[0]
+    ahead = "true" if first is None else f"offset < {first}"
+    return records.where(ahead), records.where(f"NOT {ahead}")
+
+
 class Replay:
-    """Releases `records` into a new folder topic at `path` in offset order, a chunk at a time.
+    """Releases `records` into the folder topic at `path` in offset order, a chunk at a time.
 
-    The records keep their offsets and send times. `ends` are the last offsets of the chunks, in rising order.
+    The records keep their offsets and send times. `ends` are the last offsets of the chunks, in rising order,
+    and beyond any that the topic has already.
     """
 
     def __init__(self, records: DataFrame, path: str, ends: Sequence[int] | None = None):

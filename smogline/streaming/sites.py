@@ -5,30 +5,27 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from smogline.algorithms.keys import first_per_key
 from smogline.functions import clock
 from smogline.functions.expressions import listed, named
 from smogline.schema import IS_HIGH, POLLUTANTS, SITE
 from smogline.sinks.versioned import VersionedTable
-from smogline.streaming.view import ReadingView
+from smogline.streaming.view import ReadingView, keep_best
 
 
 @dataclass(kw_only=True)
 class LatestBoard(ReadingView):
     """The reading with the greatest stamp at every site. An older reading that arrives later changes nothing."""
 
-    columns = (*SITE, "message_offset", "minute", "aqi", *POLLUTANTS)
-
     @cached_property
     def board(self) -> VersionedTable:
         schema = f"""city STRING, lat DOUBLE, lon DOUBLE, observed_at TIMESTAMP_NTZ, message_id STRING, aqi INT,
             high BOOLEAN, {listed(f"{name} DOUBLE" for name in POLLUTANTS)}, message_offset BIGINT"""
-        return self.open_table("board", schema)
+        return self.open_buckets("board", schema, SITE)
 
     def update(self, batch: DataFrame, label: str) -> None:
-        arrivals = batch.where("counts").select("*", *named(observed_at=clock.minute_start("minute"), high=IS_HIGH))
-        candidates = self.board.read().union(arrivals.to(self.board.schema))
-        self.board.replace(first_per_key(candidates, SITE, "observed_at DESC, message_offset DESC"))
+        figures = named(observed_at=clock.minute_start("minute"), high=IS_HIGH)
+        arrivals = batch.where(self.COUNTS).select("*", *figures)
+        keep_best(self.board, arrivals, SITE, "observed_at DESC, message_offset DESC")
 
     def read(self) -> DataFrame:
         return self.board.read().drop("message_offset")
@@ -39,31 +36,25 @@ class SilentSites(ReadingView):
     """The sites that have sent nothing for more than `silence_hours`, since no alert does not mean clean air.
 
     Time is the topic's own: the latest send time of any record. So a backlog or an outage of the whole topic
-    silences no site, and any record at all can reveal that another site has stopped.
+    silences no site, and any record at all can reveal that another site has stopped. The time is noted once, and not
+    in every row, so a batch rewrites nothing for the sites that it does not hear from.
     """
 
     silence_hours: int = 4
 
-    columns = (*SITE, "message_offset", "sent_at", "aqi")
-
     @cached_property
     def sites(self) -> VersionedTable:
-        schema = """city STRING, lat DOUBLE, lon DOUBLE, last_heard_at TIMESTAMP_NTZ, last_aqi INT,
-            silent_minutes BIGINT, silent BOOLEAN, message_offset BIGINT"""
-        return self.open_table("sites", schema)
+        schema = "city STRING, lat DOUBLE, lon DOUBLE, last_heard_at TIMESTAMP_NTZ, last_aqi INT, message_offset BIGINT"
+        return self.open_buckets("sites", schema, SITE)
 
     def update(self, batch: DataFrame, label: str) -> None:
-        now = batch.selectExpr(f"max({clock.micros('last_sent_at')})").first()[0]
+        now = batch.selectExpr(f"max({clock.micros('sent_at')})").first()[0]
         now = max(now, self.sites.notes().get("now_micros", now))
-        heard = batch.where("counts").select(*SITE, "message_offset", *named(last_heard_at="sent_at", last_aqi="aqi"))
-        candidates = self.sites.read().select(*heard.columns).union(heard)
-        latest = first_per_key(candidates, SITE, "last_heard_at DESC, message_offset DESC")
-        silence = f"({now}L - {clock.micros('last_heard_at')})"
-        status = named(
-            silent_minutes=f"{silence} div {clock.MICROS_PER_MINUTE}",
-            silent=f"{silence} > {self.silence_hours * 60 * clock.MICROS_PER_MINUTE:d}",
-        )
-        self.sites.replace(latest.select("*", *status), now_micros=now)
+        heard = batch.where(self.COUNTS).select("*", *named(last_heard_at="sent_at", last_aqi="aqi"))
+        keep_best(self.sites, heard, SITE, "last_heard_at DESC, message_offset DESC", now_micros=now)
 
     def read(self) -> DataFrame:
-        return self.sites.read().where("silent").drop("silent", "message_offset")
+        silence = f"({self.sites.notes().get('now_micros', 0)}L - {clock.micros('last_heard_at')})"
+        silent = self.sites.read().where(f"{silence} > {self.silence_hours * 60 * clock.MICROS_PER_MINUTE:d}")
+        minutes = named(silent_minutes=f"{silence} div {clock.MICROS_PER_MINUTE}")
+        return silent.drop("message_offset").select("*", *minutes)

@@ -1,17 +1,20 @@
 """The common ground of the live views: taking each message once, and keeping results under one folder.
 
-Topics deliver at least once, so a view first drops repeated ids in Spark's state store, where the cost of a
-batch does not depend on the length of the history. It then aggregates the batch and merges that into its own
-tables. Doing the second step on DataFrames lets a city that sends a third of all readings be pre-aggregated.
+Topics deliver at least once, so repeated ids are first recognised in Spark's state store, where the cost of a batch
+does not depend on the length of the history. That state is one offset per id, and views can share it. A view then
+aggregates the batch and merges that into the parts of its tables that the batch touches. Doing the second step on
+DataFrames lets a city that sends a third of all readings be pre-aggregated.
 """
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smogline.algorithms.keys import first_per_key
 from smogline.functions import clock
 from smogline.functions.expressions import listed, named
 from smogline.functions.strict_json import encode
@@ -20,7 +23,7 @@ from smogline.operators.soundness import NUMBERS_SOUND
 from smogline.sinks.batch_log import BatchLog
 from smogline.sinks.versioned import VersionedTable
 from smogline.sources.topics import Start, Topic
-from smogline.storage import materialized
+from smogline.storage import SharedPath, cached, materialized
 from smogline.streaming.job import StreamJob
 
 # A repeat may come at any time, so ids never expire, and that state has to live on disk instead of the heap.
@@ -32,26 +35,9 @@ _STATE_STORE_DEFAULTS = {
 }
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
-    """For each key that a micro-batch mentions, the `columns` of its first row ever by `order`.
-
-    `is_new` says that no earlier batch had the key. `deliveries` and `last_sent_at` cover all its rows so far.
-    `dropDuplicates` would not do here, because within one batch it keeps whichever copy it happens to meet.
-    """
-    # In a stream, current_timestamp() is the batch's own time, which a replay of that batch repeats.
-    state = named(
-        first=f"min_by(struct({listed(columns)}), {order})",
-        is_new="min(batch_at) = max(batch_at)",
-        deliveries="count(*)",
-        last_sent_at="max(sent_at)",
-    )
-    arrivals = stream.select("*", *named(batch_at="current_timestamp()")).groupBy(*keys).agg(*state)
-    return arrivals.select(*keys, "first.*", "is_new", "deliveries", "last_sent_at")
-
-
 @dataclass(kw_only=True)
-class LiveView(StreamJob):
-    """A job that follows the `source` topic and keeps its checkpoint and its results under `folder`.
+class TopicJob(StreamJob):
+    """A job that follows the `source` topic and keeps its checkpoint under `folder`.
 
     Spark fixes the number of `state_partitions` on the first start. By default it is the session's shuffle setting.
     """
@@ -85,12 +71,52 @@ class LiveView(StreamJob):
         # read back in the caller's session, since that of a stateful query has adaptive execution switched off.
         with materialized(batch, self.spark) as saved:
             if not saved.isEmpty():
-                self.update(saved, label)
+                with self.resolved(saved) as rows:
+                    self.update(rows, label)
+
+    @contextmanager
+    def resolved(self, saved: DataFrame) -> Iterator[DataFrame]:
+        """What `update` gets to see of a saved micro-batch."""
+        yield saved
 
     @abstractmethod
     def update(self, batch: DataFrame, label: str) -> None:
         """Bring the results up to date with one micro-batch, which may have been handled in part before."""
 
+
+@dataclass(kw_only=True)
+class FirstArrivals(TopicJob):
+    """A job whose batches mark, with `is_first`, the record of lowest offset ever for each `message_id`."""
+
+    @abstractmethod
+    def messages(self, records: DataFrame) -> DataFrame:
+        """The records as this job needs them, with `offset` and `message_id`. One without an id is never first."""
+
+    def prepare(self) -> None:
+        """Set up what the results need before the first batch."""
+
+    def stream(self) -> DataFrame:
+        # `dropDuplicates` would not do, because within one batch it keeps whichever copy it happens to meet. The
+        # messages travel beside the aggregation instead of through it, so that the state holds none of their values.
+        self.prepare()
+        messages = self.messages(self.records())
+        firsts = messages.where("message_id IS NOT NULL").groupBy("message_id").agg(*named(first_offset="min(offset)"))
+        return messages.unionByName(firsts.select("first_offset"), allowMissingColumns=True)
+
+    @contextmanager
+    def resolved(self, saved: DataFrame) -> Iterator[DataFrame]:
+        firsts = saved.selectExpr("first_offset AS offset", "true AS is_first")
+        messages = saved.where("offset IS NOT NULL").drop("first_offset")
+        with cached(messages.join(firsts, "offset", "left").fillna({"is_first": False})) as marked:
+            yield marked
+
+
+@dataclass(kw_only=True)
+class LiveView(TopicJob):
+    """A job that keeps its results under `folder`. Its tables keep the `buckets` of their first start."""
+
+    buckets: int = 8
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The view's current result."""
@@ -98,31 +124,62 @@ class LiveView(StreamJob):
     def open_table(self, name: str, schema: str, partition_by: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
+    def open_buckets(self, name: str, schema: str, keys: Sequence[str]) -> VersionedTable:
+        """A table that is partitioned by a hash of `keys`, so that a batch rewrites only the buckets of its own."""
+        buckets = SharedPath(self.spark, f"{self.folder}/{name}").remember("buckets", lambda: str(self.buckets))
+        return self.open_table(name, schema, f"pmod(hash({listed(keys)}), {int(buckets)})")
+
     def open_log(self, name: str, schema: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/{name}", schema)
 
 
 @dataclass(kw_only=True)
-class ReadingView(LiveView):
-    """A view of the readings topic. In its batches, `counts` marks each id's first storable message, if sound."""
+class ReadingView(LiveView, FirstArrivals):
+    """A view of the readings topic. `COUNTS` selects from its batches each id's first storable message, if sound."""
 
-    columns: ClassVar[tuple[str, ...]]
+    COUNTS: ClassVar[str] = "is_first AND sound"
 
-    def stream(self) -> DataFrame:
-        stamped = decode_readings(self.records()).select("*", *named(minute=clock.stamp_minute()))
-        # Unstorable records share the null key. They never count, but their send times still reach the view.
-        judged = stamped.selectExpr(
-            "* EXCEPT (message_id)",
+    def messages(self, records: DataFrame) -> DataFrame:
+        stamped = decode_readings(records).select("*", *named(offset="message_offset", minute=clock.stamp_minute()))
+        return stamped.selectExpr(
+            "* EXCEPT (message_id, date, time, reason, value)",
             f"if({STORABLE}, message_id, NULL) AS message_id",
-            f"{STORABLE} AND minute IS NOT NULL AND {NUMBERS_SOUND} AS sound",
+            f"minute IS NOT NULL AND {NUMBERS_SOUND} AS sound",
         )
-        firsts = first_arrivals(judged, ["message_id"], "message_offset", ["sound", *self.columns])
-        return firsts.selectExpr("message_id", *self.columns, "is_new AND sound AS counts", "last_sent_at")
+
+
+@dataclass(kw_only=True)
+class ViewGroup(FirstArrivals):
+    """Keeps several `views` of one topic current with one query, which decodes and deduplicates for them all.
+
+    The group's checkpoint takes the place of theirs, so each view must belong to the group from its first start.
+    """
+
+    views: Sequence[FirstArrivals]
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if len({getattr(type(view), "messages", view.folder) for view in self.views}) != 1:
+            raise ValueError("a group needs views that all deduplicate the same kind of message")
+
+    def messages(self, records: DataFrame) -> DataFrame:
+        return self.views[0].messages(records)
+
+    def prepare(self) -> None:
+        for view in self.views:
+            view.prepare()
+
+    def update(self, batch: DataFrame, label: str) -> None:
+        for view in self.views:
+            view.update(batch, label)
 
 
 def reflects(table: VersionedTable, label: str) -> bool:
     """Whether the table's latest change was made for this batch."""
-    return table.notes().get("batch") == label
+    last = table.notes().get("batch")
+    if last and last.partition("-")[2] != label.partition("-")[2]:
+        raise RuntimeError("this view was built under another checkpoint, and would count its messages again")
+    return last == label
 
 
 def merge_into(table: VersionedTable, rows: DataFrame, label: str, keys: Sequence[str], **combine: str) -> list[str]:
@@ -134,6 +191,12 @@ def merge_into(table: VersionedTable, rows: DataFrame, label: str, keys: Sequenc
     return partitions
 
 
+def keep_best(table: VersionedTable, rows: DataFrame, keys: Sequence[str], order: str, **notes: object) -> None:
+    """Leave the table with the first by `order` of its row and the `rows` of each key. Repeating this is harmless."""
+    partitions = table.partitions_of(rows)
+    table.replace(first_per_key(table.read(partitions).union(rows.to(table.schema)), keys, order), partitions, **notes)
+
+
 def announce(events: DataFrame, log: BatchLog, label: str, topic: Topic | None) -> None:
     """Add a batch's events to their log exactly once, and to the topic, if there is one, at least once."""
     log.append(events, label)

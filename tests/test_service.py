@@ -10,8 +10,9 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from smogline.sources.service import HttpService, open_connection
+from smogline.streaming.ingest import poll_once
 from tests.support.compare import rows_of
-from tests.support.records import frame
+from tests.support.records import body_text, frame
 
 KEY = "made up/key"
 
@@ -27,8 +28,9 @@ def scripted_service(respond, **settings):
             self.targets.append(request.decode().split()[1])
 
         def makefile(self, mode):
-            status, body = respond(self.targets[-1], len(self.targets))
-            return io.BytesIO(f"HTTP/1.1 {status} X\r\nContent-Length: {len(body.encode())}\r\n\r\n{body}".encode())
+            status, body, *headers = respond(self.targets[-1], len(self.targets))
+            lines = [f"HTTP/1.1 {status} X", *headers, f"Content-Length: {len(body.encode())}", "", body]
+            return io.BytesIO("\r\n".join(lines).encode())
 
         def close(self):
             pass
@@ -73,6 +75,25 @@ def test_only_passing_faults_are_retried(spark, statuses, final):
     assert (row["status"], row["body"], row["error"]) == (*final, None)
 
 
+@pytest.mark.parametrize(("wait", "status"), [("1", 200), ("Fri, 01 Jan 2100 00:00:00 GMT", 429)])
+def test_a_retry_comes_no_sooner_than_the_service_asks(spark, wait, status):
+    times = []
+
+    def respond(target, count):
+        times.append(time.monotonic())
+        return (429, "", f"Retry-After: {wait}") if times[-1] - times[0] < 1 else (200, "")
+
+    assert [row["status"] for row in answers(spark, scripted_service(respond))] == [status]
+
+
+def test_one_pass_over_the_locations(spark):
+    service = scripted_service(lambda target, count: (404, "") if "Lost" in target else (200, body_text(aqi=count)))
+    places = frame(spark, [(1.0, 2.0, name) for name in ("A", "B", "Lost")], "lat DOUBLE, lon DOUBLE, name STRING")
+    outcomes = poll_once(places, service)
+    assert dict(outcomes.select("city", "reason").collect()) == {"A": None, "B": None, "Lost": "fetch_failed"}
+    assert outcomes.selectExpr("max(aqi)").first()[0] <= 3
+
+
 def test_the_key_shows_nowhere(spark):
     def refuse(target, count):
         raise ConnectionError(f"{target} with {KEY}")

@@ -15,14 +15,17 @@ from smogline.sources.topics import FolderTopic
 from smogline.streaming.alert_views import AlertArchive, AlertSessions, FrequentAlertCities
 from smogline.streaming.cooldown import AlertCooldown
 from smogline.streaming.health import AlertLatency, RejectRate
+from smogline.streaming.horizon import RecentDedup
 from smogline.streaming.levels import HourlyCityLevels, SlidingOzone
 from smogline.streaming.notifications import AboveBaseline, RaiseAndClear
 from smogline.streaming.replay import Replay, chunk_ends
 from smogline.streaming.sites import LatestBoard, SilentSites
+from smogline.streaming.view import ViewGroup
 from tests.support import brute_force, rules
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import fail_once_after
 from tests.support.records import alert_text, frame, publish, reading_text
+from tests.support.tables import write_tables
 
 # The view, its model, and the write after which it crashes. Without one, it crashes after all its writes.
 CRASHES = [
@@ -33,6 +36,7 @@ CRASHES = [
     (AlertCooldown, brute_force.stream_alert_cooldown, "notifications.append"),
     (AlertCooldown, brute_force.stream_alert_cooldown, None),
     (RaiseAndClear, brute_force.stream_raise_and_clear, "events.append"),
+    (RecentDedup, brute_force.stream_bounded_dedup, "passed.append"),
     (RejectRate, brute_force.stream_reject_rate, None),
     (AlertArchive, brute_force.stream_alert_archive, "archive.append"),
     (AlertSessions, brute_force.stream_alert_sessions, None),
@@ -64,6 +68,58 @@ def test_a_crash_and_other_batches_give_the_same_result(spark, odd, tmp_path, mo
         assert_same_rows(restarted.late.read().select("message_id"), (rules.pick(row, "message_id") for row in late))
 
 
+def test_views_share_one_state_that_holds_no_payload(spark, odd, tmp_path, monkeypatch):
+    replay = Replay(Dataset(spark, odd.folder).reading_messages(), f"{tmp_path}/topic")
+    ozone = SlidingOzone(source=replay.topic, folder=f"{tmp_path}/ozone")
+    board = LatestBoard(source=replay.topic, folder=f"{tmp_path}/board")
+    group = ViewGroup(source=replay.topic, folder=f"{tmp_path}/group", views=[ozone, board])
+    fail_once_after(monkeypatch, ozone, "update")
+    replay.release()
+    pytest.raises(StreamingQueryException, group.catch_up)
+    replay.feed(group)
+    assert_same_rows(ozone.read(), brute_force.stream_sliding_ozone(odd), tolerance=1e-9)
+    assert_same_rows(board.read(), brute_force.stream_latest_board(odd))
+    assert [path.parent.name for path in tmp_path.glob("*/checkpoint")] == ["group"]
+    assert [kind for _, kind in spark.read.load(group.checkpoint, "statestore").select("value.*").dtypes] == ["bigint"]
+
+
+def test_a_batch_with_one_site_rewrites_one_bucket(spark, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    kinds = {LatestBoard: "board", SilentSites: "sites", RaiseAndClear: "last_readings", AlertCooldown: "waits"}
+    views = [kind(source=topic, folder=f"{tmp_path}/{name}", buckets=3) for kind, name in kinds.items()]
+    group, states = ViewGroup(source=topic, folder=f"{tmp_path}/group", views=views), []
+    for time, cities in (("09:00", range(30)), ("10:00", [7])):
+        publish(topic, *(reading_text(message_id=f"{time} {city}", time=time, city=str(city)) for city in cities))
+        group.catch_up()
+        states.append([set(getattr(view, name).pieces()) for view, name in zip(views, kinds.values())])
+    assert [(len(after), len(after - before)) for before, after in zip(*states)] == [(3, 1)] * len(views)
+
+
+def test_a_hot_id_passes_once_per_horizon_and_old_ids_leave_the_state(spark, tmp_path):
+    sent = [(0, "once"), *((minute, "hot") for minute in range(0, 200, 5)), (200, "few"), (260, "few"), (261, "few")]
+    rows = [
+        {"message_offset": offset, "sent_at": datetime(2024, 1, 5) + timedelta(minutes=minute)}
+        | {"value": reading_text(message_id=name)}
+        for offset, (minute, name) in enumerate(sent)
+    ]
+    data = write_tables(tmp_path, reading_messages=rows)
+    replay = Replay(Dataset(spark, data.folder).reading_messages(), f"{tmp_path}/topic")
+    view = RecentDedup(source=replay.topic, folder=f"{tmp_path}/view", sort_limit=5)
+    replay.feed(view)
+    assert_same_rows(view.read(), brute_force.stream_bounded_dedup(data))
+    assert {row.message_id for row in view.recent.read().collect()} == {"few"}
+
+
+def test_an_old_alert_rewrites_only_the_days_in_its_reach(spark, tmp_path):
+    view = AlertSessions(source=FolderTopic(spark, f"{tmp_path}/topic"), folder=f"{tmp_path}/view")
+    publish(view.source, *(alert_text(message_id=day, date=f"2024-01-{day}") for day in ("05", "06", "07")))
+    view.catch_up()
+    before = set(view.incidents.pieces())
+    publish(view.source, alert_text(message_id="late"))
+    view.catch_up()
+    assert [piece.partition for piece in before - set(view.incidents.pieces())] == ["2024-01-05"]
+
+
 def test_busy_cities_walked_in_blocks_get_the_same_notifications(spark, odd, tmp_path):
     replay = Replay(Dataset(spark, odd.folder).reading_messages(), f"{tmp_path}/topic")
     view = AlertCooldown(source=replay.topic, folder=f"{tmp_path}/view", sort_limit=100, block_size=8)
