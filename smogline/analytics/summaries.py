@@ -17,6 +17,16 @@ DAILY_LIMITS = {
     "coarse_particles10": 45,
 }
 
+# The concentrations at which each graded pollutant reaches the index levels 2 to 5, in micrograms per cubic metre.
+INDEX_SCALE = {
+    "carbon_monoxide": (4400, 9400, 12400, 15400),
+    "nitrogen_dioxide": (40, 70, 150, 200),
+    "ozone": (60, 100, 140, 180),
+    "sulphur_dioxide": (20, 80, 250, 350),
+    "fine_particles2_5": (10, 25, 50, 75),
+    "coarse_particles10": (20, 50, 100, 200),
+}
+
 # The side of a map cell at each zoom level, in degrees.
 CELL_DEGREES = (4.0, 1.0, 0.25)
 
@@ -139,3 +149,19 @@ def grid_heatmap(sound: DataFrame, cell_degrees: Sequence[float] = CELL_DEGREES)
         .groupBy("date", "zoom", "cell_row", "cell_col")
         .agg(*figures)
     )
+
+
+def dominant_pollutant(sound: DataFrame, scale: Mapping[str, Sequence[float]] = INDEX_SCALE) -> DataFrame:
+    """Each reading's highest level on `scale`, the pollutant that has it, and how many pollutants are high.
+
+    Ties go to the pollutant that is largest relative to the edge at which it turns high, then to the first in `scale`.
+    """
+    grades = listed(
+        f"""struct(1 + {" + ".join(f"int({name} >= {number(edge)})" for edge in edges)} AS level,
+            {name} / {number(edges[AQI_THRESHOLD - 1])} AS share, {-place} AS priority, '{name}' AS name)"""
+        for place, (name, edges) in enumerate(scale.items())
+    )
+    high = " + ".join(f"int({name} >= {number(edges[AQI_THRESHOLD - 1])})" for name, edges in scale.items())
+    graded = sound.select("*", *named(worst=f"array_max(array({grades}))"))
+    verdict = named(graded_aqi="worst.level", dominant="worst.name", high_pollutants=high)
+    return graded.select("message_id", "city", "date", "time", "aqi", *verdict)

@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -12,19 +13,22 @@ from pyspark.sql.types import StructType
 
 from smogline.plans.catalog import PLANS
 from smogline.schema import AQI_THRESHOLD
-from smogline.session import build_session
+from smogline.session import build_session, prepare
 from smogline.sinks import loading
+from smogline.sinks.archive import HourlyArchive
 from smogline.sinks.console import Console
-from smogline.sinks.readings_table import ParquetReadings, ReadingsTable
-from smogline.sinks.relational import DEFAULT_TABLE, Database, RelationalReadings
+from smogline.sinks.location_table import LocationTable
+from smogline.sinks.readings_table import FILE_ROWS, ID_BUCKETS, ParquetReadings, ReadingsTable
+from smogline.sinks.relational import CONNECTIONS, DEFAULT_TABLE, Database, RelationalReadings
+from smogline.sinks.warehouse_copy import WarehouseCopy
 from smogline.sources.service import HttpService
-from smogline.sources.topics import FolderTopic, KafkaTopic, Start, Topic
+from smogline.sources.topics import GROUP_ID, FolderTopic, KafkaTopic, Start, Topic
 from smogline.sources.warehouse import WarehouseTable, extract
-from smogline.streaming import alert_views, cooldown, health, levels, notifications, sites
+from smogline.streaming import alert_views, cooldown, health, horizon, levels, notifications, sites
 from smogline.streaming.deployment import Deployment
 from smogline.streaming.ingest import POLL_PAUSE_SECONDS
 from smogline.streaming.job import StreamJob
-from smogline.streaming.view import LiveView
+from smogline.streaming.view import LiveView, ViewGroup
 
 KEY_VARIABLE = "SMOGLINE_SERVICE_KEY"
 DATABASE_VARIABLES = {"user": "SMOGLINE_DATABASE_USER", "password": "SMOGLINE_DATABASE_PASSWORD"}
@@ -39,6 +43,7 @@ VIEWS: dict[str, Callable[[Deployment, str], LiveView]] = {
     "above-baseline": lambda system, folder: notifications.AboveBaseline(
         source=system.readings, history=system.table.read(), folder=folder
     ),
+    "recent-dedup": lambda system, folder: horizon.RecentDedup(source=system.readings, folder=folder),
     "reject-rate": lambda system, folder: health.RejectRate(source=system.readings, folder=folder),
     "alert-latency": lambda system, folder: health.AlertLatency(
         source=system.readings, alerts=system.alerts, folder=folder
@@ -49,22 +54,27 @@ VIEWS: dict[str, Callable[[Deployment, str], LiveView]] = {
 }
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """`kafka://servers/name`, or else the path of a folder topic."""
+def open_topic(spark: SparkSession, address: str, client: Mapping[str, str] | None = None) -> Topic:
+    """`kafka://servers/name`, or else the path of a folder topic. The group in `client` is left to the consumers."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"))
+        options = {f"kafka.{name}": value for name, value in (client or {}).items() if name != GROUP_ID}
+        return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"), options=options)
     return FolderTopic(spark, address)
 
 
 def open_table(
-    spark: SparkSession, address: str, name: str = DEFAULT_TABLE, ids_keep_their_date: bool = False
+    spark: SparkSession,
+    address: str,
+    name: str = DEFAULT_TABLE,
+    connections: int = CONNECTIONS,
+    id_buckets: int = ID_BUCKETS,
 ) -> ReadingsTable:
     """A JDBC URL, or else the path of a Parquet table."""
     if not address.startswith("jdbc:"):
-        return ParquetReadings(spark, address, ids_keep_their_date)
+        return ParquetReadings(spark, address, id_buckets)
     credentials = {key: os.environ[variable] for key, variable in DATABASE_VARIABLES.items() if variable in os.environ}
-    return RelationalReadings(Database(spark, address, credentials), name)
+    return RelationalReadings(Database(spark, address, credentials), name, connections)
 
 
 def _deployment(spark: SparkSession, options: argparse.Namespace) -> Deployment:
@@ -72,25 +82,32 @@ def _deployment(spark: SparkSession, options: argparse.Namespace) -> Deployment:
     return Deployment(
         spark,
         options.state,
-        readings=options.readings and open_topic(spark, options.readings),
-        alerts=options.alerts and open_topic(spark, options.alerts),
-        table=open_table(spark, table, options.table_name, options.ids_keep_their_date),
-        console=Console(options.show),
+        readings=options.readings and open_topic(spark, options.readings, dict(options.client)),
+        alerts=options.alerts and open_topic(spark, options.alerts, dict(options.client)),
+        table=open_table(spark, table, options.table_name, options.database_connections, options.id_buckets),
+        console=Console(options.quiet),
     )
 
 
 def _polling(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     if not os.environ.get(KEY_VARIABLE):
         raise SystemExit(f"put the service key in the environment variable {KEY_VARIABLE}")
+    if not (options.locations or options.location_table or options.select):
+        raise SystemExit("name the locations with --locations, --location-table or --select")
+    statement = options.select or "SELECT * FROM locations"
 
     def locations() -> DataFrame:
+        if options.location_table:
+            return LocationTable(spark, options.location_table).select(statement)
+        if not options.locations:
+            return extract(spark, statement)
         if "/" in options.locations:
-            return spark.read.parquet(options.locations)
+            return extract(spark, statement, {"locations": spark.read.parquet(options.locations)})
         spark.catalog.refreshTable(options.locations)
-        return spark.table(options.locations)
+        return extract(spark, statement, {"locations": spark.table(options.locations)})
 
     service = HttpService(options.endpoint, os.environ[KEY_VARIABLE], options.calls_per_second, options.connections)
-    pace = {"location_limit": options.limit, "interval_seconds": options.pause}
+    pace = {"location_limit": options.limit, "pause_seconds": options.pause}
     return {"locations": locations, "service": service, **pace}
 
 
@@ -104,11 +121,11 @@ def _run(spark: SparkSession, options: argparse.Namespace, *jobs: StreamJob) ->
         spark.streams.awaitAnyTermination()
 
 
-def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+def _deliver(rows: DataFrame, options: argparse.Namespace, subfolder: str = "") -> None:
     if options.output:
-        rows.write.parquet(options.output)
+        rows.write.parquet(f"{options.output}/{subfolder}")
     else:
-        rows.show(truncate=False)
+        Console().show_rows(rows)
 
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -118,13 +135,18 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def process(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store every reading once, alert on the high ones and quarantine bad records."""
-    system = _deployment(spark, options)
-    _run(spark, options, system.process(threshold=options.threshold, start_at=options.start, strict=options.strict))
+    settings = {"threshold": options.threshold, "strict": options.strict, "client": dict(options.client)}
+    _run(spark, options, _deployment(spark, options).process(start_at=options.start, **settings))
 
 
 def monitor(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow the alerts topic."""
-    _run(spark, options, _deployment(spark, options).monitor(start_at=options.start))
+    _run(spark, options, _deployment(spark, options).monitor(start_at=options.start, client=dict(options.client)))
+
+
+def lag(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Report how far a consumer group is behind its topic."""
+    _deliver(_deployment(spark, options).lag(options.job, dict(options.client).get(GROUP_ID)), options)
 
 
 def chain(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -133,10 +155,16 @@ def chain(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def view(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Keep a live view current. With --once, also deliver its result."""
-    job = VIEWS[options.name](_deployment(spark, options), f"{options.state}/views/{options.name}")
-    _run(spark, options, job)
-    _deliver(job.read(), options)
+    """Keep live views current, several of them on one deduplication. With --once, also deliver their results."""
+    system, names = _deployment(spark, options), sorted(set(options.names))
+    views = [VIEWS[name](system, f"{options.state}/views/{name}") for name in names]
+    if len(views) == 1:
+        _run(spark, options, *views)
+    else:
+        folder = f"{options.state}/views/{'+'.join(names)}"
+        _run(spark, options, ViewGroup(source=views[0].source, folder=folder, views=views))
+    for name, finished in zip(names, views):
+        _deliver(finished.read(), options, name)
 
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -146,6 +174,23 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     loading.publish_missed_alerts(system.table.read(), system.alerts, options.threshold)
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the small files of a Parquet readings table as few large ones, and list the folders now unused."""
+    table = ParquetReadings(spark, options.table)
+    table.compact(options.dates, options.file_rows)
+    print(*table.files.unused_folders(), sep="\n")
+
+
+def expire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move the sound readings before a day from a Parquet readings table into an hourly archive."""
+    HourlyArchive(spark, options.archive).expire(ParquetReadings(spark, options.table), options.cut_off)
+
+
+def sync(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a warehouse copy of the readings table up to date."""
+    WarehouseCopy(spark, options.namespace, options.name).sync(_deployment(spark, options).table, options.number)
+
+
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL query against the warehouse."""
     _deliver(extract(spark, options.statement), options)
@@ -162,21 +207,28 @@ def plan(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(PLANS[options.name](spark, options.dataset), options)
 
 
+def _client_property(argument: str) -> tuple[str, str]:
+    name, value = argument.split("=", 1)
+    return name, value
+
+
 def _add_system(command: argparse.ArgumentParser) -> None:
     command.add_argument("--state", required=True, help="shared folder for checkpoints, quarantines and defaults")
     command.add_argument("--readings", help="readings topic: kafka://servers/name or a folder")
     command.add_argument("--alerts", help="alerts topic: kafka://servers/name or a folder")
     command.add_argument("--table", help="readings table: a JDBC URL or a folder")
     command.add_argument("--table-name", default=DEFAULT_TABLE, help="name of the table in the database")
+    command.add_argument("--database-connections", type=int, default=CONNECTIONS, help="connections to load over")
+    command.add_argument("--id-buckets", type=int, default=ID_BUCKETS, help="size of a new folder table's id index")
     command.add_argument(
-        "--ids-keep-their-date", action="store_true", help="in a folder table, look for a repeated id on its day only"
-    )
-    command.add_argument(
-        "--show",
-        type=lambda rows: None if rows == "all" else int(rows),
-        default=20,
-        help="messages to print per batch, or 'all'",
+        "--client",
+        type=_client_property,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help=f"a property of the broker's client, such as {GROUP_ID}=desk; give secret ones in an @FILE",
     )
+    command.add_argument("--quiet", action="store_true", help="do not print the messages")
 
 
 def _add_once(command: argparse.ArgumentParser) -> None:
@@ -184,9 +236,11 @@ def _add_once(command: argparse.ArgumentParser) -> None:
 
 
 def _add_polling(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--locations", required=True, help="catalog table or Parquet path with lat, lon and name")
+    command.add_argument("--locations", help="catalog table or Parquet path with lat, lon and name")
+    command.add_argument("--location-table", help="folder of a locations table that uploads keep current")
+    command.add_argument("--select", help="SQL that chooses what to poll on each cycle; `locations` is the table")
     command.add_argument("--endpoint", required=True, help=f"base URL of the service; its key goes in {KEY_VARIABLE}")
-    command.add_argument("--pause", type=float, default=POLL_PAUSE_SECONDS, help="seconds between cycles")
+    command.add_argument("--pause", type=float, default=POLL_PAUSE_SECONDS, help="seconds to wait after each cycle")
     command.add_argument("--limit", type=int, help="poll only this many locations")
     command.add_argument("--calls-per-second", type=float, default=HttpService.calls_per_second)
     command.add_argument("--connections", type=int, default=HttpService.connections)
@@ -201,7 +255,7 @@ def _add_start(command: argparse.ArgumentParser) -> None:
 
 
 def _add_output(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--output", help="new folder for all rows as Parquet; without it, the first are printed")
+    command.add_argument("--output", help="new folder for the rows as Parquet; without it, all are printed as JSON")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -222,10 +276,23 @@ def build_parser() -> argparse.ArgumentParser:
     add(ingest, _add_system, _add_once, _add_polling)
     command = add(process, _add_system, _add_once, _add_threshold, _add_start)
     command.add_argument("--strict", action="store_true", help="fail on a bad record instead of quarantining it")
-    add(monitor, _add_system, _add_once, _add_start).set_defaults(show=None)
+    add(monitor, _add_system, _add_once, _add_start)
+    add(lag, _add_system, _add_output).add_argument("job", choices=("process", "monitor"))
     add(chain, _add_system, _add_once, _add_polling, _add_threshold)
-    add(view, _add_system, _add_once, _add_output).add_argument("name", choices=VIEWS)
+    add(view, _add_system, _add_once, _add_output).add_argument("names", nargs="+", choices=VIEWS)
     add(backfill, _add_system, _add_threshold)
+    command = add(compact)
+    command.add_argument("table", help="folder of the readings table")
+    command.add_argument("--dates", nargs="+", help="the yyyy-MM-dd days to rewrite; by default all")
+    command.add_argument("--file-rows", type=int, default=FILE_ROWS, help="the most rows in a file")
+    command = add(expire)
+    command.add_argument("table", help="folder of the readings table")
+    command.add_argument("archive", help="folder of the archive")
+    command.add_argument("cut_off", type=date.fromisoformat, help="the first day that stays")
+    command = add(sync, _add_system)
+    command.add_argument("namespace")
+    command.add_argument("name")
+    command.add_argument("number", type=int, help="the number with which this run marks its rows")
     add(sql, _add_output).add_argument("statement")
     command = add(append, _add_output)
     command.add_argument("namespace")
@@ -242,4 +309,6 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    options.run(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session()
+    prepare(spark)
+    options.run(spark, options)

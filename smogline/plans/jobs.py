@@ -1,25 +1,29 @@
 """The ingest, process and monitor jobs, run over archived input, with and without interruptions."""
 
-from functools import reduce
+from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogline.functions import clock
-from smogline.functions.expressions import named, text
+from smogline.functions import clock, geo
+from smogline.functions.expressions import named
 from smogline.operators.alerts import decode_alerts
 from smogline.operators.calls import CYCLE_TAG_DIGITS, cycle_tag
 from smogline.operators.readings import unchecked_readings
-from smogline.schema import ALERT_COLUMNS
+from smogline.schema import ALERT_COLUMNS, MAX_TEXT_LENGTH
 from smogline.sinks.batch_log import BatchLog
+from smogline.sinks.location_table import LocationTable
 from smogline.sources.dataset import Dataset
-from smogline.sources.service import RecordedService, Service
-from smogline.sources.topics import Start
+from smogline.sources.service import RecordedService
+from smogline.sources.topics import GROUP_ID, FolderTopic, Start
 from smogline.storage import scratch_folder
 from smogline.streaming.deployment import Deployment
-from smogline.streaming.drills import crash_after_publishing
-from smogline.streaming.ingest import as_schedule
+from smogline.streaming.drills import crash_after_writing
+from smogline.streaming.ingest import CALL_SCHEMA, as_schedule
 from smogline.streaming.process import JOURNAL_SCHEMA
-from smogline.streaming.replay import Replay, chunk_ends
+from smogline.streaming.replay import Replay, chunk_ends, last_offset_before, split_at_first
+
+POLLABLE_LOCATIONS = f"SELECT * FROM locations WHERE {geo.in_range()} AND length(name) BETWEEN 1 AND {MAX_TEXT_LENGTH}"
 
 
 def _polling(data: Dataset) -> tuple[Deployment, Replay]:
@@ -27,20 +31,22 @@ def _polling(data: Dataset) -> tuple[Deployment, Replay]:
     return Deployment(data.spark, folder), Replay(as_schedule(data.poll_cycles()), f"{folder}/topics/schedule")
 
 
+def _replayed(data: Dataset, cycles: Replay) -> dict[str, Any]:
+    """The poller's settings for archived cycles, which the saved responses answer without a pause."""
+    return {"service": RecordedService(data.api_responses()), "schedule": cycles.topic, "pause_seconds": 0}
+
+
 def _processing(records: DataFrame, ends: list[int] | None = None) -> tuple[Deployment, Replay]:
     folder = scratch_folder(records.sparkSession, "process")
     replay = Replay(records, f"{folder}/topics/readings", ends)
     return Deployment(records.sparkSession, folder, readings=replay.topic), replay
 
 
-def ingest_job(spark: SparkSession, folder: str, service: Service | None = None) -> DataFrame:
-    """Poll every location on every archived cycle, and return the published readings.
-
-    The saved responses answer the calls, unless another `service` is given.
-    """
+def ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Poll every location on every archived cycle, and return the published readings."""
     data = Dataset(spark, folder)
     system, cycles = _polling(data)
-    cycles.feed(system.ingest(data.locations, service or RecordedService(data.api_responses()), schedule=cycles.topic))
+    cycles.feed(system.ingest(data.locations, **_replayed(data, cycles)))
     return unchecked_readings(system.readings.read()).drop("value")
 
 
@@ -48,9 +54,9 @@ def ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Crash the poller after it has published, restart it, and count each cycle's readings and failed calls."""
     data = Dataset(spark, folder)
     system, cycles = _polling(data)
-    job = system.ingest(data.locations, RecordedService(data.api_responses()), schedule=cycles.topic)
+    job = system.ingest(data.locations, **_replayed(data, cycles))
     cycles.release()
-    crash_after_publishing(job, "readings")
+    crash_after_writing(job, "readings")
     cycles.feed(job)
 
     published = (
@@ -70,6 +76,28 @@ def ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def poll_selected_locations(
+    spark: SparkSession, folder: str, statement: str = POLLABLE_LOCATIONS, uploads_at: str = "2024-03-09 00:00"
+) -> DataFrame:
+    """Poll what a SQL statement selects from `locations`, which takes the uploads midway, and return every call."""
+    data, scratch = Dataset(spark, folder), scratch_folder(spark, "ingest")
+    system, table = Deployment(spark, scratch), LocationTable(spark, f"{scratch}/locations")
+    calls = BatchLog(spark, f"{scratch}/calls", CALL_SCHEMA)
+
+    def poll(schedule: DataFrame) -> None:
+        cycles = Replay(schedule, f"{scratch}/topics/schedule", chunk_ends(schedule, min_chunks=1))
+        cycles.feed(system.ingest(partial(table.select, statement), journal=calls, **_replayed(data, cycles)))
+
+    earlier, later = split_at_first(as_schedule(data.poll_cycles()), uploads_at)
+    table.create(data.locations())
+    poll(earlier)
+    table.merge(data.location_uploads())
+    poll(later)
+    readings = unchecked_readings(system.readings.read()).selectExpr("message_id", "true AS published", "city", "aqi")
+    outcomes = calls.read().withColumnRenamed("city", "name").join(readings, "message_id", "left")
+    return outcomes.drop("message_id").fillna({"published": False})
+
+
 def process_job(spark: SparkSession, folder: str) -> DataFrame:
     """Consume the readings topic from its start, and return what the table, the alerts and the quarantine hold."""
     system, replay = _processing(Dataset(spark, folder).reading_messages())
@@ -90,7 +118,7 @@ def process_restart(spark: SparkSession, folder: str) -> DataFrame:
     system.table.insert(data.stored_readings())
     job = system.process(start_at=Start.EARLIEST)
     replay.release()
-    crash_after_publishing(job, "alerts")
+    crash_after_writing(job, "table")
     replay.feed(job)
 
     stored = system.table.read().selectExpr("message_id", "date", "aqi", "false AS alerted")
@@ -101,10 +129,26 @@ def process_restart(spark: SparkSession, folder: str) -> DataFrame:
     return stored.unionByName(alerts, allowMissingColumns=True).groupBy("message_id").agg(*account)
 
 
+def _check_journal(journal: DataFrame, system: Deployment) -> None:
+    """Fail unless the table, the alerts and the quarantine hold what the journal says was sent to them."""
+    sent = journal.selectExpr(
+        """stack(3, if(outcome = 'stored', 'table', NULL), message_id, if(alerted, 'alerts', NULL), message_id,
+            if(outcome IN ('stored', 'duplicate'), NULL, outcome), string(message_offset)) AS (sink, key)"""
+    )
+    held = [
+        system.table.read().selectExpr("'table'", "message_id", "-1"),
+        decode_alerts(system.alerts.read()).selectExpr("'alerts'", "message_id", "-1"),
+        system.rejects.read().selectExpr("reason", "string(message_offset)", "-1"),
+    ]
+    entries = reduce(DataFrame.union, held, sent.where("sink IS NOT NULL").selectExpr("*", "1 AS rows"))
+    if wrong := entries.groupBy("sink", "key").agg(*named(missing="sum(rows)")).where("missing != 0").first():
+        raise RuntimeError(f"the journal and the sinks disagree, for example in {wrong}")
+
+
 def process_from_latest(spark: SparkSession, folder: str, first_start: str = "2024-03-06 00:00:00") -> DataFrame:
     """Start the process job at the topic's end as of `first_start`, and return what became of each later record."""
     records = Dataset(spark, folder).reading_messages()
-    backlog = records.where(f"sent_at < TIMESTAMP_NTZ{text(first_start)}").selectExpr("max(offset)").first()[0]
+    backlog = last_offset_before(records, first_start)
     if backlog is None:
         system, replay = _processing(records)
     else:
@@ -114,6 +158,7 @@ def process_from_latest(spark: SparkSession, folder: str, first_start: str = "20
     job = system.process(start_at=Start.LATEST, journal=journal)
     job.catch_up()
     replay.feed(job)
+    _check_journal(journal.read(), system)
     return journal.read()
 
 
@@ -126,9 +171,37 @@ def monitor_job(spark: SparkSession, folder: str) -> DataFrame:
     return system.shown.read()
 
 
+def consumer_group_lag(
+    spark: SparkSession, folder: str, store_stops: str = "2024-03-06 00:00", desk_stops: str = "2024-03-01 00:00"
+) -> DataFrame:
+    """Stop two consumer groups part of the way through their topics, let a third finish, and report each one's lag."""
+    data = Dataset(spark, folder)
+    # Two systems, so that the alerts which the process job raises do not join the archived ones.
+    storing, watching = (Deployment(spark, scratch_folder(spark, purpose)) for purpose in ("process", "monitor"))
+
+    def arrive(records: DataFrame, topic: FolderTopic) -> None:
+        Replay(records, str(topic.folder), chunk_ends(records, min_chunks=1)).release_all()
+
+    for job, group, topic, (early, late) in (
+        (storing.process, "store", storing.readings, split_at_first(data.reading_messages(), store_stops)),
+        (watching.monitor, "desk", watching.alerts, split_at_first(data.alert_messages(), desk_stops)),
+    ):
+        arrive(early, topic)
+        job(start_at=Start.EARLIEST, client={GROUP_ID: group}).catch_up()
+        arrive(late, topic)
+    watching.monitor(start_at=Start.EARLIEST, client={GROUP_ID: "audit"}).catch_up()
+
+    lags = {
+        "reading_messages": storing.lag("process", "store"),
+        "alert_messages": watching.lag("monitor", "desk").union(watching.lag("monitor", "audit")),
+    }
+    labelled = (rows.selectExpr("group_id", f"'{name}' AS topic", "* EXCEPT (group_id)") for name, rows in lags.items())
+    return reduce(DataFrame.union, labelled)
+
+
 def poll_to_monitor_chain(spark: SparkSession, folder: str) -> DataFrame:
     """Run all three jobs, joined by their topics, and account for every reading from poll to table and monitor."""
     data = Dataset(spark, folder)
     system, cycles = _polling(data)
-    cycles.feed(*system.chain(data.locations, RecordedService(data.api_responses()), schedule=cycles.topic))
+    cycles.feed(*system.chain(data.locations, **_replayed(data, cycles)))
     return system.accounts()

@@ -1,26 +1,30 @@
 """Bulk work between saved responses, topics, tables and files."""
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smogline.functions.expressions import named
 from smogline.operators.locations import describe_changes, poll_list
 from smogline.operators.readings import DECODABLE, REJECT_SCHEMA, encode_readings, rejects, unchecked_readings
 from smogline.operators.readings import decode_readings as decode
 from smogline.operators.responses import rebuild_readings
 from smogline.schema import AQI_THRESHOLD, LOCATION, READING_COLUMNS
 from smogline.sinks import loading
+from smogline.sinks.archive import HourlyArchive
 from smogline.sinks.batch_log import BatchLog
 from smogline.sinks.csv_export import CsvExport
 from smogline.sinks.daily_summary import DailySummary
 from smogline.sinks.location_table import LocationTable, decode_location_uploads
 from smogline.sinks.readings_table import ParquetReadings
 from smogline.sinks.relational import Database, RelationalReadings
+from smogline.sinks.warehouse_copy import WarehouseCopy
 from smogline.sources.dataset import Dataset
 from smogline.sources.topics import FolderTopic
 from smogline.sources.warehouse import WarehouseTable, extract
 from smogline.storage import materialize, scratch_folder
-from smogline.streaming.replay import Replay, chunk_ends
+from smogline.streaming.replay import Replay, chunk_ends, last_offset_before
 
 STORED_PER_LISTED_CITY = f"""
 WITH listed AS (
@@ -87,10 +91,43 @@ def relational_load(spark: SparkSession, folder: str, database: Database | None
     return table.read()
 
 
+def database_to_warehouse_sync(
+    spark: SparkSession, folder: str, database: Database | None = None, first_sync: str = "2024-03-06 00:00"
+) -> DataFrame:
+    """Load the readings topic into a database in two stages, sync a warehouse copy three times, and return the copy.
+
+    Without a `database` an embedded one stands in, which only a local session's tasks can reach.
+    """
+    table = RelationalReadings(database or Database.embedded(spark, scratch_folder(spark, "database")))
+    copy = WarehouseCopy(spark, f"smogline_{uuid.uuid4().hex}", "readings", scratch_folder(spark, "warehouse"))
+    records, quarantine = Dataset(spark, folder).reading_messages(), _new_quarantine(spark)
+    last = last_offset_before(records, first_sync)
+    early = "false" if last is None else f"offset <= {last}"
+    for run, stage in enumerate((early, f"NOT {early}"), 1):
+        loading.backfill(records.where(stage), table, quarantine)
+        copy.sync(table, run)
+    copy.sync(table, 3)
+    return copy.read()
+
+
+def expire_old_readings(
+    spark: SparkSession, folder: str, cut_offs: tuple[date, ...] = (date(2024, 2, 23), date(2024, 2, 27))
+) -> DataFrame:
+    """Fold the old readings of a copy of the readings table into an hourly archive, and return both tiers."""
+    table = ParquetReadings(spark, scratch_folder(spark, "table"))
+    archive = HourlyArchive(spark, scratch_folder(spark, "archive"))
+    table.insert(Dataset(spark, folder).stored_readings())
+    for cut_off in cut_offs:
+        archive.expire(table, cut_off)
+    archived = archive.read().select(*named(tier="'archive'", message_id="string(NULL)"), "*")
+    remaining = table.read().select("message_id", *named(tier="'table'", readings="1L"))
+    return archived.unionByName(remaining, allowMissingColumns=True)
+
+
 def republish_stored_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the stored readings in the topic's format, and return the messages as read back."""
     topic = _new_topic(spark)
-    loading.republish(Dataset(spark, folder).stored_readings(for_json=True), topic)
+    loading.republish(Dataset(spark, folder).stored_readings(), topic)
     return unchecked_readings(topic.read())
 
 

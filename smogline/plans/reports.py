@@ -27,6 +27,11 @@ def daily_limit_exceedances(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.daily_limit_exceedances(Dataset(spark, folder).sound_readings())
 
 
+def dominant_pollutant(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading's level on the index scale, and the pollutant that decides it."""
+    return summaries.dominant_pollutant(Dataset(spark, folder).sound_readings())
+
+
 def daily_rhythm(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's air by hour of day, on weekdays and at weekends."""
     return summaries.daily_rhythm(Dataset(spark, folder).sound_readings())

@@ -12,6 +12,7 @@ from smogline.storage import scratch_folder, temporary_folder
 from smogline.streaming.alert_views import AlertArchive, AlertSessions, FrequentAlertCities
 from smogline.streaming.cooldown import AlertCooldown
 from smogline.streaming.health import AlertLatency, RejectRate
+from smogline.streaming.horizon import RecentDedup
 from smogline.streaming.levels import HourlyCityLevels, SlidingOzone
 from smogline.streaming.notifications import AboveBaseline, RaiseAndClear
 from smogline.streaming.replay import Replay
@@ -79,6 +80,11 @@ def stream_reject_rate(spark: SparkSession, folder: str) -> DataFrame:
     return _final_result(RejectRate, Dataset(spark, folder).reading_messages())
 
 
+def stream_bounded_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The storable readings, without those whose id passed within the hour before."""
+    return _final_result(RecentDedup, Dataset(spark, folder).reading_messages())
+
+
 def stream_alert_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Each alert once, with how often it was delivered."""
     return _final_result(AlertArchive, Dataset(spark, folder).alert_messages())

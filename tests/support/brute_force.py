@@ -238,6 +238,66 @@ def location_upsert(tables: Tables) -> Rows:
         yield row | {"change": change, "uploads": counts[key]}
 
 
+@exact
+def poll_selected_locations(tables: Tables) -> Rows:
+    answers, updated = grouped(responses(tables), itemgetter("cycle_id", "location_id")), list(location_upsert(tables))
+    for cycle in tables["poll_cycles"]:
+        for place in locations(tables).values() if cycle["started_at"] < datetime(2024, 3, 9) else updated:
+            if rules.in_range(place) and 1 <= len(place["name"] or "") <= 255:
+                answer = answers.get((cycle["cycle_id"], place["location_id"]), [{"reason": "fetch_failed"}])[0]
+                good = answer["reason"] is None
+                outcome = {"published": good, "city": None, "aqi": None}
+                if good:
+                    outcome |= {"city": place["name"], "aqi": answer["aqi"]}
+                yield pick(cycle, "cycle_id") | pick(place, "location_id", "lat", "lon", "name") | outcome
+
+
+@exact
+def consumer_group_lag(tables: Tables) -> Rows:
+    for group, topic, offset, stop in (
+        ("store", "reading_messages", "message_offset", datetime(2024, 3, 6)),
+        ("desk", "alert_messages", "alert_offset", datetime(2024, 3, 1)),
+        ("audit", "alert_messages", "alert_offset", datetime.max),
+    ):
+        offsets, times = ([row[name] for row in tables[topic]] for name in (offset, "sent_at"))
+        read = next((place for place, time in enumerate(times) if time >= stop), len(times))
+        lag = (max(times) - min(times[read:])) // timedelta(seconds=1) if times[read:] else 0
+        counts = {"consumed": read, "waiting": len(times) - read, "lag_seconds": lag}
+        ends = {"last_offset": max(offsets[:read], default=None), "end_offset": max(offsets, default=None)}
+        yield {"group_id": group, "topic": topic} | counts | ends
+
+
+@exact
+def database_to_warehouse_sync(tables: Tables) -> Rows:
+    early = (row["message_offset"] for row in messages(tables) if row["sent_at"] < datetime(2024, 3, 6))
+    last = max(early, default=-math.inf)
+    for row in first_storable(messages(tables)):
+        yield as_stored(row) | {"sync_run": 1 + (row["message_offset"] > last)}
+
+
+@up_to_rounding
+def expire_old_readings(tables: Tables) -> Rows:
+    moved = [row for row in sound_stored(tables) if row["date"] < "2024-02-27"]
+    means = {f"mean_{name}": name for name in POLLUTANTS}
+    blank = dict.fromkeys(("message_id", *SITE, "hour_start", "high_readings", "max_aqi", *means))
+    for message_id in stored_by_id(tables).keys() - set(map(by_id, moved)):
+        yield blank | {"tier": "table", "message_id": message_id, "readings": 1}
+    for (_, hour), rows in grouped(moved, itemgetter("site", "hour")).items():
+        counts = {"readings": len(rows), "high_readings": count_high(rows), "max_aqi": max(row["aqi"] for row in rows)}
+        levels = {mean: fmean(row[name] for row in rows) for mean, name in means.items()}
+        yield blank | pick(rows[0], *SITE) | {"tier": "archive", "hour_start": hour} | counts | levels
+
+
+@exact
+def stream_bounded_dedup(tables: Tables) -> Rows:
+    now, passed_at = datetime.min, {}
+    for row in messages(tables):
+        now = max(now, row["sent_at"])
+        if row["reason"] is None and now - passed_at.get(by_id(row), datetime.min) > HOUR:
+            passed_at[by_id(row)] = now
+            yield pick(row, "message_offset", *COLUMNS) | {"topic_time": now}
+
+
 @exact
 def refresh_daily_summary(tables: Tables) -> Rows:
     for rows in grouped(backfill_merge(tables), itemgetter("date", "city")).values():
@@ -367,7 +427,7 @@ def city_name_variants(tables: Tables) -> Rows:
     readings = Counter(row["city"] for row in tables["stored_readings"])
     places = Counter(row["name"] for row in locations(tables).values() if row["name"] is not None)
     uses = ({"name": name, "readings": readings[name], "locations": places[name]} for name in readings | places)
-    for rows in grouped(uses, lambda row: unicodedata.normalize("NFC", row["name"].strip(" ").lower())).values():
+    for rows in grouped(uses, lambda row: unicodedata.normalize("NFC", row["name"].strip().casefold())).values():
         best = min(rows, key=lambda row: (-row["readings"], -row["locations"], row["name"]))
         yield from (row | {"preferred": best["name"]} for row in rows if len(rows) > 1)
 

@@ -3,9 +3,13 @@
 import pytest
 
 from smogline.plans.catalog import PLANS
+from tests.support import brute_force
+from tests.support.compare import assert_same_rows
 from tests.support.tables import write_tables
 
 
 @pytest.mark.parametrize("name", PLANS)
 def test_no_input_gives_no_rows(spark, tmp_path, name):
-    assert PLANS[name](spark, write_tables(tmp_path).folder).collect() == []
+    nothing = write_tables(tmp_path)
+    always_listed = brute_force.consumer_group_lag(nothing) if name == "consumer_group_lag" else []
+    assert_same_rows(PLANS[name](spark, nothing.folder), always_listed)
