@@ -54,6 +54,7 @@ class Element:
     tag: str
     names: str = ""
     parent: "Element | None" = None
+    has_class: bool = False
     closed: bool = False
     size: int = 0
     holds: set[str] = field(default_factory=set)
@@ -116,16 +117,17 @@ class Page:
             if tag in _NOT_PROSE or given and ("hidden" in given or _INVISIBLE.search(given.get("style", ""))):
                 self._skipped_tag, self._skipped_depth = tag, int(not inside.endswith("/"))
             elif tag in _BLOCK_LEVEL:
-                self._open_element(tag, " ".join(filter(None, map(given.get, ("class", "id", "role")))))
+                self._open_element(tag, given)
 
-    def _open_element(self, tag: str, names: str) -> None:
+    def _open_element(self, tag: str, given: dict[str, str]) -> None:
         self._end_block()
         current = self._open[-1].tag
         if current == "p" or current in HEADINGS and tag in HEADINGS | {"p"} or len(self._open) > _DEEPEST:
             self._open.pop()
         if tag in _ENDED_BY:
             self._close(*_ENDED_BY[tag])
-        self.elements.append(Element(tag, names, self._open[-1]))
+        names = " ".join(filter(None, map(given.get, ("class", "id", "role"))))
+        self.elements.append(Element(tag, names, self._open[-1], "class" in given))
         self._open.append(self.elements[-1])
 
     def _end(self, tag: str, inside: str) -> None:

@@ -38,6 +38,7 @@ FURNITURE_WORDS = {
     "teaser", "toolbar", "topbar", "widget",
 }
 
+_PLAIN_TEXT = {"p", "div", "section", *HEADINGS} - {"h1"}
 _PUNCTUATION = ".,;:!?…。、，；：！？،؟।"
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as "has-sidebar" or "tag-social" describe an element's surroundings or subject, not the element.
@@ -47,7 +48,7 @@ _INCIDENTAL_NAMES = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*|\d+"
 _PROSE_LENGTH = 40
 _MOST_LINK_SHARE = 0.6
 _HEADLINE_BONUS = 4
-# The Gaussian kernel's width, in layout elements between two paths.
+# The Gaussian kernel's width, in boxes between two paths.
 _SMOOTHING = 0.5
 _SMOOTHING_REACH = 2
 
@@ -57,7 +58,9 @@ class TagPath:
     """A path from the root, with the totals of the blocks that end there."""
 
     tag: str
-    parent: "TagPath | None"
+    # The nearest box above this path's end. A box is an element that lays out the page rather than structuring a text.
+    outer: "TagPath | None" = None
+    is_box: bool = True
     is_furniture: bool = False
     in_article: bool = False
     has_headline: bool = False
@@ -67,21 +70,22 @@ class TagPath:
     punctuation: int = 0
     linked: int = 0
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
-    # The nearest layout element above this path's end.
-    outer: "TagPath | None" = None
 
     @property
     def box(self) -> "TagPath":
-        """The layout element that holds the blocks. One that repeats with a single block each is a mere paragraph."""
+        """The box that holds the blocks. One that repeats with a single block each is a mere paragraph."""
         is_paragraph = self.elements > 1 and self.blocks <= self.elements
-        return self if not self.outer or self.tag in LAYOUT and not is_paragraph else self.outer
+        return self if not self.outer or self.is_box and not is_paragraph else self.outer
+
+    @property
+    def block_length(self) -> float:
+        return self.length / self.blocks
 
     def fused(self) -> float:
         """Length and punctuation for each box, weighted by the length of a block and by the text outside links."""
         amount = math.sqrt(self.length * (self.punctuation + 1)) / self.box.elements
-        block_length = self.length / self.blocks
-        bonus = _HEADLINE_BONUS if self.box.has_headline or self.in_article else 1
-        return amount * block_length / (block_length + _PROSE_LENGTH) * (1 - self.linked / self.length) ** 2 * bonus
+        prose = self.block_length / (self.block_length + _PROSE_LENGTH) * (1 - self.linked / self.length) ** 2
+        return amount * prose * (_HEADLINE_BONUS if self.box.has_headline or self.in_article else 1)
 
 
 def _is_furniture(element: Element, names: str, in_article: bool, page_size: int) -> bool:
@@ -96,7 +100,7 @@ def _is_furniture(element: Element, names: str, in_article: bool, page_size: int
 def tag_paths(page: Page) -> dict[Element, TagPath]:
     """The path of every element, with the totals of the page's blocks."""
     body = page.elements[0]
-    paths, nameless = {body: TagPath(body.tag, None, elements=1)}, {body}
+    paths, nameless = {body: TagPath(body.tag, elements=1)}, {body}
     for number, element in enumerate(page.elements[1:]):
         above = paths[element.parent]
         names = _INCIDENTAL_NAMES.sub("", element.names)
@@ -107,9 +111,13 @@ def tag_paths(page: Page) -> dict[Element, TagPath]:
         position = number if element in nameless and element.tag in LAYOUT and element.holds else None
         key = element.tag, names, furniture, position
         if key not in above.children:
-            outer = above if above.tag in LAYOUT or not above.parent else above.outer
-            inside = above.in_article or element.tag == "article"
-            above.children[key] = TagPath(element.tag, above, furniture, inside, outer=outer)
+            above.children[key] = TagPath(
+                element.tag,
+                outer=above if above.is_box else above.outer,
+                is_box=element.tag in LAYOUT or element.tag == "section" and element.has_class,
+                is_furniture=furniture,
+                in_article=above.in_article or element.tag == "article",
+            )
         path = paths[element] = above.children[key]
         path.elements += 1
         path.has_headline |= "h1" in element.holds
@@ -134,7 +142,7 @@ def _outwards(box: TagPath) -> Iterator[tuple[TagPath, int]]:
 def smoothed(paths: list[TagPath]) -> dict[TagPath, float]:
     """Each path's share in the fused scores around it, which fade with every box that lies between."""
 
-    def kernel(steps: int) -> float:
+    def kernel(steps: float) -> float:
         return math.exp(-(steps**2) / (2 * _SMOOTHING**2))
 
     own, around = Counter(), Counter()
@@ -143,8 +151,18 @@ def smoothed(paths: list[TagPath]) -> dict[TagPath, float]:
     for box, score in own.items():
         for outer, steps in _outwards(box):
             around[outer] += score * kernel(steps)
-    # A box directly inside another, such as a code listing or a table cell, still belongs to the text around it.
-    return {path: max(around[box] * kernel(max(steps - 1, 0)) for box, steps in _outwards(path.box)) for path in paths}
+
+    # A box directly inside a text belongs to it if it holds a table or the like, or blocks as long as the prose.
+    prose_length, belonging = max(paths, key=TagPath.fused).block_length, Counter()
+    homes = {path: path if path.is_box else path.outer for path in paths}
+    for path, home in homes.items():
+        likeness = path.block_length / prose_length if path.tag in _PLAIN_TEXT else 1
+        belonging[home] = min(1, max(belonging[home], likeness))
+    shares = {
+        home: max(around[box] * kernel(max(steps - discount, 0)) for steps, (box, _) in enumerate(_outwards(home)))
+        for home, discount in belonging.items()
+    }
+    return {path: shares[home] for path, home in homes.items()}
 
 
 def main_blocks(source: str, threshold: float = THRESHOLD) -> list[Block]:
@@ -152,8 +170,10 @@ def main_blocks(source: str, threshold: float = THRESHOLD) -> list[Block]:
     page = Page(source)
     paths = tag_paths(page)
     blocks = [block for block in page.blocks if not paths[block.element].is_furniture]
+    if not blocks:
+        return []
     scores = smoothed(list(dict.fromkeys(paths[block.element] for block in blocks)))
-    least = threshold * max(scores.values(), default=0)
+    least = threshold * max(scores.values())
     chosen = {
         path
         for path, score in scores.items()
