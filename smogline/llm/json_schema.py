@@ -6,7 +6,7 @@ from typing import Any
 
 from smogline.functions.expressions import listed, number, text
 
-NO_PROBLEMS = "CAST(array() AS ARRAY<STRING>)"
+_NO_PROBLEMS = "CAST(array() AS ARRAY<STRING>)"
 
 # Each bound keyword, with the type that it applies to and the comparison that breaks it.
 _BOUNDS = {
@@ -23,7 +23,7 @@ _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "forma
 
 def problem_if(condition: str, problem: str) -> str:
     """An array that holds `problem` if the condition is true, and is empty otherwise."""
-    return f"if({condition}, array({text(problem)}), {NO_PROBLEMS})"
+    return f"if({condition}, array({text(problem)}), {_NO_PROBLEMS})"
 
 
 def _type_of(value: str) -> str:
@@ -42,15 +42,17 @@ def violations(value: str, schema: Mapping[str, Any], path: str = "$") -> str:
         raise ValueError(f"additionalProperties at {path} must be true or false")
     kind, amount, string = _type_of(value), f"try_cast({value} AS DOUBLE)", f"try_cast({value} AS STRING)"
     members, items = f"try_cast({value} AS MAP<STRING, VARIANT>)", f"try_cast({value} AS ARRAY<VARIANT>)"
-    found = [NO_PROBLEMS]
+    found = [_NO_PROBLEMS]
 
     def forbid(keyword: str, condition: str, only_for: str | None = None, where: str = path) -> None:
-        found.append(problem_if(f"{kind} = '{only_for}' AND {condition}" if only_for else condition, f"{where}: {keyword}"))
+        applies = f"{kind} = '{only_for}'" if only_for else "true"
+        found.append(problem_if(f"{applies} AND {condition}", f"{where}: {keyword}"))
 
     if "type" in schema:
         types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         whole = f"{kind} = 'number' AND {amount} = rint({amount})"
-        forbid("type", f"NOT ({' OR '.join(whole if name == 'integer' else f'{kind} = {text(name)}' for name in types)})")
+        allowed = " OR ".join(whole if name == "integer" else f"{kind} = {text(name)}" for name in types)
+        forbid("type", f"NOT ({allowed})")
     if "enum" in schema:
         choices = (f"to_json(parse_json({text(json.dumps(choice))}))" for choice in schema["enum"])
         forbid("enum", f"to_json({value}) NOT IN ({listed(choices)})")
@@ -74,5 +76,7 @@ def violations(value: str, schema: Mapping[str, Any], path: str = "$") -> str:
 
 
 def _each(values: str, schema: Mapping[str, Any], path: str) -> str:
+    """The distinct violations of all `values`. The path's length keeps nested lambda variables apart."""
     each = f"value{len(path)}"
-    return f"coalesce(array_distinct(flatten(transform({values}, {each} -> {violations(each, schema, path)}))), array())"
+    per_value = f"transform({values}, {each} -> {violations(each, schema, path)})"
+    return f"coalesce(array_distinct(flatten({per_value})), array())"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from smogline.algorithms.keys import first_per_key
 from smogline.functions.expressions import computed_once, listed, named, text
-from smogline.llm.json_schema import NO_PROBLEMS, problem_if, violations
+from smogline.llm.json_schema import problem_if, violations
 from smogline.storage import materialize
 
 MESSAGE_COLUMNS = {
@@ -45,7 +45,8 @@ def _reference(call_id: str) -> str:
     return f"struct(conv_id, {call_id} AS id)"
 
 
-def _json_object(**members: str) -> str:
+def _json_object(*columns: str, **members: str) -> str:
+    members |= {name: name for name in columns}
     fields = listed(f"{sql} AS {name}" for name, sql in sorted(members.items()))
     return f"to_json(struct({fields}), map('ignoreNullFields', 'false'))"
 
@@ -59,7 +60,7 @@ def _typed(messages: DataFrame) -> DataFrame:
 
 
 def _ordered_calls(calling: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
-    """One row per call: its `place` in the conversation, its canonical `arguments`, and the `problems` seen in the row."""
+    """One row per call: its `place` in the conversation, its canonical `arguments`, and its own `problems`."""
     once = first_per_key(calling, ["conv_id", "turn", "digest"], "role")
     calls = (
         computed_once(once, once.columns, order=_SORTED_CALLS)
@@ -72,7 +73,7 @@ def _ordered_calls(calling: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -
         )
         .selectExpr("conv_id", "struct(message, step) AS place", "said", "stuck", "call.*")
     )
-    by_tool = "".join(f"WHEN name = {text(name)} THEN {violations('parsed', schema)} " for name, schema in tools.items())
+    by_tool = " ".join(f"WHEN name = {text(name)} THEN {violations('parsed', tools[name])}" for name in tools)
     invalid = f"CASE WHEN parsed IS NULL THEN array('malformed_arguments') {by_tool} ELSE array('unknown_tool') END"
     checked = named(
         arguments="to_json(coalesce(parsed, CAST(arguments AS VARIANT)))",
@@ -92,7 +93,9 @@ def _unmet_dependencies(calls: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _with_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
-    linked = calls.join(links.hint("shuffle_hash"), "place", "left").join(_unmet_dependencies(calls, links), "place", "left")
+    """The messages that make calls, put together again from their linked calls."""
+    unmet = _unmet_dependencies(calls, links)
+    linked = calls.join(links.hint("shuffle_hash"), "place", "left").join(unmet, "place", "left")
     conditions = {
         "missing_id": "id IS NULL",
         "repeated_id": "id IS NOT NULL AND reference IS NULL",
@@ -100,7 +103,7 @@ def _with_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
         "unmet_dependency": "unmet",
     }
     problems = f"concat(problems, {listed(problem_if(sql, problem) for problem, sql in conditions.items())})"
-    call = _json_object(arguments="parse_json(arguments)", depends_on="depends_on", id="id", name="name", result="result")
+    call = _json_object("depends_on", "id", "name", "result", arguments="parse_json(arguments)")
     step = f"""struct(place.step, said, {call} AS json,
         transform({problems}, problem -> struct(id AS call_id, problem)) AS problems)"""
     gathered = linked.groupBy("place.message").agg(*named(steps=f"sort_array(collect_list({step}))"))
@@ -114,6 +117,12 @@ def _with_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
     return gathered.select("message.conv_id", "message.turn", "message.digest", *formatted)
 
 
+def _without_calls(rows: DataFrame, *more: str) -> DataFrame:
+    unmatched = "filter(array(struct(tool_call_id AS call_id, 'unmatched_result' AS problem)), _ -> kind = 'result')"
+    formatted = named(n_calls="0", problems=unmatched, json=_json_object("role", *more, content="text"))
+    return rows.select("conv_id", "turn", "digest", "role", *formatted)
+
+
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
     """One row for each message that is not the result of a call: its canonical `json`, `n_calls` and `problems`.
 
@@ -143,10 +152,5 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]])
     owners = first_per_key(named_calls, ["reference"], "place")
     links = materialize(owners.join(answers.hint("shuffle_hash"), "reference", "left"))
 
-    def without_calls(rows: DataFrame, **more: str) -> DataFrame:
-        unmatched = "filter(array(struct(tool_call_id AS call_id, 'unmatched_result' AS problem)), _ -> kind = 'result')"
-        formatted = named(n_calls="0", problems=unmatched, json=_json_object(content="text", role="role", **more))
-        return rows.select("conv_id", "turn", "digest", "role", *formatted)
-
-    strays = without_calls(results.join(links, "answer", "anti"), tool_call_id="tool_call_id")
-    return _with_calls(calls, links).union(strays).union(without_calls(typed.where("kind = 'plain'")))
+    strays = _without_calls(results.join(links, "answer", "anti"), "tool_call_id")
+    return _with_calls(calls, links).union(strays).union(_without_calls(typed.where("kind = 'plain'")))

@@ -72,7 +72,7 @@ def _features(counts: Sparse, sizes: np.ndarray) -> Sparse:
 
 @dataclass(frozen=True)
 class ClassifierChain:
-    """A trained chain. Model `i` has `weights[i]` for the terms, the constant, the length and the `i` earlier outputs."""
+    """Model `i` has `weights[i]` for the terms, the constant, the length and the `i` earlier outputs."""
 
     categories: tuple[str, ...]
     terms: tuple[str, ...]
@@ -198,10 +198,11 @@ def train_chain(
     marks = pc.list_flatten(table["marks"]).to_numpy().reshape(len(table), len(categories))
 
     def fit_without(category: int, left_out: int) -> np.ndarray:
-        usable = np.ones(features.shape[1], bool)
-        usable[: len(terms)] = pc.is_in(pa.array(terms, pa.string()), pa.array(screened.get((category, left_out), [""])))
+        chosen = set(screened.get((category, left_out), ()))
+        usable = np.array([term in chosen for term in terms] + [True] * (features.shape[1] - len(terms)))
         training = (fold != left_out) & (marks[:, category] != _UNLABELLED)
-        return logistic.fit(features.only(training[features.rows] & usable[features.columns]), marks[:, category], ridge)
+        entries = training[features.rows] & usable[features.columns]
+        return logistic.fit(features.only(entries), marks[:, category], ridge)
 
     weights = [fit_without(0, folds)]
     for earlier in range(len(categories) - 1):

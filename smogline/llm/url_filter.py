@@ -59,8 +59,8 @@ def _declared_target(url: str, tag: str) -> str | None:
     given, target = attributes(tag), None
     if "canonical" in given.get("rel", "").lower().split():
         target = given.get("href")
-    elif given.get("http-equiv", "").lower() == "refresh" and (found := _REFRESH_TARGET.match(given.get("content", ""))):
-        target = found[1]
+    elif given.get("http-equiv", "").lower() == "refresh":
+        target = (found := _REFRESH_TARGET.match(given.get("content", ""))) and found[1]
     try:
         return urljoin(url, html.unescape(target).strip()) if target else None
     except ValueError:
@@ -93,7 +93,8 @@ def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     url = "concat('://', address)"
     parts = addresses.select("address", *named(host=host_of(url), path=path_of(url)))
     suffixes = f"array_distinct(transform(sequence(1, {most_labels}), labels -> substring_index(host, '.', -labels)))"
-    fitting = parts.select("*", *named(suffix=f"explode({suffixes})")).join(rules, "suffix").where("startswith(path, prefix)")
+    same_host = parts.select("*", *named(suffix=f"explode({suffixes})")).join(rules, "suffix")
+    fitting = same_host.where("startswith(path, prefix)")
     longest = "max(struct(length(concat(suffix, prefix)) AS size, allows, concat(suffix, prefix) AS rule))"
     return fitting.groupBy("address").agg(*named(best=longest)).select("address", "best.rule", "best.allows")
 

@@ -70,7 +70,7 @@ def winnow(hashes: Column, window: int = WINDOW) -> Column:
 
 
 def fingerprint(text: Column, gram_words: int = GRAM_WORDS, window: int = WINDOW) -> Column:
-    """The kept hashes of a whole text in order, with the number of words before each. Null and blank texts have none."""
+    """The kept hashes of a whole text in order, with the number of words before each. A blank text has none."""
     if min(gram_words, window) < 1 or gram_words > 32:
         raise ValueError("the window must be positive, and a gram 1 to 32 words long")
     return winnow(gram_hashes(text, gram_words), window)

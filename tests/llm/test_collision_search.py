@@ -62,7 +62,8 @@ def test_the_sample_embeddings(spark, corpus):
     vectors = np.array(table["embedding"].to_pylist())
     place = {key: row for row, key in enumerate(table["vec_id"].to_pylist())}
     queries = np.array([row for key, row in place.items() if key % 20 == 0])
-    found = {(place[row.query_id], place[row.vec_id]): row.score for row in plans.embedding_neighbours(spark, str(folder)).collect()}
+    neighbours = plans.embedding_neighbours(spark, str(folder)).collect()
+    found = {(place[row.query_id], place[row.vec_id]): row.score for row in neighbours}
     assert len(found) == 20 * len(queries)
     assert found == pytest.approx({(a, b): vectors[a] @ vectors[b] for a, b in found}, abs=1e-14)
     assert recall(set(found), vectors, queries) >= 0.93

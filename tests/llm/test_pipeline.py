@@ -27,9 +27,10 @@ def folder(spark, tmp_path_factory) -> str:
     texts = {key: prose(key, 30) + ["grubbok"] * (key < 30) for key in range(150)} | PLANTED
     rows = [(key, " ".join(words)) for key, words in texts.items()]
     rows += [rows[100], (2000, None), (2001, ""), (None, "no id"), (2002, " ".join(prose("long", 60_000)))]
-    docs = documents(spark, rows).selectExpr("*", "string(NULL) AS lang", "'s' AS source", "bigint(length(text)) AS n_chars")
-    with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
-    spark.range(150).selectExpr("id AS doc_id", "1 AS quality", "int(id < 30) AS toxic").write.parquet(f"{folder}/labels.parquet")
+    others = ["string(NULL) AS lang", "'s' AS source", "bigint(length(text)) AS n_chars"]
+    with_clashing_columns(documents(spark, rows).selectExpr("*", *others)).write.parquet(f"{folder}/documents.parquet")
+    labels = spark.range(150).selectExpr("id AS doc_id", "1 AS quality", "int(id < 30) AS toxic")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

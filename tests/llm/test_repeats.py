@@ -28,7 +28,8 @@ def test_words_are_split_at_ascii_white_space_only(texts):
 @pytest.mark.parametrize("vocabulary, window, anchor_words", [(2, 12, 3), (3, 50, 8), (1000, 50, 8), (1000, 20, 12)])
 def test_equal_passages_have_equal_anchors_in_any_surroundings(vocabulary, window, anchor_words):
     draw = random.Random(vocabulary)
-    source = [word for seed in range(80) for word in prose(seed, draw.randint(1, 6), vocabulary) * draw.choice([1, 1, 7])]
+    phrases = (prose(seed, draw.randint(1, 6), vocabulary) * draw.choice([1, 1, 7]) for seed in range(80))
+    source = [word for phrase in phrases for word in phrase]
     text = [word for at in draw.choices(range(len(source)), k=200) for word in source[at : at + draw.randrange(150)]]
     found = anchors(Words(pa.array([" ".join(text)])), np.arange(len(text) - window + 1), window, anchor_words)
     passages = [tuple(text[start : start + window]) for start in range(len(found))]

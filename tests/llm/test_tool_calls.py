@@ -48,7 +48,7 @@ def test_schema_keywords(spark):
         """{"n": 10, "it's": "ABC"}""": ["$.n: maximum", "$.it's: pattern", "$.it's: maxLength"],
         '{"n": 1, "list": [{"unit": "3"}, {"unit": "m"}]}': ["$.list[].unit: enum"],
     }
-    values = spark.createDataFrame([(text,) for text in cases], "text STRING").selectExpr("*", "parse_json(text) AS value")
+    values = spark.createDataFrame(list(zip(cases)), "text STRING").selectExpr("*", "parse_json(text) AS value")
     assert dict(values.selectExpr("text", violations("value", schema)).collect()) == cases
     with pytest.raises(ValueError, match="oneOf"):
         violations("value", {"items": {"oneOf": []}})
@@ -96,7 +96,10 @@ def test_faults_and_odd_rows(spark):
             *("c unmet_dependency", "d unmet_dependency"),
             *("a cyclic_dependency", "a unmet_dependency", "b cyclic_dependency"),
         ],
-        (2, 1): ["later missing_result", "a repeated_id", "None missing_id", "None malformed_arguments", "None missing_id"],
+        (2, 1): [
+            *("later missing_result", "a repeated_id"),
+            *("None missing_id", "None malformed_arguments", "None missing_id"),
+        ],
         (3, 0): ["a $.a: required", "b unknown_tool", "c malformed_arguments"],
         (3, 2): ["a unmatched_result"],
         (3, 3): ["nobody unmatched_result"],

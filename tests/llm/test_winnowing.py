@@ -26,7 +26,8 @@ def test_each_window_keeps_its_rightmost_minimum(spark, window):
 
 def test_gram_hashes_follow_the_rolling_recurrence(spark):
     text = F.lit(" ".join(prose(0, 40)))
-    words, grams = spark.range(1).select(F.transform(F.split(text, " "), lambda word: F.xxhash64(word)), gram_hashes(text)).first()
+    word_hashes = F.transform(F.split(text, " "), lambda word: F.xxhash64(word))
+    words, grams = spark.range(1).select(word_hashes, gram_hashes(text)).first()
     rolling, expected = 0, []
     for at, entering in enumerate(words):
         rolling = (rolling << 1) ^ entering ^ (words[at - 5] << 5 if at >= 5 else 0)
@@ -39,7 +40,7 @@ def test_twelve_shared_words_always_match_and_four_never(spark):
         return " ".join(prose(f"{seed} before", before, 10**9) + passage + prose(f"{seed} after", 15, 10**9))
 
     cases = [(size, at, prose(at, size, 10**9)) for size in (4, 12) for at in range(100)]
-    rows = [(size, at, around(f"a{at}", at, passage), around(f"b{at}", 7, passage).upper()) for size, at, passage in cases]
+    rows = [(size, at, around(f"a{at}", at, words), around(f"b{at}", 7, words).upper()) for size, at, words in cases]
     pairs = spark.createDataFrame(rows, "size INT, at INT, a STRING, b STRING")
     prints = pairs.withColumns({side: fingerprint(F.col(side)) for side in "ab"})
     for size, at, found in prints.select("size", "at", matches(F.col("a"), F.col("b"))).collect():
@@ -53,7 +54,8 @@ def test_odd_rows(spark):
     assert not runs_python(prints)
     marks = F.col("fingerprint")
     found = prints.select("doc_id", marks, likeness(marks, marks), as_text(marks)).collect()
-    assert [(row[0], len(row[1]), row[2]) for row in found[:6]] == [(key, int(key in (4, None)), 1) for key, _ in rows[:6]]
+    assert [(row[0], row[2]) for row in found] == [(key, 1) for key, _ in rows]
+    assert [len(row.fingerprint) for row in found[:6]] == [0, 0, 0, 1, 1, 1]
     assert found[0][3] == "" and found[3][3] == found[5][3]
     assert found[6].fingerprint[-1].position >= 100_000 - 12
     assert len(found[6].fingerprint) == pytest.approx(100_000 * 2 / 9, rel=0.03)
