@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from smogline.algorithms.components import connected_components
 from smogline.algorithms.keys import first_per_key
 from smogline.algorithms.skew import splittable, spread_by
-from smogline.functions.expressions import named
+from smogline.functions.expressions import listed, named
 from smogline.llm.batches import list_array, matrix, sliced
 from smogline.llm.columns import shielded_documents
 from smogline.llm.minhash import MinHash
@@ -42,18 +42,19 @@ def _versioned(docs: DataFrame) -> DataFrame:
     return shielded_documents(docs).select("*", *named(size="octet_length(text)", version="xxhash64(text)"))
 
 
-def _one_per_id(rows: DataFrame) -> DataFrame:
-    return first_per_key(rows.where("doc_id IS NOT NULL"), ["doc_id"], "size DESC, version")
+def _one_per_id(rows: DataFrame, *ties: str) -> DataFrame:
+    return first_per_key(rows.where("doc_id IS NOT NULL"), ["doc_id"], listed(["size DESC", "version", *ties]))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], scheme: MinHash) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, 1 << 20):
         sets = scheme.shingle_sets(batch["text"])
-        tables = dict(zip(("bands", "signature"), scheme.sketch(sets)))
+        sketches = scheme.sketch(sets)
+        bands, signatures = (list_array(rows.ravel(), rows.shape[1] * np.arange(len(sets) + 1)) for rows in sketches)
         yield pa.record_batch(
             {name: batch[name] for name in ("doc_id", "size", "version")}
             | {"n_shingles": list(map(len, sets)), "set_name": list(map(xxhash.xxh3_128_digest, sets))}
-            | {name: list_array(rows.ravel(), rows.shape[1] * np.arange(len(sets) + 1)) for name, rows in tables.items()}
+            | {"bands": bands, "signature": signatures}
         )
 
 
@@ -154,7 +155,9 @@ def _components(nodes: DataFrame, texts: DataFrame, scheme: MinHash, tile_shingl
     return connected_components(first.toDF("a", "b").union(_tile_links(seats, candidates, scheme)))
 
 
-def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash(), tile_shingles: int = TILE_SHINGLES) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, scheme: MinHash = MinHash(), tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
     """Each document's `doc_id`, `n_shingles`, the least id that links lead to as `component_id`, and `kept` if its own.
 
     Every link is confirmed on the full sets of whole texts. A null, empty or blank text has no shingles and no links.
@@ -177,8 +180,12 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash(), tile_shi
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
-    """One row for each document that `near_duplicate_groups` keeps, with all its columns unchanged."""
-    rows = _versioned(docs)
+    """One row for each document that `near_duplicate_groups` keeps, with all its columns unchanged.
+
+    Of rows with the same id and text, that stays whose other columns come first as JSON.
+    """
+    rows, columns = _versioned(docs), shielded_documents(docs).columns
+    others = f"to_json(struct({listed(name for name in columns if name != 'text')}))"
     dropped = near_duplicate_groups(docs, scheme).where("NOT kept").select("doc_id")
-    kept = _one_per_id(rows).join(dropped, "doc_id", "anti").unionByName(rows.where("doc_id IS NULL"))
-    return kept.select(*shielded_documents(docs).columns).toDF(*docs.columns)
+    kept = _one_per_id(rows, others).join(dropped, "doc_id", "anti").unionByName(rows.where("doc_id IS NULL"))
+    return kept.select(*columns).toDF(*docs.columns)
