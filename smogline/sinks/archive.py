@@ -47,10 +47,12 @@ class HourlyArchive:
 
     def _finish_move(self, table: ParquetReadings) -> None:
         notes = table.files.notes()
-        if notes.get("ticket") == self.hours.notes().get("ticket"):
-            return
-        leaving = [Piece(*piece) for piece in notes["leaving"]]
-        days = {piece.partition for piece in leaving}
+        if leaving := list(map(Piece._make, notes.get("leaving", ()))):
+            if self.hours.notes().get("ticket") != notes["ticket"]:
+                self._add(table.files.read_pieces(leaving), {piece.partition for piece in leaving}, notes["ticket"])
+            table.files.note(leaving=[])
+
+    def _add(self, readings: DataFrame, days: set[str], ticket: str) -> None:
         singles = named(
             hour_start=clock.hour_start("hour"),
             readings="1L",
@@ -58,7 +60,7 @@ class HourlyArchive:
             max_aqi="aqi",
             **dict(zip(_SUMS, POLLUTANTS)),
         )
-        additions = sound_readings(table.files.read_pieces(leaving)).select(*SITE, *singles)
+        additions = sound_readings(readings).select(*SITE, *singles)
         sums = {name: f"sum({name})" for name in ("readings", "high_readings", *_SUMS)}
         merged = self.hours.read(days).union(additions).groupBy(*_KEY).agg(*named(max_aqi="max(max_aqi)", **sums))
-        self.hours.replace(merged, days, ticket=notes["ticket"])
+        self.hours.replace(merged, days, ticket=ticket)

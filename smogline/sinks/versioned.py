@@ -89,10 +89,16 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """The folders that the table no longer reads. They can be deleted while no job is using the table."""
-        return [f"{self._data}/{name}" for name in sorted(set(self._data.names()) - self._folders_in_use())]
+        used = {(folder, f"part={partition}") for partition, folder, _ in self._in_use()}
+        written = ((folder, part) for folder in self._data.names() for part in (self._data / folder).names() or [""])
+        return [f"{self._data}/{folder}/{part}" for folder, part in written if (folder, part) not in used]
 
-    def _folders_in_use(self) -> set[str]:
-        return {folder for _, folder, _ in (*self.pieces(), *self._notes.get("leaving", ()))}
+    def _in_use(self) -> list[Piece]:
+        return [*self.pieces(), *map(Piece._make, self._notes.get("leaving", ()))]
+
+    def note(self, **notes: object) -> None:
+        """Change the notes and no rows."""
+        self._commit([], [], notes)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, **notes: object) -> None:
         """Drop the given partitions, by default all, and put `rows` in their place."""
@@ -148,6 +154,6 @@ class VersionedTable:
                 manifest = json.dumps({"pieces": pieces, "notes": self._notes | notes})
                 self._manifests.add_text(self._manifests.numbered(self._versions).name, manifest)
                 break
-        self._recently_used.append(self._folders_in_use())
+        self._recently_used.append({piece.folder for piece in self._in_use()})
         for name in self._written.keys() - set().union(*self._recently_used):
             self._written.pop(name).remove()

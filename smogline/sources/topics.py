@@ -130,6 +130,7 @@ class FolderTopic:
         self._segments += 1
 
     def passed(self, checkpoint: str) -> str:
+        """A segment counts as a whole, even if `max_bytes_per_batch` has left some of its files for later."""
         saved = SharedPath(self.spark, checkpoint)
         if not (position := _committed_position(saved)):
             return "false"

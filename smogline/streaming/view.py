@@ -159,7 +159,8 @@ class ViewGroup(FirstArrivals):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        if len({getattr(type(view), "messages", view.folder) for view in self.views}) != 1:
+        kinds = {getattr(type(view), "messages", None) for view in self.views}
+        if len(kinds) != 1 or None in kinds:
             raise ValueError("a group needs views that all deduplicate the same kind of message")
 
     def messages(self, records: DataFrame) -> DataFrame:

@@ -278,7 +278,7 @@ def test_a_writer_removes_only_its_own_outdated_versions(spark, tmp_path):
         table.replace(spark.range(size))
     assert sorted(int(path.name.split("-")[0]) for path in (tmp_path / "data").iterdir()) == [0, 3, 4]
     assert table.read().count() == 5
-    assert [int(Path(folder).name.split("-")[0]) for folder in table.unused_folders()] == [0, 3]
+    assert [int(Path(folder).parent.name.split("-")[0]) for folder in table.unused_folders()] == [0, 3]
 
 
 def test_small_appends_are_merged(spark, tmp_path, monkeypatch):
