@@ -7,11 +7,11 @@ around the seam leaves the window's outermost tokens as they were, every pair of
 nothing outside the window can change.
 
 The trees of all words in a batch are reduced together, level by level, in array operations. Only the windows are
-merged one at a time, and those are short, recur far more often than words, and are remembered.
+encoded from single bytes, and those are short and recur far more often than words.
 """
 
-from collections.abc import Iterator
-from functools import lru_cache, partial
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -33,7 +33,6 @@ TOKEN = np.dtype("<u4")
 # The first bytes, in UTF-8, of all characters that may count as white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _LEAF_BYTES = 4
-_REMEMBERED_WINDOWS = 1 << 17
 
 
 def _starts_chunk(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -48,27 +47,30 @@ def _starts_chunk(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return marks
 
 
+def _each_once(
+    data: np.ndarray, cuts: np.ndarray, offsets: np.ndarray, translate: Callable[[pa.Array], pa.Array]
+) -> pa.Array:
+    """Translate each distinct part of `data` between `cuts` once, and join the results for each range of `offsets`."""
+    parts = binary_array(data, cuts).dictionary_encode()
+    results, bounds = raw_bytes(translate(parts.dictionary).take(parts.indices))
+    return binary_array(results, bounds[np.searchsorted(cuts, offsets)])
+
+
 class TreeEncoder:
     """Encodes and decodes batches of texts within one task."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        tokens = dict(zip(vocabulary.ids.values(), vocabulary.ids))
-        self._spellings = pa.array(list(map(tokens.get, range(max(tokens) + 1))), pa.binary())
+        self._spellings = vocabulary.spellings
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._token_starts = lru_cache(_REMEMBERED_WINDOWS)(
-            lambda window: b"".join([b"\1".ljust(len(token), b"\0") for token in vocabulary.merge(window)])
-        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets that divide them. A word that recurs is encoded only once."""
         data, offsets = raw_bytes(texts)
         marks = _starts_chunk(data, offsets)
         marks[offsets] = True
-        cuts = np.flatnonzero(marks)
-        chunks = binary_array(data, cuts).dictionary_encode()
-        ids, bounds = raw_bytes(self._encode_chunks(chunks.dictionary).take(chunks.indices))
-        return ids.view(TOKEN), bounds[np.searchsorted(cuts, offsets)] // TOKEN.itemsize
+        ids, bounds = raw_bytes(_each_once(data, np.flatnonzero(marks), offsets, self._encode_chunks))
+        return ids.view(TOKEN), bounds // TOKEN.itemsize
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids. With the leaves side by side, every node above is a range of one buffer."""
@@ -82,15 +84,18 @@ class TreeEncoder:
         data, offsets = raw_bytes(chunks)
         apart = ~_starts_chunk(data, offsets)[offsets] | (offsets == 0)
         runs = binary_array(data, offsets[apart]).cast(pa.string()).to_numpy(zero_copy_only=False)
-        words = pa.array(list(chain.from_iterable(map(self._split, runs))), pa.string()).cast(pa.binary())
-        _, bounds = raw_bytes(words)
+        _, cuts = raw_bytes(pa.array(list(chain.from_iterable(map(self._split, runs))), pa.string()))
+        return _each_once(data, cuts, offsets, self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        data, bounds = raw_bytes(words)
         starts_token = self._reduce(data, bounds)
-        if self._vocabulary.merges is None:
+        if self._vocabulary.keeps_whole_words:
             whole = np.flatnonzero(pc.is_in(words, self._spellings))
             starts_token[expand(bounds[whole] + 1, np.diff(bounds)[whole] - 1)[1]] = False
         cuts = np.flatnonzero(starts_token)
         ids = pc.index_in(binary_array(data, cuts), self._spellings).to_numpy().astype(TOKEN)
-        return binary_array(ids.view(np.uint8), np.searchsorted(cuts, offsets) * TOKEN.itemsize)
+        return binary_array(ids.view(np.uint8), np.searchsorted(cuts, bounds) * TOKEN.itemsize)
 
     def _reduce(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Marks the first byte of every token of the words between `bounds`, going up from leaves of a few bytes."""
@@ -129,13 +134,16 @@ class TreeEncoder:
         """Encode each window from its single bytes, and return the sizes of its first and its last token."""
         _, places = expand(low, high - low)
         offsets = offsets_of(high - low)
-        windows = binary_array(data[places], offsets).dictionary_encode()
-        known = pa.array(list(map(self._token_starts, windows.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
-        starts_token[places] = marks = raw_bytes(known.take(windows.indices))[0].view(bool)
+        marks, _ = raw_bytes(_each_once(data[places], offsets, offsets[[0, -1]], self._mark_windows))
+        starts_token[places] = marks = marks.view(bool)
         cuts = np.append(np.flatnonzero(marks), len(marks))
         sizes, edges = np.diff(cuts), np.searchsorted(cuts, offsets)
         return sizes[edges[:-1]], sizes[edges[1:] - 1]
 
+    def _mark_windows(self, windows: pa.Array) -> pa.Array:
+        data, offsets = raw_bytes(windows)
+        return binary_array(self._vocabulary.merge(data, offsets).view(np.uint8), offsets)
+
 
 def _encode(batches: Iterator[pa.RecordBatch], sent: Broadcast, round_trip: bool) -> Iterator[pa.RecordBatch]:
     encoder = TreeEncoder(Vocabulary(*sent.value))
@@ -160,7 +168,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool =
     rows come back as they are, and an empty table gives an empty one. Other columns are ignored. Nothing is shuffled.
     """
     encode = partial(_encode, sent=vocabulary.broadcast(docs.sparkSession), round_trip=round_trip)
-    return texts_of(docs).mapInArrow(encode, "doc_id BIGINT, ids ARRAY<INT>" + (", decoded BINARY" if round_trip else ""))
+    schema = "doc_id BIGINT, ids ARRAY<INT>" + (", decoded BINARY" if round_trip else "")
+    return texts_of(docs).mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -4,17 +4,23 @@ import base64
 import json
 import os
 from collections.abc import Mapping
-from math import inf
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from smogline.llm.batches import offsets_of
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Vocabularies are broadcast, so their size is checked.
-MAX_TOKENS = 2_000_000
+MAX_TOKENS = 1 << 21
+
+_NO_RANK = 1 << 30
+_NO_PAIR = -1
 
 # In JSON definitions these bytes are written as themselves, and the others, in order, as U+0100 and onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -28,20 +34,38 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 class Vocabulary(NamedTuple):
-    """The id of each token, and the rank of each pair that may merge.
+    """Tokens by id, and the pairs of them that may merge, as sorted arrays whose last entry stands for all others."""
 
-    Without `merges`, any two tokens may merge that spell a third, its id is the rank, and a match of the split
-    pattern that is a token already is taken as it is.
-    """
+    spellings: pa.Array
+    byte_ids: np.ndarray
+    pairs: np.ndarray
+    ranks: np.ndarray
+    merged_ids: np.ndarray
+    # Whether a match of the split pattern that is a token already is taken as it is.
+    keeps_whole_words: bool
 
-    ids: Mapping[bytes, int]
-    merges: Mapping[tuple[bytes, bytes], int] | None = None
+    @classmethod
+    def of(cls, ids: Mapping[bytes, int], merges: Mapping[tuple[bytes, bytes], int] | None = None) -> "Vocabulary":
+        """From each token's id and each pair's rank. Without `merges`, two tokens that spell a third have its id."""
+        if any(bytes([byte]) not in ids for byte in range(256)) or max(ids.values()) >= MAX_TOKENS:
+            raise ValueError(f"a vocabulary needs all 256 single bytes, and ids below {MAX_TOKENS}")
+        if keeps_whole_words := merges is None:
+            merges = {(token[:cut], token[cut:]): rank for token, rank in ids.items() for cut in range(1, len(token))}
+        table = sorted(
+            (ids[left] * MAX_TOKENS + ids[right], rank, ids[left + right])
+            for (left, right), rank in merges.items()
+            if left in ids and right in ids
+        )
+        tokens = dict(zip(ids.values(), ids))
+        spellings = pa.array(list(map(tokens.get, range(max(tokens) + 1))), pa.binary())
+        byte_ids = np.array([ids[bytes([byte])] for byte in range(256)])
+        return cls(spellings, byte_ids, *map(np.array, zip(*table, (MAX_TOKENS**2, _NO_RANK, 0))), keeps_whole_words)
 
     @classmethod
     def from_ranks(cls, path: str | Path) -> "Vocabulary":
         """From a tiktoken file, which has one base64 token and its rank per line."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
+        return cls.of({base64.b64decode(token): int(rank) for token, rank in lines})
 
     @classmethod
     def from_json(cls, path: str | Path) -> "Vocabulary":
@@ -60,27 +84,35 @@ class Vocabulary(NamedTuple):
         spelling = {token: token.translate(escapes).encode("latin-1") for token in model["vocab"]}
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = {(spelling[left], spelling[right]): rank for rank, (left, right) in enumerate(pairs)}
-        return cls({spelling[token]: number for token, number in model["vocab"].items()}, merges)
+        return cls.of({spelling[token]: number for token, number in model["vocab"].items()}, merges)
 
     def broadcast(self, spark: SparkSession) -> Broadcast:
         """Send the vocabulary to the executors, which need not see its file. `Vocabulary(*sent.value)` restores it."""
-        if len(self.ids) > MAX_TOKENS or any(bytes([byte]) not in self.ids for byte in range(256)):
-            raise ValueError(f"a vocabulary needs all 256 single bytes, and at most {MAX_TOKENS} tokens")
         return spark.sparkContext.broadcast(tuple(self))
 
-    def rank(self, left: bytes, right: bytes) -> float:
-        return self.ids.get(left + right, inf) if self.merges is None else self.merges.get((left, right), inf)
-
-    def merge(self, data: bytes) -> list[bytes]:
-        """The tokens of a few bytes: merge the pair of least rank, the leftmost first, for as long as there is one."""
-        parts = [data[at : at + 1] for at in range(len(data))]
-        ranks = list(map(self.rank, parts, parts[1:]))
-        while ranks and (least := min(ranks)) != inf:
-            at = ranks.index(least)
-            parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            if at:
-                ranks[at - 1] = self.rank(parts[at - 1], parts[at])
-            if at < len(ranks):
-                ranks[at] = self.rank(parts[at], parts[at + 1])
-        return parts
+    def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = pa.array(left * MAX_TOKENS + right).dictionary_encode()
+        places = np.searchsorted(self.pairs, distinct := wanted.dictionary.to_numpy())
+        return np.where(self.pairs[places] == distinct, places, _NO_PAIR)[wanted.indices.to_numpy()]
+
+    def merge(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Marks the first byte of every token in the short windows between `offsets`.
+
+        In each step, every window that still can merges its pair of least rank, the leftmost if there are several.
+        """
+        starts_token, starts, tokens = np.ones(len(data), bool), np.arange(len(data)), self.byte_ids[data]
+        pair, sizes = self._find(tokens, np.roll(tokens, -1)), np.diff(offsets)
+        while len(sizes):
+            offsets = offsets_of(sizes)
+            pair[offsets[1:] - 1] = _NO_PAIR
+            least = np.minimum.reduceat(self.ranks[pair] << 32 | np.arange(len(pair)), offsets[:-1])
+            merging = least >> 32 < _NO_RANK
+            at = least[merging] & 0xFFFFFFFF
+            tokens[at], starts_token[starts[at + 1]] = self.merged_ids[pair[at]], False
+            pair[at - 1] = self._find(tokens[at - 1], tokens[at])
+            pair[at] = self._find(tokens[at], tokens.take(at + 2, mode="wrap"))
+            stays = np.repeat(merging, sizes)
+            stays[at + 1] = False
+            rest, sizes = np.flatnonzero(stays), sizes[merging] - 1
+            starts, tokens, pair = starts[rest], tokens[rest], pair[rest]
+        return starts_token

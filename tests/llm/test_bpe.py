@@ -21,7 +21,8 @@ TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join),
 
 
 def library_encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ids, special_tokens={})
+    ranks = {token: rank for rank, token in enumerate(vocabulary.spellings.to_pylist())}
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def encode(encoder: TreeEncoder, texts: list[str]) -> list[list[int]]:
@@ -54,7 +55,7 @@ def test_seams_settle_for_ranks_in_any_order(seed):
     draw = random.Random(seed)
     longer = sorted({bytes(draw.choices(b"ab", k=draw.randint(2, 7))) for _ in range(60)})
     tokens = [bytes([byte]) for byte in range(256)] + draw.sample(longer, len(longer))
-    vocabulary = Vocabulary({token: rank for rank, token in enumerate(tokens)})
+    vocabulary = Vocabulary.of({token: rank for rank, token in enumerate(tokens)})
     texts = ["".join(draw.choices("aab", k=length)) for length in range(150)] + ["a" * 999, "b" + "ab" * 500]
     assert encode(TreeEncoder(vocabulary), texts) == list(map(library_encoding(vocabulary).encode_ordinary, texts))
 
@@ -73,11 +74,11 @@ def test_no_documents(spark, vocabulary):
     assert decode_documents(encode_documents(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 
-def test_other_kinds_of_vocabulary_are_refused(spark):
+def test_other_kinds_of_vocabulary_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.from_json(vocabulary_file("word_bpe_49k.json"))
     with pytest.raises(ValueError, match="256 single bytes"):
-        encode_documents(documents(spark, []), Vocabulary({b"a": 0}))
+        Vocabulary.of({b"a": 0})
 
 
 def test_the_sample_corpus(spark, corpus, corpus_rows, vocabulary):
