@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from smogline.algorithms.skew import splittable
 from smogline.functions.expressions import computed_once, named
 from smogline.llm.batches import expand, sliced
 from smogline.llm.columns import shielded_documents
@@ -75,7 +76,7 @@ def _single_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
 def _shared(stretches: DataFrame, *keys: str) -> DataFrame:
     """The values of `keys` that occur in several documents, with the least of those as `origin`."""
     spread = stretches.groupBy(*keys).agg(*named(origin="min(doc_id)", latest="max(doc_id)"))
-    return spread.where("origin < latest").drop("latest")
+    return splittable(spread.where("origin < latest").drop("latest"))
 
 
 def _beside_text(texts: DataFrame, findings: DataFrame, how: str) -> DataFrame:
