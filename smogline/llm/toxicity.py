@@ -129,6 +129,10 @@ def _log_likelihood(negative: str, positive: str) -> str:
     return f"({weighted_log(negative)} + {weighted_log(positive)} - {weighted_log(f'{negative} + {positive}')})"
 
 
+_G_STATISTIC = f"""2 * ({_log_likelihood("having0", "having1")} - {_log_likelihood("overall0", "overall1")}
+    + {_log_likelihood("overall0 - having0", "overall1 - having1")})"""
+
+
 def _screen_terms(examples: DataFrame, categories: int, folds: int) -> dict[tuple[int, int], list[str]]:
     """The terms that best tell the labels apart, for each category and left-out fold. Fold `folds` leaves out none."""
     cells = list(product(range(categories), range(folds), (0, 1)))
@@ -140,14 +144,13 @@ def _screen_terms(examples: DataFrame, categories: int, folds: int) -> dict[tupl
         models = []
         for category, left_out in product(range(categories), range(folds + 1)) if totals else ():
             used = [[f"n_{category}_{fold}_{label}" for fold in range(folds) if fold != left_out] for label in (0, 1)]
-            having = [f"({' + '.join(columns)})" for columns in used]
-            overall = [str(sum(totals[name] for name in columns)) for columns in used]
-            lacking = [f"({everyone} - {some})" for everyone, some in zip(overall, having)]
-            gain = f"{_log_likelihood(*having)} + {_log_likelihood(*lacking)} - {_log_likelihood(*overall)}"
-            models.append(f"struct({category} AS category, {left_out} AS left_out, 2 * ({gain}) AS evidence)")
+            having = [f"{' + '.join(used[label])} AS having{label}" for label in (0, 1)]
+            overall = [f"{sum(totals[name] for name in used[label])} AS overall{label}" for label in (0, 1)]
+            models.append(f"struct({category} AS category, {left_out} AS left_out, {listed(having + overall)})")
         if not models:
             return {}
-        telling = tallies.selectExpr("term", f"inline(array({listed(models)}))").where(f"evidence > {_LEAST_EVIDENCE}")
+        per_model = tallies.selectExpr("term", f"inline(array({listed(models)}))")
+        telling = per_model.select("*", *named(evidence=_G_STATISTIC)).where(f"evidence > {_LEAST_EVIDENCE}")
         rank = "row_number() OVER (PARTITION BY category, left_out ORDER BY evidence DESC, term)"
         best = telling.selectExpr("*", f"{rank} AS rank").where(f"rank <= {TERMS_PER_MODEL}")
         chosen = best.groupBy("category", "left_out").agg(*named(terms="collect_list(term)")).collect()
