@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 # Element names of the HTML standard, by how they affect the flow of text.
@@ -40,6 +41,12 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_BEYOND_UNICODE = re.compile(r"&#[0-9]{100,};?")
+
+
+def unescape(text: str) -> str:
+    """The text with its character references decoded, even those with more digits than Python will convert."""
+    return html.unescape(_BEYOND_UNICODE.sub("\ufffd", text)) if "&" in text else text
 
 
 def attributes(source: str) -> dict[str, str]:
@@ -79,7 +86,8 @@ class Page:
         self._pending: list[str] = []
         self._linked = 0
         self._in_link = False
-        self._skipped_tag, self._skipped_depth = "", 0
+        # The tag of the hidden element being skipped, if any, and the tags that are open in it.
+        self._hidden, self._open_in_hidden = "", Counter()
 
         parts = _MARKUP.split(source)
         for text, slash, tag, inside in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
@@ -94,8 +102,8 @@ class Page:
             element.parent.holds.update(element.holds, [element.tag])
 
     def _add_text(self, text: str) -> None:
-        if not self._skipped_depth:
-            self._pending.append(text := html.unescape(text))
+        if not self._hidden:
+            self._pending.append(text := unescape(text))
             self._linked += self._in_link and len(text.strip())
 
     def _end_block(self) -> None:
@@ -106,8 +114,10 @@ class Page:
             self._pending, self._linked = [], 0
 
     def _start(self, tag: str, inside: str) -> None:
-        if self._skipped_depth:
-            self._skipped_depth += tag == self._skipped_tag
+        if tag == self._hidden == "p":
+            self._hidden = ""
+        if self._hidden:
+            self._open_in_hidden[tag] += 1
         elif tag in _BREAKS:
             self._end_block()
         elif tag == "a":
@@ -115,7 +125,7 @@ class Page:
         elif tag not in _VOID and tag not in ("html", "body"):
             given = attributes(inside) if inside else {}
             if tag in _NOT_PROSE or given and ("hidden" in given or _INVISIBLE.search(given.get("style", ""))):
-                self._skipped_tag, self._skipped_depth = tag, int(not inside.endswith("/"))
+                self._hidden, self._open_in_hidden = "" if inside.endswith("/") else tag, Counter([tag])
             elif tag in _BLOCK_LEVEL:
                 self._open_element(tag, given)
 
@@ -131,8 +141,10 @@ class Page:
         self._open.append(self.elements[-1])
 
     def _end(self, tag: str, inside: str) -> None:
-        if self._skipped_depth:
-            self._skipped_depth -= tag == self._skipped_tag
+        if self._hidden and self._open_in_hidden[tag]:
+            self._open_in_hidden[tag] -= 1
+            if not self._open_in_hidden[self._hidden]:
+                self._hidden = ""
         elif tag == "a":
             self._in_link = False
         elif tag in _BLOCK_LEVEL or tag in _BREAKS:
@@ -143,7 +155,7 @@ class Page:
         for depth in range(len(self._open) - 1, 0, -1):
             element = self._open[depth]
             if element.tag in tags:
-                element.closed, self._in_link = True, False
+                element.closed, self._in_link, self._hidden = True, False, ""
                 del self._open[depth:]
             if element.closed or element.tag in barriers:
                 return

@@ -41,8 +41,8 @@ FURNITURE_WORDS = {
 _PLAIN_TEXT = {"p", "div", "section", *HEADINGS} - {"h1"}
 _PUNCTUATION = ".,;:!?…。、，；：！？،؟।"
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes such as "has-sidebar" or "tag-social" describe an element's surroundings or subject, not the element.
-_INCIDENTAL_NAMES = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*|\d+")
+# In classes such as "has-sidebar", "tag-social" or "post-header", those words do not make the element furniture.
+_INCIDENTAL_NAMES = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|(?:article|entry|post)[-_]+header)|\d+")
 
 # The length at which a path's average block counts half as prose.
 _PROSE_LENGTH = 40

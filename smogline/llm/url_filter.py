@@ -4,7 +4,6 @@ Redirects and canonical links say that two addresses are the same page. The conn
 the alias groups, so a page cannot escape a block behind a chain of redirects, however long.
 """
 
-import html
 import re
 from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from smogline.algorithms.components import connected_components
 from smogline.algorithms.skew import splittable
 from smogline.functions.expressions import named
-from smogline.llm.html_blocks import attributes
+from smogline.llm.html_blocks import attributes, unescape
 from smogline.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -62,7 +61,7 @@ def _declared_target(url: str, tag: str) -> str | None:
     elif given.get("http-equiv", "").lower() == "refresh":
         target = (found := _REFRESH_TARGET.match(given.get("content", ""))) and found[1]
     try:
-        return urljoin(url, html.unescape(target).strip()) if target else None
+        return urljoin(url, unescape(target).strip()) if target else None
     except ValueError:
         return None
 
