@@ -1,7 +1,7 @@
 """Formatting chat logs with tool use: each call with its result, in a valid order, checked, as canonical JSON.
 
 Only DataFrame and SQL functions are used. Calls and results meet in a hash join on conversation and call id, and are
-gathered again only by message. So no conversation is ever brought together, and plain messages are not shuffled.
+gathered again only by message. So no whole conversation is ever in one task, and plain messages are not shuffled.
 """
 
 from collections.abc import Mapping
@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from smogline.algorithms.keys import first_per_key
+from smogline.algorithms.running import INTEGER_BLOCKS, with_preceding
 from smogline.functions.expressions import computed_once, listed, named, text
 from smogline.llm.json_schema import problem_if, violations
 from smogline.storage import materialize
@@ -154,3 +155,22 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]])
 
     strays = _without_calls(results.join(links, "answer", "anti"), "tool_call_id")
     return _with_calls(calls, links).union(strays).union(_without_calls(typed.where("kind = 'plain'")))
+
+
+def transcripts(formatted: DataFrame, messages_per_part: int = 512) -> DataFrame:
+    """The result of `link_tool_calls` as one `json` array per `conv_id` and `part`, with the messages in order.
+
+    A conversation of more than `messages_per_part` messages continues in further parts, so no row grows without bound.
+    """
+    ordered = named(conversation="struct(conv_id)", order=f"coalesce(turn, {2**63 - 1}L)")
+    messages = materialize(formatted.select("digest", "json", *ordered))
+    turns = materialize(messages.groupBy("conversation", "order").count())
+    starts = with_preceding(turns, "sum", "count", ["conversation"], "order", INTEGER_BLOCKS)
+    place = "preceding + row_number() OVER (PARTITION BY conversation, order ORDER BY digest) - 1"
+    joined = "concat('[', array_join(sort_array(collect_list(struct(place, json))).json, ','), ']')"
+    return (
+        messages.join(starts, ["conversation", "order"])
+        .select("conversation.conv_id", "json", *named(place=place))
+        .groupBy("conv_id", *named(part=f"place div {messages_per_part:d}"))
+        .agg(*named(n_messages="count(*)", json=joined))
+    )

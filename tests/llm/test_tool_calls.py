@@ -7,7 +7,7 @@ import pytest
 
 from smogline.functions.expressions import listed
 from smogline.llm.json_schema import violations
-from smogline.llm.tool_calls import MESSAGE_COLUMNS, link_tool_calls
+from smogline.llm.tool_calls import MESSAGE_COLUMNS, link_tool_calls, transcripts
 from tests.llm.support import runs_python, with_clashing_columns
 
 SCHEMA = listed(f"{name} {kind}" for name, kind in MESSAGE_COLUMNS.items())
@@ -118,3 +118,12 @@ def test_faults_and_odd_rows(spark):
 def test_logs_without_tool_columns(spark, copies):
     messages = spark.createDataFrame([(1, 0, "user", "hi")] * copies, "conv_id INT, turn INT, role STRING, text STRING")
     assert [row.json for row in link_tool_calls(messages, {}).collect()] == ['{"content":"hi","role":"user"}'] * copies
+
+
+def test_a_long_conversation_continues_in_further_parts(spark):
+    turns = [-3, 0, 7, 2**50, None]
+    rows = [(conv_id, turn, "user", str(turn), None, None) for conv_id in (1, None) for turn in reversed(turns)]
+    parts = transcripts(link_tool_calls(spark.createDataFrame(rows, SCHEMA), TOOLS), messages_per_part=3).collect()
+    found = {(row.conv_id, row.part): [message["content"] for message in json.loads(row.json)] for row in parts}
+    halves = list(map(str, turns[:3])), list(map(str, turns[3:]))
+    assert found == {(conv_id, part): half for conv_id in (1, None) for part, half in enumerate(halves)}
