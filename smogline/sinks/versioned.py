@@ -18,6 +18,10 @@ from smogline.storage import OwnedFolder, SharedPath, read_parquet
 MERGE_FACTOR = 16
 
 
+class ConflictError(RuntimeError):
+    """Another writer has replaced the same rows first. The change was not made."""
+
+
 class Piece(NamedTuple):
     """A folder with rows of one partition, and the number of appends in it. That is 0 for a rewritten partition."""
 
@@ -125,7 +129,8 @@ class VersionedTable:
         appends = 1
         while crowded := self._crowded(appends):
             appends *= MERGE_FACTOR
-            self._commit(crowded, self._write(self.read_pieces(crowded), appends), {})
+            with suppress(ConflictError):
+                self._commit(crowded, self._write(self.read_pieces(crowded), appends), {})
 
     def _crowded(self, appends: int) -> list[Piece]:
         alike = sorted(piece for piece in self.pieces() if piece.appends == appends)
@@ -148,7 +153,7 @@ class VersionedTable:
         while True:
             current = self.pieces()
             if not gone.issubset(current):
-                raise RuntimeError(f"another writer has changed the same rows of {self._data}")
+                raise ConflictError(str(self._data))
             pieces = [piece for piece in current if piece not in gone] + added
             with suppress(FileExistsError):
                 manifest = json.dumps({"pieces": pieces, "notes": self._notes | notes})

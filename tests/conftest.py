@@ -1,4 +1,5 @@
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -11,6 +12,11 @@ from tests.support.tables import Tables, write_tables
 
 pytest.register_assert_rewrite("tests.support.compare")
 
+# For thousands of tiny jobs: the quick compiler only, and the cheapest way to start Hadoop's many chmod processes.
+JAVA_OPTIONS = ["-XX:+UseParallelGC", "-XX:ReservedCodeCacheSize=512m", "-XX:TieredStopAtLevel=1"]
+if sys.platform == "linux":
+    JAVA_OPTIONS.append("-Djdk.lang.Process.launchMechanism=vfork")
+
 
 def data_folder() -> Path:
     if not os.environ.get("TEST_DATA_DIR"):
@@ -39,7 +45,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.ui.showConsoleProgress": "false",
         # Without Hadoop's native library, the default manager starts a process for every rename.
         "spark.sql.streaming.checkpointFileManagerClass": (

@@ -288,3 +288,12 @@ def test_small_appends_are_merged(spark, tmp_path, monkeypatch):
         table.append(spark.range(number, number + 1))
     assert [piece.appends for piece in table.pieces()] == [4, 1]
     assert sorted(row.id for row in table.read().collect()) == list(range(5))
+
+
+def test_of_two_writers_that_replace_the_same_rows_one_fails(spark, tmp_path):
+    first, second = (VersionedTable(spark, str(tmp_path), "id BIGINT") for _ in range(2))
+    first.append(spark.range(2))
+    pieces = second.pieces()
+    first.swap(pieces, first.read())
+    pytest.raises(versioned.ConflictError, second.swap, pieces, second.read_pieces(pieces))
+    assert second.read().count() == 2
