@@ -33,6 +33,12 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def _without_overlaps(places: np.ndarray) -> np.ndarray:
+    """Of pairs at consecutive places, which share a token, the first, the third and so on."""
+    run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) == 1, 0, places))
+    return places[(places - run_starts) % 2 == 0]
+
+
 class Vocabulary(NamedTuple):
     """Tokens by id, and the pairs of them that may merge, as sorted arrays whose last entry stands for all others."""
 
@@ -96,23 +102,31 @@ class Vocabulary(NamedTuple):
         return np.where(self.pairs[places] == distinct, places, _NO_PAIR)[wanted.indices.to_numpy()]
 
     def merge(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Marks the first byte of every token in the short windows between `offsets`.
+        """Marks the first byte of every token in the windows between `offsets`.
 
-        In each step, every window that still can merges its pair of least rank, the leftmost if there are several.
+        In each step, every window merges its pairs of least rank from left to right, up to the first merge that
+        makes a pair which must come before the others. So even a long run of one byte takes only a few steps.
         """
         starts_token, starts, tokens = np.ones(len(data), bool), np.arange(len(data)), self.byte_ids[data]
         pair, sizes = self._find(tokens, np.roll(tokens, -1)), np.diff(offsets)
         while len(sizes):
             offsets = offsets_of(sizes)
             pair[offsets[1:] - 1] = _NO_PAIR
-            least = np.minimum.reduceat(self.ranks[pair] << 32 | np.arange(len(pair)), offsets[:-1])
-            merging = least >> 32 < _NO_RANK
-            at = least[merging] & 0xFFFFFFFF
-            tokens[at], starts_token[starts[at + 1]] = self.merged_ids[pair[at]], False
-            pair[at - 1] = self._find(tokens[at - 1], tokens[at])
-            pair[at] = self._find(tokens[at], tokens.take(at + 2, mode="wrap"))
-            stays = np.repeat(merging, sizes)
-            stays[at + 1] = False
-            rest, sizes = np.flatnonzero(stays), sizes[merging] - 1
-            starts, tokens, pair = starts[rest], tokens[rest], pair[rest]
+            ranks = self.ranks[pair]
+            least = np.repeat(np.minimum.reduceat(ranks, offsets[:-1]), sizes)
+            stays = least < _NO_RANK
+            at = _without_overlaps(np.flatnonzero(stays & (ranks == least)))
+            window, merged = np.searchsorted(offsets, at, side="right") - 1, self.merged_ids[pair[at]]
+            follows = (np.diff(at, prepend=-3) == 2) & (at != offsets[window])
+            before = self._find(np.where(follows, merged, tokens[at - 1]), merged)
+            after = self._find(merged, tokens.take(at + 2, mode="wrap"))
+            interruptions = offsets_of(np.minimum(self.ranks[before], self.ranks[after]) <= ranks[at])
+            now = interruptions[:-1] == interruptions[np.searchsorted(window, window)]
+
+            at = at[now]
+            tokens[at], pair[at] = merged[now], after[now]
+            pair[at - 1 - follows[now]] = before[now]
+            starts_token[starts[at + 1]] = stays[at + 1] = False
+            merges, rest = np.bincount(window[now], minlength=len(sizes)), np.flatnonzero(stays)
+            sizes, starts, tokens, pair = (sizes - merges)[merges > 0], starts[rest], tokens[rest], pair[rest]
         return starts_token

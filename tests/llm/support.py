@@ -38,7 +38,8 @@ def words_of(text: str | None) -> list[str]:
 
 def removed_words(rows: Rows, window: int = 50) -> list[set[int]]:
     """For each row, the positions that lie in a window which a smaller id has too."""
-    windows = [list(zip(*(words_of(text)[shift:] for shift in range(window)))) for _, text in rows]
+    texts = (words_of(text) for _, text in rows)
+    windows = [[" ".join(words[start : start + window]) for start in range(len(words) - window + 1)] for words in texts]
     origin = {}
     for (doc_id, _), own in zip(rows, windows):
         for passage in own if doc_id is not None else ():

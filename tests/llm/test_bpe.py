@@ -60,6 +60,11 @@ def test_seams_settle_for_ranks_in_any_order(seed):
     assert encode(TreeEncoder(vocabulary), texts) == list(map(library_encoding(vocabulary).encode_ordinary, texts))
 
 
+def test_a_run_that_shifts_every_seam_is_still_encoded(vocabulary):
+    head, body, *_ = library_encoding(vocabulary).encode_ordinary("x" + "a" * 64)
+    assert encode(TreeEncoder(vocabulary), ["x" + "a" * 400_000]) == [[head] + [body] * 100_000]
+
+
 def test_odd_rows_survive_the_round_trip(spark, vocabulary):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, " " + "-" * 20_001)]
     rows += [(5, " ".join(prose(5, 400_000))), (6, "".join(random.Random(6).choices("acgt", k=20_000)))]
