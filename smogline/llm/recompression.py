@@ -9,6 +9,7 @@ passage, and in each step gives up an edge symbol if that could have joined some
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -67,10 +68,10 @@ def anchors(words: Words, starts: np.ndarray, window: int, anchor_words: int) ->
     """The anchor of each passage of `window` words at `starts`. Equal passages have equal anchors, without exception.
 
     The anchor is the first symbol of at least `anchor_words` words to form in the interior, the least name deciding
-    between several. Neighbouring passages mostly share it. If the interior runs out first, as it does inside a long
-    run, the passage is its own anchor.
+    between several. Neighbouring passages mostly share it. If the interior runs out first, as it does where a few
+    words repeat over and over, the anchor is the least name of any `anchor_words` consecutive words of the passage.
     """
-    chosen = words.name(starts, starts + window)
+    chosen, unanchored = np.zeros(len(starts), np.uint64), np.ones(len(starts), bool)
     waiting, low, high = np.arange(len(starts)), starts, starts + window
     for cuts, names, new_start, new_end in rounds(words) if len(starts) else ():
         low, high = new_start[low], new_end[high]
@@ -81,9 +82,12 @@ def anchors(words: Words, starts: np.ndarray, window: int, anchor_words: int) ->
         if found.any():
             first, last = first[found], beyond[found] - 1
             rivals = [long_names[np.minimum(first + step, last)] for step in range((last - first).max() + 1)]
-            chosen[waiting[found]] = np.minimum.reduce(rivals)
+            chosen[waiting[found]], unanchored[waiting[found]] = np.minimum.reduce(rivals), False
         going_on = ~found & (low < high)
         if not going_on.any():
             break
         waiting, low, high = waiting[going_on], low[going_on], high[going_on]
+    rest, width = starts[unanchored], min(anchor_words, window)
+    parts = (words.name(rest + shift, rest + shift + width) for shift in range(window - width + 1))
+    chosen[unanchored] = reduce(np.minimum, parts)
     return chosen

@@ -41,6 +41,13 @@ def test_one_anchor_serves_many_windows():
     assert len(set(found)) < len(found) / 12
 
 
+@pytest.mark.parametrize("period", [1, 2, 3, 5])
+def test_the_anchor_does_not_flicker_where_a_few_words_repeat(period):
+    for seed in range(20):
+        found = anchors(Words(pa.array([" ".join(prose(seed, period) * 300)])), np.arange(250), 50, 8)
+        assert np.count_nonzero(np.diff(found)) == 0
+
+
 def assert_cut_exactly(docs, rows, **options):
     result = {(row.doc_id, row.text): row for row in cut_repeats(docs, **options).collect()}
     assert result.keys() == set(rows)
