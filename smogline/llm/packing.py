@@ -131,7 +131,7 @@ def place_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS)
     pieces = pieces.drop("pool", *_PLACE.names)
     row_hash = F.xxhash64(*map(identifier, pieces.columns))
     pooled = pieces.withColumn("pool", F.pmod(row_hash, F.lit(pools)))
-    dealt = pooled.repartition(min(pools, task_count(pieces)), "pool")
+    dealt = pooled.repartitionById(min(pools, task_count(pieces)), F.col("pool").cast("int"))
     ordered = dealt.sortWithinPartitions("pool", F.desc("length"), row_hash)
     return ordered.mapInArrow(partial(_place, capacity=capacity, pools=pools), StructType([*pooled.schema, *_PLACE]))
 
