@@ -5,9 +5,15 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-# The arrays derived from a text take some twenty times its size, so tasks handle this much text at a time.
-SLICE_BYTES = 2 << 20
+# The arrays derived from a text take some fifty times its size, so tasks handle this much text at a time.
+SLICE_BYTES = 1 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send its Python workers a few slices at a time, for executors with little memory to spare."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 * SLICE_BYTES))
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
