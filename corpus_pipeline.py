@@ -2,12 +2,14 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the dataset folder. All but the last return rows with the
 columns of `docs`, whatever further columns those have and whatever they are called. A stage given no rows returns none.
+Stages can run alone, so each lowers the session's size of Arrow batches, of which workers hold several copies.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.llm import plans
+from smogline.llm.batches import limit_batches
 from smogline.llm.columns import shielded
 from smogline.llm.near_duplicates import drop_near_duplicates
 from smogline.llm.repeats import cut_repeats
@@ -20,6 +22,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Each row is judged by its text alone, and a null text like an empty one. Without labels, every row stays.
     """
+    limit_batches(spark)
     return drop_toxic(docs, plans.labelled_chain(spark, sf_dir), plans.HARMFUL)
 
 
@@ -28,6 +31,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Rows that share an id leave one, with the longest text. Rows without an id or without words match nothing.
     """
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -36,6 +40,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes. One that loses none stays as it is, even with a null id or text.
     """
+    limit_batches(spark)
     rows = shielded(docs, "doc_id", "text", "n_chars")
     cut = cut_repeats(rows).where("n_removed = 0 OR n_removed < n_words").withColumn("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
@@ -48,6 +53,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, also a repeated one or one without an id. A null or empty text is a lone separator.
     """
+    limit_batches(spark)
     return plans.packing_manifest(docs, with_ids=True)
 
 
