@@ -1,7 +1,7 @@
 """Cutting out the long passages that an earlier document already holds.
 
 1. Recompression gives every window of words an anchor: a high-level symbol that any equal window has too.
-   Consecutive windows with one anchor form a *stretch*, so the shuffles carry one row for some fifteen windows.
+   Consecutive windows with one anchor form a *stretch*, so the shuffles carry one row for some twenty windows.
 2. A stretch whose anchor occurs in no other document is settled: none of its windows is a repeat.
 3. A stretch whose name, which covers all its words, occurs in an earlier document is a repeat as a whole.
 4. Only different stretches around one anchor, as at the edges of a repeat, are compared window by window.
