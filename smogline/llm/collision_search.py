@@ -108,17 +108,20 @@ class SortedProjections:
         seen = query_ids[:, None] == self._ids
         k = min(k, len(self._ids))
 
-        nearest_pilot = self._distance((directions @ self._vectors[:_PILOTS].T).max(axis=1))
-        active, radii = np.arange(len(queries)), np.maximum(nearest_pilot / self._settings.growth, _LEAST_RADIUS)
+        pilots = np.where(seen[:, :_PILOTS], -self._scale, directions @ self._vectors[:_PILOTS].T)
+        radii = np.maximum(self._distance(pilots.max(axis=1)) / self._settings.growth, _LEAST_RADIUS)
+        active, best = np.arange(len(queries)), np.full((len(queries), k), -np.inf)
         while len(active):
             counts = self.collisions(directions[active], radii)
             # The k most frequent colliders are verified in any case, since their scores bound the final radius.
             enough = np.clip(np.sort(counts, axis=1, kind="stable")[:, -k], 1, self._threshold)
             for query, frequent in zip(active, counts >= enough[:, None]):
                 rows = np.flatnonzero(frequent & ~seen[query])
-                scores[query, rows] = (self._vectors[rows] * queries[query]).sum(axis=1)
-                seen[query, rows] = True
-            needed = self._distance(np.partition(scores[active], -k, axis=1)[:, -k] / lengths[active])
+                # Unlike a matrix product, this gives equal vectors exactly equal scores wherever they stand.
+                products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), queries[query])
+                scores[query, rows], seen[query, rows] = products, True
+                best[query] = np.sort(np.append(best[query], products[products > best[query, 0]]))[-k:]
+            needed = self._distance(best[active, 0] / lengths[active])
             unsure = ~(needed <= radii) & ~seen[active].all(axis=1)
             active, radii = active[unsure], np.fmin(radii * self._settings.growth, needed)[unsure]
         return scores
@@ -129,11 +132,9 @@ class SortedProjections:
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
         """The `k` best verified vectors of each query."""
         scores = self.verified_scores(query_ids, queries, k)
-        least = np.partition(scores, -min(k, len(self._ids)), axis=1)[:, -min(k, len(self._ids)), None]
-        query, row = np.nonzero((scores >= least) & (scores > -np.inf))
-        order = np.lexsort((self._ids[row], -scores[query, row], query))
-        best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-        query, row = query[best], row[best]
+        verified = map(np.flatnonzero, scores > -np.inf)
+        best = [rows[np.lexsort((self._ids[rows], -own[rows]))[:k]] for own, rows in zip(scores, verified)]
+        query, row = np.repeat(np.arange(len(best)), list(map(len, best))), np.concatenate(best)
         return pa.table([query_ids[query], self._ids[row], scores[query, row]], schema=_FOUND)
 
 
