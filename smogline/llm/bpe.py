@@ -30,6 +30,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 TOKEN = np.dtype("<u4")
 
+# A word is encoded once in each slice, so slices are larger here than elsewhere.
+ENCODING_SLICE_BYTES = 2 << 20
+
 # The first bytes, in UTF-8, of all characters that may count as white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _LEAF_BYTES = 4
@@ -147,7 +150,7 @@ class TreeEncoder:
 
 def _encode(batches: Iterator[pa.RecordBatch], sent: Broadcast, round_trip: bool) -> Iterator[pa.RecordBatch]:
     encoder = TreeEncoder(Vocabulary(*sent.value))
-    for batch in sliced(batches):
+    for batch in sliced(batches, ENCODING_SLICE_BYTES):
         values, offsets = encoder.encode(batch["text"])
         columns = {"doc_id": batch["doc_id"], "ids": list_array(values.view(np.int32), offsets)}
         if round_trip:

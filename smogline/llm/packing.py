@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from smogline.algorithms.skew import task_count
 from smogline.functions.expressions import identifier, named
 from smogline.llm.batches import binary_array, expand, offsets_of, sliced
-from smogline.llm.bpe import TOKEN, TreeEncoder
+from smogline.llm.bpe import ENCODING_SLICE_BYTES, TOKEN, TreeEncoder
 from smogline.llm.columns import texts_of
 from smogline.llm.vocabulary import Vocabulary
 
@@ -78,7 +78,7 @@ def _cut(
     batches: Iterator[pa.RecordBatch], sent: Broadcast, capacity: int, separator_id: int
 ) -> Iterator[pa.RecordBatch]:
     encoder = TreeEncoder(Vocabulary(*sent.value))
-    for batch in sliced(batches):
+    for batch in sliced(batches, ENCODING_SLICE_BYTES):
         ids, offsets = encoder.encode(batch["text"])
         ids, totals = np.insert(ids, offsets[1:], separator_id), np.diff(offsets) + 1
         rows, ordinals = expand(np.zeros_like(totals), -(-totals // capacity))
