@@ -30,9 +30,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 TOKEN = np.dtype("<u4")
 
-# A word is encoded once in each slice, so slices are larger here than elsewhere.
+# A word is looked up once in each slice, so slices are larger here than elsewhere.
 ENCODING_SLICE_BYTES = 2 << 20
 
+# How much an encoder remembers from one slice to the next, once for chunks of text and once for the words in them.
+MEMO_BYTES = 12 << 20
+
 # The first bytes, in UTF-8, of all characters that may count as white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _LEAF_BYTES = 4
@@ -59,20 +62,49 @@ def _each_once(
     return binary_array(results, bounds[np.searchsorted(cuts, offsets)])
 
 
+class Memo:
+    """The most recently used byte strings with their translations, within `limit` bytes."""
+
+    _OFFSET_BYTES = 8
+
+    def __init__(self, limit: int):
+        self._limit = limit
+        self._parts = self._results = pa.array([], pa.binary())
+
+    def through(self, translate: Callable[[pa.Array], pa.Array], parts: pa.Array) -> pa.Array:
+        """The translation of each of the distinct `parts`. Only those that are not remembered reach `translate`."""
+        asked_at = pc.index_in(self._parts, parts)
+        sources = np.full(len(parts), -1)
+        sources[asked_at.drop_null().to_numpy()] = np.flatnonzero(asked_at.is_valid())
+        new = np.flatnonzero(sources < 0)
+        sources[new] = len(self._parts) + np.arange(len(new))
+        results = pa.concat_arrays([self._results, translate(parts.take(new))]).take(sources)
+
+        unused = asked_at.is_null()
+        parts_by_age = pa.concat_arrays([parts, self._parts.filter(unused)])
+        results_by_age = pa.concat_arrays([results, self._results.filter(unused)])
+        sizes = pc.add(pc.binary_length(parts_by_age), pc.binary_length(results_by_age)).to_numpy()
+        fitting = np.searchsorted(np.cumsum(sizes + self._OFFSET_BYTES), self._limit, side="right")
+        self._parts, self._results = parts_by_age[:fitting], results_by_age[:fitting]
+        return results
+
+
 class TreeEncoder:
-    """Encodes and decodes batches of texts within one task."""
+    """Encodes and decodes batches of texts within one task. `memo_bytes` affects only the speed."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, memo_bytes: int = MEMO_BYTES):
         self._vocabulary = vocabulary
         self._spellings = vocabulary.spellings
         self._split = regex.compile(SPLIT_PATTERN).findall
+        self._chunks, self._words = Memo(memo_bytes), Memo(memo_bytes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets that divide them. A word that recurs is encoded only once."""
         data, offsets = raw_bytes(texts)
         marks = _starts_chunk(data, offsets)
         marks[offsets] = True
-        ids, bounds = raw_bytes(_each_once(data, np.flatnonzero(marks), offsets, self._encode_chunks))
+        encode_chunks = partial(self._chunks.through, self._encode_chunks)
+        ids, bounds = raw_bytes(_each_once(data, np.flatnonzero(marks), offsets, encode_chunks))
         return ids.view(TOKEN), bounds // TOKEN.itemsize
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -88,7 +120,7 @@ class TreeEncoder:
         apart = ~_starts_chunk(data, offsets)[offsets] | (offsets == 0)
         runs = binary_array(data, offsets[apart]).cast(pa.string()).to_numpy(zero_copy_only=False)
         _, cuts = raw_bytes(pa.array(list(chain.from_iterable(map(self._split, runs))), pa.string()))
-        return _each_once(data, cuts, offsets, self._encode_words)
+        return _each_once(data, cuts, offsets, partial(self._words.through, self._encode_words))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         data, bounds = raw_bytes(words)

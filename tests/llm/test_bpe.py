@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from smogline.llm import plans
-from smogline.llm.bpe import SPLIT_PATTERN, TreeEncoder, decode_documents, encode_documents
+from smogline.llm.bpe import SPLIT_PATTERN, Memo, TreeEncoder, decode_documents, encode_documents
 from smogline.llm.vocabulary import Vocabulary, vocabulary_file
 from tests.llm.support import as_tuples, documents, prose, with_clashing_columns
 
@@ -60,6 +60,27 @@ def test_seams_settle_for_ranks_in_any_order(seed):
     assert encode(TreeEncoder(vocabulary), texts) == list(map(library_encoding(vocabulary).encode_ordinary, texts))
 
 
+def test_the_memo_forgets_what_was_used_longest_ago():
+    translated, memo = [], Memo(limit=30)
+
+    def upper(parts: pa.Array) -> pa.Array:
+        translated.append(b"".join(parts.to_pylist()))
+        return pa.array([part.upper() for part in parts.to_pylist()], pa.binary())
+
+    for letters in (b"a b c", b"d a", b"", b"c b a d"):
+        assert memo.through(upper, pa.array(letters.split(), pa.binary())).to_pylist() == letters.upper().split()
+    assert translated == [b"abc", b"d", b"", b"c"]
+
+
+@pytest.mark.parametrize("memo_bytes", [0, 300, 1 << 20])
+def test_earlier_slices_do_not_change_the_ids_of_later_ones(vocabulary, memo_bytes):
+    draw, encoder, library = random.Random(0), TreeEncoder(vocabulary, memo_bytes), library_encoding(vocabulary)
+    for _ in range(40):
+        texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(12))) for _ in range(draw.randrange(30))]
+        for _ in range(2):
+            assert encode(encoder, texts) == list(map(library.encode_ordinary, texts))
+
+
 def test_a_run_that_shifts_every_seam_is_still_encoded(vocabulary):
     head, body, *_ = library_encoding(vocabulary).encode_ordinary("x" + "a" * 64)
     assert encode(TreeEncoder(vocabulary), ["x" + "a" * 400_000]) == [[head] + [body] * 100_000]
