@@ -81,35 +81,3 @@ class SiteSketches(_DailySketches):
             .agg(*figures)
             .where("readings IS NOT NULL")
         )
-
-
-class StoredIdFilter:
-    """A split-block Bloom filter over message ids, kept as a table with one row per block.
-
-    An id sets one bit in each of the eight words of its block. With 32 ids to a block, that takes 2.25 bytes
-    per id and wrongly admits about 1 unknown id in 1,000. It is built by an aggregation and probed by a join,
-    so no machine ever has to hold all of it.
-    """
-
-    IDS_PER_BLOCK = 32
-    _WORDS = {f"word{index}": f"shiftleft(1L, int(shiftright(_bits, {6 * index}) & 63))" for index in range(8)}
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, listed(f"{name} BIGINT" for name in ("block", *self._WORDS)))
-
-    @staticmethod
-    def _hashed(rows: DataFrame, blocks: int) -> DataFrame:
-        return rows.select("*", *named(block=f"pmod(xxhash64(message_id), {blocks})", _bits="xxhash64(1, message_id)"))
-
-    def build(self, stored: DataFrame) -> None:
-        """Summarise the ids of `stored`, in place of any earlier summary."""
-        blocks = stored.count() // self.IDS_PER_BLOCK + 1
-        words = named(**{name: f"bit_or({bit})" for name, bit in self._WORDS.items()})
-        summary = self._hashed(stored.select("message_id"), blocks).groupBy("block").agg(*words)
-        self.table.replace(summary, blocks=blocks)
-
-    def screen(self, messages: DataFrame) -> DataFrame:
-        """Add `maybe_stored`, which is never false for a summarised id."""
-        all_set = " AND ".join(f"({name} & {bit}) != 0" for name, bit in self._WORDS.items())
-        probes = self._hashed(messages, self.table.notes()["blocks"]).join(self.table.read(), "block", "left")
-        return probes.select(*messages.columns, *named(maybe_stored=f"({all_set}) IS TRUE"))

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogline.analytics.sketches import QuantileSketches, SiteSketches, StoredIdFilter
+from smogline.analytics.sketches import QuantileSketches, SiteSketches
 from smogline.models import apportionment, city_kinds, index_bands, mixtures, outlook
 from smogline.models.saved import SavedModel
 from smogline.operators.readings import STORABLE, decode_readings
+from smogline.sinks.id_filter import StoredIdFilter
 from smogline.sources.dataset import Dataset
 from smogline.storage import materialize, materialized, scratch_folder
 

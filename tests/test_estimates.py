@@ -9,10 +9,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from smogline.analytics.sketches import QuantileSketches, SiteSketches, StoredIdFilter
+from smogline.analytics.sketches import QuantileSketches, SiteSketches
 from smogline.models.apportionment import MARKERS, SourceProfiles
 from smogline.models.index_bands import IndexBands
 from smogline.plans import estimates
+from smogline.sinks.id_filter import StoredIdFilter
 from tests.support import brute_force, rules
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.records import POLLUTANTS, READING, SENT_AT, reading_text

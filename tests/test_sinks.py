@@ -76,6 +76,32 @@ def test_a_small_insert_reads_a_small_part_of_the_ids(spark, tmp_path):
     assert (table.read().count(), table.read(["2030-01-01"]).count()) == (1601, 0)
 
 
+def test_a_batch_with_ids_for_every_bucket_opens_only_those_of_its_repeats(spark, tmp_path):
+    table = ParquetReadings(spark, str(tmp_path), id_buckets=16, ids_per_file=50)
+    table.insert(readings(spark, *({"message_id": str(number)} for number in range(1600))))
+    arrivals = readings(spark, *({"message_id": str(number), "date": "2030-01-01"} for number in range(1599, 2100)))
+    with table.unseen(arrivals) as unseen:
+        assert 0 < spark.read.parquet(*unseen.inputFiles()).count() < 300
+        assert unseen.count() == 500
+
+
+def test_the_id_filter_misses_no_id_as_it_grows_or_after_a_stop(spark, tmp_path, monkeypatch):
+    def first(count):
+        return readings(spark, *({"message_id": str(number)} for number in range(count)))
+
+    table = ParquetReadings(spark, str(tmp_path), id_buckets=2, ids_per_file=1)
+    with monkeypatch.context() as without_filter:
+        without_filter.setattr(table.id_filter, "extend", lambda added, earlier: None)
+        table.insert(first(10))
+    table.insert(first(20))
+    fail_once_after(monkeypatch, table.id_filter, "extend")
+    pytest.raises(OSError, table.insert, first(30))
+    for count, blocks in [(40, 2), (160, 11)]:
+        table.insert(first(count))
+        assert table.id_filter.table.notes()["blocks"] == blocks
+        assert table.read().count() == table.id_filter.suspects(first(count)).count() == count
+
+
 def test_compaction_keeps_every_row_and_leaves_tidy_days_alone(spark, tmp_path, monkeypatch):
     table, other_writer = (ParquetReadings(spark, str(tmp_path)) for _ in range(2))
     dates = [*["2024-01-05"] * 5, "2024-01-06", "", " odd"]
