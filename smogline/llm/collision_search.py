@@ -139,7 +139,9 @@ class SortedProjections:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS embedding")
+    """The rows that take part. Single-precision vectors travel as they are, and are widened only inside a task."""
+    component = "FLOAT" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "DOUBLE"
+    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", f"CAST(embedding AS ARRAY<{component}>) AS embedding")
     finite = f"forall(embedding, x -> x IS NOT NULL AND abs(x) < {INFINITY})"
     sound = typed.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
     return materialize(first_per_key(sound, ["vec_id"], "embedding"))
@@ -163,7 +165,8 @@ def nearest_neighbours(
 
     def search_cell(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("vec_id")
-        is_query, ids, values = cell["is_query"].to_numpy(), cell["vec_id"].to_numpy(), matrix(cell["embedding"])
+        is_query, ids = cell["is_query"].to_numpy(), cell["vec_id"].to_numpy()
+        values = matrix(cell["embedding"]).astype(np.float64, copy=False)
         asked = np.flatnonzero(is_query)
         if len(asked) in (0, len(cell)):
             return _FOUND.empty_table()

@@ -35,11 +35,12 @@ def test_most_neighbours_are_found_without_verifying_everything(shape):
     assert np.isfinite(index.verified_scores(queries, vectors[queries], 20)).mean() < 0.4
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("component", ["DOUBLE", "FLOAT"])
+def test_odd_rows(spark, component):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (1, [3.0, 1.0]), (2, [-1.0, 0.0]), (2, [-1.0, 0.0]), (2, [9.0, 0.0]), (None, [5.0, 0.0])]
     rows += [(3, [1.0, 0.0]), (4, [1.0, 0.0, 0.0]), *enumerate(unusable, 10)]
-    vectors = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
+    vectors = with_clashing_columns(spark.createDataFrame(rows, SCHEMA.replace("DOUBLE", component)))
     found = nearest_neighbours(vectors.where("vec_id NOT IN (1, 2, 3)"), vectors)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 3.0), (0, 2, 3, 1.0), (0, 3, 2, -1.0)]
 
@@ -51,6 +52,12 @@ def test_ties_in_a_crowd_go_to_the_smallest_ids_across_shards(spark):
     assert sorted(row[:3] for row in found.collect()) == expected
 
 
+def test_a_query_keeps_its_precision_against_single_precision_vectors(spark):
+    queries = spark.createDataFrame([(0, [0.1, 0.0])], SCHEMA)
+    vectors = spark.createDataFrame([(1, [0.1, 1.0])], SCHEMA.replace("DOUBLE", "FLOAT"))
+    assert [row.score for row in nearest_neighbours(queries, vectors).collect()] == [0.1 * float(np.float32(0.1))]
+
+
 def test_no_vectors(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert nearest_neighbours(nothing, nothing).collect() == []
