@@ -85,7 +85,7 @@ def _deployment(spark: SparkSession, options: argparse.Namespace) -> Deployment:
         readings=options.readings and open_topic(spark, options.readings, dict(options.client)),
         alerts=options.alerts and open_topic(spark, options.alerts, dict(options.client)),
         table=open_table(spark, table, options.table_name, options.database_connections, options.id_buckets),
-        console=Console(options.quiet),
+        console=Console(options.quiet, options.gather),
     )
 
 
@@ -229,6 +229,7 @@ def _add_system(command: argparse.ArgumentParser) -> None:
         help=f"a property of the broker's client, such as {GROUP_ID}=desk; give secret ones in an @FILE",
     )
     command.add_argument("--quiet", action="store_true", help="do not print the messages")
+    command.add_argument("--gather", action="store_true", help="on a cluster, print them here and not on the executors")
 
 
 def _add_once(command: argparse.ArgumentParser) -> None:

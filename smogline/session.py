@@ -37,6 +37,11 @@ def prepare(spark: SparkSession) -> None:
     spark.conf.set(DUPLICATE_KEYS, "true")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks itself, without executors in other processes."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings for the block. A stream that starts within it keeps them, as it copies its session."""

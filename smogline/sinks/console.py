@@ -1,25 +1,64 @@
 """Showing messages and results on the console."""
 
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from smogline.session import is_local
+
 _LINES_PER_WRITE = 4096
 
 
+def _print_here(messages: DataFrame) -> None:
+    for block in batched(messages.select("value").toLocalIterator(prefetchPartitions=True), _LINES_PER_WRITE):
+        print("\n".join(value for (value,) in block), flush=True)
+
+
+def _print_on_executors(messages: DataFrame) -> None:
+    def print_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import fcntl
+
+        for batch in batches:
+            lines = b"".join(value + b"\n" for value in batch["value"].to_pylist())
+            # An executor's tasks share one pipe, in which long writes would otherwise cut into each other.
+            fcntl.lockf(sys.stdout, fcntl.LOCK_EX)
+            try:
+                sys.stdout.buffer.write(lines)
+                sys.stdout.buffer.flush()
+            finally:
+                fcntl.lockf(sys.stdout, fcntl.LOCK_UN)
+        yield from ()
+
+    values = messages.selectExpr("CAST(value AS BINARY) AS value")
+    values.mapInArrow(print_batches, values.schema).write.save(format="noop", mode="append")
+
+
 @dataclass(frozen=True)
 class Console:
-    """Prints everything that it is given, unless it is `quiet`. Rows are fetched one partition at a time."""
+    """Prints everything that it is given, unless it is `quiet`.
+
+    On a cluster each executor prints the messages that it holds to its own console, which Spark keeps as that
+    executor's stderr log, so no machine has to take a whole topic. With `gather` they are fetched and printed by the
+    submitting process instead, one partition at a time. A local session has only that one console.
+    """
 
     quiet: bool = False
+    gather: bool = False
 
     def show(self, messages: DataFrame) -> None:
         """Print the `value` of every message exactly as it is."""
-        if not self.quiet:
-            for block in batched(messages.select("value").toLocalIterator(prefetchPartitions=True), _LINES_PER_WRITE):
-                print("\n".join(value for (value,) in block), flush=True)
+        if self.quiet:
+            return
+        if self.gather or is_local(messages.sparkSession):
+            _print_here(messages)
+        else:
+            _print_on_executors(messages)
 
     def show_rows(self, rows: DataFrame) -> None:
-        """Print every row as one line of JSON."""
-        self.show(rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false')) AS value"))
+        """Print every row of a result as one line of JSON, in the process that asked for it."""
+        if not self.quiet:
+            _print_here(rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false')) AS value"))
