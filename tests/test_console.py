@@ -13,6 +13,7 @@ from tests.support.records import frame
 
 PRINTING_PLANS = [
     "consumer_group_lag",
+    "poll_to_monitor_chain",
 ]
 
 LONG_MESSAGES = """
