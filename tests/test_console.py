@@ -14,6 +14,7 @@ from tests.support.records import frame
 PRINTING_PLANS = [
     "consumer_group_lag",
     "poll_to_monitor_chain",
+    "ingest_job",
 ]
 
 LONG_MESSAGES = """
