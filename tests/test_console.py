@@ -15,6 +15,7 @@ PRINTING_PLANS = [
     "consumer_group_lag",
     "poll_to_monitor_chain",
     "ingest_job",
+    "ingest_restart",
 ]
 
 LONG_MESSAGES = """
