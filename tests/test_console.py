@@ -16,6 +16,7 @@ PRINTING_PLANS = [
     "poll_to_monitor_chain",
     "ingest_job",
     "ingest_restart",
+    "poll_selected_locations",
 ]
 
 LONG_MESSAGES = """
