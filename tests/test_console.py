@@ -17,6 +17,7 @@ PRINTING_PLANS = [
     "ingest_job",
     "ingest_restart",
     "poll_selected_locations",
+    "monitor_job",
 ]
 
 LONG_MESSAGES = """
