@@ -18,6 +18,7 @@ PRINTING_PLANS = [
     "ingest_restart",
     "poll_selected_locations",
     "monitor_job",
+    "process_restart",
 ]
 
 LONG_MESSAGES = """
