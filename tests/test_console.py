@@ -19,6 +19,7 @@ PRINTING_PLANS = [
     "poll_selected_locations",
     "monitor_job",
     "process_restart",
+    "process_job",
 ]
 
 LONG_MESSAGES = """
