@@ -26,17 +26,18 @@ class StoredIdFilter:
         return rows.select("*", *named(block=f"pmod(xxhash64(message_id), {blocks})", _bits="xxhash64(1, message_id)"))
 
     def _bits(self, rows: DataFrame, blocks: int) -> DataFrame:
-        return self._hashed(rows.select("message_id"), blocks).select("block", *named(**self._WORDS))
+        # In a large filter a task's ids hardly share a block, so one hash is shuffled for each and not eight words.
+        hashes = self._hashed(rows.select("message_id"), blocks).select("block", "_bits").repartition("block")
+        return self._folded(hashes.select("block", *named(**self._WORDS)))
 
-    def _save(self, bits: DataFrame, blocks: int, room: int) -> None:
-        words = named(**{name: f"bit_or({name})" for name in self._WORDS})
-        self.table.replace(bits.groupBy("block").agg(*words), blocks=blocks, room=room)
+    def _folded(self, bits: DataFrame) -> DataFrame:
+        return bits.groupBy("block").agg(*named(**{name: f"bit_or({name})" for name in self._WORDS}))
 
     def build(self, stored: DataFrame, growth: int = 1) -> None:
         """Summarise the ids of `stored`, in place of any earlier summary, with space for `growth` times as many."""
         ids = stored.count()
         blocks = growth * ids // self.IDS_PER_BLOCK + 1
-        self._save(self._bits(stored, blocks), blocks, room=blocks * self.IDS_PER_BLOCK - ids)
+        self.table.replace(self._bits(stored, blocks), blocks=blocks, room=blocks * self.IDS_PER_BLOCK - ids)
 
     def extend(self, added: DataFrame, earlier: DataFrame) -> None:
         """Take in the ids of `added`. The `earlier` ids are read only if the filter is full or absent.
@@ -45,7 +46,8 @@ class StoredIdFilter:
         """
         notes = self.table.notes()
         if "room" in notes and (room := notes["room"] - added.count()) >= 0:
-            self._save(self.table.read().union(self._bits(added, notes["blocks"])), notes["blocks"], room)
+            bits = self._folded(self.table.read().union(self._bits(added, notes["blocks"])))
+            self.table.replace(bits, blocks=notes["blocks"], room=room)
         else:
             self.build(earlier.select("message_id").union(added.select("message_id")), growth=2)
 

@@ -120,12 +120,13 @@ class VersionedTable:
         """
         self._commit(pieces, self._write(rows, 0, file_by), notes)
 
-    def append(self, rows: DataFrame, dropping: Iterable[Piece] = (), **notes: object) -> None:
+    def append(self, rows: DataFrame, dropping: Iterable[Piece] = (), in_place: bool = False, **notes: object) -> None:
         """Add `rows`, and in the same change drop the pieces `dropping`. Only the new rows are written.
 
         Small appends are merged from time to time, so that a partition's pieces grow with their logarithm.
+        With `in_place`, each task writes the rows that it holds, without a shuffle.
         """
-        self._commit(list(dropping), self._write(rows, appends=1), notes)
+        self._commit(list(dropping), self._write(rows, appends=1, in_place=in_place), notes)
         appends = 1
         while crowded := self._crowded(appends):
             appends *= MERGE_FACTOR
@@ -137,15 +138,16 @@ class VersionedTable:
         per_partition = (list(pieces) for _, pieces in groupby(alike, lambda piece: piece.partition))
         return [piece for pieces in per_partition if len(pieces) >= MERGE_FACTOR for piece in pieces]
 
-    def _write(self, rows: DataFrame, appends: int, file_by: str | None = None) -> list[Piece]:
+    def _write(self, rows: DataFrame, appends: int, file_by: str | None = None, in_place: bool = False) -> list[Piece]:
         folder = OwnedFolder(self._data, f"{self._versions:012d}")
         self._written[folder.name] = folder
         places = {"part": "string"} | ({file_by: "long"} if file_by else {})
         layout = reduce(lambda schema, place: schema.add(*place), places.items(), StructType(list(self.schema)))
         placed = rows.select("*", *named(part=self._part)).to(layout)
-        # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-        dealt = placed.repartition(*places) if file_by else placed.hint("rebalance", "part")
-        dealt.write.parquet(str(folder), mode="append", partitionBy=list(places))
+        if not in_place:
+            # Rebalancing gives a small partition one file, and splits a large one over many tasks.
+            placed = placed.repartition(*places) if file_by else placed.hint("rebalance", "part")
+        placed.write.parquet(str(folder), mode="append", partitionBy=list(places))
         return [Piece(name.removeprefix("part="), folder.name, appends) for name in folder.names()]
 
     def _commit(self, dropped: list[Piece], added: list[Piece], notes: dict) -> None:

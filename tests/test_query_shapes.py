@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from smogline.analytics import statistics
 from smogline.operators.readings import decode_readings, first_storable
 from smogline.plans.catalog import PLANS
+from smogline.schema import READING as READING_SCHEMA
 from smogline.sinks.readings_table import ParquetReadings
 from smogline.sources.dataset import Dataset
+from tests.support.records import READING
 
 
 @pytest.fixture
@@ -60,3 +64,41 @@ def test_a_small_insert_does_not_shuffle_the_table(spark, odd, tmp_path, explain
         plan = explain(unseen.select("message_id"))
     assert "hashpartitioning" not in plan
     assert set(re.findall("ReadSchema: (.*)", plan)) == {"struct<message_id:string>"}
+
+
+def numbered_readings(spark, count, days=1):
+    """Readings made up for the tests, in two tasks that each hold all the days."""
+    rows = spark.range(0, count, 1, 2).withColumns({name: F.lit(value) for name, value in READING.items()})
+    varied = {"message_id": F.expr("string(id)"), "date": F.expr(f"string(DATE'2024-01-01' + int(id % {days}))")}
+    return rows.withColumns(varied).to(READING_SCHEMA)
+
+
+def test_a_backfill_marks_its_rows_without_shuffling_the_table(spark, odd, explain):
+    assert not re.search("Exchange|Join", explain(PLANS["backfill_merge"](spark, odd.folder)))
+
+
+def test_rows_are_marked_only_while_the_earlier_folders_stand(spark, tmp_path):
+    table = ParquetReadings(spark, str(tmp_path))
+    table.insert(numbered_readings(spark, 1))
+    earlier = table.pieces()
+    table.insert(numbered_readings(spark, 2))
+    assert sorted(table.read_marked(earlier).select("message_id", "inserted").collect()) == [("0", False), ("1", True)]
+    table.compact()
+    pytest.raises(ValueError, table.read_marked, earlier)
+
+
+@pytest.mark.parametrize(("days", "shuffled", "files"), [(2, False, 4), (20, True, 20)])
+def test_a_bulk_insert_shuffles_only_to_avoid_small_files(spark, tmp_path, monkeypatch, explain, days, shuffled, files):
+    table, write, plans = ParquetReadings(spark, str(tmp_path), ids_per_file=100), DataFrameWriter.parquet, []
+
+    def recorded(writer, path, **options):
+        plans.append(explain(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    rows = numbered_readings(spark, 48_000, days).withColumn("ozone", F.expr("double(message_id)"))
+    table.insert(rows)
+    assert bool(re.search(r"\) Exchange\nInput .*ozone", plans[-1])) == shuffled
+    table.insert(rows)
+    assert len(table.read().inputFiles()) == files
+    assert table.read().count() == table.read().intersect(rows).count() == 48_000
