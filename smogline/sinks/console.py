@@ -1,7 +1,10 @@
 """Showing messages and results on the console."""
 
+import io
+import os
 import sys
 from collections.abc import Iterator
+from contextlib import nullcontext
 from dataclasses import dataclass
 from itertools import batched
 
@@ -18,19 +21,38 @@ def _print_here(messages: DataFrame) -> None:
         print("\n".join(value for (value,) in block), flush=True)
 
 
-def _print_on_executors(messages: DataFrame) -> None:
+def _share_stdout() -> str | None:
+    """A path at which other processes on this machine can append to this one's output. None if they cannot."""
+    buffer = getattr(sys.stdout, "buffer", None)
+    if sys.platform != "linux" or not isinstance(getattr(buffer, "raw", buffer), io.FileIO):
+        return None
+    import fcntl
+
+    path = f"/proc/{os.getpid()}/fd/{sys.stdout.fileno()}"
+    sys.stdout.flush()
+    try:
+        os.close(os.open(path, os.O_WRONLY | os.O_NONBLOCK | os.O_NOCTTY))
+        # In a file, this process would otherwise write over what the others have added.
+        fcntl.fcntl(sys.stdout, fcntl.F_SETFL, fcntl.fcntl(sys.stdout, fcntl.F_GETFL) | os.O_APPEND)
+    except OSError:
+        return None
+    return path
+
+
+def _print_on_executors(messages: DataFrame, path: str | None = None) -> None:
     def print_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import fcntl
 
-        for batch in batches:
-            lines = b"".join(value + b"\n" for value in batch["value"].to_pylist())
-            # An executor's tasks share one pipe, in which long writes would otherwise cut into each other.
-            fcntl.lockf(sys.stdout, fcntl.LOCK_EX)
-            try:
-                sys.stdout.buffer.write(lines)
-                sys.stdout.buffer.flush()
-            finally:
-                fcntl.lockf(sys.stdout, fcntl.LOCK_UN)
+        with open(path, "ab") if path else nullcontext(sys.stdout.buffer) as console:
+            for batch in batches:
+                lines = b"".join(value + b"\n" for value in batch["value"].to_pylist())
+                # An executor's tasks share one pipe, in which long writes would otherwise cut into each other.
+                fcntl.lockf(console, fcntl.LOCK_EX)
+                try:
+                    console.write(lines)
+                    console.flush()
+                finally:
+                    fcntl.lockf(console, fcntl.LOCK_UN)
         yield from ()
 
     values = messages.selectExpr("CAST(value AS BINARY) AS value")
@@ -42,8 +64,9 @@ class Console:
     """Prints everything that it is given, unless it is `quiet`.
 
     On a cluster each executor prints the messages that it holds to its own console, which Spark keeps as that
-    executor's stderr log, so no machine has to take a whole topic. With `gather` they are fetched and printed by the
-    submitting process instead, one partition at a time. A local session has only that one console.
+    executor's stderr log, so no machine has to take a whole topic. The tasks of a local session write straight to the
+    caller's terminal, pipe or file. With `gather` the messages are fetched and printed by the submitting process
+    instead, one partition at a time. So they are if local tasks cannot open its output, as in a notebook.
     """
 
     quiet: bool = False
@@ -53,10 +76,14 @@ class Console:
         """Print the `value` of every message exactly as it is."""
         if self.quiet:
             return
-        if self.gather or is_local(messages.sparkSession):
+        if self.gather:
             _print_here(messages)
-        else:
+        elif not is_local(messages.sparkSession):
             _print_on_executors(messages)
+        elif path := _share_stdout():
+            _print_on_executors(messages, path)
+        else:
+            _print_here(messages)
 
     def show_rows(self, rows: DataFrame) -> None:
         """Print every row of a result as one line of JSON, in the process that asked for it."""

@@ -1,5 +1,7 @@
 """Where the jobs print their messages. The cluster's address and the messages are made up for the tests."""
 
+import gzip
+import socket
 import subprocess
 import sys
 from contextlib import redirect_stdout
@@ -80,3 +82,65 @@ def test_results_and_gathered_messages_reach_the_caller_and_quiet_prints_nowhere
     Console(gather=True).show(messages)
     Console().show_rows(messages)
     assert (capsys.readouterr().out, executor_log.read_text()) == ('a\n{"value":"a"}\n', "")
+
+
+@pytest.fixture
+def fetched(spark, monkeypatch):
+    """The columns of every frame whose rows are fetched one partition at a time."""
+    columns, frames = [], type(spark.range(0))
+    to_local_iterator = frames.toLocalIterator
+
+    def recorded(rows, **options):
+        columns.extend(rows.columns)
+        return to_local_iterator(rows, **options)
+
+    monkeypatch.setattr(frames, "toLocalIterator", recorded)
+    return columns
+
+
+@pytest.mark.parametrize("name", PRINTING_PLANS)
+def test_in_a_local_session_the_tasks_print_every_message(spark, odd, fetched, tmp_path, monkeypatch, name):
+    show, given = Console.show, []
+
+    def recorded(console, messages):
+        given.extend(f"{row.value}\n" for row in messages.collect())
+        show(console, messages)
+
+    monkeypatch.setattr(Console, "show", recorded)
+    with (tmp_path / "out").open("w") as out, redirect_stdout(out):
+        PLANS[name](spark, odd.folder)
+    assert "value" not in fetched
+    assert sorted((tmp_path / "out").read_bytes().split(b"\n")) == sorted("".join(given).encode().split(b"\n")) != [b""]
+
+
+def test_the_caller_and_its_tasks_share_a_file_without_overwriting_each_other(spark, fetched, tmp_path):
+    with (tmp_path / "out").open("w") as out, redirect_stdout(out):
+        print("before")
+        Console().show(frame(spark, [("message",)], "value STRING"))
+        print("after")
+    assert ((tmp_path / "out").read_text(), fetched) == ("before\nmessage\nafter\n", [])
+
+
+def test_local_tasks_keep_long_messages_whole_in_the_callers_pipe(spark, fetched, tmp_path):
+    messages = spark.range(0, 400, 1, 4).selectExpr("repeat(concat('<', id, chr(233), '>'), 5000) AS value")
+    with (
+        (tmp_path / "out").open("w") as out,
+        subprocess.Popen(["cat"], stdin=subprocess.PIPE, stdout=out, text=True) as reader,
+        redirect_stdout(reader.stdin),
+    ):
+        Console().show(messages)
+    assert not fetched
+    printed = (tmp_path / "out").read_bytes().splitlines()
+    assert sorted(printed) == sorted(f"<{number}é>".encode() * 5000 for number in range(400))
+
+
+def test_an_output_that_tasks_cannot_write_to_still_gets_the_messages(spark, tmp_path):
+    messages = frame(spark, [("a",)], "value STRING")
+    near, far = socket.socketpair()
+    with near, far:
+        for stream in (near.makefile("w"), open(near.fileno(), "w", closefd=False), gzip.open(tmp_path / "out", "wt")):
+            with stream, redirect_stdout(stream):
+                Console().show(messages)
+        near.shutdown(socket.SHUT_WR)
+        assert far.recv(100) == b"a\na\n"
+    assert gzip.decompress((tmp_path / "out").read_bytes()) == b"a\n"
