@@ -1,5 +1,6 @@
 """Showing messages and results on the console."""
 
+import codecs
 import io
 import os
 import sys
@@ -22,10 +23,12 @@ def _print_here(messages: DataFrame) -> None:
 
 
 def _share_stdout() -> str | None:
-    """A path at which other processes on this machine can append to this one's output. None if they cannot."""
+    """A path at which other processes on this machine can append UTF-8 to this one's output. None if they cannot."""
     buffer = getattr(sys.stdout, "buffer", None)
     if sys.platform != "linux" or not isinstance(getattr(buffer, "raw", buffer), io.FileIO):
         return None
+    if codecs.lookup(sys.stdout.encoding).name != "utf-8":
+        return None
     import fcntl
 
     path = f"/proc/{os.getpid()}/fd/{sys.stdout.fileno()}"
@@ -40,10 +43,16 @@ def _share_stdout() -> str | None:
 
 
 def _print_on_executors(messages: DataFrame, path: str | None = None) -> None:
+    def open_at_once(name: str, flags: int) -> int:
+        # A named pipe whose reader has left would otherwise keep the task waiting for another.
+        descriptor = os.open(name, flags | os.O_NONBLOCK | os.O_NOCTTY)
+        os.set_blocking(descriptor, True)
+        return descriptor
+
     def print_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import fcntl
 
-        with open(path, "ab") if path else nullcontext(sys.stdout.buffer) as console:
+        with open(path, "ab", opener=open_at_once) if path else nullcontext(sys.stdout.buffer) as console:
             for batch in batches:
                 lines = b"".join(value + b"\n" for value in batch["value"].to_pylist())
                 # An executor's tasks share one pipe, in which long writes would otherwise cut into each other.
@@ -66,7 +75,8 @@ class Console:
     On a cluster each executor prints the messages that it holds to its own console, which Spark keeps as that
     executor's stderr log, so no machine has to take a whole topic. The tasks of a local session write straight to the
     caller's terminal, pipe or file. With `gather` the messages are fetched and printed by the submitting process
-    instead, one partition at a time. So they are if local tasks cannot open its output, as in a notebook.
+    instead, one partition at a time. So they are if local tasks cannot open its output, as in a notebook, or if that
+    output is not in UTF-8.
     """
 
     quiet: bool = False

@@ -1,13 +1,16 @@
 """Where the jobs print their messages. The cluster's address and the messages are made up for the tests."""
 
 import gzip
+import os
 import socket
 import subprocess
 import sys
 from contextlib import redirect_stdout
 from pathlib import Path
+from threading import Timer
 
 import pytest
+from pyspark.errors import PythonException
 
 from smogline.plans.catalog import PLANS
 from smogline.sinks.console import Console
@@ -144,3 +147,28 @@ def test_an_output_that_tasks_cannot_write_to_still_gets_the_messages(spark, tmp
         near.shutdown(socket.SHUT_WR)
         assert far.recv(100) == b"a\na\n"
     assert gzip.decompress((tmp_path / "out").read_bytes()) == b"a\n"
+
+
+def test_an_output_in_another_encoding_gets_the_messages_in_that_encoding(spark, tmp_path):
+    with (tmp_path / "out").open("w", encoding="latin-1") as out, redirect_stdout(out):
+        Console().show(frame(spark, [("Orléans",)], "value STRING"))
+    assert (tmp_path / "out").read_text(encoding="latin-1") == "Orléans\n"
+
+
+def test_tasks_fail_instead_of_waiting_when_the_reader_of_a_named_pipe_has_left(spark, tmp_path, monkeypatch):
+    pipe, frames = tmp_path / "pipe", type(spark.range(0))
+    os.mkfifo(pipe)
+    reader, map_in_arrow = os.open(pipe, os.O_RDONLY | os.O_NONBLOCK), frames.mapInArrow
+
+    def deserted(*arguments):
+        os.close(reader)
+        return map_in_arrow(*arguments)
+
+    monkeypatch.setattr(frames, "mapInArrow", deserted)
+    watchdog = Timer(30, spark.sparkContext.cancelAllJobs)
+    watchdog.start()
+    try:
+        with pipe.open("w") as out, redirect_stdout(out), pytest.raises(PythonException, match="No such device"):
+            Console().show(spark.range(1).selectExpr("'a' AS value"))
+    finally:
+        watchdog.cancel()
