@@ -4,6 +4,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ class StreamJob(ABC):
     interval_seconds: float = 1.0
 
     output_mode: ClassVar[str] = "append"
+    stop_grace_seconds: ClassVar[float] = 0.0
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -47,13 +49,25 @@ class StreamJob(ABC):
         """Wait as long as the job must after a batch, when it runs in the background."""
 
     def start(self) -> StreamingQuery:
-        """Run in the background until stopped, looking for input every `interval_seconds`."""
+        """Run in the background until stopped, looking for input every `interval_seconds`.
+
+        The returned query's `stop` first gives the batch in hand up to `stop_grace_seconds` to reach all its sinks.
+        """
+        writing = Lock()
 
         def handle_and_rest(batch: DataFrame, label: str) -> None:
-            self.handle(batch, label)
+            with writing:
+                self.handle(batch, label)
             self.rest()
 
-        return self._start(handle_and_rest, processingTime=f"{round(self.interval_seconds * 1000)} milliseconds")
+        def finish_and_stop() -> None:
+            if writing.acquire(timeout=self.stop_grace_seconds):
+                writing.release()
+            stop()
+
+        query = self._start(handle_and_rest, processingTime=f"{round(self.interval_seconds * 1000)} milliseconds")
+        stop, query.stop = query.stop, finish_and_stop
+        return query
 
     def catch_up(self) -> None:
         """Process the input that is there now, save the progress and stop."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
@@ -40,6 +41,9 @@ class ProcessJob(StreamJob):
     console: Console = Console()
     client: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    # Stopped at once, the job would leave the readings that it has just alerted on unstored until its next start.
+    stop_grace_seconds: ClassVar[float] = 60.0
+
     def stream(self) -> DataFrame:
         self.table.create()
         records = self.readings.stream(self.start_at, self.checkpoint, self.client)
