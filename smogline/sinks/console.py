@@ -5,6 +5,7 @@ import io
 import os
 import sys
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from dataclasses import dataclass
 from itertools import batched
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from smogline.session import is_local
 
 _LINES_PER_WRITE = 4096
+_LENGTH_BYTES = 8
 
 
 def _print_here(messages: DataFrame) -> None:
@@ -22,6 +24,10 @@ def _print_here(messages: DataFrame) -> None:
         print("\n".join(value for (value,) in block), flush=True)
 
 
+def _path_of(descriptor: int) -> str:
+    return f"/proc/{os.getpid()}/fd/{descriptor}"
+
+
 def _share_stdout() -> str | None:
     """A path at which other processes on this machine can append UTF-8 to this one's output. None if they cannot."""
     buffer = getattr(sys.stdout, "buffer", None)
@@ -31,7 +37,7 @@ def _share_stdout() -> str | None:
         return None
     import fcntl
 
-    path = f"/proc/{os.getpid()}/fd/{sys.stdout.fileno()}"
+    path = _path_of(sys.stdout.fileno())
     sys.stdout.flush()
     try:
         os.close(os.open(path, os.O_WRONLY | os.O_NONBLOCK | os.O_NOCTTY))
@@ -42,7 +48,7 @@ def _share_stdout() -> str | None:
     return path
 
 
-def _print_on_executors(messages: DataFrame, path: str | None = None) -> None:
+def _print_on_executors(messages: DataFrame, path: str | None = None, with_lengths: bool = False) -> None:
     def open_at_once(name: str, flags: int) -> int:
         # A named pipe whose reader has left would otherwise keep the task waiting for another.
         descriptor = os.open(name, flags | os.O_NONBLOCK | os.O_NOCTTY)
@@ -58,6 +64,8 @@ def _print_on_executors(messages: DataFrame, path: str | None = None) -> None:
                 # An executor's tasks share one pipe, in which long writes would otherwise cut into each other.
                 fcntl.lockf(console, fcntl.LOCK_EX)
                 try:
+                    if with_lengths:
+                        console.write(len(lines).to_bytes(_LENGTH_BYTES))
                     console.write(lines)
                     console.flush()
                 finally:
@@ -68,15 +76,35 @@ def _print_on_executors(messages: DataFrame, path: str | None = None) -> None:
     values.mapInArrow(print_batches, values.schema).write.save(format="noop", mode="append")
 
 
+def _print_through_pipe(messages: DataFrame) -> None:
+    """Copy what local tasks print to this process's output. The tasks wait for it, so only one block is held here."""
+    source, sink = os.pipe()
+
+    def copy_blocks() -> None:
+        with open(source, "rb") as pipe:
+            # A block ends where a message does, so jobs that print at once never cut into each other's messages.
+            while length := pipe.read(_LENGTH_BYTES):
+                print(pipe.read(int.from_bytes(length)).decode(errors="replace"), end="", flush=True)
+
+    with ThreadPoolExecutor(1) as pool:
+        copying = pool.submit(copy_blocks)
+        try:
+            _print_on_executors(messages, _path_of(sink), with_lengths=True)
+        finally:
+            os.close(sink)
+            # If the output failed, its error says more than the broken pipe that the tasks then met.
+            copying.result()
+
+
 @dataclass(frozen=True)
 class Console:
     """Prints everything that it is given, unless it is `quiet`.
 
     On a cluster each executor prints the messages that it holds to its own console, which Spark keeps as that
     executor's stderr log, so no machine has to take a whole topic. The tasks of a local session write straight to the
-    caller's terminal, pipe or file. With `gather` the messages are fetched and printed by the submitting process
-    instead, one partition at a time. So they are if local tasks cannot open its output, as in a notebook, or if that
-    output is not in UTF-8.
+    caller's terminal, pipe or file. If they cannot open its output, such as a socket or a notebook's, or that is not
+    in UTF-8, the caller copies their messages to it block by block. With `gather` the messages are fetched and printed
+    by the submitting process instead, one partition at a time. So they are in a local session outside Linux.
     """
 
     quiet: bool = False
@@ -92,6 +120,8 @@ class Console:
             _print_on_executors(messages)
         elif path := _share_stdout():
             _print_on_executors(messages, path)
+        elif sys.platform == "linux":
+            _print_through_pipe(messages)
         else:
             _print_here(messages)
 

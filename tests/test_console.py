@@ -1,10 +1,12 @@
 """Where the jobs print their messages. The cluster's address and the messages are made up for the tests."""
 
 import gzip
+import io
 import os
 import socket
 import subprocess
 import sys
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
 from pathlib import Path
 from threading import Timer
@@ -27,6 +29,24 @@ PRINTING_PLANS = [
     "process_job",
 ]
 
+NOTEBOOK_PLANS = [
+    "ingest_job",
+]
+
+LARGE_PARTITION = """
+import io
+from contextlib import redirect_stdout
+
+from smogline.session import build_session
+from smogline.sinks.console import Console
+
+spark = build_session("local[1]", {"spark.driver.maxResultSize": "1m", "spark.log.level": "OFF"})
+with redirect_stdout(io.StringIO()) as out:
+    Console().show(spark.range(0, 50_000, 1, 1).selectExpr("sha2(string(id), 256) AS value"))
+print(len(set(out.getvalue().splitlines())))
+spark.stop()
+"""
+
 LONG_MESSAGES = """
 from smogline.session import build_session
 from smogline.sinks.console import Console
@@ -172,3 +192,41 @@ def test_tasks_fail_instead_of_waiting_when_the_reader_of_a_named_pipe_has_left(
             Console().show(spark.range(1).selectExpr("'a' AS value"))
     finally:
         watchdog.cancel()
+
+
+@pytest.mark.parametrize("name", NOTEBOOK_PLANS)
+def test_a_notebook_gets_every_message_without_fetching_partitions(spark, odd, fetched, monkeypatch, name):
+    show, given = Console.show, []
+
+    def recorded(console, messages):
+        given.extend(f"{row.value}\n" for row in messages.collect())
+        show(console, messages)
+
+    monkeypatch.setattr(Console, "show", recorded)
+    with redirect_stdout(io.StringIO()) as out:
+        PLANS[name](spark, odd.folder)
+    assert "value" not in fetched
+    assert sorted(out.getvalue().split("\n")) == sorted("".join(given).split("\n")) != [""]
+
+
+def test_a_notebook_gets_a_partition_that_is_too_large_to_fetch():
+    command = [sys.executable, "-c", LARGE_PARTITION]
+    run = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
+    assert run.stdout == "50000\n", run.stderr
+
+
+def test_jobs_that_share_a_notebook_keep_messages_with_line_breaks_whole(spark):
+    value = "concat(repeat(concat(id, chr(233), chr(13), chr(10)), 5000), ';') AS value"
+    batches = [spark.range(start, start + 200, 1, 4).selectExpr(value) for start in (0, 200)]
+    with redirect_stdout(io.StringIO()) as out, ThreadPoolExecutor(2) as pool:
+        list(pool.map(Console().show, batches))
+    assert sorted(out.getvalue().split(";\n")) == sorted(["", *(f"{number}é\r\n" * 5000 for number in range(400))])
+
+
+def test_a_failing_output_or_task_raises_its_own_error(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8)
+    with (tmp_path / "out").open("w", encoding="ascii") as out, redirect_stdout(out):
+        with pytest.raises(UnicodeEncodeError):
+            Console().show(rows.selectExpr("repeat(chr(233), 5000) AS value"))
+        with pytest.raises(Exception, match="no such reading"):
+            Console().show(rows.selectExpr("if(id = 399, raise_error('no such reading'), 'a') AS value"))
