@@ -49,9 +49,15 @@ def _share_stdout() -> str | None:
 
 
 def _print_on_executors(messages: DataFrame, path: str | None = None, with_lengths: bool = False) -> None:
+    output = os.stat(path) if path else None
+
     def open_at_once(name: str, flags: int) -> int:
         # A named pipe whose reader has left would otherwise keep the task waiting for another.
         descriptor = os.open(name, flags | os.O_NONBLOCK | os.O_NOCTTY)
+        # A task of a stopped job may get here after the caller has given the descriptor to another file.
+        if not os.path.samestat(os.fstat(descriptor), output):
+            os.close(descriptor)
+            raise BrokenPipeError("the caller has closed the output that these messages were for")
         os.set_blocking(descriptor, True)
         return descriptor
 

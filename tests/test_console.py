@@ -7,10 +7,11 @@ import socket
 import subprocess
 import sys
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import redirect_stdout
+from contextlib import ExitStack, redirect_stdout
 from pathlib import Path
 from threading import Timer
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
@@ -230,3 +231,25 @@ def test_a_failing_output_or_task_raises_its_own_error(spark, tmp_path):
             Console().show(rows.selectExpr("repeat(chr(233), 5000) AS value"))
         with pytest.raises(Exception, match="no such reading"):
             Console().show(rows.selectExpr("if(id = 399, raise_error('no such reading'), 'a') AS value"))
+
+
+@pytest.mark.parametrize("output", ["notebook", "file"])
+def test_a_task_that_outlives_its_job_leaves_the_callers_other_files_alone(spark, tmp_path, monkeypatch, output):
+    tasks, frames = [], type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def recorded(rows, function, schema):
+        tasks.append(function)
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", recorded)
+    with (tmp_path / "out").open("w") if output == "file" else io.StringIO() as out, redirect_stdout(out):
+        Console().show(frame(spark, [("a",)], "value STRING"))
+    others = [tmp_path / f"other-{number}" for number in range(32)]
+    with ExitStack() as opened:
+        # New files take the lowest free descriptors, among them the one that the tasks were given.
+        for other in others:
+            opened.enter_context(other.open("w"))
+        with pytest.raises(BrokenPipeError):
+            list(tasks[0]([pa.record_batch({"value": [b"late"]})]))
+    assert not any(other.read_bytes() for other in others)
