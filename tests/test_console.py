@@ -32,6 +32,7 @@ PRINTING_PLANS = [
 
 NOTEBOOK_PLANS = [
     "ingest_job",
+    "ingest_restart",
 ]
 
 LARGE_PARTITION = """
