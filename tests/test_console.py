@@ -34,6 +34,7 @@ NOTEBOOK_PLANS = [
     "ingest_job",
     "ingest_restart",
     "poll_selected_locations",
+    "monitor_job",
 ]
 
 LARGE_PARTITION = """
