@@ -35,6 +35,7 @@ NOTEBOOK_PLANS = [
     "ingest_restart",
     "poll_selected_locations",
     "monitor_job",
+    "process_restart",
 ]
 
 LARGE_PARTITION = """
