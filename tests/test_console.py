@@ -36,6 +36,7 @@ NOTEBOOK_PLANS = [
     "poll_selected_locations",
     "monitor_job",
     "process_restart",
+    "process_job",
 ]
 
 LARGE_PARTITION = """
