@@ -44,7 +44,8 @@ class RecordedService:
         call = ["cycle_id", "location_id"]
         first = first_per_key(self.responses.where(f"cycle_id IN ({listed(cycle_ids)})"), call, "response_id")
         error = "if(response_id IS NULL, 'no recorded answer', error) AS error"
-        return calls.join(first, call, "left").selectExpr(*calls.columns, "status", "body", error)
+        # A few cycles' responses may be small enough to broadcast, but in turn they add up to the whole archive.
+        return calls.join(first.hint("merge"), call, "left").selectExpr(*calls.columns, "status", "body", error)
 
 
 def open_connection(endpoint: str, timeout_seconds: float) -> http.client.HTTPConnection:

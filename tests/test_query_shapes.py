@@ -12,6 +12,7 @@ from smogline.plans.catalog import PLANS
 from smogline.schema import READING as READING_SCHEMA
 from smogline.sinks.readings_table import ParquetReadings
 from smogline.sources.dataset import Dataset
+from smogline.sources.service import RecordedService
 from tests.support.records import READING
 
 
@@ -66,6 +67,22 @@ def test_a_small_insert_does_not_shuffle_the_table(spark, odd, tmp_path, explain
     assert set(re.findall("ReadSchema: (.*)", plan)) == {"struct<message_id:string>"}
 
 
+@pytest.mark.parametrize("name", ["ingest_restart"])
+def test_a_poller_never_broadcasts_the_saved_responses(spark, odd, monkeypatch, explain, name):
+    answer, plans = RecordedService.answer, []
+
+    def recorded(service, calls, cycle_ids):
+        answers = answer(service, calls, cycle_ids)
+        # Spark may still turn to a broadcast while the query runs.
+        answers.collect()
+        plans.append(explain(answers))
+        return answers
+
+    monkeypatch.setattr(RecordedService, "answer", recorded)
+    PLANS[name](spark, odd.folder)
+    assert {("isFinalPlan=true" in plan, "Broadcast" in plan) for plan in plans} == {(True, False)}
+
+
 def numbered_readings(spark, count, days=1):
     """Readings made up for the tests, in two tasks that each hold all the days."""
     rows = spark.range(0, count, 1, 2).withColumns({name: F.lit(value) for name, value in READING.items()})
