@@ -67,7 +67,7 @@ def test_a_small_insert_does_not_shuffle_the_table(spark, odd, tmp_path, explain
     assert set(re.findall("ReadSchema: (.*)", plan)) == {"struct<message_id:string>"}
 
 
-@pytest.mark.parametrize("name", ["ingest_restart"])
+@pytest.mark.parametrize("name", ["ingest_restart", "poll_selected_locations"])
 def test_a_poller_never_broadcasts_the_saved_responses(spark, odd, monkeypatch, explain, name):
     answer, plans = RecordedService.answer, []
 
