@@ -59,7 +59,8 @@ class ProcessJob(StreamJob):
                 # Written before the insert, after which every id would look like a duplicate.
                 with self.table.unseen(firsts) as unseen:
                     self.journal.append(self._outcomes(decoded, unseen), label)
-            self.table.insert(storage_rows(firsts))
+            with self.table.batch(label):
+                self.table.insert(storage_rows(firsts))
             self.quarantine.append(rejects(decoded), label)
 
     def _outcomes(self, decoded: DataFrame, unseen: DataFrame) -> DataFrame:
