@@ -15,6 +15,7 @@ from pyspark.sql import DataFrameWriter
 
 from smogline.operators.readings import REJECT_SCHEMA, decode_readings, rejects
 from smogline.schema import READING as READING_SCHEMA
+from smogline.session import configured
 from smogline.sinks import loading, versioned
 from smogline.sinks.archive import HourlyArchive
 from smogline.sinks.batch_log import BatchLog
@@ -38,6 +39,14 @@ def readings(spark, *changes):
     return frame(spark, [READING | change for change in changes], READING_SCHEMA)
 
 
+def rows_scanned(rows):
+    """How many rows the file scans deliver when `rows` is computed."""
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        (query := rows.select("*")).collect()
+    leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(index).metrics().apply("numOutputRows").value() for index in range(leaves.size()))
+
+
 @pytest.fixture
 def database_table(spark, tmp_path):
     table = RelationalReadings(Database.embedded(spark, str(tmp_path)), backoff_seconds=0)
@@ -220,6 +229,32 @@ def test_a_backfill_can_be_rerun_after_a_stop_midway(spark, odd, tmp_path, monke
     assert_same_rows(quarantine.read(), brute_force.rejected_readings(odd))
 
 
+@pytest.mark.parametrize("ids", [[], ["a", "a", ""]])
+@pytest.mark.parametrize("with_rejects", [False, True])
+def test_each_sink_of_a_backfill_reads_only_its_own_records(spark, tmp_path, monkeypatch, ids, with_rejects):
+    good = [reading_text(message_id=name, aqi=aqi) for aqi, name in enumerate(ids, 1)]
+    # Broken records, made up for the test.
+    bad = ["junk", "", None, reading_text(message_id=None), reading_text(message_id="a", city=None)] * with_rejects
+    table, quarantine = ParquetReadings(spark, f"{tmp_path}/table"), BatchLog(spark, f"{tmp_path}/bad", REJECT_SCHEMA)
+    scanned = []
+
+    def counting(write):
+        def counted(rows, *others):
+            scanned.append(rows_scanned(rows))
+            write(rows, *others)
+
+        return counted
+
+    monkeypatch.setattr(table, "insert", counting(table.insert))
+    monkeypatch.setattr(quarantine, "append_missing", counting(quarantine.append_missing))
+    settings = spark.conf.getAll
+    loading.backfill(topic_records(spark, bad + good).coalesce(1), table, quarantine)
+    assert sorted(table.read().select("message_id", "aqi").collect()) == ([("", 3), ("a", 1)] if ids else [])
+    assert sorted(quarantine.read().select("message_offset", "value").collect()) == list(enumerate(bad))
+    assert spark.conf.getAll == settings
+    assert scanned == [len(good), len(bad)]
+
+
 def test_missed_alerts_are_published_once(spark, odd, tmp_path):
     data = Dataset(spark, odd.folder)
     topic = Replay(data.alert_messages(), str(tmp_path)).release_all()
