@@ -8,15 +8,15 @@ DataFrames lets a city that sends a third of all readings be pre-aggregated.
 
 from abc import abstractmethod
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from smogline.algorithms.keys import first_per_key
 from smogline.functions import clock
-from smogline.functions.expressions import listed, named
+from smogline.functions.expressions import computed_once, listed, named
 from smogline.functions.strict_json import encode
 from smogline.operators.readings import STORABLE, decode_readings
 from smogline.operators.soundness import NUMBERS_SOUND
@@ -34,6 +34,9 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A batch up to this size is not worth more than one task and one file in each log.
+_SMALL_BATCH_ROWS = 10_000
+
 
 @dataclass(kw_only=True)
 class TopicJob(StreamJob):
@@ -69,14 +72,15 @@ class TopicJob(StreamJob):
     def handle(self, batch: DataFrame, label: str) -> None:
         # Saving the batch commits the state exactly once, even if a replay then has nothing left to write. It is
         # read back in the caller's session, since that of a stateful query has adaptive execution switched off.
-        with materialized(batch, self.spark) as saved:
-            if not saved.isEmpty():
-                with self.resolved(saved) as rows:
+        written = Observation()
+        with materialized(batch.observe(written, *named(count="count(*)")), self.spark) as saved:
+            if count := written.get["count"]:
+                with self.resolved(saved, count) as rows:
                     self.update(rows, label)
 
     @contextmanager
-    def resolved(self, saved: DataFrame) -> Iterator[DataFrame]:
-        """What `update` gets to see of a saved micro-batch."""
+    def resolved(self, saved: DataFrame, count: int) -> Iterator[DataFrame]:
+        """What `update` gets to see of a saved micro-batch of `count` rows."""
         yield saved
 
     @abstractmethod
@@ -88,6 +92,9 @@ class TopicJob(StreamJob):
 class FirstArrivals(TopicJob):
     """A job whose batches mark, with `is_first`, the record of lowest offset ever for each `message_id`."""
 
+    # What `update` needs of a message besides its offset. It must include `message_id`.
+    COLUMNS: ClassVar[str] = "* EXCEPT (offset)"
+
     @abstractmethod
     def messages(self, records: DataFrame) -> DataFrame:
         """The records as this job needs them, with `offset` and `message_id`. One without an id is never first."""
@@ -99,16 +106,26 @@ class FirstArrivals(TopicJob):
         # `dropDuplicates` would not do, because within one batch it keeps whichever copy it happens to meet. The
         # messages travel beside the aggregation instead of through it, so that the state holds none of their values.
         self.prepare()
-        messages = self.messages(self.records())
-        firsts = messages.where("message_id IS NOT NULL").groupBy("message_id").agg(*named(first_offset="min(offset)"))
-        return messages.unionByName(firsts.select("first_offset"), allowMissingColumns=True)
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        shuffled = self.messages(self.records()).repartition(partitions, "offset")
+        # Both branches share this shuffle, and with it the decoding, only as long as neither is pruned on its own.
+        messages = computed_once(shuffled, ["offset"], message=f"struct({self.COLUMNS})")
+        ids = messages.select("offset", "message.message_id").where("message_id IS NOT NULL")
+        firsts = ids.groupBy("message_id").agg(*named(offset="min(offset)")).select("offset")
+        return messages.unionByName(firsts.repartition(partitions, "offset"), allowMissingColumns=True)
+
+    def handle(self, batch: DataFrame, label: str) -> None:
+        # A row without a message names a first offset. Both kinds arrive partitioned by offset, so nothing moves.
+        marked = batch.select("*", *named(is_first="bool_or(message IS NULL) OVER (PARTITION BY offset)"))
+        super().handle(marked.where("message IS NOT NULL").select("offset", "message.*", "is_first"), label)
 
     @contextmanager
-    def resolved(self, saved: DataFrame) -> Iterator[DataFrame]:
-        firsts = saved.selectExpr("first_offset AS offset", "true AS is_first")
-        messages = saved.where("offset IS NOT NULL").drop("first_offset")
-        with cached(messages.join(firsts, "offset", "left").fillna({"is_first": False})) as marked:
-            yield marked
+    def resolved(self, saved: DataFrame, count: int) -> Iterator[DataFrame]:
+        with ExitStack() as scratch:
+            if count <= _SMALL_BATCH_ROWS:
+                # This undoes the shuffle, so that the batch's values are also summed in the topic's order.
+                saved = scratch.enter_context(materialized(saved.coalesce(1).sortWithinPartitions("offset")))
+            yield scratch.enter_context(cached(saved))
 
 
 @dataclass(kw_only=True)

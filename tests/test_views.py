@@ -7,11 +7,12 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from smogline.plans.views import approx_frequent_alert_cities
 from smogline.schema import TOPIC_RECORD
 from smogline.sources.dataset import Dataset
-from smogline.sources.topics import FolderTopic
+from smogline.sources.topics import FolderTopic, Start
 from smogline.streaming.alert_views import AlertArchive, AlertSessions, FrequentAlertCities
 from smogline.streaming.cooldown import AlertCooldown
 from smogline.streaming.health import AlertLatency, RejectRate
@@ -24,7 +25,7 @@ from smogline.streaming.view import ViewGroup
 from tests.support import brute_force, rules
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import fail_once_after
-from tests.support.records import alert_text, frame, publish, reading_text
+from tests.support.records import alert_text, frame, publish, reading_text, topic_records
 from tests.support.tables import write_tables
 
 # The view, its model, and the write after which it crashes. Without one, it crashes after all its writes.
@@ -83,6 +84,64 @@ def test_views_share_one_state_that_holds_no_payload(spark, odd, tmp_path, monke
     assert [kind for _, kind in spark.read.load(group.checkpoint, "statestore").select("value.*").dtypes] == ["bigint"]
 
 
+def test_a_view_reads_decodes_and_shuffles_each_record_once(spark, tmp_path, monkeypatch, capsys):
+    view = SlidingOzone(source=FolderTopic(spark, f"{tmp_path}/topic"), folder=f"{tmp_path}/view", state_partitions=2)
+    publish(view.source, *(reading_text(message_id=name) for name in "aabc"))
+    write, plans = DataFrameWriter.parquet, []
+
+    def recorded(writer, path, **options):
+        writer._df.explain()
+        plans.append((capsys.readouterr().out, writer._df.columns))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    query = view.start()
+    query.processAllAvailable()
+    query.stop()
+    assert query.recentProgress[0].numInputRows == 4
+    saving, columns = plans[0]
+    assert "is_first" in columns and "Exchange" not in saving
+    assert "ammonia" not in columns
+
+
+def test_ozone_counts_only_the_first_storable_copy_among_odd_records(spark, tmp_path):
+    # Repeated, null and broken records, made up for the test.
+    first = [
+        reading_text(message_id="a", city=None, ozone=1),
+        reading_text(message_id="a", ozone=10),
+        reading_text(message_id="a", ozone=2),
+        reading_text(message_id="unsound", ozone=-1),
+        reading_text(message_id="late", time="01:00"),
+        reading_text(message_id=None, ozone=3),
+    ]
+    second = [reading_text(message_id=name, ozone=30) for name in ("a", "unsound", "late", "")]
+    replay = Replay(topic_records(spark, [*first, *second, "junk", "", None]), f"{tmp_path}/topic", ends=[5, 9, 12])
+    view = SlidingOzone(source=replay.topic, folder=f"{tmp_path}/view")
+    replay.feed(view)
+    assert view.read().select("readings", "mean_ozone", "max_ozone").collect() == [(2, 20, 30)] * 8
+    assert view.late.read().select("message_offset", "message_id").collect() == [(4, "late")]
+
+
+def test_a_small_batch_is_summed_in_the_topics_order(spark, tmp_path):
+    # Made up for the test: each 1 is lost when it is added after the huge value, but not when they are added first.
+    values = [2.0**53, *[1.0] * 30]
+    texts = [reading_text(message_id=str(place), ozone=value) for place, value in enumerate(values)]
+    replay = Replay(topic_records(spark, texts).coalesce(1), f"{tmp_path}/topic", ends=[30])
+    view = SlidingOzone(source=replay.topic, folder=f"{tmp_path}/view")
+    replay.feed(view)
+    assert {row.sum_ozone for row in view.windows.read().collect()} == {2.0**53}
+
+
+@pytest.mark.parametrize("kind", [SlidingOzone, RejectRate, FrequentAlertCities])
+def test_a_batch_without_rows_updates_nothing(spark, tmp_path, monkeypatch, kind):
+    view = kind(source=FolderTopic(spark, f"{tmp_path}/topic"), folder=f"{tmp_path}/view", start_at=Start.LATEST)
+    updates = []
+    monkeypatch.setattr(view, "update", lambda batch, label: updates.append(label))
+    publish(view.source, reading_text())
+    view.catch_up()
+    assert (tmp_path / "view/checkpoint/commits/0").exists() and not updates
+
+
 def test_a_batch_with_one_site_rewrites_one_bucket(spark, tmp_path):
     topic = FolderTopic(spark, f"{tmp_path}/topic")
     kinds = {LatestBoard: "board", SilentSites: "sites", RaiseAndClear: "last_readings", AlertCooldown: "waits"}
