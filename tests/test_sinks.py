@@ -3,6 +3,7 @@
 import csv
 import math
 import uuid
+from collections import Counter
 from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date
@@ -74,6 +75,22 @@ def test_a_stored_row_stays_and_ids_compare_exactly(spark, tmp_path, kind):
     assert_same_rows(table.read(), [rules.typed(READING | change) for change in (first, *others)])
 
 
+@pytest.mark.parametrize("kind", ["parquet", "parquet with ids in buckets"])
+def test_a_first_load_keeps_one_copy_of_its_rows_on_the_executors(spark, tmp_path, monkeypatch, kind):
+    table, copies = TABLES[kind](spark, str(tmp_path)), []
+    # Repeated, empty and null ids and a null date, made up for the test.
+    first = [{"message_id": name} for name in ("a", "a", "", None)] + [{"message_id": "b", "date": None}]
+    rows = readings(spark, *first)
+    persist = type(rows).persist
+    monkeypatch.setattr(type(rows), "persist", lambda kept: copies.append(kept) or persist(kept))
+    table.insert(rows)
+    cached_at_first = len(copies)
+    table.insert(readings(spark, *first, {"message_id": "c"}))
+    assert Counter(row.message_id for row in table.read().collect()) == {"a": 2, "": 1, None: 2, "b": 1, "c": 1}
+    assert not any(kept.storageLevel.useMemory for kept in copies)
+    assert cached_at_first == 1
+
+
 def test_a_small_insert_reads_a_small_part_of_the_ids(spark, tmp_path):
     history = readings(spark, *({"message_id": str(number)} for number in range(1600)))
     ParquetReadings(spark, str(tmp_path), id_buckets=16, ids_per_file=50).insert(history)
