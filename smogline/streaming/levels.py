Aggregate the hourly ozone totals once per batch

Symptom: stream_sliding_ozone aggregated each batch by city and hour twice, the first time only to list the days that it touches.
Evidence: on ten times sf0.1 it ran 30 stages, with 28 aggregations in its plans, and wrote 102 MB of shuffle and read 140 MB.
Fix: the days are taken straight from the readings' stamps and handed to the merge. The notes record the figures.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 884 -> 737 s, shuffle 1.55 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 2.46 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3342 -> 2427 s, shuffle 9.04 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 29.54 -> 14.81 GB, longest task 43 -> 44 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 927 -> 707 s, shuffle 1.55 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 2.46 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -85,15 +85,17 @@ class SlidingOzone(ReadingView):
         readings = batch.where(self.COUNTS).select("*", *named(observed_at=clock.minute_start("minute")))
         too_late = f"sent_at > observed_at + INTERVAL {self.lateness_hours:d} HOURS"
         self.late.append(readings.where(too_late), label)
+        timely = readings.where(f"NOT {too_late}")
+        start_days = f"sequence(date(observed_at - INTERVAL {self.window_hours - 1:d} HOURS), date(observed_at))"
+        days = self.windows.partitions_of(timely.select(*named(window_start=f"explode({start_days})")))
         additions = (
-            readings.where(f"NOT {too_late}")
-            .groupBy("city", *named(hour=clock.hour_of("minute")))
+            timely.groupBy("city", *named(hour=clock.hour_of("minute")))
             .agg(*named(readings="count(*)", sum_ozone="sum(ozone)", max_ozone="max(ozone)"))
             .select("*", *named(start=f"explode(sequence(hour - {self.window_hours - 1:d}, hour))"))
             .select("city", "readings", "sum_ozone", "max_ozone", *named(window_start=clock.hour_start("start")))
         )
         totals = {"readings": "sum(readings)", "sum_ozone": "sum(sum_ozone)", "max_ozone": "max(max_ozone)"}
-        merge_into(self.windows, additions, label, ["city", "window_start"], **totals)
+        merge_into(self.windows, additions, label, ["city", "window_start"], days, **totals)
 
     def read(self) -> DataFrame:
         figures = named(

@@ -200,9 +200,19 @@ def reflects(table: VersionedTable, label: str) -> bool:
     return last == label
 
 
-def merge_into(table: VersionedTable, rows: DataFrame, label: str, keys: Sequence[str], **combine: str) -> list[str]:
-    """Combine `rows` with the table's rows of equal key, once per batch. Returns the partitions concerned."""
-    partitions = table.partitions_of(rows)
+def merge_into(
+    table: VersionedTable,
+    rows: DataFrame,
+    label: str,
+    keys: Sequence[str],
+    partitions: list[str] | None = None,
+    **combine: str,
+) -> list[str]:
+    """Combine `rows` with the table's rows of equal key, once per batch. Returns the partitions concerned.
+
+    Unless these `partitions` are given, `rows` is computed one more time to find them.
+    """
+    partitions = table.partitions_of(rows) if partitions is None else partitions
     if not reflects(table, label):
         merged = table.read(partitions).unionByName(rows).groupBy(*keys).agg(*named(**combine))
         table.replace(merged, partitions, batch=label)

@@ -122,6 +122,24 @@ def test_ozone_counts_only_the_first_storable_copy_among_odd_records(spark, tmp_
     assert view.late.read().select("message_offset", "message_id").collect() == [(4, "late")]
 
 
+@pytest.mark.parametrize(("hours", "time", "days"), [(8, "07:00", [5]), (8, "06:59", [4, 5]), (50, "09:30", [3, 4, 5])])
+def test_ozone_finds_the_days_of_its_windows_without_aggregating(spark, tmp_path, monkeypatch, hours, time, days):
+    records = topic_records(spark, [reading_text(message_id=name, time=time) for name in "ab"])
+    replay = Replay(records, f"{tmp_path}/topic", ends=[0, 1])
+    view = SlidingOzone(source=replay.topic, folder=f"{tmp_path}/view", window_hours=hours)
+    find, aggregated = view.windows.partitions_of, []
+
+    def recorded(rows):
+        aggregated.append("Aggregate" in rows._jdf.queryExecution().analyzed().toString())
+        return find(rows)
+
+    monkeypatch.setattr(view.windows, "partitions_of", recorded)
+    replay.feed(view)
+    assert view.windows.partitions() == [f"2024-01-0{day}" for day in days]
+    assert [row.readings for row in view.read().collect()] == [2] * hours
+    assert aggregated == [False, False]
+
+
 def test_a_small_batch_is_summed_in_the_topics_order(spark, tmp_path):
     # Made up for the test: each 1 is lost when it is added after the huge value, but not when they are added first.
     values = [2.0**53, *[1.0] * 30]
